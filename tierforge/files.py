@@ -1,0 +1,162 @@
+"""File operations: single ones through the session's Hadoop client, bulk ones inside Spark tasks."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Callable
+
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+
+# By default a file stream silently skips files dated more than a week before the newest one it has seen.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# Hadoop URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_QUALIFIED_PATH = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
+
+
+class FileSystem:
+    """Metadata operations on the file system that holds ``location``, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualify(self, path: str) -> str:
+        """Return ``path`` with its scheme and authority."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a file that must not exist yet. It appears whole or not at all."""
+        draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.rename(draft, path)
+
+    def rename(self, source: str, destination: str) -> None:
+        """Give a folder or file a name that is free, or raise ``FileExistsError`` and leave it in place."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise FileExistsError(destination) if self.exists(destination) else OSError(f"cannot move {source}")
+        # Hadoop moves the source into a destination folder that has appeared since the check.
+        nested = f"{destination}/{posixpath.basename(source)}"
+        if self.exists(nested):
+            self._fs.rename(self._path(nested), self._path(source))
+            raise FileExistsError(destination)
+
+    def new_folder(self, parent: str, label: str) -> "OwnFolder":
+        """Name a folder below ``parent`` that nothing else uses."""
+        return OwnFolder(self, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+
+class OwnFolder:
+    """A uniquely named folder of this process: the only kind of path that the library ever removes."""
+
+    def __init__(self, files: FileSystem, path: str):
+        self.path = path
+        self._fs = files._fs
+        self._handle = files._path(path)
+        self._fs.mkdirs(self._handle)
+
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._handle)
+
+
+def write_files(files: DataFrame) -> None:
+    """Write each row's ``content`` to its qualified ``path``. A file appears whole or not at all.
+
+    An existing file with the same content is accepted, so tasks can be retried; any other is an error.
+    """
+
+    def write(locate, row):
+        fs, path = locate(row["path"])
+        content = row["content"].encode()
+        if fs.get_file_info(path).is_file:
+            with fs.open_input_file(path) as existing:
+                if existing.read() != content:
+                    raise FileExistsError(row["path"])
+            return
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        fs.create_dir(folder)
+        with fs.open_output_stream(draft) as stream:
+            stream.write(content)
+        fs.move(draft, path)
+
+    _for_each_file(files.select("path", "content"), write)
+
+
+def move_files(moves: DataFrame) -> None:
+    """Move each row's qualified ``source`` to its ``destination``, never over another file.
+
+    A source that is gone counts as moved, so tasks and whole runs can be retried.
+    """
+
+    def move(locate, row):
+        fs, source = locate(row["source"])
+        _, destination = locate(row["destination"])
+        if not fs.get_file_info(source).is_file:
+            return
+        if fs.get_file_info(destination).is_file:
+            raise FileExistsError(row["destination"])
+        fs.create_dir(posixpath.dirname(destination))
+        fs.move(source, destination)
+
+    _for_each_file(moves.select("source", "destination"), move)
+
+
+def _for_each_file(rows: DataFrame, action: Callable) -> None:
+    """Call ``action(locate, row)`` in Spark tasks. Both are closures, so executors need only Arrow."""
+
+    def run(batches):
+        clients = {}
+
+        def locate(qualified):
+            scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified).groups("")
+            root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+            if root not in clients:
+                clients[root] = pyarrow.fs.FileSystem.from_uri(root)
+            fs, base = clients[root]
+            return fs, base.rstrip("/") + path
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(locate, row)
+            yield batch.slice(0, 0)
+
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    done = rows.repartition(tasks, rows.columns[0]).mapInArrow(run, rows.schema)
+    done.write.format("noop").mode("append").save()

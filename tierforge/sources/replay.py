@@ -1,0 +1,77 @@
+"""Replay a recorded feed into landing folders, one delivery at a time.
+
+A backfill or a rehearsal of a pipeline needs the files to arrive as they once did. The recorded rows are
+written once, unchanged, to a waiting area; delivering them only renames folders.
+"""
+
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tierforge.files import FileSystem
+from tierforge.functions.paths import decode_path
+from tierforge.tables.scratch import scratch_folder
+
+# The feed's folder and its subfolder, as far as their names are safe to use. Deeper files land in those.
+_LANDING_FOLDER = r"\A(?:[A-Za-z0-9][A-Za-z0-9_-]*/){0,2}"
+
+
+class LandingReplay:
+    """Recorded rows on their way into a new landing zone at ``root``.
+
+    ``delivery`` says with which delivery a row arrives. The column ``file_path`` decides its folder, and
+    with ``keep_files`` also its file. Rows land as Parquet, or as text files of their ``text_column``.
+    """
+
+    def __init__(
+        self,
+        recorded: DataFrame,
+        delivery: Column | None = None,
+        *,
+        keep_files: bool = False,
+        text_column: str | None = None,
+        root: str | None = None,
+    ):
+        spark = recorded.sparkSession
+        scratch = scratch_folder(spark, "replay")
+        self.root = root or f"{scratch}/landing"
+        self._waiting = f"{scratch}/waiting"
+        self._files = FileSystem(spark, scratch)
+
+        layout = {
+            "delivery": F.lit("all") if delivery is None else delivery,
+            "folder": F.concat(F.lit("/"), F.regexp_extract("file_path", _LANDING_FOLDER, 0)),
+        }
+        if keep_files:
+            layout["file"] = F.col("file_path")
+            # Ranges keep a small file in one part and spread a large one over several tasks.
+            recorded = recorded.repartitionByRange(
+                max(spark.sparkContext.defaultParallelism, recorded.rdd.getNumPartitions()),
+                "file_path",
+                recorded.columns[0],
+            )
+        rows = recorded.select(text_column or "*", *(value.alias(name) for name, value in layout.items()))
+        rows.write.format("text" if text_column else "parquet").partitionBy(*layout).save(self._waiting)
+
+    def pending(self) -> list[str]:
+        """The deliveries that have rows, in the order of their names."""
+        folders = (name for name in self._files.names(self._waiting) if name.startswith("delivery="))
+        return [_partition_value(name) for name in folders]
+
+    def deliver(self, delivery: object = "all") -> None:
+        """Let a delivery's files appear in the landing zone. One without rows does nothing."""
+        waiting = f"{self._waiting}/delivery={delivery}"
+        for name in self._files.names(waiting):
+            folder = self.root + _partition_value(name)
+            self._files.make_folder(folder)
+            self._files.rename(f"{waiting}/{name}", f"{folder}delivery-{delivery}")
+
+
+def recorded_file_path(source_file: Column) -> Column:
+    """The recorded ``file_path`` of a file that was replayed with ``keep_files``, from its URI."""
+    return decode_path(F.regexp_extract(decode_path(source_file), r"/file=([^/]*)/[^/]*\z", 1))
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
