@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Callable
 
-import pyarrow.fs
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 # By default a file stream silently skips files dated more than a week before the newest one it has seen.
@@ -34,10 +34,7 @@ class FileSystem:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -148,7 +145,7 @@ def _for_each_file(rows: DataFrame, action: Callable) -> None:
             scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified).groups("")
             root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
             if root not in clients:
-                clients[root] = pyarrow.fs.FileSystem.from_uri(root)
+                clients[root] = arrow_fs.FileSystem.from_uri(root)
             fs, base = clients[root]
             return fs, base.rstrip("/") + path
 

@@ -407,7 +407,8 @@ VIEW_REFRESH_DECISIONS = rf"""
                    'query': regexp_replace(coalesce(layer ->> '$.sql_transform.query', ''), '^\s+|\s*;*\s*$', '', 'g'),
                    'partition_cols': layer ->> '$.partition_cols[*]'
                }}) AS VARCHAR) ELSE 'other' END AS definition
-        FROM {_CONFIG_LAYERS} WHERE (layer ->> 'layer_type') = 'spark' AND target_table IS NOT NULL
+        FROM {_CONFIG_LAYERS}
+        WHERE version_number IS NOT NULL AND (layer ->> 'layer_type') = 'spark' AND target_table IS NOT NULL
     ), compared AS (
         SELECT *, lag(definition) OVER (
             PARTITION BY pipeline_id, environment, target_table ORDER BY version_number, config_path, position

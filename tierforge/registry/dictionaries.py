@@ -26,7 +26,8 @@ SOURCE_TYPES = {
 ALWAYS_HINTED = {"__timestamp": "timestamp_ntz", "__operation_type": "string"}
 # The property that marks a change-tracking column.
 TRACKING_NAMESPACE = "com.erp.rms"
-TRACKING_PROPERTY = ("semanticType", "_change_mode")
+TRACKING_NAME = "semanticType"
+TRACKING_VALUE = "_change_mode"
 
 EXPORT_ORDER = ("exported_at", "export_id")
 _ENTRY = """
@@ -51,7 +52,7 @@ def current_exports(exports: DataFrame) -> DataFrame:
 
 def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) -> DataFrame:
     """Replace the JSON of readable exports by their format, keys, change-tracking columns and hints."""
-    marker = F.struct(*map(F.lit, (namespace, *TRACKING_PROPERTY)))
+    marker = named_struct(namespace=F.lit(namespace), name=F.lit(TRACKING_NAME), value=F.lit(TRACKING_VALUE))
     tracking = F.filter("entries", lambda entry: F.array_contains(entry["properties"], marker))
 
     def last_tracking(*types: str, length: int | None = None) -> Column:
