@@ -36,6 +36,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

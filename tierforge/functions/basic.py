@@ -1,7 +1,7 @@
 """Names, conditions, settings text and times."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -40,6 +40,16 @@ def named_struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def struct_of(names: Iterable[str]) -> Column:
+    """The named columns as one value, which compares field by field with nulls lowest and equal."""
+    return F.struct(*map(quoted, names))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def lookup(table: Mapping[str, str], key: Column) -> Column:
     """The value that a small, fixed table has for ``key``; null if it has none."""
     return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]

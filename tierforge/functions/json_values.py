@@ -1,52 +1,66 @@
-"""Strict reading of JSON: only complete objects count, and a value fits a type only by its JSON kind."""
+"""Strict reading of JSON: only complete objects count, and a value fits a type only by its JSON kind.
+
+``from_json`` stops reading at the end of the first value and may return part of a damaged one. Parsing the
+text as the first of two array elements, with an end marker as the second, makes it check all of the text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierforge.functions.basic import is_true, lookup
+from tierforge.functions.basic import is_true, let, lookup
 from tierforge.functions.text_values import parse_text
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KIND_OF_VARIANT_TYPE = {
-    "BIGINT": "bigint",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "OBJECT": "struct",
-    "ARRAY": "array",
+_END = "_end_of_text"
+_ERROR = "_parse_error"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
+# The kind of a variant, by the first letters of its type's name.
+_KINDS = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "OBJ": "struct",
+    "ARR": "array",
 }
+# An integer literal is a decimal variant only when it is too long for 64 bits.
+_INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object and nothing else; never null.
+    """Whether ``text`` is one complete JSON object and nothing else; never null."""
+    pair = F.from_json(_with_end_marker(text), f"array<struct<{_END}: boolean>>", _STRICT)
+    return let(pair, _is_complete)
 
-    ``from_json`` stops reading at the end of the first value and may return part of a damaged one.
-    Parsing the text as the first of two array elements makes it read, and so check, all of it.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return is_true(text.rlike(r"\A\s*\{") & (F.array_size(pair) == 2))
 
+def parse_object(text: Column, schema: str) -> Column:
+    """``text`` as ``schema``, or null unless it is a complete JSON object.
 
-def parse_fragment(text: Column, schema: str) -> Column:
-    """Parse JSON that is known to be valid. A field of the wrong kind becomes null by itself."""
-    return F.from_json(text, schema, _STRICT)
+    A field or list entry of the wrong kind becomes null by itself. Only texts that have one, or are damaged,
+    are parsed more than once.
+    """
+    fields = T.StructType.fromDDL(schema)
+    wrapped = F.concat(F.lit('{"pair":'), _with_end_marker(text), F.lit("}"))
 
+    def checked(parsed: Column) -> Column:
+        is_flawless = parsed[_ERROR].isNull() & _is_complete(parsed["pair"])
+        flawless = F.when(is_flawless, parsed["pair"][0].dropFields(_END))
+        return flawless.when(is_json_object(text), _parse_entry_by_entry(text, fields))
 
-def parse_object(text: Column, schema: str) -> Column:
-    """``text`` as ``schema``, or null unless it is a complete JSON object."""
-    return F.when(is_json_object(text), parse_fragment(text, schema))
+    pair = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.BooleanType())]))
+    return let(F.from_json(wrapped, T.StructType().add("pair", pair).add(_ERROR, T.StringType()), _STRICT), checked)
 
 
 def object_members(text: Column) -> Column:
-    """The top-level members of an object as a map to variants, which keep each value's JSON kind."""
-    return parse_object(text, "map<string,variant>")
+    """The members of a complete JSON object as a map to variants, which keep each value's kind; else null."""
+    pair = F.from_json(_with_end_marker(text), "array<map<string,variant>>", _STRICT)
+    return let(pair, lambda parsed: F.when(_is_complete(parsed), parsed[0]))
 
 
 def json_kind(value: Column) -> Column:
     """``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for JSON null."""
-    return lookup(_KIND_OF_VARIANT_TYPE, F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0))
+    return lookup(_KINDS, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_value(value: Column, data_type: T.DataType, pattern: str | None = None) -> Column:
@@ -58,10 +72,35 @@ def json_value(value: Column, data_type: T.DataType, pattern: str | None = None)
         case T.IntegralType():
             return F.when(kind == "BIGINT", value.try_cast(data_type))
         case T.DecimalType(scale=0):
-            # An integer literal is a decimal variant only when it is too long for 64 bits.
-            return F.when(kind.rlike(r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"), value.try_cast(data_type))
+            return F.when(kind.rlike(_INTEGER_TYPES), value.try_cast(data_type))
         case T.DecimalType():
             return F.when(kind.rlike(r"\A(BIGINT|DECIMAL)"), parse_text(value.try_cast("string"), data_type))
         case T.FractionalType():
             return F.when(kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
     return F.when(kind == "STRING", parse_text(value.try_cast("string"), data_type, pattern))
+
+
+def _with_end_marker(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+
+
+def _is_complete(pair: Column) -> Column:
+    return is_true((F.array_size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1)[_END].isNotNull())
+
+
+def _parse_entry_by_entry(text: Column, fields: T.StructType) -> Column:
+    """Parse valid JSON so that an entry of the wrong kind does not spoil the whole of its list."""
+    lists = {
+        field.name: field.dataType.elementType
+        for field in fields
+        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType)
+    }
+
+    def parse_entries(texts: Column, name: str) -> Column:
+        return F.transform(texts, lambda entry: F.from_json(entry, lists[name], _STRICT)) if name in lists else texts
+
+    as_text = [T.StructField(f.name, T.ArrayType(T.StringType())) if f.name in lists else f for f in fields]
+    return let(
+        F.from_json(text, T.StructType(as_text), _STRICT),
+        lambda outer: F.struct(*(parse_entries(outer[name], name).alias(name) for name in fields.names)),
+    )

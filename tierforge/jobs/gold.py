@@ -22,6 +22,7 @@ from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.expectations import DROP, Expectation
 from tierforge.operators.graph import resolve_hierarchy
 from tierforge.operators.joins import join_as_of
+from tierforge.operators.lookups import for_sql_join, look_up
 from tierforge.operators.ordering import OrderedGroups, running_sum
 from tierforge.plans.gold import Transforms, build_gold
 from tierforge.plans.layers import (
@@ -334,7 +335,7 @@ def reach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, sql in {"item_count": "count(*)", **estimates}.items()
     ]
     orders = ORDERS.current(spark, data_dir).select("order_id", "sales_org", "customer_id")
-    return _measure(ITEMS.current(spark, data_dir).join(orders, "order_id"), metrics)
+    return _measure(look_up(ITEMS.current(spark, data_dir), orders, ORDERS.keys, "inner"), metrics)
 
 
 def item_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,8 +367,10 @@ def _stamped(layer: GoldLayer) -> list[GoldLayer]:
 def _build(spark: SparkSession, data_dir: str, layer: GoldLayer, transforms: Transforms | None = None) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for feed in FEEDS:
-        if feed.silver_name in (layer.source, *layer.joins.values()):
+        if feed.silver_name == layer.source:
             warehouse.attach(feed.silver_name, feed.current(spark, data_dir))
+        elif feed.silver_name in layer.joins.values():
+            warehouse.attach(feed.silver_name, for_sql_join(feed.current(spark, data_dir)))
     build_gold(layer, warehouse, transforms)
     return warehouse.read(layer.name)
 

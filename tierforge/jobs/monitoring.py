@@ -13,9 +13,8 @@ from tierforge.monitoring.events import EVENT_SCHEMA, flow_outcomes
 from tierforge.monitoring.reconciliation import compare_counts, compare_keys
 from tierforge.monitoring.run_log import complete_runs, harvest_runs, last_successes
 from tierforge.plans.layers import GoldLayer
-from tierforge.session import sibling_session
 from tierforge.sources.landing import stream_parquet
-from tierforge.streaming.flow_status import STATE_SETTINGS, follow_flow_status
+from tierforge.streaming.flow_status import follow_flow_status
 from tierforge.tables.warehouse import Warehouse
 
 # Merging by watermark misses late changes and all deletes, so this layer drifts away from silver.
@@ -46,10 +45,12 @@ def roll_up_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event log into a table of every flow's latest status."""
-    status = Warehouse.temporary(spark).table("control.flow_status")
-    session = sibling_session(spark, STATE_SETTINGS)
-    follow_flow_status(stream_parquet(session, table_path(data_dir, "flow_events"), EVENT_SCHEMA), status)
-    return status.read()
+    warehouse = Warehouse.temporary(spark)
+    status = warehouse.table("control.flow_status")
+    events = stream_parquet(spark, table_path(data_dir, "flow_events"), EVENT_SCHEMA)
+    follow_flow_status(events, status, warehouse.table("control.counted_events"))
+    latest = ("status", "update_id", "status_at")
+    return status.read().select("pipeline_id", "flow_name", *latest, "event_count", "failure_count")
 
 
 def sum_commit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

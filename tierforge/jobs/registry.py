@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.basic import instant
 from tierforge.jobs.estate import FIRST_QUARTER_END, RUNS, SECOND_QUARTER_END, is_new_in, read_table
 from tierforge.operators.columns import conform
+from tierforge.operators.lookups import look_up
 from tierforge.registry import definitions, dictionaries, documents, onboarding, versions
 from tierforge.registry.store import Registry
 from tierforge.tables.warehouse import Warehouse
@@ -18,7 +19,8 @@ def merge_onboarding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     for run in RUNS:
         registry.onboard(requests.where(is_new_in(run, "submitted_at")))
-    return registry.settings.read().select(requests.drop(*onboarding.REQUEST_ORDER).columns)
+    settings = registry.settings.read().drop(*onboarding.REQUEST_ORDER)
+    return settings.select(*(name for name in requests.columns if name in settings.columns))
 
 
 def align_onboarding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def align_onboarding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is wrong with any onboarded table, to be put right before registering."""
-    described = dictionaries.describe_exports(dictionaries.current_exports(_exports(spark, data_dir)))
+    described = dictionaries.describe_exports(dictionaries.last_exports(_exports(spark, data_dir)))
     return onboarding.onboarding_errors(onboarding.table_settings(_requests(spark, data_dir)), described)
 
 
@@ -94,7 +96,7 @@ def replace_registered_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in RUNS:
         incoming = registered.where(is_new_in(run, "created_at"))
         replaced = replace_scopes(table, incoming, definitions.SCOPE, overwrite=True)
-    counted = table.read().join(replaced, list(definitions.SCOPE), "left")
+    counted = look_up(table.read(), replaced, definitions.SCOPE)
     return counted.select(*columns, F.zeroifnull("replaced_count").alias("replaced_count"))
 
 

@@ -19,7 +19,7 @@ from tierforge.jobs.estate import (
     monthly_landing,
     source_columns,
 )
-from tierforge.monitoring.commits import merge_summaries
+from tierforge.monitoring.commits import upsert_metrics
 from tierforge.operators.changes import CHANGE_COUNT, END_AT, FIRST_CHANGE, START_AT, classify_arrivals, rows_as_of
 from tierforge.operators.columns import ColumnRule
 from tierforge.operators.merge import HIDDEN
@@ -152,17 +152,11 @@ def delete_order_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_monthly_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the items that landed in each month, and return what each run's commit did to silver."""
-    items = ITEMS.read(spark, data_dir)
-    months = sorted(items.agg(F.collect_set(landing_month())).first()[0])
-    silver = Warehouse.temporary(spark).table(ITEMS.silver_name)
-    for month in months or [None]:
-        landed = items.where(landing_month() == month)
-        upsert_changes(silver, ITEMS.changes, landed.select("row_id", *ITEMS.keys, *SYSTEM_TYPES))
-    run_month = F.try_element_at(F.lit(months).cast("array<date>"), F.col("commit_version").cast("int"))
-    counts = ("rows_inserted", "rows_updated", "rows_deleted", "rows_written", "rows_touched")
-    runs = merge_summaries(silver.history()).where(run_month.isNotNull())
-    return runs.select(run_month.alias("run_month"), *counts, F.col("row_count").alias("silver_count"))
+    """Store for each month's upsert of the items how many rows it inserted, updated and deleted in silver."""
+    items = ITEMS.read(spark, data_dir).withColumn("run_month", landing_month())
+    metrics = Warehouse.temporary(spark).table("control.upsert_metrics")
+    metrics.append(upsert_metrics(items, ITEMS.changes, "run_month"))
+    return metrics.read()
 
 
 def backlog_at_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Row counts from the commit history of tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.text_values import count_or_zero
-from tierforge.operators.merge import ACTION_METRICS, DELETED, INSERTED, UPDATED
-from tierforge.operators.ordering import OrderedGroups, running_sum
+from tierforge.operators.changes import ChangeSpec, upsert_actions
+from tierforge.operators.lookups import look_up
+from tierforge.operators.merge import ACTION, ACTION_METRICS, DELETED, INSERTED, UPDATED
 from tierforge.plans.layers import HISTORY, UPSERT
 from tierforge.registry.definitions import layers_by_table
 from tierforge.tables.table import ROWS_OUTPUT
@@ -31,9 +32,9 @@ def is_merged_layer() -> Column:
     return F.col("dlt_mode").isin(UPSERT, HISTORY)
 
 
-def rows_written() -> Column:
-    """Inserts and updates for a layer that is merged into; appended rows for any other."""
-    return F.when(is_merged_layer(), F.col("rows_inserted") + F.col("rows_updated")).otherwise(F.col("rows_output"))
+def rows_written(counts: Column) -> Column:
+    """From a struct of ``COUNTS``: inserts and updates for a layer that is merged into, else appended rows."""
+    return F.when(is_merged_layer(), counts["rows_inserted"] + counts["rows_updated"]).otherwise(counts["rows_output"])
 
 
 def sum_after(value: Column, baseline: str) -> Column:
@@ -41,29 +42,31 @@ def sum_after(value: Column, baseline: str) -> Column:
     return F.sum(F.when(F.col("commit_ts") <= F.col(baseline), 0).otherwise(value))
 
 
-def merge_summaries(history: DataFrame) -> DataFrame:
-    """Each commit of tables that are only merged into, with its totals and the ``row_count`` that it left."""
-    inserted, updated, deleted = map(F.col, COUNTS[:3])
-    commits = OrderedGroups.of(commit_counts(history), ["table_name"], ["commit_version"])
-    sized = commits.scan(row_count=running_sum(inserted - deleted)).rows
-    return sized.withColumns({"rows_written": inserted + updated, "rows_touched": inserted + updated + deleted})
-
-
 def writes_since_last_success(history: DataFrame, runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per table, what its commits wrote after its layer last completed a successful run."""
     successes = runs.where(F.col("status") == "success")
     baselines = successes.groupBy(F.col("layer_name").alias("table_name")).agg(F.max("completed_at").alias("since_at"))
-    totals = (
-        commit_counts(history)
-        .join(baselines, "table_name", "left")
-        .groupBy("table_name", "since_at")
-        .agg(*(sum_after(F.col(name), "since_at").alias(name) for name in COUNTS))
-    )
+    commits = look_up(commit_counts(history), baselines, ["table_name"])
+    sums = (sum_after(F.col(name), "since_at").alias(name) for name in COUNTS)
+    totals = commits.groupBy("table_name", "since_at").agg(*sums)
     deleted = F.when(is_merged_layer(), F.col("rows_deleted")).otherwise(0)
+    written = rows_written(F.struct(*COUNTS))
     return totals.join(layers_by_table(definitions, "table_name"), "table_name", "left").select(
-        "table_name",
-        "since_at",
-        *COUNTS,
-        rows_written().alias("rows_written"),
-        (rows_written() + deleted).alias("rows_touched"),
+        "table_name", "since_at", *COUNTS, written.alias("rows_written"), (written + deleted).alias("rows_touched")
+    )
+
+
+def upsert_metrics(changes: DataFrame, spec: ChangeSpec, run: str) -> DataFrame:
+    """Per ``run`` that brings changes: what upserting them does to silver, and the ``silver_count`` it leaves."""
+    actions = upsert_actions(changes, spec, run).select(run, ACTION)
+    counts = (F.count_if(F.col(ACTION) == action).alias(f"rows_{action}") for action in ACTION_METRICS)
+    runs = actions.unionByName(changes.select(run), allowMissingColumns=True).groupBy(run).agg(*counts)
+    inserted, updated, deleted = (F.col(f"rows_{action}") for action in (INSERTED, UPDATED, DELETED))
+    return runs.withColumns(
+        {
+            "rows_written": inserted + updated,
+            "rows_touched": inserted + updated + deleted,
+            # The window sees one row per run.
+            "silver_count": F.sum(inserted - deleted).over(Window.orderBy(run)),
+        }
     )

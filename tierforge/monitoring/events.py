@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from tierforge.functions.basic import seconds_between
 from tierforge.functions.json_values import json_value, parse_object
 from tierforge.functions.text_values import count_or_zero
+from tierforge.operators.lookups import look_up
 from tierforge.operators.ordering import latest_per_key
 
 COMPLETED, FAILED = "COMPLETED", "FAILED"
@@ -57,7 +58,7 @@ def flow_outcomes(events: DataFrame, by: Sequence[str] = ("update_id", "flow_nam
 
 def events_of_latest_updates(events: DataFrame) -> DataFrame:
     """The events of each pipeline's most recent update. Finding it reads no event's details."""
-    origins = events.select("origin.pipeline_id", "origin.update_id", "event_ts", "event_id")
-    latest = latest_per_key(origins.dropna(subset=["pipeline_id", "update_id"]), ["pipeline_id"], ["event_ts", "event_id"])
-    in_update = F.expr("origin.pipeline_id = pipeline_id AND origin.update_id = update_id")
-    return events.join(latest.select("pipeline_id", "update_id"), in_update, "left_semi")
+    update = ["pipeline_id", "update_id"]
+    located = events.withColumns({name: F.col("origin")[name] for name in update}).dropna(subset=update)
+    latest = latest_per_key(located, ["pipeline_id"], ["event_ts", "event_id"])
+    return look_up(located, latest.select(*update), update, "left_semi").drop(*update)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.basic import seconds_between
-from tierforge.monitoring.commits import commit_counts, rows_written, sum_after
+from tierforge.monitoring.commits import COUNTS, commit_counts, rows_written, sum_after
 from tierforge.monitoring.events import events_of_latest_updates, flow_outcomes
+from tierforge.operators.lookups import look_up
 from tierforge.operators.ordering import latest_per_key
 from tierforge.registry.definitions import layers_by_table
 from tierforge.tables.scratch import materialize
@@ -30,7 +31,7 @@ def complete_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """
     attempts = runs.where(F.col("run_group_id").isNotNull())
     upstream = latest_per_key(attempts, ["run_group_id", "layer_name"], ["started_at", "run_id"])
-    described = runs.join(layers_by_table(definitions, "layer_name").drop("environment"), "layer_name", "left")
+    described = look_up(runs, layers_by_table(definitions, "layer_name").drop("environment"), ["layer_name"])
     completed = _with_rows_read(described, upstream, ["run_group_id"])
     return completed.withColumn("duration_seconds", seconds_between("started_at", "completed_at"))
 
@@ -44,25 +45,30 @@ def harvest_runs(events: DataFrame, history: DataFrame, runs: DataFrame, definit
     flows = flow_outcomes(events_of_latest_updates(events), by=("pipeline_id", "update_id", "flow_name"))
     flows = flows.withColumnsRenamed({"update_id": "run_group_id", "flow_name": "layer_name"})
     layers = layers_by_table(definitions, "layer_name")
-    baselines = layers.join(_success_baselines(runs), "layer_name", "left")
-    # Summing for both possible baselines keeps commits from being paired with every flow of their table.
-    commits = commit_counts(history).withColumnRenamed("table_name", "layer_name").join(baselines, "layer_name")
-    written = commits.groupBy("layer_name", "newest_group").agg(
-        sum_after(rows_written(), "newest_at").alias("after_newest"),
-        sum_after(rows_written(), "second_at").alias("after_second"),
-    )
-    counted = materialize(
-        flows.join(layers, "layer_name", "left")
-        .join(written, "layer_name", "left")
-        .withColumn("rows_written", F.when(F.col("status") == "success", _outside_own_group("after_newest", "after_second")))
-        .drop("newest_group", "after_newest", "after_second")
-    )
+    tables = layers.join(_writes_after_baselines(history, runs), "layer_name", "left")
+    written = F.when(F.col("status") == "success", rows_written(_outside_own_group("after_newest", "after_second")))
+    described = look_up(flows, tables, ["layer_name"]).withColumn("rows_written", written)
+    counted = materialize(described.drop("newest_group", "after_newest", "after_second"))
     identity = F.to_json(F.array("pipeline_id", "run_group_id", "layer_name"))
     return _with_rows_read(counted, counted, ["pipeline_id", "run_group_id"]).withColumns(
         {"run_id": F.sha2(identity, 256), "layer_type": F.lit("dlt"), "triggered_by": F.lit("harvest")}
     )
 
 
+def _writes_after_baselines(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per table, its commit counts after either baseline, so that commits need not meet each of its flows."""
+
+    def counts_after(baseline: str) -> Column:
+        return F.struct(*(sum_after(F.col(name), baseline).alias(name) for name in COUNTS))
+
+    commits = commit_counts(history).withColumnRenamed("table_name", "layer_name")
+    return (
+        look_up(commits, _success_baselines(runs), ["layer_name"])
+        .groupBy("layer_name", "newest_group")
+        .agg(counts_after("newest_at").alias("after_newest"), counts_after("second_at").alias("after_second"))
+    )
+
+
 def _success_baselines(runs: DataFrame) -> DataFrame:
     """Per layer, when its two most recently successful run groups completed, and the newer one's id.
 
@@ -92,5 +98,5 @@ def _with_rows_read(runs: DataFrame, upstream: DataFrame, run_key: list[str]) ->
     sources = upstream.select(*run_key, F.col("layer_name").alias("source_table"), F.col("rows_written").alias("_passed"))
     own = F.col("rows_written") + F.zeroifnull("rows_rejected")
     rows_read = F.when(F.col("dlt_mode") == "bronze", own).otherwise(F.col("_passed"))
-    joined = runs.join(sources, [*run_key, "source_table"], "left")
+    joined = look_up(runs, sources, [*run_key, "source_table"])
     return joined.withColumn("rows_read", rows_read).drop("_passed", "dlt_mode", "source_table")

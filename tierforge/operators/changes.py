@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.functions.basic import all_of, all_present, column, instant, is_true, quoted
+from tierforge.functions.basic import all_of, all_present, column, instant, is_true, quoted, struct_of
+from tierforge.operators.lookups import mark_matches
 from tierforge.operators.merge import ACTION, HIDDEN, classify, content_hash, unchanged
 from tierforge.operators.ordering import (
+    NEXT_POSITION,
     OrderedGroups,
     last_known,
     latest_per_key,
@@ -61,8 +63,11 @@ class ChangeSpec:
 
     @property
     def position(self) -> Column:
-        parts = list(map(column, self.sequence_by))
-        return F.struct(*parts) if len(parts) > 1 else parts[0]
+        return self.as_position(struct_of(self.sequence_by))
+
+    def as_position(self, sequence: Column) -> Column:
+        """A struct of the sequence columns in the form that version bounds have: a lone column unwrapped."""
+        return sequence if len(self.sequence_by) > 1 else sequence[self.sequence_by[0]]
 
     def tie_order(self, schema: StructType, value: Callable[[str], Column] = column) -> list[Column]:
         return list(map(value, self.tie_breakers)) or [content_hash(schema, value)]
@@ -95,36 +100,43 @@ def version_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return _versions(changes.where(spec.is_usable), spec, spec.tie_order(changes.schema))
 
 
-def earliest_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Per key, the position from which new changes alter its history."""
-    earliest = changes.groupBy(*map(quoted, spec.keys)).agg(F.min(spec.position).alias("_since"))
-    return earliest.select(F.struct(*map(quoted, spec.keys)).alias("_key"), "_since")
-
-
-def is_reached(spec: ChangeSpec) -> Column:
-    """The condition on which a history row is affected by a row of ``earliest_changes``.
+def reached_versions(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The rows of a stored ``version_history`` that new changes can alter.
 
-    Versions that ended earlier stay as they are, so a busy key's long past is not worked through again.
+    Versions that ended before a key's earliest new change are not among them, so a busy key's long past is
+    not worked through again. With tracked columns they are, as a change can merge runs at any distance.
     """
-    same_key = all_of(column(key) == F.col("_key")[key] for key in spec.keys)
-    if spec.tracked_columns:
-        return same_key
-    return same_key & (F.col(END_AT).isNull() | (F.col(END_AT) >= F.col("_since")))
+    keyed = changes.where(spec.is_usable).groupBy(struct_of(spec.keys).alias("_key"))
+    is_reached = all_of(column(key) == F.col("_key")[key] for key in spec.keys)
+    if not spec.tracked_columns:
+        is_reached &= F.col(END_AT).isNull() | (F.col(END_AT) >= F.col("_since"))
+    return stored.join(keyed.agg(F.min(spec.position).alias("_since")), is_reached, "left_semi")
 
 
 def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The next state of a stored ``version_history``, given usable new changes."""
-    paired = stored.join(earliest_changes(changes, spec), is_reached(spec), "left")
-    reached = F.col("_since").isNotNull()
-    state = F.struct(*(name for name in _VERSION_COLUMNS if name in stored.columns))
-    known = paired.where(reached).withColumn("_before", state).drop("_key", "_since", *_VERSION_COLUMNS)
-    before = F.col("_before")
-    # Of two equal deliveries the stored one stands, so that a repeated change alters nothing.
-    tie_order = [*spec.tie_order(changes.schema), before.isNotNull()]
-    revised = _versions(known.unionByName(changes, allowMissingColumns=True), spec, tie_order)
-    action = classify(is_true(~before[HIDDEN]), ~F.col(HIDDEN), before != state)
-    untouched = unchanged(paired.where(~reached).drop("_key", "_since"))
-    return revised.withColumn(ACTION, action).drop("_before").unionByName(untouched, allowMissingColumns=True)
+    """The next state of a stored ``version_history``, or of any part that holds its ``reached_versions``."""
+    changes = changes.where(spec.is_usable)
+    if not spec.tracked_columns:
+        return _revised(stored, changes, spec)
+    marked = mark_matches(stored, changes.select(*map(quoted, spec.keys)), "_is_reached")
+    revised = _revised(marked.where("_is_reached").drop("_is_reached"), changes, spec)
+    return revised.unionByName(unchanged(marked.where("NOT _is_reached").drop("_is_reached")), allowMissingColumns=True)
+
+
+def upsert_actions(changes: DataFrame, spec: ChangeSpec, run: str) -> DataFrame:
+    """What upserting the changes one ``run`` after another does to each key in each run, as ``ACTION``.
+
+    The counts are those that the table's commits would record, found in one pass instead of one per run.
+    The window sees at most one row per key and run.
+    """
+    order = spec.total_order(changes.drop(run).schema)
+    last = latest_per_key(changes.where(spec.is_usable), [*spec.keys, run], order)
+    own = F.struct(F.struct(*order).alias("order"), spec.is_delete.alias("deletes"))
+    earlier_runs = Window.partitionBy(*map(quoted, spec.keys)).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    compared = last.select(*map(quoted, spec.keys), run, own.alias("own"), F.max(own).over(earlier_runs).alias("stored"))
+    taken = compared.where("stored IS NULL OR own.order > stored.order")
+    action = classify(is_true(~F.col("stored.deletes")), ~F.col("own.deletes"), F.lit(True))
+    return taken.withColumn(ACTION, action).drop("own", "stored")
 
 
 def rows_as_of(changes: DataFrame, spec: ChangeSpec, instants: Sequence[datetime]) -> DataFrame:
@@ -165,33 +177,41 @@ def classify_arrivals(changes: DataFrame, spec: ChangeSpec, arrived_at: str) ->
     return scanned.withColumn("arrival", arrival).drop("_leader")
 
 
+def _revised(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Lay stored rows and new changes on one timeline, and tell what became of each row."""
+    state, before = struct_of(name for name in _VERSION_COLUMNS if name in stored.columns), F.col("_before")
+    known = stored.withColumn("_before", state).drop(*_VERSION_COLUMNS)
+    # Of two equal deliveries the stored one stands, so that a repeated change alters nothing.
+    tie_order = [*spec.tie_order(changes.schema), before.isNotNull()]
+    revised = _versions(known.unionByName(changes, allowMissingColumns=True), spec, tie_order)
+    # The successor of a stored row may lie in a part of the table that is not being revised.
+    revised = revised.withColumn(END_AT, F.least(END_AT, before[END_AT]))
+    action = classify(is_true(~before[HIDDEN]), ~F.col(HIDDEN), before != state)
+    return revised.withColumn(ACTION, action).drop("_before")
+
+
 def _versions(changes: DataFrame, spec: ChangeSpec, tie_order: list[Column]) -> DataFrame:
-    standing = latest_per_key(changes, [*spec.keys, *spec.sequence_by], tie_order)
-    groups = OrderedGroups.of(standing, spec.keys, spec.sequence_by, like=changes)
+    groups = OrderedGroups.one_per_position(changes, spec.keys, spec.sequence_by, tie_order)
     if spec.tracked_columns:
         return _tracked_versions(groups, spec)
-    ended = groups.scan(_end=next_value(spec.position)).rows
-    return ended.withColumns({START_AT: spec.position, END_AT: F.col("_end"), HIDDEN: spec.is_delete}).drop("_end")
+    bounds = {START_AT: spec.position, END_AT: spec.as_position(F.col(NEXT_POSITION)), HIDDEN: spec.is_delete}
+    return groups.rows.withColumns(bounds).drop(NEXT_POSITION)
 
 
 def _tracked_versions(groups: OrderedGroups, spec: ChangeSpec) -> DataFrame:
     """A run of changes with equal tracked values is one version, shown by its last change."""
     tracked = F.struct(spec.is_delete.alias("_deletes"), *map(quoted, spec.tracked_columns))
-    neighbours = groups.scan(
-        _previous=previous_value(tracked),
-        _next=next_value(F.struct(tracked.alias("tracked"), spec.position.alias("position"))),
-        _number=running_sum(F.lit(1)),
-    )
-    identity = F.struct(*map(quoted, [*spec.sequence_by, *spec.tie_breakers]))
-    opening = F.struct(spec.position.alias("position"), identity.alias("identity"), "_number")
+    neighbours = groups.scan(_previous=previous_value(tracked), _next=next_value(tracked), _number=running_sum(F.lit(1)))
+    opening = F.struct(struct_of([*spec.sequence_by, *spec.tie_breakers]).alias("change"), "_number")
     opened = neighbours.scan(_first=last_known(F.when(~F.col("_previous").eqNullSafe(tracked), opening))).rows
+    first = F.col("_first.change")
     versions = opened.withColumns(
         {
-            START_AT: F.col("_first.position"),
-            END_AT: F.col("_next.position"),
-            FIRST_CHANGE: F.col("_first.identity"),
+            START_AT: spec.as_position(F.struct(*(first[name].alias(name) for name in spec.sequence_by))),
+            END_AT: spec.as_position(F.col(NEXT_POSITION)),
+            FIRST_CHANGE: first,
             CHANGE_COUNT: F.col("_number") - F.col("_first._number") + 1,
-            HIDDEN: spec.is_delete | F.col("_next.tracked").eqNullSafe(tracked),
+            HIDDEN: spec.is_delete | F.col("_next").eqNullSafe(tracked),
         }
     )
-    return versions.drop("_previous", "_next", "_number", "_first")
+    return versions.drop(NEXT_POSITION, "_previous", "_next", "_number", "_first")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.operators.lookups import look_up
 from tierforge.tables.scratch import materialize, materialize_observing
 
 
@@ -19,8 +20,8 @@ def resolve_hierarchy(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     leads into one.
     """
     links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
-    known = links.select(F.col("node").alias("ancestor"))
-    linked = links.where("parent IS NOT NULL").join(known, F.col("parent") == F.col("ancestor"), "left")
+    known = links.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
+    linked = look_up(links.where("parent IS NOT NULL"), known, ["parent"])
     is_root = F.col("ancestor").isNull()
     state = linked.unionByName(links.where("parent IS NULL"), allowMissingColumns=True).select(
         "node",

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.functions.basic import all_present, column, is_true, quoted
+from tierforge.functions.basic import all_present, column, is_true, quoted, struct_of
 from tierforge.operators.columns import LOAD_COLUMNS, add_missing_columns, is_storable
+from tierforge.operators.lookups import look_up
 from tierforge.operators.ordering import latest_per_key
 
 # Marks rows that are stored but not shown to readers, such as remembered deletes.
@@ -25,7 +26,9 @@ ACTION_METRICS = {
     DELETED: "numTargetRowsDeleted",
 }
 
-Resolver = Callable[[Column, Column], Column]
+# Both get a key's stored row (null if there is none) and its incoming row, as structs.
+Wins = Callable[[Column, Column], Column]
+Combine = Callable[[Column, Column], Mapping[str, Column]]
 
 
 def classify(was_visible: Column, is_visible: Column, changed: Column) -> Column:
@@ -57,10 +60,10 @@ def content_hash(schema: StructType, value: Callable[[str], Column] = column) ->
     return F.xxhash64(*(value(name) for name in sorted(names) if name not in (*LOAD_COLUMNS, HIDDEN)))
 
 
-def first_rows(incoming: DataFrame, updates: Mapping[str, Resolver] | None = None) -> DataFrame:
+def first_rows(incoming: DataFrame, combine: Combine | None = None) -> DataFrame:
     """What ``upsert`` gives when nothing is stored yet, without its join."""
-    for name, resolve in (updates or {}).items():
-        incoming = incoming.withColumn(name, resolve(F.lit(None), column(name)))
+    if combine:
+        incoming = incoming.withColumns(dict(combine(F.lit(None).cast(incoming.schema), struct_of(incoming.columns))))
     is_visible = ~F.col(HIDDEN) if HIDDEN in incoming.columns else F.lit(True)
     return incoming.withColumn(ACTION, F.when(is_visible, INSERTED))
 
@@ -69,29 +72,28 @@ def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
-    wins: Resolver | None = None,
-    updates: Mapping[str, Resolver] | None = None,
+    wins: Wins | None = None,
+    combine: Combine | None = None,
 ) -> DataFrame:
     """Insert the incoming rows with new keys and update those that match. Both sides are unique by key.
 
-    ``wins(old, new)`` gets both rows as structs and tells whether a match is updated; by default all are.
-    ``updates`` maps a column to a function of its old value (null on insert) and its new one; other
-    columns take the new value.
+    ``wins(old, new)`` tells whether a match is updated; by default all are. ``combine(old, new)`` gives the
+    columns that do not simply take the incoming value.
     """
     stored = add_missing_columns(stored, incoming.schema)
     incoming = add_missing_columns(incoming, stored.schema)
     key_names = {key.lower() for key in keys}
     names = stored.columns
     old, new, taken = F.col("_old"), F.col("_new"), F.col("_taken")
+    combined = combine(old, new) if combine else {}
 
     def packed(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.select(*map(quoted, keys), F.struct(*map(quoted, names)).alias(alias))
+        return rows.select(*map(quoted, keys), struct_of(names).alias(alias))
 
     def merged(name: str) -> Column:
         if name.lower() in key_names:
             return column(name)
-        value = updates[name](old[name], new[name]) if name in (updates or {}) else new[name]
-        return F.when(taken, value).otherwise(old[name])
+        return F.when(taken, combined.get(name, new[name])).otherwise(old[name])
 
     takes = new.isNotNull() if wins is None else new.isNotNull() & (old.isNull() | is_true(wins(old, new)))
     paired = packed(stored, "_old").join(packed(incoming, "_new"), list(keys), "full").withColumn("_taken", takes)
@@ -134,7 +136,7 @@ def update(
     """Set ``values`` where ``condition`` is true and, if ``matching`` is given, the row has a partner there."""
     names = stored.columns
     if matching is not None:
-        stored = stored.join(matching.withColumn("_matched", F.lit(True)), list(on), "left")
+        stored = look_up(stored, matching.withColumn("_matched", F.lit(True)), on)
         condition = condition & F.col("_matched")
     changed = {name: F.when(condition, value).otherwise(column(name)) for name, value in values.items()}
     return stored.withColumns({**changed, ACTION: F.when(condition, UPDATED)}).select(*map(quoted, names), ACTION)
@@ -143,5 +145,4 @@ def update(
 def replace_scopes(stored: DataFrame, incoming: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Delete the stored rows of every scope that has incoming rows, and insert those."""
     scopes = incoming.select(*map(quoted, scope)).distinct().withColumn(ACTION, F.lit(DELETED))
-    marked = stored.join(scopes, list(scope), "left")
-    return marked.unionByName(first_rows(incoming), allowMissingColumns=True)
+    return look_up(stored, scopes, scope).unionByName(first_rows(incoming), allowMissingColumns=True)

@@ -6,25 +6,16 @@ row: it cuts large groups into consecutive slices, runs the window per slice and
 between neighbouring slices. The result is exact wherever the cuts fall.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tierforge.functions.basic import all_of, column, quoted
+from tierforge.functions.basic import column, quoted, struct_of
+from tierforge.operators.cuts import IS_CUT, SLICE, Cuts
 
-MIN_SLICE_ROWS_SETTING = "spark.tierforge.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-MAX_CUTS = 65_536
-_PROBES_PER_SLICE = 32
-_SLICE = "_slice"
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+NEXT_POSITION = "_next_position"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -100,7 +91,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None
+    has_cuts: bool
 
     @classmethod
     def of(
@@ -110,82 +101,63 @@ class OrderedGroups:
 
         If ``rows`` is costly to compute, pass a cheaper frame with about the same keys as ``like``.
         """
-        place = F.struct(F.struct(*map(quoted, keys)).alias("key"), F.struct(*map(quoted, order)).alias("position"))
-        found = _find_cuts((rows if like is None else like).select(place.alias("place")))
-        if found is None:
-            return cls(rows, keys, order, None)
-        cuts, count = found
-        return cls(rows.withColumn(_SLICE, _cuts_passed(cuts, count, place)), keys, order, cuts)
+        cuts = Cuts.find(rows if like is None else like, keys, order)
+        return cls(cuts.apply(rows) if cuts else rows, keys, order, bool(cuts))
+
+    @classmethod
+    def one_per_position(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_order: Sequence[Column]
+    ) -> "OrderedGroups":
+        """Like ``of``, but of the rows that tie in ``order`` only the last by ``tie_order`` stays.
+
+        Each row also gets the order columns of its successor, as the struct ``NEXT_POSITION``. All of this
+        takes one shuffle and no summaries, because a slice begins with the very position of its cut.
+        """
+        cuts = Cuts.find(rows, keys, order)
+        if cuts and cuts.has_crowded_position:
+            rows = latest_per_key(rows, [*keys, *order], tie_order)
+        groups = cls(cuts.apply(rows) if cuts else rows, keys, order, bool(cuts))
+        following = F.lead(struct_of(order)).over(groups._window(*tie_order))
+        linked = groups.sliced.withColumn(NEXT_POSITION, F.coalesce(following, cuts.slice_end) if cuts else following)
+        return replace(groups, sliced=linked.where(~F.col(NEXT_POSITION).eqNullSafe(struct_of(order))))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(IS_CUT, SLICE)
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. A further call can read them, and shares this one's shuffle."""
-        keys, order = list(map(quoted, self.keys)), list(map(quoted, self.order))
-        window = Window.partitionBy(*keys, *([] if self.cuts is None else [_SLICE])).orderBy(*order)
+        window = self._window()
         scanned = self.sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
-        if self.cuts is None:
+        if not self.has_cuts:
             return replace(self, sliced=scanned)
 
-        own_slice = F.col("_carried_to") == F.struct(*keys, _SLICE)
+        own_slice = F.col("_carried_to") == F.when(F.col(IS_CUT), struct_of([*self.keys, SLICE]))
         # A group with n cuts has n + 1 slices, so at most 2 * MAX_CUTS rows are broadcast.
         joined = scanned.join(F.broadcast(self._carried(scans)), own_slice, "left")
-        types = scanned.schema
+        types = scanned.schema.toNullable()
         combined = {
-            name: scan.combine(F.col(name), F.col("_carried")[name]).cast(types.toNullable()[name].dataType)
+            name: scan.combine(F.col(name), F.col("_carried")[name]).cast(types[name].dataType)
             for name, scan in scans.items()
         }
         return replace(self, sliced=joined.withColumns(combined).drop("_carried_to", "_carried"))
 
+    def _window(self, *tie_order: Column) -> WindowSpec:
+        # As a partition column, IS_CUT lets the filter in _carried pass below the windows of earlier scans.
+        slices = [IS_CUT, SLICE] if self.has_cuts else []
+        return Window.partitionBy(*map(quoted, self.keys), *slices).orderBy(*map(quoted, self.order), *tie_order)
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """Per slice of a group that was cut: what the group's other slices contribute to each scan."""
-        keys, position = list(map(quoted, self.keys)), F.struct(*map(quoted, self.order))
-        cut_keys = self.sliced.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.array_distinct(self.cuts["key"])).alias("_cut")
-        )
-        was_cut = all_of(column(key).eqNullSafe(F.col("_cut")[key]) for key in self.keys)
+        keys, position = list(map(quoted, self.keys)), struct_of(self.order)
         summaries = (
-            self.sliced.join(F.broadcast(cut_keys), was_cut, "left_semi")
-            .groupBy(*keys, _SLICE)
+            self.sliced.where(F.col(IS_CUT))
+            .groupBy(*keys, IS_CUT, SLICE)
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         )
-        slices = Window.partitionBy(*keys).orderBy(_SLICE)
-        carried = (scan.across(F.col(name), slices).alias(name) for name, scan in scans.items())
-        return summaries.select(F.struct(*keys, _SLICE).alias("_carried_to"), F.struct(*carried).alias("_carried"))
-
-
-def _find_cuts(places: DataFrame) -> tuple[Column, int] | None:
-    """A sorted literal array of the places at which groups are cut, and its length; ``None`` if none is large.
-
-    A slice aims at half a shuffle partition's share of the rows. A sample finds the places; it decides only
-    how the work is divided, never which rows take part.
-    """
-    conf = places.sparkSession.conf
-    total = places.count()
-    slices = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
-    slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
-    if total <= slice_rows:
-        return None
-    probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
-    probes = places.sample(probes_per_slice / slice_rows, seed=0)
-    number = F.row_number().over(Window.partitionBy("place.key").orderBy("place.position"))
-    chosen = probes.withColumn("number", number).where(F.col("number") % probes_per_slice == 0).limit(MAX_CUTS)
-    text = chosen.agg(F.to_json(F.collect_list("place"), _EXACT_TIMES)).first()[0]
-    count = len(json.loads(text))
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-    return (F.sort_array(cuts), count) if count else None
-
-
-def _cuts_passed(cuts: Column, count: int, place: Column) -> Column:
-    """How many cuts lie at or before ``place``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        carried = F.struct(*(scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()))
+        return summaries.select(struct_of([*self.keys, SLICE]).alias("_carried_to"), carried.alias("_carried"))
 
 
 def _running(aggregate: Callable[[Column], Column], value: Column, combine: Callable) -> Scan:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.basic import blank_to_null, is_true, null_to_empty, split_list
 from tierforge.operators.columns import add_missing_columns, list_violations
 from tierforge.operators.graph import transitive_closure
+from tierforge.operators.lookups import look_up, mark_matches, without_match
 from tierforge.operators.ordering import latest_per_key
 from tierforge.plans.layers import (
     KEYED_LOAD_TYPES,
@@ -50,12 +51,10 @@ def assemble(definitions: DataFrame, rules: DataFrame) -> DataFrame:
         "mappings": ordered("column", "target_column", "transform_rule"),
         "custom_transforms": ordered("custom", "step_name", "custom_module", "custom_fn"),
     }
-    gathered = add_missing_columns(rules, "custom_module string").groupBy(*RULE_KEY)
-    layers = (
-        latest_definitions(definitions)
-        .join(gathered.agg(*(value.alias(name) for name, value in lists.items())), list(RULE_KEY), "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
-    )
+    by_layer = add_missing_columns(rules, "custom_module string").groupBy(*RULE_KEY)
+    gathered = by_layer.agg(*(value.alias(name) for name, value in lists.items()))
+    layers = look_up(latest_definitions(definitions), gathered, RULE_KEY)
+    layers = layers.withColumns({name: F.coalesce(name, F.array()) for name in lists})
     first_step = F.get("sql_steps", 0)
     is_single = (F.size("sql_steps") == 1) & (null_to_empty(first_step["output_view_name"]) == "")
     return layers.withColumns(
@@ -73,7 +72,7 @@ def definition_errors(definitions: DataFrame, rules: DataFrame) -> DataFrame:
     layers = latest_definitions(definitions)
     sources = layers.where(_is_loaded()).select(*SCOPE, F.col("target_table").alias("source_table"))
     with_sql = rules.where((F.col("transform_type") == "sql") & ~_is_blank("sql_query")).select(*RULE_KEY)
-    linked = _mark_matches(_mark_matches(layers, sources, "has_source"), with_sql, "has_sql")
+    linked = mark_matches(mark_matches(layers, sources, "has_source"), with_sql, "has_sql")
     is_bronze, is_gold = _is_in("dlt_mode", "bronze"), F.col("layer_type") == "spark"
     checks = {
         "no_path": is_bronze & _is_blank("source_path"),
@@ -90,9 +89,8 @@ def definition_errors(definitions: DataFrame, rules: DataFrame) -> DataFrame:
 
 def missing_tables(definitions: DataFrame, history: DataFrame) -> DataFrame:
     """The bronze and silver layers whose table has never had a commit."""
-    existing = history.select(F.col("table_name").alias("target_table")).distinct()
-    required = latest_definitions(definitions).where(_is_loaded())
-    return required.join(existing, "target_table", "left_anti").select(*LAYER_KEY, "target_table", "dlt_mode")
+    required = latest_definitions(definitions).where(_is_loaded()).select(*LAYER_KEY, "target_table", "dlt_mode")
+    return without_match(required, history.select(F.col("table_name").alias("target_table")))
 
 
 def trace_gold_tables(definitions: DataFrame) -> DataFrame:
@@ -104,12 +102,9 @@ def trace_gold_tables(definitions: DataFrame) -> DataFrame:
         return layers.where(_is_loaded()).select(*SCOPE, F.col("target_table").alias("source_table"), details)
 
     link = [*SCOPE, "source_table"]
-    chain = (
-        layers.where(F.col("layer_type") == "spark")
-        .join(as_parent("parent"), link, "left")
-        .withColumn("source_table", F.col("parent.source_table"))
-        .join(as_parent("grandparent"), link, "left")
-    )
+    with_parent = look_up(layers.where(F.col("layer_type") == "spark"), as_parent("parent"), link)
+    one_step_up = with_parent.withColumn("source_table", F.col("parent.source_table"))
+    chain = look_up(one_step_up, as_parent("grandparent"), link)
     from_bronze = _is_in("parent.dlt_mode", "bronze")
     bronze = F.when(from_bronze, F.col("parent")).otherwise(F.col("grandparent"))
     return chain.select(
@@ -128,13 +123,7 @@ def upstream_layers(definitions: DataFrame) -> DataFrame:
     direct = layers.select("environment", "layer_name", F.explode(split_list("depends_on")).alias("upstream_name"))
     reached = transitive_closure(direct, "layer_name", "upstream_name", scope=["environment"])
     names = definitions.select("environment", F.col("layer_name").alias("upstream_name"))
-    return _mark_matches(reached, names, "is_registered").select(*reached.columns, "is_registered")
-
-
-def _mark_matches(rows: DataFrame, partners: DataFrame, name: str) -> DataFrame:
-    """Add the flag ``name``: whether ``partners`` has a row that agrees in all of its columns."""
-    marked = rows.join(partners.distinct().withColumn(name, F.lit(True)), partners.columns, "left")
-    return marked.withColumn(name, F.col(name).isNotNull())
+    return mark_matches(reached, names, "is_registered")
 
 
 def _is_loaded() -> Column:

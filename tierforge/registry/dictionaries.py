@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.basic import instant, is_true, lookup, named_struct, null_to_empty
-from tierforge.functions.json_values import is_json_object, parse_fragment
+from tierforge.functions.basic import instant, is_true, let, lookup, named_struct, null_to_empty
+from tierforge.functions.json_values import is_json_object, parse_object
 from tierforge.operators.ordering import OrderedGroups, latest_per_key, previous_value
 from tierforge.tables.table import Table
 from tierforge.tables.writes import update_where, upsert_into
@@ -30,10 +30,8 @@ TRACKING_NAME = "semanticType"
 TRACKING_VALUE = "_change_mode"
 
 EXPORT_ORDER = ("exported_at", "export_id")
-_ENTRY = """
-    name string, dataType string, length int, primaryKey boolean,
-    properties array<struct<namespace: string, name: string, value: string>>
-"""
+_TYPED_ENTRY = "name: string, dataType: string, primaryKey: boolean"
+_FULL_ENTRY = f"{_TYPED_ENTRY}, length: int, properties: array<struct<namespace: string, name: string, value: string>>"
 
 
 def is_readable() -> Column:
@@ -45,13 +43,13 @@ def newest_readable_exports(exports: DataFrame) -> DataFrame:
     return latest_per_key(exports.where(is_readable()), ["table_name"], EXPORT_ORDER)
 
 
-def current_exports(exports: DataFrame) -> DataFrame:
-    """Each table's last export if it can be read. Registration must not fall back on an outdated one."""
-    return latest_per_key(exports, ["table_name"], EXPORT_ORDER).where(is_readable())
+def last_exports(exports: DataFrame) -> DataFrame:
+    """Each table's last export, readable or not. Registration must not fall back on an outdated one."""
+    return latest_per_key(exports, ["table_name"], EXPORT_ORDER)
 
 
 def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) -> DataFrame:
-    """Replace the JSON of readable exports by their format, keys, change-tracking columns and hints."""
+    """The readable exports, with their format, keys, change-tracking columns and hints in place of the JSON."""
     marker = named_struct(namespace=F.lit(namespace), name=F.lit(TRACKING_NAME), value=F.lit(TRACKING_VALUE))
     tracking = F.filter("entries", lambda entry: F.array_contains(entry["properties"], marker))
 
@@ -60,7 +58,7 @@ def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) ->
             has_type = F.upper(entry["dataType"]).isin(*types)
             return has_type if length is None else has_type & (entry["length"] == length)
 
-        return F.try_element_at(F.filter(tracking, fits), F.lit(-1))["name"]
+        return F.try_element_at(F.filter("tracking", fits), F.lit(-1))["name"]
 
     operation = last_tracking("NVARCHAR", "VARCHAR", length=1)
     description = {
@@ -72,7 +70,8 @@ def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) ->
         "soft_delete_condition": F.concat(operation, F.lit(" = 'D'")),
         "hints": _hints(F.col("entries")),
     }
-    return _parsed(exports).withColumns(description).drop("format", "entries")
+    parsed = _parsed(exports, _FULL_ENTRY).withColumn("tracking", tracking)
+    return parsed.withColumns(description).drop("format", "entries", "tracking")
 
 
 def column_hints(exports: DataFrame) -> DataFrame:
@@ -96,10 +95,10 @@ def unmapped_columns(exports: DataFrame) -> DataFrame:
 def schema_changes(exports: DataFrame) -> DataFrame:
     """The columns that were added, removed or retyped between a table's successive readable exports."""
     named = F.reverse(F.filter("entries", lambda entry: entry["name"].isNotNull()))
-    listed = _parsed(exports.where(is_readable())).select("table_name", *EXPORT_ORDER, named.alias("named"))
-    listed = listed.withColumn("names", F.col("named.name"))
+    listed = _parsed(exports).withColumn("named", named).withColumn("names", F.col("named.name"))
     # The list is reversed, so of a repeated name the last entry counts.
-    counting = F.filter("named", lambda entry, index: F.array_position("names", entry["name"]) == index + 1)
+    firsts = F.filter("named", lambda entry, index: F.array_position("names", entry["name"]) == index + 1)
+    counting = F.when(F.size(F.array_distinct("names")) < F.size("names"), firsts).otherwise(F.col("named"))
     typed = F.transform(counting, lambda entry: F.struct(entry["name"], F.upper(null_to_empty(entry["dataType"]))))
     layouts = listed.select("table_name", *EXPORT_ORDER, F.map_from_entries(typed).alias("types"))
 
@@ -149,7 +148,7 @@ def land_exports(table: Table, exports: DataFrame, namespace: str = TRACKING_NAM
         unprocessed(describe_exports(newest, namespace)),
         ["table_name"],
         wins=lambda old, new: age(new) > age(old),
-        updates={"landing_id": F.coalesce, "created_at": F.coalesce},
+        combine=lambda old, new: {name: F.coalesce(old[name], new[name]) for name in ("landing_id", "created_at")},
     )
 
 
@@ -163,12 +162,11 @@ def mark_processed(table: Table, onboarded: DataFrame, at: datetime, error: Colu
     update_where(table, is_waiting, values, matching=onboarded, on=["table_name"])
 
 
-def _parsed(exports: DataFrame) -> DataFrame:
-    """Replace ``dictionary_json`` by ``format`` and ``entries``, parsed one by one so that none spoils another."""
-    document = parse_fragment(F.col("dictionary_json"), "format string, columns array<string>")
-    entries = F.transform(F.coalesce("columns", F.array()), lambda text: parse_fragment(text, _ENTRY))
-    flat = exports.select("*", F.inline(F.array(document)))
-    return flat.withColumn("entries", entries).drop("dictionary_json", "columns")
+def _parsed(exports: DataFrame, entry: str = _TYPED_ENTRY) -> DataFrame:
+    """The readable exports, with ``format`` and ``entries`` in place of ``dictionary_json``."""
+    document = parse_object(F.col("dictionary_json"), f"format string, columns array<struct<{entry}>>")
+    flat = exports.select("*", F.inline(F.array_compact(F.array(document))))
+    return flat.withColumn("entries", F.coalesce("columns", F.array())).drop("dictionary_json", "columns")
 
 
 def _hint_type(data_type: Column) -> Column:
@@ -188,7 +186,9 @@ def _hints(entries: Column) -> Column:
         hint_type = F.lit(ALWAYS_HINTED[name])
         return named_struct(position=F.lit(0), column_name=F.lit(name), hint_type=hint_type, is_nullable=F.lit(True))
 
-    listed = F.filter(F.transform(entries, from_entry), lambda hint: hint["hint_type"].isNotNull())
-    standards = F.array(*map(standard, ALWAYS_HINTED))
-    lacking = F.filter(standards, lambda hint: ~F.array_contains(listed["column_name"], hint["column_name"]))
-    return F.concat(listed, lacking)
+    def completed(listed: Column) -> Column:
+        standards = F.array(*map(standard, ALWAYS_HINTED))
+        lacking = F.filter(standards, lambda hint: ~F.array_contains(listed["column_name"], hint["column_name"]))
+        return F.concat(listed, lacking)
+
+    return let(F.filter(F.transform(entries, from_entry), lambda hint: hint["hint_type"].isNotNull()), completed)

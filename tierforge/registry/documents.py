@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.basic import blank_to_null, named_struct, null_to_empty, split_list
-from tierforge.functions.json_values import parse_fragment, parse_object
+from tierforge.functions.json_values import parse_object
 from tierforge.functions.paths import CONFIG_STAMP_FORMAT, file_name, parent_folder
 from tierforge.operators.columns import add_missing_columns
+from tierforge.operators.lookups import look_up
 from tierforge.operators.ordering import OrderedGroups, next_value, previous_value, running_sum
 from tierforge.plans.layers import MATERIALIZED_VIEW, TABLE
 from tierforge.registry.definitions import SCOPE, assemble
@@ -54,7 +55,7 @@ def build_documents(
         "layers",
         F.when(F.col("continues"), _path_of_part(F.col("part") + 1)).alias("continued_in"),
     )
-    return parts.join(versions, list(SCOPE)).select(
+    return look_up(parts, versions, SCOPE, "inner").select(
         *SCOPE,
         "version_number",
         _path_of_part(F.col("part")).alias("config_path"),
@@ -116,11 +117,9 @@ def refresh_decisions(files: DataFrame) -> DataFrame:
 
 
 def _layers(files: DataFrame) -> DataFrame:
-    """Each layer is parsed by itself, so that a bad one spoils no other."""
-    texts = parse_object(F.col("config_json"), "layers array<string>")["layers"]
-    listed = files.select("config_path", *SCOPE, "version_number", F.posexplode(texts).alias("position", "text"))
-    fields = F.inline(F.array(parse_fragment(F.col("text"), _LAYER)))
-    return listed.withColumn("position", F.col("position") + 1).select("*", fields)
+    layers = parse_object(F.col("config_json"), f"layers array<struct<{_LAYER}>>")["layers"]
+    listed = files.select("config_path", *SCOPE, "version_number", F.posexplode(layers).alias("index", "layer"))
+    return listed.select("*", (F.col("index") + 1).alias("position"), "layer.*")
 
 
 def _path_of_part(part: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.basic import blank_to_null, empty_to_null, matches, parse_flag, split_list
 from tierforge.functions.paths import archive_folder, parent_folder
 from tierforge.operators.columns import align_text_columns, list_violations
+from tierforge.operators.lookups import look_up
 from tierforge.plans.layers import PIPELINE_ID, SILVER_MODE_OF_LOAD_TYPE
 from tierforge.sources.landing import FORMATS
 from tierforge.tables.table import Table
@@ -43,12 +44,15 @@ def active_requests(requests: DataFrame) -> DataFrame:
 def merge_requests(table: Table, requests: DataFrame) -> None:
     """Apply requests to the table of settings. A setting that a request leaves empty keeps its value."""
     given = {name: empty_to_null(name) for name in SETTINGS} | {"is_active": parse_flag("is_active")}
-    updates = {
-        **dict.fromkeys(given, lambda old, new: F.coalesce(new, old)),
-        **dict.fromkeys(REQUEST_ORDER, F.coalesce),
-        "load_type": lambda old, new: F.coalesce(new, old, F.lit(DEFAULT_LOAD_TYPE)),
-    }
-    upsert_into(table, _last_given(requests, given), TABLE_KEY, updates=updates)
+
+    def combine(old: Column, new: Column) -> dict[str, Column]:
+        return {
+            **{name: F.coalesce(new[name], old[name]) for name in given},
+            **{name: F.coalesce(old[name], new[name]) for name in REQUEST_ORDER},
+            "load_type": F.coalesce(new["load_type"], old["load_type"], F.lit(DEFAULT_LOAD_TYPE)),
+        }
+
+    upsert_into(table, _last_given(requests, given), TABLE_KEY, combine=combine)
 
 
 def table_settings(requests: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def table_settings(requests: DataFrame) -> DataFrame:
 def with_dictionaries(settings: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add to each table its described dictionary as the struct ``dictionary``; null if it has none."""
     packed = dictionaries.select("table_name", F.struct(*dictionaries.columns).alias("dictionary"))
-    return settings.join(packed, "table_name", "left")
+    return look_up(settings, packed, ["table_name"])
 
 
 def file_format() -> Column:
@@ -92,7 +96,7 @@ def onboarding_errors(settings: DataFrame, dictionaries: DataFrame) -> DataFrame
         "duplicate_silver": F.col("writers").isNotNull(),
     }
     tables = with_dictionaries(settings, dictionaries.select("table_name", "file_format", "primary_keys"))
-    return list_violations(tables.join(shared, silver, "left"), TABLE_KEY, rules)
+    return list_violations(look_up(tables, shared, silver), TABLE_KEY, rules)
 
 
 def pipeline_schemas(settings: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def schema_conflicts(settings: DataFrame) -> DataFrame:
 
     wishes = by_tier(settings, "wish").distinct()
     return (
-        wishes.join(by_tier(pipeline_schemas(settings), "chosen_schema"), ["pipeline_name", "tier"])
+        look_up(wishes, by_tier(pipeline_schemas(settings), "chosen_schema"), ["pipeline_name", "tier"], "inner")
         .where(F.col("wish") != F.col("chosen_schema"))
         .groupBy("pipeline_name", "tier", "chosen_schema")
         .agg(F.sort_array(F.collect_list("wish")).alias("ignored_schemas"))

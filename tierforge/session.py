@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,22 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_LOADS = 8
 
 
+class Setting(NamedTuple):
+    """A session setting that tunes how work is divided. None of them changes a result."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# An ordered group is never cut into slices smaller than this.
+MIN_SLICE_ROWS = Setting("spark.tierforge.minSliceRows", 50_000)
+# A merge rewrites a table up to this size whole, which costs less than looking for the files that change.
+WHOLE_REWRITE_BYTES = Setting("spark.tierforge.wholeRewriteBytes", 4 << 30)
+
+
 def build_session(app_name: str = "tierforge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tierforge.functions.basic import column, empty_to_null, quoted
+from tierforge.functions.basic import column, empty_to_null, let, quoted
 from tierforge.functions.json_values import json_value, object_members
 from tierforge.functions.text_values import csv_fields, parse_text
 from tierforge.operators.columns import CORRUPT_RECORD, RESCUED_DATA, SYSTEM_COLUMNS, drop_nested_columns
@@ -47,22 +47,24 @@ def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataF
         return json_value(value, field.dataType, pattern_of(field))
 
     def value_of(field: StructField) -> Column:
+        as_spelled = fitted(field, members[field.name])
         if field.name not in SYSTEM_COLUMNS:
-            return fitted(field, members[field.name])
+            return as_spelled
         # Of several spellings that fit, the greatest wins, which puts lower case first.
         spellings = F.map_filter(members, lambda key, _: F.lower(key) == field.name)
         candidates = F.map_entries(F.transform_values(spellings, lambda _, value: fitted(field, value)))
-        return F.array_max(F.filter(candidates, lambda entry: entry["value"].isNotNull()))["value"]
+        return F.coalesce(as_spelled, F.array_max(F.filter(candidates, lambda c: c["value"].isNotNull()))["value"])
 
     def is_rescued(key: Column, value: Column) -> Column:
-        is_misfit = [
+        """An unknown key is rescued whatever its value; a known one if it has a value that does not fit."""
+        misfits = (
             F.when(F.lower(key) == field.name, fitted(field, value).isNull())
             if field.name in SYSTEM_COLUMNS
             else F.when(key == field.name, column(field.name).isNull())
             for field in schema
-        ]
-        known = F.coalesce(*is_misfit, F.lit(None))
-        return F.when(F.is_variant_null(value), known.isNull()).otherwise(F.coalesce(known, F.lit(True)))
+        )
+        is_misfit = F.coalesce(*misfits, F.lit(None).cast("boolean"))
+        return let(is_misfit, lambda misfit: misfit.isNull() | (misfit & ~F.is_variant_null(value)))
 
     values = {field.name: value_of(field) for field in schema}
     return _decoded(lines, line_column, object_members(column(line_column)), values, F.map_filter(members, is_rescued))
@@ -96,7 +98,9 @@ def _decoded(
     """Parse each line once into ``_parsed``, which ``values`` read; ``rescued`` also sees the typed columns."""
     raw = lines.where(column(line_column) != "").withColumn("_parsed", parsed).withColumnRenamed(line_column, "_line")
     corrupt = F.when(F.col("_parsed").isNull(), F.col("_line"))
-    notes = {RESCUED_DATA: _json_or_null(rescued), CORRUPT_RECORD: corrupt}
+    # If every field of a line filled a column, as it mostly does, there is no need to look for any to rescue.
+    filled = F.size(F.array_remove(F.array(F.lit(False), *(column(name).isNotNull() for name in values)), False))
+    notes = {RESCUED_DATA: F.when(F.size("_parsed") > filled, _json_or_null(rescued)), CORRUPT_RECORD: corrupt}
     return raw.withColumns(values).withColumns(notes).drop("_parsed", "_line")
 
 

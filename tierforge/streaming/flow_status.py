@@ -1,6 +1,10 @@
-"""Follow the event log and keep a table of every flow's latest status."""
+"""Follow the event log and keep a table of every flow's latest status.
 
-from pyspark.sql import DataFrame
+An event counts, once, however late it comes, so there is no watermark that could bound a state store.
+The ids that have been counted are kept in a table instead, where they cost a few bytes each.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.monitoring.events import FAILED, progress_events
@@ -9,41 +13,45 @@ from tierforge.streaming.batches import catch_up, ensure_created
 from tierforge.tables.table import Batch, Table
 from tierforge.tables.writes import upsert_into
 
-# The stream remembers every event id, which is too much for the default state store on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _FLOW = ("pipeline_id", "flow_name")
+# The last event's columns, those that order events first.
+_LAST_EVENT = ("status_at", "event_id", "status", "update_id")
+_COUNTS = ("event_count", "failure_count")
+
+
+def follow_flow_status(events: DataFrame, status: Table, counted_ids: Table) -> None:
+    """Bring ``status`` up to date with a stream of events: per flow, its last event and its counts."""
+
+    def write(reports: DataFrame, batch: Batch | None) -> None:
+        with cached(reports.dropDuplicates(["event_id"])) as once:
+            fresh = _not_yet_counted(once, counted_ids)
+            # The ids go second: after a crash in between, the repeated batch finds the same events fresh.
+            upsert_into(status, _per_flow(fresh), _FLOW, combine=_combined, batch=batch)
+            counted_ids.append(fresh.select("event_id"), batch=batch)
 
+    reported = progress_events(events).dropna(subset=[*_FLOW, "status"]).withColumnRenamed("event_ts", "status_at")
+    stream = reported.select(*_FLOW, *_LAST_EVENT)
+    catch_up(stream, status, "events", write)
+    ensure_created(stream, status, write)
 
-def latest_flow_status(events: DataFrame) -> DataFrame:
-    """Per flow, its last status and its numbers of events and failures. Works on batches and streams.
 
-    There is no event-time watermark on purpose: an event counts, once, however late it comes.
-    """
-    reports = progress_events(events).dropna(subset=[*_FLOW, "status"])
-    once = reports.select(*_FLOW, "event_id", "event_ts", "status", "update_id").dropDuplicates(["event_id"])
-    flows = once.groupBy(*_FLOW).agg(
-        F.max(F.struct("event_ts", "event_id", "status", "update_id")).alias("last"),
+def _not_yet_counted(reports: DataFrame, counted_ids: Table) -> DataFrame:
+    if not counted_ids.exists():
+        return reports
+    # Ids mostly grow with time, so this bound lets the scan skip nearly all old ones.
+    lowest = reports.agg(F.min("event_id")).first()[0]
+    return reports.join(counted_ids.read().where(F.col("event_id") >= lowest), "event_id", "left_anti")
+
+
+def _per_flow(reports: DataFrame) -> DataFrame:
+    flows = reports.groupBy(*_FLOW).agg(
+        F.max(F.struct(*_LAST_EVENT)).alias("last"),
         F.count("*").alias("event_count"),
         F.count_if(F.col("status") == FAILED).alias("failure_count"),
     )
-    status_at = F.col("last.event_ts").alias("status_at")
-    return flows.select(*_FLOW, "last.status", "last.update_id", status_at, "event_count", "failure_count")
-
-
-def follow_flow_status(events: DataFrame, table: Table) -> None:
-    """Bring the status table up to date with a stream of events, read in a session with ``STATE_SETTINGS``."""
+    return flows.select(*_FLOW, "last.*", *_COUNTS)
 
-    def write(changed: DataFrame, _: Batch | None) -> None:
-        # The rows hold totals, so writing them twice is harmless. Skipping a repeated batch is not:
-        # Spark saves the stream's state only when the batch is computed.
-        with cached(changed):
-            upsert_into(table, changed, _FLOW)
 
-    status = latest_flow_status(events)
-    catch_up(status, table, "events", write, output_mode="update")
-    ensure_created(status, table, write)
+def _combined(old: Column, new: Column) -> dict[str, Column]:
+    last = F.greatest(*(F.struct(*(row[name].alias(name) for name in _LAST_EVENT)) for row in (old, new)))
+    return {name: last[name] for name in _LAST_EVENT} | {name: F.zeroifnull(old[name]) + new[name] for name in _COUNTS}

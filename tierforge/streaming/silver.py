@@ -10,9 +10,9 @@ from tierforge.functions.basic import all_present
 from tierforge.operators import changes as cdc
 from tierforge.operators.columns import apply_rules
 from tierforge.operators.joins import JoinSide, join_sides
+from tierforge.operators.lookups import for_sql_join
 from tierforge.operators.merge import first_rows
 from tierforge.plans.layers import APPEND_ONLY, HISTORY, UPSERT, EntityJoin, SilverLayer
-from tierforge.session import cached
 from tierforge.streaming.batches import catch_up, ensure_created
 from tierforge.tables.table import Batch, Table
 from tierforge.tables.warehouse import Warehouse
@@ -44,22 +44,30 @@ def upsert_changes(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch
     def order(row: Column) -> Column:
         return F.struct(*spec.total_order(changes.schema, row.getField))
 
-    last = cdc.last_changes(changes, spec)
-    upsert_into(table, last, spec.keys, wins=lambda old, new: order(new) > order(old), batch=batch)
+    upsert_into(
+        table,
+        cdc.last_changes(changes, spec),
+        spec.keys,
+        wins=lambda old, new: order(new) > order(old),
+        recency=spec.sequence_by[:1],
+        batch=batch,
+    )
 
 
 def extend_history(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Apply changes to a table of versions. A late change splits the version that it falls into."""
-    with cached(changes.where(spec.is_usable)) as usable:
-        if not table.exists():
-            table.append(first_rows(cdc.version_history(usable, spec)), operation="MERGE", batch=batch)
-            return
-        table.rewrite(
-            lambda stored: stored.join(cdc.earliest_changes(usable, spec), cdc.is_reached(spec), "left_semi"),
-            lambda stored: cdc.revise_history(stored, usable, spec),
-            cluster_by=[*spec.keys, *spec.sequence_by],
-            batch=batch,
-        )
+    """Apply changes to a table of versions. A late change splits the version that it falls into.
+
+    Files are clustered by the versions' ends, so those that closed long ago are hardly ever rewritten.
+    """
+    if not table.exists():
+        table.append(first_rows(cdc.version_history(changes, spec)), operation="MERGE", batch=batch)
+        return
+    table.rewrite(
+        lambda stored: cdc.reached_versions(stored, changes, spec),
+        lambda stored: cdc.revise_history(stored, changes, spec),
+        cluster_by=[*spec.keys, *spec.sequence_by] if spec.tracked_columns else [cdc.END_AT, *spec.keys],
+        batch=batch,
+    )
 
 
 def _append(table: Table, _: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
@@ -83,6 +91,7 @@ def _joined_entities(layer: SilverLayer, warehouse: Warehouse) -> DataFrame:
     elif layer.mode == UPSERT:
         rows[lead] = cdc.current_rows(rows[lead], layer.changes)
         for entity in others:
-            rows[entity] = cdc.current_rows(rows[entity], replace(layer.changes, keys=entity.keys, delete_condition=None))
+            last_change = replace(layer.changes, keys=entity.keys, delete_condition=None)
+            rows[entity] = for_sql_join(cdc.current_rows(rows[entity], last_change))
     sides = [JoinSide(rows[entity], entity.alias, entity.on) for entity in layer.source.entities]
     return join_sides(sides, layer.source.join_type, layer.source.columns)

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampType
 from tierforge.errors import WriteRefused
 from tierforge.functions.basic import column, quoted
 from tierforge.operators import merge
+from tierforge.operators.lookups import with_match
 from tierforge.session import cached
 from tierforge.tables.table import Batch, Table
 
@@ -18,21 +19,23 @@ def upsert_into(
     incoming: DataFrame,
     keys: Sequence[str],
     *,
-    wins: Callable[[Column, Column], Column] | None = None,
-    updates: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    wins: merge.Wins | None = None,
+    combine: merge.Combine | None = None,
+    recency: Sequence[str] = (),
     batch: Batch | None = None,
 ) -> None:
     """Merge rows that are unique by non-null ``keys`` into a table, creating it if need be.
 
-    See ``merge.upsert`` for ``wins`` and ``updates``.
+    See ``merge.upsert`` for ``wins`` and ``combine``. Files are clustered by the ``recency`` columns, since
+    rows that changed lately are the likeliest to change again.
     """
     if not table.exists():
-        table.append(merge.first_rows(incoming, updates), operation="MERGE", batch=batch)
+        table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch)
         return
     table.rewrite(
         _matching(incoming, keys),
-        lambda stored: merge.upsert(stored, incoming, keys, wins, updates),
-        cluster_by=keys,
+        lambda stored: merge.upsert(stored, incoming, keys, wins, combine),
+        cluster_by=[*recency, *keys],
         batch=batch,
     )
 
@@ -74,7 +77,7 @@ def merge_newer(table: Table, rows: DataFrame, watermark: str, keys: Sequence[st
             table.rewrite(
                 _matching(newer, keys),
                 lambda stored: merge.merge_newest(stored, newer, keys, watermark),
-                cluster_by=keys,
+                cluster_by=[watermark, *keys],
             )
         else:
             table.append(merge.merge_newest(None, newer, keys, watermark), operation="MERGE")
@@ -125,4 +128,4 @@ def replace_scopes(table: Table, incoming: DataFrame, scope: Sequence[str], over
 
 
 def _matching(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda stored: stored.join(rows.select(*map(quoted, keys)).distinct(), list(keys), "left_semi")
+    return lambda stored: with_match(stored, rows.select(*map(quoted, keys)))
