@@ -23,8 +23,8 @@ from tierforge.registry.store import Registry
 from tierforge.session import build_session
 from tierforge.sources.archive import FileLedger
 from tierforge.sources.database import DatabaseSource
+from tierforge.sources.files import FileSource
 from tierforge.sources.hints import schema_hints
-from tierforge.sources.landing import FileSource
 from tierforge.streaming.bronze import load_bronze
 from tierforge.streaming.silver import load_silver
 from tierforge.tables.table import Table

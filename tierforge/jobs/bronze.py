@@ -20,12 +20,11 @@ from tierforge.jobs.estate import (
     SYSTEM_TYPES,
     Feed,
     captured_partners,
-    posting_files,
     quarterly_landing,
     recorded_lines,
     seen_by,
     source_columns,
-    text_landing,
+    text_files,
 )
 from tierforge.operators.columns import CORRUPT_RECORD, LOAD_COLUMNS, RESCUED_DATA, ColumnRule
 from tierforge.operators.expectations import DROP, FAIL, Expectation, expectation_totals
@@ -34,9 +33,10 @@ from tierforge.session import concurrently, local_frame
 from tierforge.sources.archive import FileLedger, file_totals
 from tierforge.sources.database import DatabaseSource
 from tierforge.sources.decoding import decode_json
+from tierforge.sources.files import FLOW_NUMBER, SOURCE_FILE, FileSource
 from tierforge.sources.hints import schema_hints
 from tierforge.sources.inference import StoredSchema, drifting_fields, profile_json, schema_from_profile
-from tierforge.sources.landing import FLOW_NUMBER, LINE, SOURCE_FILE, FileSource
+from tierforge.sources.landing import LINE
 from tierforge.sources.replay import LandingReplay, recorded_file_path
 from tierforge.streaming.bronze import load_bronze
 from tierforge.tables.warehouse import Warehouse
@@ -118,7 +118,7 @@ def archive_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the posting files under hints. ``rescued`` lists each row's misfits and surplus fields."""
-    bronze = _ingest(spark, BronzeLayer("postings_bronze", posting_files(spark, data_dir), _KEEP_SOURCE_FILE))
+    bronze = _ingest(spark, BronzeLayer("postings_bronze", text_files(spark, data_dir, "csv"), _KEEP_SOURCE_FILE))
     rescued = F.transform(
         F.map_entries(F.from_json(F.coalesce(RESCUED_DATA, F.lit("{}")), "map<string,string>")),
         lambda entry: F.concat_ws("=", entry["key"], entry["value"]),
@@ -129,8 +129,7 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the partner files under hints, and show which hinted keys were rescued and which lines are broken."""
-    source = FileSource((text_landing(spark, data_dir, "json"),), "json", PARTNER_HINTS, infer_schema=False)
-    bronze = _ingest(spark, BronzeLayer("partners_bronze", source, _KEEP_SOURCE_FILE))
+    bronze = _ingest(spark, BronzeLayer("partners_bronze", text_files(spark, data_dir, "json"), _KEEP_SOURCE_FILE))
     rescued = F.json_object_keys(F.coalesce(RESCUED_DATA, F.lit("{}")))
     return bronze.select(
         recorded_file_path(F.col("source_file")).alias("file_path"),

@@ -26,7 +26,7 @@ from tierforge.plans.layers import APPEND_ONLY, HISTORY, MATERIALIZED_VIEW, MIRR
 from tierforge.plans.runner import PipelineRun
 from tierforge.registry.store import Registry
 from tierforge.session import concurrently
-from tierforge.sources.landing import FileSource
+from tierforge.sources.files import FileSource
 from tierforge.sources.replay import LandingReplay
 from tierforge.streaming.bronze import load_bronze
 from tierforge.streaming.silver import load_silver, upsert_changes

@@ -13,8 +13,9 @@ from tierforge.functions.basic import instant
 from tierforge.operators.changes import END_AT, START_AT, ChangeSpec, current_rows
 from tierforge.operators.columns import LOAD_COLUMNS, SYSTEM_COLUMNS
 from tierforge.plans.layers import BronzeLayer, SilverLayer
+from tierforge.sources.files import FileSource, stream_parquet
 from tierforge.sources.hints import schema_hints
-from tierforge.sources.landing import LINE, FileSource, captured_lines, stream_parquet
+from tierforge.sources.landing import LINE, captured_lines
 from tierforge.sources.replay import LandingReplay
 
 # The estate is loaded at the end of each quarter: run 1 takes the first, run 2 the second.
@@ -214,9 +215,11 @@ def text_landing(spark: SparkSession, data_dir: str, extension: str, root: str |
     return replay.root
 
 
-def posting_files(spark: SparkSession, data_dir: str) -> FileSource:
-    """Land the posting feed as CSV files, and return the source that reads them."""
-    return FileSource((text_landing(spark, data_dir, "csv"),), "csv", POSTING_HINTS, infer_schema=False, header=False)
+def text_files(spark: SparkSession, data_dir: str, extension: str) -> FileSource:
+    """Land the postings as CSV files or the partners as JSON files, and return the source that reads them."""
+    hints = {"csv": POSTING_HINTS, "json": PARTNER_HINTS}[extension]
+    landing = text_landing(spark, data_dir, extension)
+    return FileSource((landing,), extension, hints, infer_schema=False, header=False, options={"lineSep": "\n"})
 
 
 def captured_partners(data_dir: str) -> FileSource:

@@ -15,8 +15,8 @@ from tierforge.jobs.estate import (
     SYSTEM_TYPES,
     Feed,
     is_new_in,
-    posting_files,
     seen_by,
+    text_files,
 )
 from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.expectations import DROP, Expectation
@@ -267,7 +267,7 @@ def balance_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the CSV postings through bronze, which rejects incomplete ones, into monthly account balances."""
     required = ("account", "posting_date", "amount", "__timestamp")
     rules = tuple(Expectation(f"{name}_set", f"{name} IS NOT NULL", DROP) for name in required)
-    bronze = BronzeLayer("postings_bronze", posting_files(spark, data_dir), expectations=rules)
+    bronze = BronzeLayer("postings_bronze", text_files(spark, data_dir, "csv"), expectations=rules)
     silver = SilverLayer("postings_silver", bronze.name, APPEND_ONLY, ChangeSpec(sequence_by=("__timestamp",)))
     gold = GoldLayer("account_balances", silver.name, ACCOUNT_BALANCES)
     warehouse = Warehouse.temporary(spark)

@@ -13,7 +13,7 @@ from tierforge.monitoring.events import EVENT_SCHEMA, flow_outcomes
 from tierforge.monitoring.reconciliation import compare_counts, compare_keys
 from tierforge.monitoring.run_log import complete_runs, harvest_runs, last_successes
 from tierforge.plans.layers import GoldLayer
-from tierforge.sources.landing import stream_parquet
+from tierforge.sources.files import stream_parquet
 from tierforge.streaming.flow_status import follow_flow_status
 from tierforge.tables.warehouse import Warehouse
 

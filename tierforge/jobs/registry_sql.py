@@ -323,7 +323,8 @@ GOLD_LINEAGE = f"""
 UPSTREAM_LAYERS = f"""
     WITH RECURSIVE edges AS (
         SELECT DISTINCT environment, layer_name, unnest({split_list("depends_on")}) AS upstream_name FROM {_LAYERS}
-    ), reached (environment, layer_name, upstream_name, distance) USING KEY (environment, layer_name, upstream_name) AS (
+    ), reached (environment, layer_name, upstream_name, distance)
+    USING KEY (environment, layer_name, upstream_name) AS (
         SELECT *, 1 FROM edges
         UNION ALL
         SELECT DISTINCT * FROM (

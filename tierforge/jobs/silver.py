@@ -25,7 +25,7 @@ from tierforge.operators.columns import ColumnRule
 from tierforge.operators.merge import HIDDEN
 from tierforge.plans.layers import HISTORY, MIRROR, UPSERT, BronzeLayer, Entity, EntityJoin, SilverLayer
 from tierforge.streaming.bronze import load_bronze
-from tierforge.streaming.silver import extend_history, load_silver, upsert_changes
+from tierforge.streaming.silver import extend_history, load_silver
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import delete_where
 

@@ -95,7 +95,7 @@ def _outside_own_group(for_newest: str, for_second: str) -> Column:
 
 
 def _with_rows_read(runs: DataFrame, upstream: DataFrame, run_key: list[str]) -> DataFrame:
-    sources = upstream.select(*run_key, F.col("layer_name").alias("source_table"), F.col("rows_written").alias("_passed"))
+    sources = upstream.selectExpr(*run_key, "layer_name AS source_table", "rows_written AS _passed")
     own = F.col("rows_written") + F.zeroifnull("rows_rejected")
     rows_read = F.when(F.col("dlt_mode") == "bronze", own).otherwise(F.col("_passed"))
     joined = look_up(runs, sources, [*run_key, "source_table"])

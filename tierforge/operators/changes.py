@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tierforge.functions.basic import all_of, all_present, column, instant, is_true, quoted, struct_of
 from tierforge.operators.lookups import mark_matches
-from tierforge.operators.merge import ACTION, HIDDEN, classify, content_hash, unchanged
+from tierforge.operators.merge import ACTION, HIDDEN, classify, content_hash, unchanged, visible
 from tierforge.operators.ordering import (
     NEXT_POSITION,
     OrderedGroups,
@@ -87,10 +87,6 @@ def current_rows(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return visible(last_changes(changes, spec))
 
 
-def visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(HIDDEN)).drop(HIDDEN)
-
-
 def version_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """One row per standing change; the visible ones are the versions.
 
@@ -133,7 +129,8 @@ def upsert_actions(changes: DataFrame, spec: ChangeSpec, run: str) -> DataFrame:
     last = latest_per_key(changes.where(spec.is_usable), [*spec.keys, run], order)
     own = F.struct(F.struct(*order).alias("order"), spec.is_delete.alias("deletes"))
     earlier_runs = Window.partitionBy(*map(quoted, spec.keys)).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
-    compared = last.select(*map(quoted, spec.keys), run, own.alias("own"), F.max(own).over(earlier_runs).alias("stored"))
+    stored = F.max(own).over(earlier_runs)
+    compared = last.select(*map(quoted, spec.keys), run, own.alias("own"), stored.alias("stored"))
     taken = compared.where("stored IS NULL OR own.order > stored.order")
     action = classify(is_true(~F.col("stored.deletes")), ~F.col("own.deletes"), F.lit(True))
     return taken.withColumn(ACTION, action).drop("own", "stored")
@@ -147,9 +144,10 @@ def rows_as_of(changes: DataFrame, spec: ChangeSpec, instants: Sequence[datetime
     moments = F.array(*map(instant, sorted(set(instants))))
     time = column(spec.sequence_by[0])
     seen = changes.where(spec.is_usable & (time <= F.array_max(moments)))
-    seen = seen.withColumn("_from", F.least(*(F.when(time <= instant(at), instant(at)) for at in instants), F.lit(None)))
-    last = latest_per_key(seen, [*spec.keys, "_from"], spec.total_order(changes.schema))
-    spans = last.withColumn("_until", F.lead("_from").over(Window.partitionBy(*map(quoted, spec.keys)).orderBy("_from")))
+    next_moment = F.coalesce(*(F.when(time <= instant(at), instant(at)) for at in sorted(instants)))
+    last = latest_per_key(seen.withColumn("_from", next_moment), [*spec.keys, "_from"], spec.total_order(seen.schema))
+    timeline = Window.partitionBy(*map(quoted, spec.keys)).orderBy("_from")
+    spans = last.withColumn("_until", F.lead("_from").over(timeline))
     covered = F.filter(moments, lambda at: (at >= F.col("_from")) & ~is_true(at >= F.col("_until")))
     return spans.where(~spec.is_delete).withColumn("as_of", F.explode(covered)).drop("_from", "_until")
 
@@ -201,9 +199,9 @@ def _versions(changes: DataFrame, spec: ChangeSpec, tie_order: list[Column]) ->
 def _tracked_versions(groups: OrderedGroups, spec: ChangeSpec) -> DataFrame:
     """A run of changes with equal tracked values is one version, shown by its last change."""
     tracked = F.struct(spec.is_delete.alias("_deletes"), *map(quoted, spec.tracked_columns))
-    neighbours = groups.scan(_previous=previous_value(tracked), _next=next_value(tracked), _number=running_sum(F.lit(1)))
+    compared = groups.scan(_previous=previous_value(tracked), _next=next_value(tracked), _number=running_sum(F.lit(1)))
     opening = F.struct(struct_of([*spec.sequence_by, *spec.tie_breakers]).alias("change"), "_number")
-    opened = neighbours.scan(_first=last_known(F.when(~F.col("_previous").eqNullSafe(tracked), opening))).rows
+    opened = compared.scan(_first=last_known(F.when(~F.col("_previous").eqNullSafe(tracked), opening))).rows
     first = F.col("_first.change")
     versions = opened.withColumns(
         {

@@ -50,14 +50,21 @@ def surviving(rows: DataFrame) -> DataFrame:
     return rows.where(stays | F.col(HIDDEN) if HIDDEN in rows.columns else stays).drop(ACTION)
 
 
+def visible(rows: DataFrame) -> DataFrame:
+    """The stored rows as readers see them."""
+    return rows.where(~F.col(HIDDEN)).drop(HIDDEN) if HIDDEN in rows.columns else rows
+
+
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ACTION, F.lit(None).cast("string"))
 
 
 def content_hash(schema: StructType, value: Callable[[str], Column] = column) -> Column:
     """Orders rows that tie in everything else, so that the same one wins however the rows arrive."""
-    names = (field.name for field in schema if is_storable(field.dataType))
-    return F.xxhash64(*(value(name) for name in sorted(names) if name not in (*LOAD_COLUMNS, HIDDEN)))
+    names = sorted(field.name for field in schema if is_storable(field.dataType))
+    values = [value(name) for name in names if name not in (*LOAD_COLUMNS, HIDDEN)]
+    # The hash skips nulls, so it needs to be told where they are.
+    return F.xxhash64(*values, *(part.isNull() for part in values))
 
 
 def first_rows(incoming: DataFrame, combine: Combine | None = None) -> DataFrame:

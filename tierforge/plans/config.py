@@ -26,8 +26,8 @@ from tierforge.plans.layers import (
 )
 from tierforge.sources.archive import FileLedger
 from tierforge.sources.database import DatabaseSource
+from tierforge.sources.files import FileSource
 from tierforge.sources.hints import schema_hints
-from tierforge.sources.landing import FileSource
 
 
 def parse_config(
@@ -109,16 +109,15 @@ class _LayerReader:
 
     def _file_source(self, entry: dict) -> FileSource:
         source, fields = entry.get("source", {}), entry.get("schema", {}).get("fields", [])
+        paths = _names(source.get("path"))
         return FileSource(
-            paths=tuple(
-                path if ":/" in path else posixpath.join(self._landing_root, path) for path in _names(source.get("path"))
-            ),
+            paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path) for path in paths),
             format=source.get("format", "parquet").lower(),
             hints=schema_hints(
                 {field["name"]: field.get("type") for field in fields if field.get("name")},
                 {field.get("name"): field["pattern"] for field in fields if "pattern" in field},
             ),
-            **{key: source[key] for key in ("infer_schema", "header", "captured", "max_bytes_per_batch") if key in source},
+            **{key: source[key] for key in ("infer_schema", "header", "captured", "options") if key in source},
         )
 
     def _silver(self, entry: dict) -> SilverLayer:

@@ -21,6 +21,7 @@ from tierforge.tables.writes import append_newer, merge_newer
 logger = logging.getLogger(__name__)
 
 PLACEHOLDER = "{silver_table}"
+PASS_THROUGH = f"SELECT * FROM {PLACEHOLDER}"
 DEFINITION_HASH = "definition_hash"
 # Text literals and comments are matched first, so that nothing inside them is taken for a table.
 _TABLE_MENTION = re.compile(
@@ -45,7 +46,10 @@ def build_gold(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms |
     elif layer.materialization == MATERIALIZED_VIEW:
         action = _refresh_decision(layer, table)
         properties = {DEFINITION_HASH: definition_hash(layer), "decision": action}
-        table.overwrite(gold_rows(layer, warehouse, transforms), layer.partition_by, properties)
+        if _is_plain_copy(layer) and warehouse.is_stored(layer.source):
+            _copy(warehouse.table(layer.source), table, properties, is_refresh=action == "refresh")
+        else:
+            table.overwrite(gold_rows(layer, warehouse, transforms), layer.partition_by, properties)
     else:
         action = layer.load_type
         _load_table(layer, table, gold_rows(layer, warehouse, transforms))
@@ -93,7 +97,7 @@ def definition_hash(layer: GoldLayer) -> str:
 
 
 def _steps(layer: GoldLayer) -> list[SqlStep]:
-    steps = sorted(layer.steps, key=attrgetter("order")) or [SqlStep(layer.query or f"SELECT * FROM {PLACEHOLDER}")]
+    steps = sorted(layer.steps, key=attrgetter("order")) or [SqlStep(layer.query or PASS_THROUGH)]
     return [step._replace(sql=re.sub(r"[;\s]+\Z", "", step.sql).lstrip()) for step in steps]
 
 
@@ -106,6 +110,24 @@ def _refresh_decision(layer: GoldLayer, table: Table) -> str:
     return "refresh" if version.properties[DEFINITION_HASH] == definition_hash(layer) else "replace"
 
 
+def _is_plain_copy(layer: GoldLayer) -> bool:
+    is_passed_through = [step.sql for step in _steps(layer)] == [PASS_THROUGH]
+    return is_passed_through and bool(layer.source) and not (layer.mappings or layer.transforms or layer.partition_by)
+
+
+def _copy(source: Table, table: Table, properties: dict, is_refresh: bool) -> None:
+    """Refresh a copy from the source's new rows alone, as long as the source has only been appended to."""
+    version, created_at = source.version(), source.created_at()
+    earlier = table.version().properties
+    is_same_source = is_refresh and earlier.get("source_created_at") == created_at
+    added = source.read_added(earlier["source_version"], version) if is_same_source else None
+    properties = properties | {"source_created_at": created_at, "source_version": version.number}
+    if added is None:
+        table.overwrite(source.read(version), properties=properties)
+    else:
+        table.append(added, properties=properties)
+
+
 def _load_table(layer: GoldLayer, table: Table, rows: DataFrame) -> None:
     if table.version().properties:
         raise WriteRefused(f"'{layer.name}' exists as a view, not as a table")
@@ -121,7 +143,7 @@ def _load_table(layer: GoldLayer, table: Table, rows: DataFrame) -> None:
 
 
 def _resolve(step: CustomTransform, transforms: Transforms) -> Callable[[DataFrame], DataFrame]:
-    function = getattr(importlib.import_module(step.module), step.name, None) if step.module else transforms.get(step.name)
-    if function is None:
+    known = vars(importlib.import_module(step.module)) if step.module else transforms
+    if step.name not in known:
         raise ConfigError([f"the custom transform '{step.name}' is unknown"])
-    return function
+    return known[step.name]

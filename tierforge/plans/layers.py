@@ -13,7 +13,7 @@ from tierforge.operators.columns import ColumnRule
 from tierforge.operators.expectations import Expectation, expectation_problems
 from tierforge.sources.archive import FileLedger
 from tierforge.sources.database import DatabaseSource
-from tierforge.sources.landing import FileSource
+from tierforge.sources.files import FileSource
 from tierforge.tables.warehouse import TABLE_NAME
 
 ENVIRONMENTS = ("dev", "qa", "prod")
@@ -116,7 +116,9 @@ class SilverLayer(_Checked):
 
     @property
     def sources(self) -> list[str]:
-        return [entity.table for entity in self.source.entities] if isinstance(self.source, EntityJoin) else [self.source]
+        if isinstance(self.source, EntityJoin):
+            return [entity.table for entity in self.source.entities]
+        return [self.source]
 
     def _problems(self) -> list[str]:
         is_keyed = self.mode in (UPSERT, HISTORY)
@@ -182,6 +184,7 @@ class GoldLayer(_Checked):
             f"is a {kind}, so its load type must be full": kind in (VIEW, MATERIALIZED_VIEW) and load_type != "full",
             "needs a watermark column": load_type in WATERMARKED_LOAD_TYPES and not self.watermark,
             "needs merge keys": load_type == "delta_merge" and not self.merge_keys,
+            "can be partitioned only if it is rebuilt in full": self.partition_by and load_type != "full",
             "has neither a source nor SQL": not (self.source or self.query or self.steps),
             "has both a query and SQL steps": self.query and self.steps,
             "has a step without SQL": not all(step.sql for step in self.steps),

@@ -8,7 +8,7 @@ from tierforge.functions.paths import archive_folder, parent_folder
 from tierforge.operators.columns import align_text_columns, list_violations
 from tierforge.operators.lookups import look_up
 from tierforge.plans.layers import PIPELINE_ID, SILVER_MODE_OF_LOAD_TYPE
-from tierforge.sources.landing import FORMATS
+from tierforge.sources.files import FORMATS
 from tierforge.tables.table import Table
 from tierforge.tables.writes import upsert_into
 

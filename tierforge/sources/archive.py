@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.files import FileSystem, move_files
+from tierforge.filesystem import FileSystem, move_files
 from tierforge.functions.basic import column, instant
 from tierforge.functions.paths import archive_folder, decode_path, table_folder
 from tierforge.operators.expectations import Expectation, row_accounting
 from tierforge.session import cached, utc_now
-from tierforge.sources.landing import SOURCE_FILE, Flow
+from tierforge.sources.files import SOURCE_FILE, Flow
 from tierforge.tables.table import Table
 
 

@@ -32,6 +32,10 @@ class DatabaseSource:
     options: Mapping[str, str] = field(default_factory=dict)
     password_setting: str | None = None
 
+    @property
+    def location(self) -> str:
+        return self.table
+
     def problems(self) -> list[str]:
         checks = {
             "names no source table": not self.table,

@@ -1,118 +1,54 @@
-"""Landing folders as streams of rows in the bronze schema."""
+"""Readers that stream a source's landing files and bring each batch to the bronze schema, one per format."""
 
-import hashlib
-import posixpath
-import re
-from dataclasses import dataclass, field
-from functools import cached_property
-from typing import NamedTuple
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import cached_property, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tierforge.files import FILE_STREAM_OPTIONS, FileSystem
-from tierforge.session import sibling_session
+from tierforge.filesystem import FILE_STREAM_OPTIONS, FileSystem
+from tierforge.session import local_frame, sibling_session
 from tierforge.sources.decoding import decode_csv, decode_json, decode_typed
+from tierforge.sources.files import SOURCE_FILE, FileSource, Flow, escape_glob
 from tierforge.sources.hints import bronze_schema
 from tierforge.sources.inference import StoredSchema, profile_json, schema_from_profile
 
-FORMATS = ("parquet", "csv", "json", "delta")
-# Column rules and expectations can read these two, but bronze does not store them.
-SOURCE_FILE = "_source_file"
-FLOW_NUMBER = "_flow_number"
-# The records in which a collector delivers the lines of text files.
-CAPTURED_LINES = "line_id bigint, file_path string, line_no int, line_text string, landed_at timestamp_ntz"
 LINE = "line_text"
+# The records in which a collector delivers the lines of text files.
+CAPTURED_LINES = f"line_id bigint, file_path string, line_no int, {LINE} string, landed_at timestamp_ntz"
 # Makes the CSV reader skip each file's header and hand over the other lines unsplit.
 _NO_CHARACTER = chr(0xFFFE)
 _WHOLE_LINES = {"header": "true", "sep": _NO_CHARACTER, "quote": "", "nullValue": _NO_CHARACTER}
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Spark's errors for files that spell a column in two ways, or give it two types.
+_SCHEMA_CONFLICTS = ("COLUMN_ALREADY_EXISTS", "CANNOT_MERGE_SCHEMAS")
 
 
-class Flow(NamedTuple):
-    """One stream over some ``folders`` of one ``parent``. Its progress is kept under its ``name``."""
-
-    number: int
-    name: str
-    parent: str
-    folders: tuple[str, ...]
-
-    @property
-    def glob(self) -> str:
-        """Matches the folders and none of their siblings. Unlike a plain path, it may match nothing yet."""
-        return f"{_escape_glob(self.parent)}/{{{','.join(map(_escape_glob, self.folders))}}}"
-
-    @property
-    def read_path(self) -> str:
-        return self.parent if len(self.folders) > 1 else f"{self.parent}/{self.folders[0]}"
-
-
-@dataclass(frozen=True)
-class FileSource:
-    """Landing files at any depth below ``paths``.
-
-    With ``infer_schema`` the ``hints`` override what the files suggest; without it they are the whole schema.
-    ``header`` tells whether CSV files start with one. ``captured`` means that the CSV or JSON lines arrive
-    as Parquet records (``CAPTURED_LINES``), whose other columns bronze keeps. By default a run takes all
-    waiting files as one update; ``max_bytes_per_batch`` divides a large backlog.
-    """
-
-    paths: tuple[str, ...]
-    format: str = "parquet"
-    hints: StructType = field(default_factory=StructType)
-    infer_schema: bool = True
-    header: bool = True
-    captured: bool = False
-    max_bytes_per_batch: int | None = None
-
-    def problems(self) -> list[str]:
-        checks = {
-            "has no source path": not self.paths,
-            f"has the unknown format '{self.format}'": self.format not in FORMATS,
-            "can capture only CSV and JSON lines": self.captured and self.format not in ("csv", "json"),
-            "needs hints, as its schema is not inferred": not (self.infer_schema or len(self.hints)),
-        }
-        return [problem for problem, applies in checks.items() if applies]
-
-    def flows(self) -> list[Flow]:
-        """Paths with one parent are read as one stream; otherwise every path has a stream of its own."""
-        places = list(dict.fromkeys(posixpath.split(path.rstrip("/")) for path in self.paths))
-        parents = {parent for parent, _ in places}
-        if len(parents) == 1 and (self.format != "delta" or len(places) == 1):
-            return [Flow(0, "landing", parents.pop(), tuple(sorted(folder for _, folder in places)))]
-        return [
-            Flow(number, f"landing-{hashlib.sha256(f'{parent}/{folder}'.encode()).hexdigest()[:16]}", parent, (folder,))
-            for number, (parent, folder) in enumerate(places)
-        ]
-
-
-class Landing:
-    """A file source opened for one run. ``schema`` is the bronze schema that all its streams share."""
+class Landing(ABC):
+    """A file source opened for one run. ``schema`` is the bronze schema that all its flows share."""
 
     def __init__(self, spark: SparkSession, source: FileSource, stored: StoredSchema):
         self._spark = spark
         self._source = source
+        self._options = {**FILE_STREAM_OPTIONS, **source.options}
         self.schema = self._resolve_schema(stored)
 
+    @abstractmethod
     def stream(self, flow: Flow) -> DataFrame:
-        source = self._source
-        options = dict(FILE_STREAM_OPTIONS)
-        if source.max_bytes_per_batch:
-            options["maxBytesPerTrigger"] = str(source.max_bytes_per_batch)
-
-        if source.format == "delta":
-            rows = self._spark.readStream.format("delta").load(flow.read_path)
-            rows = decode_typed(rows.withColumn(SOURCE_FILE, F.lit(flow.read_path)), self.schema, [SOURCE_FILE])
-        elif source.format == "parquet":
-            spark, in_files = self._parquet_layout if source.infer_schema else (self._spark, None)
-            rows = spark.readStream.options(**options).schema(in_files or self.schema).parquet(flow.glob)
-            rows = decode_typed(_with_source_file(rows), self.schema, [SOURCE_FILE])
-        else:
-            decode = decode_csv if source.format == "csv" else decode_json
-            rows = decode(self._lines(self._spark.readStream.options(**options), flow.glob), LINE, self.schema)
-        return rows.withColumn(FLOW_NUMBER, F.lit(flow.number))
+        """The flow's raw records."""
+
+    def decode(self, batch: DataFrame) -> DataFrame:
+        """A batch of raw records as rows of ``schema``, with ``SOURCE_FILE`` and what had to be rescued."""
+        return decode_typed(batch, self.schema, keep=[SOURCE_FILE])
+
+    @abstractmethod
+    def _infer(self) -> StructType | None:
+        """The columns of the files that are there, of which at least a folder exists."""
 
     def _resolve_schema(self, stored: StoredSchema) -> StructType:
         hints = self._source.hints
@@ -126,21 +62,30 @@ class Landing:
             stored.save(schema)
         return schema
 
+    @cached_property
+    def _present_paths(self) -> list[str]:
+        return [escape_glob(path) for path in self._source.paths if FileSystem(self._spark, path).exists(path)]
+
+
+class TextLanding(Landing):
+    """CSV and JSON files, read line by line so that no bad line spoils another."""
+
+    def stream(self, flow: Flow) -> DataFrame:
+        return self._lines(self._spark.readStream, flow.glob)
+
+    def decode(self, batch: DataFrame) -> DataFrame:
+        return (decode_csv if self._source.format == "csv" else decode_json)(batch, LINE, self.schema)
+
     def _infer(self) -> StructType | None:
-        source, reader = self._source, self._spark.read.option("recursiveFileLookup", True)
-        if source.format == "parquet":
-            return self._parquet_layout[1]
-        if source.format == "delta":
-            return self._spark.read.format("delta").load(self._present_paths[0]).schema
-        if source.format == "json":
-            profile = profile_json(self._lines(reader, self._present_paths), LINE, StructType())
+        if self._source.format == "json":
+            profile = profile_json(self._lines(self._spark.read, self._present_paths), LINE, StructType())
             return schema_from_profile(profile, StructType())
-        if source.header and not source.captured:
-            return _schema_if_any(reader.format("csv").option("header", True), self._present_paths)
-        return None
+        if not self._source.header or self._source.captured:
+            return None
+        return _schema_if_any(self._spark.read.format("csv").options(**self._options, header=True), self._present_paths)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        source = self._source
+        source, reader = self._source, reader.options(**self._options)
         has_header = source.format == "csv" and source.header
         if source.captured:
             records = _with_source_file(reader.format("parquet").schema(CAPTURED_LINES).load(paths))
@@ -148,34 +93,70 @@ class Landing:
         reader = reader.format("csv").options(**_WHOLE_LINES) if has_header else reader.format("text")
         return _with_source_file(reader.schema(f"{LINE} string").load(paths))
 
-    @cached_property
-    def _present_paths(self) -> list[str]:
-        return [_escape_glob(path) for path in self._source.paths if FileSystem(self._spark, path).exists(path)]
 
-    @cached_property
-    def _parquet_layout(self) -> tuple[SparkSession, StructType | None]:
-        """The columns of the waiting files, read in every run so that new ones get rescued.
+class ParquetLanding(Landing):
+    """Parquet files. Unless their schema is declared, it is read in every run so that new columns get rescued.
+
+    One scan cannot read files that conflict in a column's type or spelling. While such files are in the
+    folders, the stream delivers only their names, and each batch is read in groups that do agree.
+    """
 
-        Only a case-sensitive session can read a file that spells one column in two ways.
-        """
+    def stream(self, flow: Flow) -> DataFrame:
+        reader = self._spark.readStream.options(**self._options)
+        if self._shared_columns is None:
+            return reader.format("binaryFile").schema(_FILE_LISTING).load(flow.glob).drop("content")
+        return _with_source_file(reader.schema(self._shared_columns or self.schema).parquet(flow.glob))
+
+    def decode(self, batch: DataFrame) -> DataFrame:
+        if self._shared_columns is not None:
+            return super().decode(batch)
+        groups = list(map(_with_source_file, self._agreeing_groups(batch)))
+        no_rows = local_frame(self._spark, [], f"{SOURCE_FILE} string")
+        return reduce(DataFrame.unionByName, map(super().decode, groups or [no_rows]))
 
-        def columns(spark: SparkSession) -> StructType | None:
-            reader = spark.read.format("parquet").options(recursiveFileLookup=True, mergeSchema=True)
-            return _schema_if_any(reader, self._present_paths)
+    def _infer(self) -> StructType | None:
+        if self._shared_columns is not None:
+            return self._shared_columns
+        listing = self._spark.read.format("binaryFile").options(**self._options).load(self._present_paths)
+        return StructType([field for group in self._agreeing_groups(listing) for field in group.schema])
 
-        try:
-            return self._spark, columns(self._spark)
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
+    @cached_property
+    def _shared_columns(self) -> StructType | None:
+        """The merged columns of all files, or none if there is no need or no file; ``None`` if they conflict."""
+        if not (self._source.infer_schema and self._present_paths):
+            return StructType()
+        reader = self._spark.read.format("parquet").options(**self._options, mergeSchema=True)
+        return _unless_conflicting(lambda: _schema_if_any(reader, self._present_paths) or StructType())
+
+    def _agreeing_groups(self, listing: DataFrame) -> list[DataFrame]:
+        """A column changes at some point in time, so halving the files by age soon separates the layouts."""
         exact = sibling_session(self._spark, {"spark.sql.caseSensitive": "true"})
-        return exact, columns(exact)
 
+        def read(paths: list[str]) -> list[DataFrame]:
+            if len(paths) <= 1:
+                return [exact.read.parquet(path) for path in paths]
+            rows = _unless_conflicting(lambda: exact.read.option("mergeSchema", True).parquet(*paths))
+            return read(paths[: len(paths) // 2]) + read(paths[len(paths) // 2 :]) if rows is None else [rows]
+
+        # Only names are collected, which Spark's file source holds in the same place anyway.
+        files = sorted(listing.select("modificationTime", "path").collect())
+        return read([escape_glob(file.path) for file in files])
+
+
+class DeltaLanding(Landing):
+    """A Delta table, read through the Delta Lake connector, which the cluster must provide."""
+
+    def stream(self, flow: Flow) -> DataFrame:
+        rows = self._spark.readStream.format("delta").options(**self._source.options).load(flow.read_path)
+        return rows.withColumn(SOURCE_FILE, F.lit(flow.read_path))
+
+    def _infer(self) -> StructType | None:
+        return self._spark.read.format("delta").load(self._present_paths[0]).schema
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet file or folder as a stream, with its columns as they are."""
-    (flow,) = FileSource((path,)).flows()
-    return spark.readStream.options(**FILE_STREAM_OPTIONS).schema(schema).parquet(flow.glob)
+
+def open_landing(spark: SparkSession, source: FileSource, stored: StoredSchema) -> Landing:
+    kind = {"parquet": ParquetLanding, "delta": DeltaLanding}.get(source.format, TextLanding)
+    return kind(spark, source, stored)
 
 
 def captured_lines(records: DataFrame, extension: str, has_header: bool = False) -> DataFrame:
@@ -193,9 +174,14 @@ def _schema_if_any(reader: DataFrameReader, paths: list[str]) -> StructType | No
         return None
 
 
-def _with_source_file(rows: DataFrame) -> DataFrame:
-    return rows.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+def _unless_conflicting[Result](read: Callable[[], Result]) -> Result | None:
+    try:
+        return read()
+    except (AnalysisException, Py4JJavaError) as error:
+        if not any(conflict in str(error) for conflict in _SCHEMA_CONFLICTS):
+            raise
+        return None
 
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+def _with_source_file(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))

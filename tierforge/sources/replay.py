@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.files import FileSystem
+from tierforge.filesystem import FileSystem
 from tierforge.functions.paths import decode_path
 from tierforge.tables.scratch import scratch_folder
 

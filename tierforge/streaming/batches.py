@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tierforge.session import local_frame
-from tierforge.tables.table import Batch, Table
+from tierforge.tables.table import Table
+from tierforge.tables.versions import Batch
 
 BatchWriter = Callable[[DataFrame, Batch | None], None]
 

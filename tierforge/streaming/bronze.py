@@ -1,5 +1,6 @@
 """Load a bronze layer: every source row exactly once, cleaned, stamped and checked."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierforge.errors import ConfigError
 from tierforge.operators.columns import INGESTION_TIME, apply_rules
 from tierforge.operators.expectations import CheckedRows
 from tierforge.plans.layers import BronzeLayer
@@ -14,13 +16,17 @@ from tierforge.session import concurrently, utc_now
 from tierforge.sources.archive import FileLedger, archive_due_files
 from tierforge.sources.database import DatabaseSource
 from tierforge.sources.decoding import decode_typed
+from tierforge.sources.files import FLOW_NUMBER, SHARED_FLOW, SOURCE_FILE, Flow
 from tierforge.sources.hints import bronze_schema
 from tierforge.sources.inference import StoredSchema
-from tierforge.sources.landing import FLOW_NUMBER, SOURCE_FILE, Flow, Landing
+from tierforge.sources.landing import open_landing
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.table import Batch, Table
+from tierforge.tables.table import Table
+from tierforge.tables.versions import Batch
 from tierforge.tables.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def load_bronze(layer: BronzeLayer, warehouse: Warehouse, now: datetime | None = None) -> Table:
     """Append what is new in the layer's source, then archive the files that are due at ``now``."""
@@ -38,21 +44,34 @@ def load_bronze(layer: BronzeLayer, warehouse: Warehouse, now: datetime | None =
 
 
 def _stream_files(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> None:
-    landing = Landing(warehouse.spark, layer.source, StoredSchema(table, layer.source.hints))
-    streams = {flow: _cleaned(landing.stream(flow), layer) for flow in layer.source.flows()}
+    flows = layer.source.flows()
+    _refuse_regrouped_paths(layer, flows, table)
+    landing = open_landing(warehouse.spark, layer.source, StoredSchema(table, layer.source.hints))
     ledger = layer.ledger or (FileLedger() if layer.archive_after is not None else None)
 
-    def write(flow: Flow, rows: DataFrame, batch: Batch | None) -> None:
+    def write(flow: Flow, raw: DataFrame, batch: Batch | None) -> None:
+        rows = _cleaned(landing.decode(raw).withColumn(FLOW_NUMBER, F.lit(flow.number)), layer)
         _append_checked(rows, layer, table, batch)
         if ledger:
             warehouse.table(layer.ledger_name).append(ledger.entries(rows, layer.expectations, flow), batch=batch)
 
-    def run(flow: Flow) -> None:
-        catch_up(streams[flow], table, flow.name, partial(write, flow))
+    def run(flow: Flow) -> DataFrame:
+        stream = landing.stream(flow)
+        catch_up(stream, table, flow.name, partial(write, flow))
+        return stream
+
+    if not landing.schema:
+        logger.warning("%s has neither files nor hints yet, so there is nothing to load", layer.name)
+        return
+    streams = concurrently(warehouse.spark, run, flows)
+    ensure_created(streams[0], table, partial(write, flows[0]))
+
 
-    concurrently(warehouse.spark, run, list(streams))
-    first_flow = next(iter(streams))
-    ensure_created(streams[first_flow], table, partial(write, first_flow))
+def _refuse_regrouped_paths(layer: BronzeLayer, flows: list[Flow], table: Table) -> None:
+    """One shared stream and a stream per path keep separate progress, so a switch would read files again."""
+    earlier = table.version().batches
+    if earlier and (SHARED_FLOW in earlier) != (flows[0].name == SHARED_FLOW):
+        raise ConfigError([f"'{layer.name}' cannot switch between paths with one parent and paths with several"])
 
 
 def _pull_table(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> None:

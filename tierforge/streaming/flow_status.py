@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tierforge.monitoring.events import FAILED, progress_events
 from tierforge.session import cached
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.table import Batch, Table
+from tierforge.tables.table import Table
+from tierforge.tables.versions import Batch
 from tierforge.tables.writes import upsert_into
 
 _FLOW = ("pipeline_id", "flow_name")

@@ -14,7 +14,8 @@ from tierforge.operators.lookups import for_sql_join
 from tierforge.operators.merge import first_rows
 from tierforge.plans.layers import APPEND_ONLY, HISTORY, UPSERT, EntityJoin, SilverLayer
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.table import Batch, Table
+from tierforge.tables.table import Table
+from tierforge.tables.versions import Batch
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import upsert_into
 
@@ -28,7 +29,10 @@ def load_silver(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame | No
         return table
 
     if stream is None:
-        stream = warehouse.table(layer.source).read_stream()
+        bronze = warehouse.table(layer.source)
+        if not bronze.exists():
+            return table
+        stream = bronze.read_stream()
     if layer.mode == APPEND_ONLY:
         stream = _with_watermark(stream, layer.changes)
     stream = apply_rules(stream, layer.mappings)

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierforge.errors import ConfigError
-from tierforge.files import FileSystem
+from tierforge.filesystem import FileSystem
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,0 +1,120 @@
+"""How a write becomes visible: Spark fills a hidden draft folder, and one rename publishes it::
+
+    <table>/v0000000002/added/part-*.parquet     or data/, if the write replaces earlier rows
+    <table>/v0000000002/version.json             schema, row counts and the earlier files that still count
+
+Published files never change, so a write may read the table that it replaces and readers never see half of
+one. Like Spark's streaming checkpoints, this needs a file system that renames folders atomically.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tierforge.errors import WriteConflict
+from tierforge.filesystem import FileSystem
+from tierforge.session import utc_now
+
+ADDED, DATA = "added", "data"
+MAX_ATTEMPTS = 20
+
+
+class Batch(NamedTuple):
+    """A micro-batch of the stream called ``flow``. A table takes each batch once."""
+
+    flow: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published write. Its rows are those in its own subfolder ``part`` and in the ``carried`` paths."""
+
+    number: int = 0
+    operation: str = ""
+    committed_at: str = ""
+    schema: dict = field(default_factory=StructType().jsonValue)
+    part: str | None = None
+    carried: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
+    properties: dict = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def paths(self) -> list[str]:
+        return [*self.carried, f"{_folder(self.number)}/{self.part}"] if self.part else self.carried
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.batches.get(batch.flow, -1)
+
+
+class Versions:
+    """The numbered versions in a table's folder."""
+
+    def __init__(self, files: FileSystem, path: str):
+        self._files = files
+        self._path = path
+        self._last_seen = Version()
+
+    def newest(self) -> Version:
+        """Number 0 if nothing was ever written. Numbers have no gaps, so a few probes find the last."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._files.exists(f"{self._path}/{_folder(number + step)}"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = version = self.get(number)
+        return version
+
+    def get(self, number: int) -> Version:
+        if (known := self._last_seen).number == number:
+            return known
+        return Version(**json.loads(self._files.read_text(f"{self._path}/{_folder(number)}/version.json")))
+
+    def publish(self, draft: str, successor: Callable[[Version], Version], batch: Batch | None) -> None:
+        """Make ``draft`` the next version, unless the table has taken ``batch`` already.
+
+        If another writer takes the number first, ``successor`` is asked again, about that writer's version.
+        """
+        for _ in range(MAX_ATTEMPTS):
+            base = self.newest()
+            if base.holds(batch):
+                return
+            batches = base.batches | ({batch.flow: batch.number} if batch else {})
+            stamp = utc_now().isoformat()
+            version = replace(successor(base), number=base.number + 1, committed_at=stamp, batches=batches)
+            self._files.write_text(f"{draft}/version.json", json.dumps(asdict(version)))
+            try:
+                self._files.rename(draft, f"{self._path}/{_folder(version.number)}")
+            except FileExistsError:
+                continue
+            return
+        raise WriteConflict(self._path)
+
+
+def read_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The writes to all tables that match the glob ``tables``, in the shape that commit metrics read."""
+    schema = "number bigint, committed_at timestamp_ntz, operation string, metrics map<string,string>"
+    versions = spark.read.schema(schema).json(f"{tables}/v*/version.json")
+    return versions.select(
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).alias("table_name"),
+        F.col("number").alias("commit_version"),
+        F.col("committed_at").alias("commit_ts"),
+        "operation",
+        F.col("metrics").alias("operation_metrics"),
+    )
+
+
+def _folder(number: int) -> str:
+    return f"v{number:010d}"

@@ -9,10 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.errors import ConfigError, WriteRefused
-from tierforge.files import FileSystem
+from tierforge.filesystem import FileSystem
 from tierforge.functions.basic import quoted
 from tierforge.tables.scratch import scratch_folder
-from tierforge.tables.table import Table, read_history
+from tierforge.tables.table import Table
+from tierforge.tables.versions import read_history
 
 TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _VIEW_PROPERTY = "view"
@@ -55,6 +56,10 @@ class Warehouse:
         """The names of all table folders and attached rows."""
         return {*self._attached, *filter(TABLE_NAME.fullmatch, FileSystem(self.spark, self.root).names(self.root))}
 
+    def is_stored(self, name: str) -> bool:
+        """Whether ``name`` is a table with rows of its own, rather than a view or rows kept elsewhere."""
+        return name not in self._attached and bool(self.table(name).version().paths)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view. Other names are looked up in the session's catalog."""
         if name in self._attached:

@@ -11,7 +11,8 @@ from tierforge.functions.basic import column, quoted
 from tierforge.operators import merge
 from tierforge.operators.lookups import with_match
 from tierforge.session import cached
-from tierforge.tables.table import Batch, Table
+from tierforge.tables.table import Table
+from tierforge.tables.versions import Batch
 
 
 def upsert_into(
