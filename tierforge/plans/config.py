@@ -5,6 +5,8 @@ import posixpath
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
+from pyspark.sql.types import StructType
+
 from tierforge.errors import ConfigError
 from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.columns import ColumnRule, canonical_name
@@ -51,12 +53,15 @@ def parse_config(
     owner = document.get("pipeline_id"), document.get("environment")
     if owner != (pipeline_id, environment):
         raise ConfigError([f"the config belongs to {owner[0]} in {owner[1]}, not to {pipeline_id} in {environment}"])
+    entries = document.get("layers", [])
+    if not all(isinstance(entry, dict) for entry in (*entries, *document.get("metrics", []))):
+        raise ConfigError(["layers and metrics must be lists of objects"])
 
-    reader = _LayerReader(document.get("layers", []), landing_root, read_sql_file)
+    reader = _LayerReader(entries, landing_root, read_sql_file)
     config = PipelineConfig(
         pipeline_id,
         environment,
-        layers=tuple(map(reader.layer, document.get("layers", []))),
+        layers=tuple(filter(None, map(reader.layer, entries))),
         metrics=tuple(map(reader.metric, document.get("metrics", []))),
         pipeline_name=document.get("pipeline_name"),
         version_number=document.get("version_number"),
@@ -75,10 +80,19 @@ class _LayerReader:
         self._read_sql_file = read_sql_file
         self._entries = {key: entry for entry in entries for key in (entry.get("name"), _target(entry)) if key}
 
-    def layer(self, entry: dict) -> Layer:
-        if entry.get("layer_type") == "spark":
-            return self._gold(entry)
-        return self._bronze(entry) if entry.get("dlt_mode") == "bronze" else self._silver(entry)
+    def layer(self, entry: dict) -> Layer | None:
+        """The layer, or ``None`` with a note in ``problems`` if the entry cannot be understood."""
+        try:
+            match entry.get("layer_type"):
+                case "spark":
+                    return self._gold(entry)
+                case "dlt":
+                    return self._bronze(entry) if entry.get("dlt_mode") == "bronze" else self._silver(entry)
+                case unknown:
+                    self.problems.append(f"'{entry.get('name')}' has the unknown layer type '{unknown}'")
+        except (AttributeError, TypeError, ValueError) as error:
+            self.problems.append(f"'{entry.get('name')}' is malformed: {error}")
+        return None
 
     def metric(self, entry: dict) -> Metric:
         return Metric(
@@ -108,15 +122,12 @@ class _LayerReader:
         )
 
     def _file_source(self, entry: dict) -> FileSource:
-        source, fields = entry.get("source", {}), entry.get("schema", {}).get("fields", [])
+        source = entry.get("source", {})
         paths = _names(source.get("path"))
         return FileSource(
             paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path) for path in paths),
             format=source.get("format", "parquet").lower(),
-            hints=schema_hints(
-                {field["name"]: field.get("type") for field in fields if field.get("name")},
-                {field.get("name"): field["pattern"] for field in fields if "pattern" in field},
-            ),
+            hints=_hints(entry.get("schema", {}).get("fields", [])),
             **{key: source[key] for key in ("infer_schema", "header", "captured", "options") if key in source},
         )
 
@@ -199,6 +210,15 @@ class _LayerReader:
         return _target(self._entries[name]) if name in self._entries else name
 
 
+def _hints(fields: list[dict] | dict[str, str]) -> StructType:
+    """Fields come as a list of objects or, for short, as one object from names to types."""
+    if isinstance(fields, dict):
+        return schema_hints(fields)
+    named = [field for field in fields if field.get("name")]
+    patterns = {field["name"]: field["pattern"] for field in named if "pattern" in field}
+    return schema_hints({field["name"]: field.get("type") for field in named}, patterns)
+
+
 def _database_source(entry: dict) -> DatabaseSource:
     source = entry["source"]
     connection, strategy = dict(source.get("connection", {})), source.get("incremental_strategy", {})
@@ -214,7 +234,10 @@ def _database_source(entry: dict) -> DatabaseSource:
 
 
 def _target(entry: dict) -> str | None:
-    return entry.get("target", {}).get("table_name", entry.get("name"))
+    match entry:
+        case {"target": {"table_name": str(name)} | str(name)} | {"name": str(name)}:
+            return name
+    return None
 
 
 def _mappings(entry: dict) -> tuple[ColumnRule, ...]:

@@ -1,6 +1,6 @@
 """Incremental pulls from database and catalog tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.basic import all_of, column, quoted
-from tierforge.operators.columns import LOAD_COLUMNS
 from tierforge.tables.table import Table
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import high_water_mark
@@ -46,10 +45,8 @@ class DatabaseSource:
     def read(self, warehouse: Warehouse) -> DataFrame:
         if not self.url:
             return warehouse.read(self.table)
-        reader = warehouse.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.options)
-        if self.password_setting:
-            reader = reader.option("password", warehouse.spark.conf.get(self.password_setting))
-        return reader.load()
+        password = {"password": warehouse.spark.conf.get(self.password_setting)} if self.password_setting else {}
+        return warehouse.spark.read.load(format="jdbc", url=self.url, dbtable=self.table, **self.options, **password)
 
     def fetch_window(self, target: Table) -> Column:
         """The filter of the next pull. It compares with a literal, so Spark hands it to the database."""
@@ -58,11 +55,9 @@ class DatabaseSource:
             return F.lit(True)
         return column(self.watermark) > (mark - F.lit(self.lookback) if self.lookback else mark)
 
-    def unseen(self, fetched: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def unseen(self, fetched: DataFrame, stored: DataFrame | None, source_columns: Sequence[str]) -> DataFrame:
         """The fetched rows that are not among the ``stored`` ones, each once."""
-        identity = [*self.keys, *filter(None, [self.watermark])]
-        if not self.keys:
-            identity = [name for name in fetched.columns if name not in LOAD_COLUMNS]
+        identity = [*self.keys, *filter(None, [self.watermark])] if self.keys else list(source_columns)
         distinct = fetched.dropDuplicates(identity)
         if stored is None:
             return distinct

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from tierforge.functions.basic import column, empty_to_null, let, quoted
 from tierforge.functions.json_values import json_value, object_members
@@ -84,14 +84,25 @@ def decode_typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
             if stored_types[name] == field.dataType:
                 candidates.append(rescued.pop(name))
             else:
-                # Going through text makes every pair of types castable, and 2.5 a misfit of int, not 2.
-                candidates.append(column(name).cast("string").try_cast(field.dataType))
+                candidates.append(_converted(column(name), stored_types[name], field))
                 rescued[name] = F.when(candidates[-1].isNull(), column(name))
         values.append(F.coalesce(*candidates, F.lit(None).cast(field.dataType)).alias(field.name))
     as_json = _json_or_null(F.struct(*(value.alias(name) for name, value in rescued.items())))
     return rows.select(*map(quoted, keep), *values, as_json.alias(RESCUED_DATA))
 
 
+def _converted(value: Column, stored_type: DataType, field: StructField) -> Column:
+    """``value`` in the field's type, or null if that would alter it: 2.0 fits an integer and 2.5 does not."""
+    if isinstance(stored_type, NumericType) and isinstance(field.dataType, NumericType):
+        number = value.try_cast(field.dataType)
+        return F.when(number.try_cast(stored_type) == value, number)
+    # Going through text makes every other pair of types castable.
+    text = value.cast("string")
+    if pattern_of(field) or isinstance(field.dataType, NumericType):
+        return parse_text(text, field.dataType, pattern_of(field))
+    return text.try_cast(field.dataType)
+
+
 def _decoded(
     lines: DataFrame, line_column: str, parsed: Column, values: dict[str, Column], rescued: Column
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tierforge.sources.decoding import decode_csv, decode_json, decode_typed
 from tierforge.sources.files import SOURCE_FILE, FileSource, Flow, escape_glob
 from tierforge.sources.hints import bronze_schema
 from tierforge.sources.inference import StoredSchema, profile_json, schema_from_profile
+from tierforge.tables.scratch import materialize
 
 LINE = "line_text"
 # The records in which a collector delivers the lines of text files.
@@ -25,8 +26,6 @@ CAPTURED_LINES = f"line_id bigint, file_path string, line_no int, {LINE} string,
 _NO_CHARACTER = chr(0xFFFE)
 _WHOLE_LINES = {"header": "true", "sep": _NO_CHARACTER, "quote": "", "nullValue": _NO_CHARACTER}
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-# Spark's errors for files that spell a column in two ways, or give it two types.
-_SCHEMA_CONFLICTS = ("COLUMN_ALREADY_EXISTS", "CANNOT_MERGE_SCHEMAS")
 
 
 class Landing(ABC):
@@ -111,8 +110,9 @@ class ParquetLanding(Landing):
         if self._shared_columns is not None:
             return super().decode(batch)
         groups = list(map(_with_source_file, self._agreeing_groups(batch)))
-        no_rows = local_frame(self._spark, [], f"{SOURCE_FILE} string")
-        return reduce(DataFrame.unionByName, map(super().decode, groups or [no_rows]))
+        decoded = map(super().decode, groups or [local_frame(self._spark, [], f"{SOURCE_FILE} string")])
+        # Stored rows can return to the usual session, in which the layer's rules need not mind case.
+        return materialize(reduce(DataFrame.unionByName, decoded), reader=self._spark)
 
     def _infer(self) -> StructType | None:
         if self._shared_columns is not None:
@@ -120,22 +120,27 @@ class ParquetLanding(Landing):
         listing = self._spark.read.format("binaryFile").options(**self._options).load(self._present_paths)
         return StructType([field for group in self._agreeing_groups(listing) for field in group.schema])
 
+    @cached_property
+    def _exact(self) -> SparkSession:
+        return sibling_session(self._spark, {"spark.sql.caseSensitive": "true"})
+
     @cached_property
     def _shared_columns(self) -> StructType | None:
-        """The merged columns of all files, or none if there is no need or no file; ``None`` if they conflict."""
+        """The columns under which one scan can read all files; ``None`` if the files conflict."""
         if not (self._source.infer_schema and self._present_paths):
             return StructType()
-        reader = self._spark.read.format("parquet").options(**self._options, mergeSchema=True)
-        return _unless_conflicting(lambda: _schema_if_any(reader, self._present_paths) or StructType())
+        reader = self._exact.read.format("parquet").options(**self._options, mergeSchema=True)
+        columns = _unless_types_conflict(lambda: _schema_if_any(reader, self._present_paths) or StructType())
+        has_one_spelling = columns is not None and len({name.lower() for name in columns.names}) == len(columns)
+        return columns if has_one_spelling else None
 
     def _agreeing_groups(self, listing: DataFrame) -> list[DataFrame]:
-        """A column changes at some point in time, so halving the files by age soon separates the layouts."""
-        exact = sibling_session(self._spark, {"spark.sql.caseSensitive": "true"})
+        """A column's type changes at some point in time, so halving the files by age soon separates them."""
 
         def read(paths: list[str]) -> list[DataFrame]:
             if len(paths) <= 1:
-                return [exact.read.parquet(path) for path in paths]
-            rows = _unless_conflicting(lambda: exact.read.option("mergeSchema", True).parquet(*paths))
+                return [self._exact.read.parquet(path) for path in paths]
+            rows = _unless_types_conflict(lambda: self._exact.read.parquet(*paths, mergeSchema=True))
             return read(paths[: len(paths) // 2]) + read(paths[len(paths) // 2 :]) if rows is None else [rows]
 
         # Only names are collected, which Spark's file source holds in the same place anyway.
@@ -174,11 +179,11 @@ def _schema_if_any(reader: DataFrameReader, paths: list[str]) -> StructType | No
         return None
 
 
-def _unless_conflicting[Result](read: Callable[[], Result]) -> Result | None:
+def _unless_types_conflict[Result](read: Callable[[], Result]) -> Result | None:
     try:
         return read()
-    except (AnalysisException, Py4JJavaError) as error:
-        if not any(conflict in str(error) for conflict in _SCHEMA_CONFLICTS):
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         return None
 

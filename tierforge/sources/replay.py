@@ -4,6 +4,7 @@ A backfill or a rehearsal of a pipeline needs the files to arrive as they once d
 written once, unchanged, to a waiting area; delivering them only renames folders.
 """
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,7 @@ class LandingReplay:
         for name in self._files.names(waiting):
             folder = self.root + _partition_value(name)
             self._files.make_folder(folder)
-            self._files.rename(f"{waiting}/{name}", f"{folder}delivery-{delivery}")
+            self._files.rename(f"{waiting}/{name}", f"{folder}delivery-{delivery}-{uuid.uuid4().hex}")
 
 
 def recorded_file_path(source_file: Column) -> Column:

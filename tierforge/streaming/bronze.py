@@ -77,9 +77,10 @@ def _refuse_regrouped_paths(layer: BronzeLayer, flows: list[Flow], table: Table)
 def _pull_table(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> None:
     window = layer.source.fetch_window(table)
     fetched = layer.source.read(warehouse).where(window)
-    rows = _cleaned(decode_typed(fetched, bronze_schema(fetched.schema, StructType())), layer)
+    schema = bronze_schema(fetched.schema, StructType())
+    rows = _cleaned(decode_typed(fetched, schema), layer)
     stored = table.read().where(window) if table.exists() else None
-    _append_checked(layer.source.unseen(rows, stored), layer, table, None)
+    _append_checked(layer.source.unseen(rows, stored, schema.names), layer, table, None)
 
 
 def _cleaned(rows: DataFrame, layer: BronzeLayer) -> DataFrame:

@@ -68,13 +68,18 @@ class Warehouse:
         version = table.version()
         if _VIEW_PROPERTY in version.properties:
             return self.sql(BoundSql(**version.properties[_VIEW_PROPERTY]))
-        return table.read() if version.number else self.spark.table(name)
+        if version.number:
+            return table.read(version)
+        try:
+            return self.spark.table(name)
+        except AnalysisException as error:
+            raise FileNotFoundError(f"'{name}' is neither in the warehouse nor in the catalog") from error
 
     def count(self, name: str | None) -> int | None:
         """The number of rows, or ``None`` if there is no such table."""
         try:
             return self.read(name).count() if name else None
-        except AnalysisException:
+        except FileNotFoundError:
             return None
 
     def sql(self, sql: BoundSql) -> DataFrame:
