@@ -39,7 +39,7 @@ def test_a_comparison_is_stored_and_alerted_once_per_failing_group(spark, audit)
     silver, gold = (frame(spark, "plant string", plants) for plants in ([("a",), (None,)], [("a",), ("b",)]))
     run = {"run_group_id": "r", "environment": "qa", "silver_table": "silver", "gold_table": "gold"}
     for _ in range(2):
-        audit.record_comparison(compare_counts(silver, gold, ["plant"]), ["plant"], run)
+        audit.record_checks(compare_counts(silver, gold, ["plant"]), run, by=["plant"])
 
     assert audit.reconciliations.read().count() == 3
     subjects = [(f'[QA] Reconciliation FAILED — gold {{"plant":{plant}}}',) for plant in ('"b"', "null")]

@@ -58,6 +58,11 @@ def test_sql_may_have_a_recursive_with_clause_of_its_own(warehouse, materializat
     assert_rows(gold, [(2, None), (1, "one")])
 
 
+def test_a_subquery_named_like_the_source_does_not_hide_it(warehouse):
+    query = "WITH Sales AS (SELECT 1 AS id) SELECT amount FROM sales JOIN {silver_table} USING (id)"
+    assert_rows(built(warehouse, query), [(10,)])
+
+
 def test_sql_that_never_reads_its_source_draws_a_warning(warehouse, caplog):
     built(warehouse, "SELECT 1 AS one")
     assert "lacks {silver_table}" in caplog.text
@@ -75,7 +80,7 @@ def test_steps_mappings_and_transforms_run_by_their_order_and_only_the_result_is
         registered={"less": lambda rows: rows.selectExpr("amount - 2 AS amount")},
     )
     assert_rows(gold, [(60,)])
-    assert warehouse.names() == {SILVER, NAMES, "gold"}
+    assert not warehouse.has("amounts")
 
 
 def test_an_unknown_transform_is_refused(warehouse):

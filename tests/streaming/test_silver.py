@@ -1,10 +1,21 @@
+import shutil
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from tierforge import ChangeSpec, ColumnRule, ConfigError, Entity, EntityJoin, SilverLayer, load_silver
+from tierforge import (
+    ChangeSpec,
+    ColumnRule,
+    ConfigError,
+    Entity,
+    EntityJoin,
+    SilverLayer,
+    Warehouse,
+    WriteRefused,
+    load_silver,
+)
 from tierforge.tables.versions import Versions
 from tierforge.tables.writes import delete_where
 
@@ -78,6 +89,23 @@ def test_a_late_partner_reaches_rows_that_were_joined_before(warehouse):
     assert_rows(load_silver(layer, warehouse).read(), [(1, 8)])
 
 
+@pytest.mark.parametrize("change", [{"mode": "history"}, {"changes": replace(SPEC, keys=("op",))}], ids=["mode", "key"])
+def test_a_loaded_layer_cannot_change_its_meaning(warehouse, change):
+    layer = SilverLayer("silver", "bronze", "upsert", SPEC)
+    land(warehouse, FIRST)
+    load_silver(layer, warehouse)
+    with pytest.raises(WriteRefused, match="new name"):
+        load_silver(replace(layer, **change), warehouse)
+
+
+def test_a_table_that_was_copied_without_its_checkpoint_is_not_continued(spark, warehouse, tmp_path):
+    land(warehouse, FIRST)
+    load_silver(SilverLayer("silver", "bronze"), warehouse)
+    copy = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(WriteRefused, match="is gone"):
+        load_silver(SilverLayer("silver", "bronze"), Warehouse(spark, str(copy)))
+
+
 @pytest.mark.parametrize(("lacking", "problem"), [("keys", "needs keys"), ("sequence_by", "needs a sequence column")])
 def test_change_capture_without_keys_or_sequence_is_refused(warehouse, lacking, problem):
     with pytest.raises(ConfigError, match=problem):

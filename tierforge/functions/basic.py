@@ -1,5 +1,7 @@
 """Names, conditions, settings text and times."""
 
+import hashlib
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
@@ -18,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def digest(value: object) -> str:
+    """A short, stable name for any value that JSON can hold."""
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]
+
+
 def column(name: str) -> Column:
     """The column called exactly ``name``: source names hold dots and slashes that are no syntax."""
     return F.col(quoted(name))

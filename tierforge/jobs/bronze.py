@@ -139,6 +139,14 @@ def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("/EXT/RATING", "ext_rating")
 
 
+def ingest_parquet_under_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest items for a system that takes whole pieces and proper currency codes. Other values are rescued."""
+    hints = schema_hints({"quantity": "int", "currency": "string"}, patterns={"currency": "[A-Z]{3}"})
+    bronze = _ingest(spark, BronzeLayer(ITEMS.bronze_name, FileSource((ITEMS.path(data_dir),), hints=hints)))
+    rescued = F.from_json(RESCUED_DATA, "quantity decimal(13,3), currency string")
+    return bronze.select("row_id", *hints.names, *(rescued[name].alias(f"rescued_{name}") for name in hints.names))
+
+
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out and store the partner feed's bronze schema from all its lines and a few hints."""
     hints = schema_hints({"partner_id": "bigint", "/EXT/RATING": "int", **SYSTEM_TYPES})

@@ -49,6 +49,17 @@ TYPED_PARTNERS = f"""
     FROM {PARTNERS}
 """
 
+HINTED_ITEMS = """
+    SELECT row_id, if(is_whole, try_cast(quantity AS INTEGER), NULL) AS quantity,
+           if(is_code, currency, NULL) AS currency, if(is_whole, NULL, items.quantity) AS rescued_quantity,
+           if(is_code, NULL, items.currency) AS rescued_currency
+    FROM (
+        SELECT *, quantity = try_cast(quantity AS INTEGER) AS is_whole,
+               regexp_full_match(currency, '[A-Z]{3}') AS is_code
+        FROM order_item_changes
+    ) items
+"""
+
 INFERRED_PARTNER_SCHEMA = f"""
     WITH inferred AS (
         SELECT CASE WHEN lower(key) IN {_SYSTEM_NAMES} THEN lower(key) ELSE key END AS column_name,

@@ -10,11 +10,13 @@ from tierforge.monitoring.alerts import failed_layer_alerts
 from tierforge.monitoring.audit import AuditTables
 from tierforge.monitoring.commits import writes_since_last_success
 from tierforge.monitoring.events import EVENT_SCHEMA, flow_outcomes
-from tierforge.monitoring.reconciliation import compare_counts, compare_keys
+from tierforge.monitoring.reconciliation import compare_counts, compare_keys, pending_checks
 from tierforge.monitoring.run_log import complete_runs, harvest_runs, last_successes
 from tierforge.plans.layers import GoldLayer
+from tierforge.registry.definitions import trace_gold_tables
 from tierforge.sources.files import stream_parquet
 from tierforge.streaming.flow_status import follow_flow_status
+from tierforge.tables.scratch import materialize
 from tierforge.tables.warehouse import Warehouse
 
 # Merging by watermark misses late changes and all deletes, so this layer drifts away from silver.
@@ -78,6 +80,16 @@ def alert_on_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.alerts.read().withColumnRenamed("alert_id", "run_id").drop("resolved_at", "resolved_by")
 
 
+def open_reconciliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a pending reconciliation for every registered gold table, with what has newly flowed toward it."""
+    history, runs, definitions = _read(spark, data_dir, "commit_history", "layer_runs", "layer_definitions")
+    writes = materialize(writes_since_last_success(history, runs, definitions))
+    checks = pending_checks(trace_gold_tables(definitions).drop("stage"), writes)
+    audit = AuditTables(Warehouse.temporary(spark))
+    audit.record_checks(checks, {"run_group_id": str(uuid.uuid4())})
+    return audit.reconciliations.read().select(checks.columns)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare silver's and the merged gold's row counts per plant, store the verdicts and alert on gaps."""
     warehouse = build_each_run(spark, data_dir, ITEMS, [MERGED_ITEMS, MERGED_ITEMS])
@@ -90,7 +102,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold_table": MERGED_ITEMS.name,
     }
     audit = AuditTables(warehouse)
-    audit.record_comparison(compared, ["plant"], run)
+    audit.record_checks(compared, run, by=["plant"])
     stored = audit.reconciliations.read().selectExpr("*", "from_json(scope, 'plant string').plant AS plant")
     return stored.select(compared.columns)
 

@@ -1,6 +1,7 @@
 """The results of the monitoring jobs, stated in DuckDB SQL."""
 
 from tierforge.jobs.estate_sql import CURRENT_ITEMS, FIRST_QUARTER_ITEMS, count_or_zero, json_object, latest_definitions
+from tierforge.jobs.registry_sql import GOLD_LINEAGE
 
 _LAYERS = f"(SELECT target_table, dlt_mode, source_table FROM {latest_definitions('target_table')})"
 
@@ -135,6 +136,15 @@ FAILED_LAYER_ALERTS = """
     FROM layer_runs WHERE status = 'failed'
 """
 
+PENDING_RECONCILIATIONS = f"""
+    WITH writes AS ({WRITES_SINCE_LAST_SUCCESS})
+    SELECT lineage.* EXCLUDE (stage), bronze.rows_written AS bronze_count, silver.rows_touched AS silver_count,
+           'PENDING' AS reconciliation_status
+    FROM ({GOLD_LINEAGE}) lineage
+    LEFT JOIN writes bronze ON bronze.table_name = bronze_table
+    LEFT JOIN writes silver ON silver.table_name = silver_table
+"""
+
 PLANT_COUNT_DIFFERENCES = f"""
     WITH {_SILVER_AND_MERGED_GOLD}
     SELECT plant, count(*) FILTER (side = 'silver') AS silver_agg_count, count(*) FILTER (side = 'gold') AS gold_count,

@@ -78,18 +78,19 @@ class AuditTables:
         values["computed_at"] = instant(utc_now())
         update_where(self.reconciliations, F.col("reconciliation_id") == reconciliation_id, values)
 
-    def record_comparison(self, compared: DataFrame, by: Sequence[str], run: Mapping[str, str]) -> None:
-        """Store a ``compare_counts`` result under the ``run``'s lineage columns, and alert on its mismatches."""
-        scope = F.to_json(F.struct(*by), {"ignoreNullFields": "false"})
-        described = compared.withColumns(
-            {
-                **{name: F.lit(value) for name, value in {"tolerance_pct": DEFAULT_TOLERANCE_PCT, **run}.items()},
-                "scope": scope,
-                "reconciliation_id": F.sha2(F.concat(F.lit(f"{run['run_group_id']} {run['gold_table']} "), scope), 256),
-                "computed_at": instant(utc_now()),
-            }
-        )
-        append_new(self.reconciliations, conform(described, RECONCILIATION_SCHEMA), ["reconciliation_id"])
+    def record_checks(self, checks: DataFrame, run: Mapping[str, str], by: Sequence[str] = ()) -> None:
+        """Store reconciliation rows once each, and alert on those that failed.
+
+        ``run`` gives the columns that all rows share, among them ``run_group_id``. ``by`` names the columns
+        that tell a gold table's groups apart, if it was compared group by group.
+        """
+        shared = {"tolerance_pct": DEFAULT_TOLERANCE_PCT, **run}
+        columns = {name: F.lit(value) for name, value in shared.items()} | {"computed_at": instant(utc_now())}
+        if by:
+            columns["scope"] = F.to_json(F.struct(*by), {"ignoreNullFields": "false"})
+        identity = F.sha2(F.to_json(F.array("run_group_id", "pipeline_id", "environment", "gold_table", "scope")), 256)
+        rows = conform(checks.withColumns(columns), RECONCILIATION_SCHEMA).withColumn("reconciliation_id", identity)
+        append_new(self.reconciliations, rows, ["reconciliation_id"])
         self.alert_on_mismatches(run["run_group_id"])
 
     def alert_on_mismatches(self, run_group_id: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.basic import column, quoted
+from tierforge.operators.lookups import look_up
 
 PENDING, PASS, FAIL, UNKNOWN, GOLD_FAILED = "PENDING", "PASS", "FAIL", "UNKNOWN", "GOLD_FAILED"
 DEFAULT_TOLERANCE_PCT = 0.0
@@ -19,6 +20,14 @@ def verdict(silver_count: Column, gold_count: Column, tolerance_pct: Column) ->
     return {"count_diff_pct": percent, "reconciliation_status": status}
 
 
+def pending_checks(lineage: DataFrame, writes: DataFrame) -> DataFrame:
+    """A pending row per traced gold table, with the rows newly written to its bronze and touched in its silver."""
+    for tier, moved in (("bronze", "rows_written"), ("silver", "rows_touched")):
+        counts = writes.selectExpr(f"table_name AS {tier}_table", f"{moved} AS {tier}_count")
+        lineage = look_up(lineage, counts, [f"{tier}_table"])
+    return lineage.withColumn("reconciliation_status", F.lit(PENDING))
+
+
 def compare_counts(
     silver: DataFrame, gold: DataFrame, by: Sequence[str] = (), tolerance_pct: float = DEFAULT_TOLERANCE_PCT
 ) -> DataFrame:

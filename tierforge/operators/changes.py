@@ -164,7 +164,7 @@ def classify_arrivals(changes: DataFrame, spec: ChangeSpec, arrived_at: str) ->
     # of their positions, so a leader with a greater position must have arrived strictly earlier.
     head_start = F.lit("1970-01-01").cast(changes.schema[arrived_at].dataType) - column(arrived_at)
     standing = F.struct(spec.position.alias("position"), head_start.alias("head_start"))
-    groups = OrderedGroups.of(narrow.distinct(), spec.keys, order, like=narrow)
+    groups = OrderedGroups.one_per_position(narrow, spec.keys, order, tie_order=[])
     scanned = groups.scan(_leader=running_max(F.when(spec.is_usable, standing))).rows
     arrival = (
         F.when(~spec.is_usable, "rejected")
@@ -172,7 +172,7 @@ def classify_arrivals(changes: DataFrame, spec: ChangeSpec, arrived_at: str) ->
         .when(F.col("_leader.head_start") > head_start, "resent")
         .otherwise("fresh")
     )
-    return scanned.withColumn("arrival", arrival).drop("_leader")
+    return scanned.withColumn("arrival", arrival).drop("_leader", NEXT_POSITION)
 
 
 def _revised(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:

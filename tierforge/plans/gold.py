@@ -1,17 +1,15 @@
 """Build a gold layer from its SQL, as a table, a view or a materialized view."""
 
-import hashlib
 import importlib
-import json
 import logging
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from tierforge.errors import ConfigError, WriteRefused
-from tierforge.functions.basic import quoted
+from tierforge.functions.basic import digest, quoted
 from tierforge.operators.columns import apply_rules
 from tierforge.plans.layers import MATERIALIZED_VIEW, VIEW, CustomTransform, GoldLayer, SqlStep
 from tierforge.tables.table import Table
@@ -29,6 +27,7 @@ _TABLE_MENTION = re.compile(
     | (?P<keyword>\b(?:FROM|JOIN)\s+)? (?P<name>\{silver_table\} | \w+(?:\.\w+)*)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+_SUBQUERY_NAME = re.compile(r"(\w+)`?\s*(?:\([^()]*\)\s*)?\bAS\s*\(", re.IGNORECASE)
 
 Transforms = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -42,7 +41,7 @@ def build_gold(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms |
     table = warehouse.table(layer.name)
     if layer.materialization == VIEW:
         action = VIEW
-        warehouse.create_view(layer.name, bind_sql(layer, warehouse.names()))
+        warehouse.create_view(layer.name, bind_sql(layer, warehouse))
     elif layer.materialization == MATERIALIZED_VIEW:
         action = _refresh_decision(layer, table)
         properties = {DEFINITION_HASH: definition_hash(layer), "decision": action}
@@ -59,29 +58,34 @@ def build_gold(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms |
 
 def gold_rows(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms | None = None) -> DataFrame:
     """The layer's rows as one plan: its SQL, then its mappings, then its custom transforms by order."""
-    rows = apply_rules(warehouse.sql(bind_sql(layer, warehouse.names())), layer.mappings)
+    rows = apply_rules(warehouse.sql(bind_sql(layer, warehouse)), layer.mappings)
     for step in sorted(layer.transforms, key=attrgetter("order")):
         rows = rows.transform(_resolve(step, transforms or {}))
     return rows
 
 
-def bind_sql(layer: GoldLayer, known_tables: Collection[str]) -> BoundSql:
-    """Connect the layer's SQL to its tables: the placeholder, join aliases, and known tables by their names."""
+def bind_sql(layer: GoldLayer, warehouse: Warehouse) -> BoundSql:
+    """Connect the layer's SQL to its tables: the placeholder, join aliases, and the warehouse's by their names.
+
+    A table goes by the last part of its name, as in a catalog, unless the SQL uses that for something else.
+    """
     *earlier, last = _steps(layer)
     tables = dict(layer.joins)
-    own_names = {layer.name, *layer.joins, *(step.output_view for step in earlier)}
+    subqueries = (name for step in (*earlier, last) for name in _SUBQUERY_NAME.findall(step.sql))
+    own_names = {name.lower() for name in (*subqueries, *(step.output_view or "" for step in earlier))}
 
     def bind(mention: re.Match) -> str:
-        name = mention["name"]
+        name, keyword = mention["name"] or "", mention["keyword"] or ""
+        may_be_table = (keyword or "." in name) and name not in layer.joins and name.lower() not in own_names
         if name == PLACEHOLDER and layer.source:
             name = layer.source
-        elif name not in known_tables or name in own_names or not (mention["keyword"] or "." in name):
+        elif not (may_be_table and warehouse.has(name)):
             return mention[0]
         alias = name.rpartition(".")[2]
-        if tables.get(alias, name) != name or alias in own_names - set(layer.joins):
+        if tables.get(alias, name) != name or alias.lower() in own_names:
             alias = f"{name} table"
         tables[alias] = name
-        return (mention["keyword"] or "") + quoted(alias)
+        return keyword + quoted(alias)
 
     steps = {step.output_view: _TABLE_MENTION.sub(bind, step.sql) for step in earlier if step.output_view}
     query = _TABLE_MENTION.sub(bind, last.sql)
@@ -93,7 +97,7 @@ def bind_sql(layer: GoldLayer, known_tables: Collection[str]) -> BoundSql:
 def definition_hash(layer: GoldLayer) -> str:
     """A short digest of everything that decides a layer's rows and their layout."""
     definition = [_steps(layer), layer.source, dict(layer.joins), layer.mappings, layer.transforms, layer.partition_by]
-    return hashlib.sha256(json.dumps(definition, sort_keys=True).encode()).hexdigest()[:16]
+    return digest(definition)
 
 
 def _steps(layer: GoldLayer) -> list[SqlStep]:

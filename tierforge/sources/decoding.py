@@ -5,35 +5,38 @@ fields outside the schema. A line that cannot be read at all is kept in ``_corru
 row by row, so it works alike on batches and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
-from tierforge.functions.basic import column, empty_to_null, let, quoted
+from tierforge.functions.basic import column, empty_to_null, is_true, let, named_struct, quoted
 from tierforge.functions.json_values import json_value, object_members
 from tierforge.functions.text_values import csv_fields, parse_text
 from tierforge.operators.columns import CORRUPT_RECORD, RESCUED_DATA, SYSTEM_COLUMNS, drop_nested_columns
 from tierforge.sources.hints import pattern_of
 
+_PARSED = "_parsed"
+
 
 def decode_csv(lines: DataFrame, line_column: str, schema: StructType) -> DataFrame:
     """Replace each non-empty line by the columns of ``schema``, taken by position.
 
     Surplus fields are rescued as ``_c7``, ``_c8`` and so on. A line with a misplaced quote is corrupt.
     """
-    fields = F.col("_parsed")
+    fields = F.col(_PARSED)
     texts = {field.name: empty_to_null(F.get(fields, index)) for index, field in enumerate(schema)}
     values = {field.name: parse_text(texts[field.name], field.dataType, pattern_of(field)) for field in schema}
 
-    misfits = F.array(*(_entry(F.lit(name), F.when(column(name).isNull(), text)) for name, text in texts.items()))
+    misfits = (named_struct(key=F.lit(name), value=F.when(column(name).isNull(), text)) for name, text in texts.items())
     surplus = F.transform(
         F.slice(fields, len(schema) + 1, F.array_size(fields)),
-        lambda text, index: _entry(F.format_string("_c%d", index + len(schema)), text),
+        lambda text, index: named_struct(key=F.format_string("_c%d", index + len(schema)), value=text),
     )
-    rescued = F.map_from_entries(F.filter(F.concat(misfits, surplus), lambda entry: entry["value"] != ""))
-    return _decoded(lines, line_column, csv_fields(column(line_column)), values, rescued)
+    rescued = F.map_from_entries(F.filter(F.concat(F.array(*misfits), surplus), lambda entry: entry["value"] != ""))
+    typed = _parsed(lines, line_column, csv_fields).withColumns(values)
+    return _with_notes(typed, F.when(_has_leftovers(schema), rescued))
 
 
 def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataFrame:
@@ -41,33 +44,38 @@ def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataF
 
     Change-tracking columns match keys in any case. A line that is no complete JSON object is corrupt.
     """
-    members = F.col("_parsed")
+    members, leftovers = F.col(_PARSED), F.col("_leftovers")
+    tracking = [field for field in schema if field.name in SYSTEM_COLUMNS]
 
     def fitted(field: StructField, value: Column) -> Column:
         return json_value(value, field.dataType, pattern_of(field))
 
-    def value_of(field: StructField) -> Column:
-        as_spelled = fitted(field, members[field.name])
-        if field.name not in SYSTEM_COLUMNS:
-            return as_spelled
+    def other_members(names: Column) -> Column:
+        return F.map_filter(members, lambda key, _: ~is_true(F.array_contains(names, key)))
+
+    def in_any_spelling(field: StructField) -> Column:
         # Of several spellings that fit, the greatest wins, which puts lower case first.
-        spellings = F.map_filter(members, lambda key, _: F.lower(key) == field.name)
+        spellings = F.map_filter(leftovers, lambda key, _: F.lower(key) == field.name)
         candidates = F.map_entries(F.transform_values(spellings, lambda _, value: fitted(field, value)))
-        return F.coalesce(as_spelled, F.array_max(F.filter(candidates, lambda c: c["value"].isNotNull()))["value"])
+        fitting = F.filter(candidates, lambda entry: entry["value"].isNotNull())
+        return F.coalesce(column(field.name), F.array_max(fitting)["value"])
 
     def is_rescued(key: Column, value: Column) -> Column:
         """An unknown key is rescued whatever its value; a known one if it has a value that does not fit."""
-        misfits = (
-            F.when(F.lower(key) == field.name, fitted(field, value).isNull())
-            if field.name in SYSTEM_COLUMNS
-            else F.when(key == field.name, column(field.name).isNull())
-            for field in schema
-        )
-        is_misfit = F.coalesce(*misfits, F.lit(None).cast("boolean"))
-        return let(is_misfit, lambda misfit: misfit.isNull() | (misfit & ~F.is_variant_null(value)))
-
-    values = {field.name: value_of(field) for field in schema}
-    return _decoded(lines, line_column, object_members(column(line_column)), values, F.map_filter(members, is_rescued))
+        has_value = ~F.is_variant_null(value)
+        verdict = F.when(key.isin(schema.names), has_value)
+        for field in tracking:
+            verdict = verdict.when(F.lower(key) == field.name, has_value & fitted(field, value).isNull())
+        return verdict.otherwise(True)
+
+    filled = F.array(*(F.when(column(name).isNotNull(), name) for name in schema.names))
+    typed = (
+        _parsed(lines, line_column, object_members)
+        .withColumns({field.name: fitted(field, members[field.name]) for field in schema})
+        .withColumn("_leftovers", F.when(_has_leftovers(schema), let(filled, other_members)))
+        .withColumns({field.name: in_any_spelling(field) for field in tracking})
+    )
+    return _with_notes(typed, F.map_filter(leftovers, is_rescued)).drop("_leftovers")
 
 
 def decode_typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +89,7 @@ def decode_typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
     for field in schema:
         candidates = []
         for name in sorted((name for name in stored_types if name.lower() == field.name.lower()), reverse=True):
-            if stored_types[name] == field.dataType:
+            if stored_types[name] == field.dataType and not pattern_of(field):
                 candidates.append(rescued.pop(name))
             else:
                 candidates.append(_converted(column(name), stored_types[name], field))
@@ -103,20 +111,21 @@ def _converted(value: Column, stored_type: DataType, field: StructField) -> Colu
     return text.try_cast(field.dataType)
 
 
-def _decoded(
-    lines: DataFrame, line_column: str, parsed: Column, values: dict[str, Column], rescued: Column
-) -> DataFrame:
-    """Parse each line once into ``_parsed``, which ``values`` read; ``rescued`` also sees the typed columns."""
-    raw = lines.where(column(line_column) != "").withColumn("_parsed", parsed).withColumnRenamed(line_column, "_line")
-    corrupt = F.when(F.col("_parsed").isNull(), F.col("_line"))
-    # If every field of a line filled a column, as it mostly does, there is no need to look for any to rescue.
-    filled = F.size(F.array_remove(F.array(F.lit(False), *(column(name).isNotNull() for name in values)), False))
-    notes = {RESCUED_DATA: F.when(F.size("_parsed") > filled, _json_or_null(rescued)), CORRUPT_RECORD: corrupt}
-    return raw.withColumns(values).withColumns(notes).drop("_parsed", "_line")
+def _parsed(lines: DataFrame, line_column: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Parse each line once. As a generator's output, the result is not parsed again for filters on it."""
+    named = lines.withColumnRenamed(line_column, "_line").where("_line <> ''")
+    return named.withColumn(_PARSED, F.explode(F.array(parse(F.col("_line")))))
+
+
+def _has_leftovers(schema: StructType) -> Column:
+    """Whether some field of a line filled no column. If all did, there is nothing to rescue."""
+    is_filled = F.array(*(column(name).isNotNull() for name in schema.names))
+    return F.size(_PARSED) > F.size(F.array_remove(is_filled, False))
 
 
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
+def _with_notes(typed: DataFrame, rescued: Column) -> DataFrame:
+    notes = {RESCUED_DATA: _json_or_null(rescued), CORRUPT_RECORD: F.when(F.col(_PARSED).isNull(), F.col("_line"))}
+    return typed.withColumns(notes).drop(_PARSED, "_line")
 
 
 def _json_or_null(members: Column) -> Column:

@@ -1,6 +1,5 @@
 """Landing folders as a source: where the files lie, and the streams that they are read in."""
 
-import hashlib
 import posixpath
 import re
 from collections.abc import Mapping
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierforge.filesystem import FILE_STREAM_OPTIONS
+from tierforge.functions.basic import digest
 
 FORMATS = ("parquet", "csv", "json", "delta")
 # Column rules and expectations can read these two, but bronze does not store them.
@@ -76,7 +76,7 @@ class FileSource:
         if len(parents) == 1 and (self.format != "delta" or len(places) == 1):
             return [Flow(0, SHARED_FLOW, parents.pop(), tuple(sorted(folder for _, folder in places)))]
         return [
-            Flow(number, f"landing-{hashlib.sha256(f'{parent}/{folder}'.encode()).hexdigest()[:16]}", parent, (folder,))
+            Flow(number, f"landing-{digest([parent, folder])}", parent, (folder,))
             for number, (parent, folder) in enumerate(places)
         ]
 

@@ -1,13 +1,12 @@
 """Work out a bronze schema from the data, keep it for later runs, and report what drifts away from it."""
 
-import hashlib
 import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.functions.basic import column
+from tierforge.functions.basic import column, digest
 from tierforge.functions.json_values import json_kind, object_members
 from tierforge.operators.columns import RESCUED_DATA, SYSTEM_COLUMNS
 from tierforge.sources.hints import bronze_schema, schema_hints
@@ -22,7 +21,7 @@ class StoredSchema:
 
     def __init__(self, table: Table, hints: StructType):
         self._files = table.files
-        self._path = f"{table.path}/_schemas/{hashlib.sha256(hints.json().encode()).hexdigest()[:16]}.json"
+        self._path = f"{table.path}/_schemas/{digest(hints.jsonValue())}.json"
 
     def load(self) -> StructType | None:
         if not self._files.exists(self._path):

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tierforge.errors import WriteRefused
 from tierforge.session import local_frame
 from tierforge.tables.table import Table
 from tierforge.tables.versions import Batch
@@ -12,12 +13,15 @@ from tierforge.tables.versions import Batch
 BatchWriter = Callable[[DataFrame, Batch | None], None]
 
 
-def catch_up(stream: DataFrame, table: Table, flow: str, write: BatchWriter, output_mode: str = "append") -> None:
+def catch_up(stream: DataFrame, table: Table, flow: str, write: BatchWriter) -> None:
     """Hand every waiting micro-batch to ``write``, and raise whatever it raises.
 
-    The checkpoint lies in the table's folder, so the two cannot be moved or dropped separately. After a
-    crash Spark repeats the last batch under the same number, by which the table recognises it.
+    The checkpoint lies in the table's folder, so the two are moved or dropped together. After a crash
+    Spark repeats the last batch under the same number, by which the table recognises it.
     """
+    checkpoint = f"{table.path}/_checkpoints/{flow}"
+    if flow in table.version().batches and not table.files.exists(checkpoint):
+        raise WriteRefused(f"{checkpoint} is gone, so new batches would be mistaken for old ones")
     errors = []
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -27,8 +31,8 @@ def catch_up(stream: DataFrame, table: Table, flow: str, write: BatchWriter, out
             errors.append(error)
             raise
 
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{table.path}/_checkpoints/{flow}").start()
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     except StreamingQueryException:

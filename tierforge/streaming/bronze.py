@@ -37,7 +37,7 @@ def load_bronze(layer: BronzeLayer, warehouse: Warehouse, now: datetime | None =
         return table
 
     _stream_files(layer, warehouse, table)
-    if layer.archive_after is not None:
+    if layer.archive_after is not None and warehouse.has(layer.ledger_name):
         processed_before = (now or utc_now()) - layer.archive_after
         archive_due_files(warehouse.read(layer.ledger_name), warehouse.table(layer.archive_log_name), processed_before)
     return table

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.basic import all_present
+from tierforge.errors import WriteRefused
+from tierforge.functions.basic import all_present, digest
 from tierforge.operators import changes as cdc
 from tierforge.operators.columns import apply_rules
 from tierforge.operators.joins import JoinSide, join_sides
@@ -37,7 +38,7 @@ def load_silver(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame | No
         stream = _with_watermark(stream, layer.changes)
     stream = apply_rules(stream, layer.mappings)
     write = partial({UPSERT: upsert_changes, HISTORY: extend_history}.get(layer.mode, _append), table, layer.changes)
-    catch_up(stream, table, layer.source, write)
+    catch_up(stream, table, _flow_name(layer, table), write)
     ensure_created(stream, table, write)
     return table
 
@@ -74,6 +75,15 @@ def extend_history(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch
     )
 
 
+def _flow_name(layer: SilverLayer, table: Table) -> str:
+    """Names what gives the stored rows their meaning, so that a change to any of it is noticed."""
+    spec = layer.changes
+    name = f"{layer.mode}-{digest([layer.source, spec.keys, spec.sequence_by, spec.tracked_columns])}"
+    if set(table.version().batches) - {name}:
+        raise WriteRefused(f"'{layer.name}' was loaded with another source, mode, key or order; give it a new name")
+    return name
+
+
 def _append(table: Table, _: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
     table.append(changes, operation="STREAMING UPDATE", batch=batch)
 

@@ -1,6 +1,5 @@
 """Tables and views by name, and SQL over them."""
 
-import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -9,8 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.errors import ConfigError, WriteRefused
-from tierforge.filesystem import FileSystem
-from tierforge.functions.basic import quoted
+from tierforge.functions.basic import digest, quoted
 from tierforge.tables.scratch import scratch_folder
 from tierforge.tables.table import Table
 from tierforge.tables.versions import read_history
@@ -52,9 +50,9 @@ class Warehouse:
         self._attached[name] = rows
         self._refresh_views(name)
 
-    def names(self) -> set[str]:
-        """The names of all table folders and attached rows."""
-        return {*self._attached, *filter(TABLE_NAME.fullmatch, FileSystem(self.spark, self.root).names(self.root))}
+    def has(self, name: str) -> bool:
+        """Whether ``name`` is a table, a view or attached rows of this warehouse."""
+        return name in self._attached or (bool(TABLE_NAME.fullmatch(name)) and self.table(name).exists())
 
     def is_stored(self, name: str) -> bool:
         """Whether ``name`` is a table with rows of its own, rather than a view or rows kept elsewhere."""
@@ -95,8 +93,7 @@ class Warehouse:
         if version.number and _VIEW_PROPERTY not in version.properties:
             raise WriteRefused(f"'{name}' holds rows and cannot be replaced by a view")
         view = quoted(name.rpartition(".")[2])
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {self._statement(sql)}")
-        self._read_by_views.update(sql.tables.values())
+        self._create_session_view(view, sql)
         table.define(self.spark.table(view).schema, {_VIEW_PROPERTY: asdict(sql)})
 
     def commit_history(self) -> DataFrame:
@@ -111,15 +108,18 @@ class Warehouse:
 
     def _expose(self, name: str) -> str:
         """Point a session view, private to this warehouse, at the current rows of ``name``."""
-        view = "tierforge_" + hashlib.sha256(f"{self.root}/{name}".encode()).hexdigest()[:16]
+        view = f"tierforge_{digest([self.root, name])}"
         definition = None if name in self._attached else self.table(name).version().properties.get(_VIEW_PROPERTY)
         if definition:
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {self._statement(BoundSql(**definition))}")
-            self._read_by_views.update(definition["tables"].values())
+            self._create_session_view(view, BoundSql(**definition))
         else:
             self.read(name).createOrReplaceTempView(view)
         return view
 
+    def _create_session_view(self, view: str, sql: BoundSql) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {self._statement(sql)}")
+        self._read_by_views.update(sql.tables.values())
+
     def _refresh_views(self, name: str) -> None:
         if name in self._read_by_views:
             self._expose(name)
