@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from tierforge.functions.basic import named_struct, quoted, struct_of
+from tierforge.functions.basic import is_true, named_struct, quoted, struct_of
 from tierforge.session import MIN_SLICE_ROWS
 
 # Whether a row's group is cut, and the number of its slice, which grows with the row's position.
@@ -28,23 +28,23 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Cuts:
-    """The ``places`` at which slices begin: a sorted literal array of the keys and positions of actual rows.
+    """The ``places`` at which slices begin: the keys and positions of actual rows, in order, as JSON.
 
     Rows that share a position cannot be separated. ``has_crowded_position`` tells that some would fill a slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    places: Column
-    count: int
-    key_hashes: frozenset[int]
+    places: list[str]
+    place_type: DataType
+    key_hashes: set[int]
     has_crowded_position: bool
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
         """Aim at slices of half a shuffle partition's share of the rows; ``None`` if no group is that large."""
         spark, total = rows.sparkSession, rows.count()
-        slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+        slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
         slice_rows = max(MIN_SLICE_ROWS.of(spark), total // slices)
         if total <= slice_rows:
             return None
@@ -54,31 +54,35 @@ class Cuts:
         chosen = probes.withColumn("number", number).where(F.col("number") % stride == 0)
         place_type, text = probes.schema["place"].dataType, F.to_json("place", _EXACT_TIMES)
         survives_as_text = F.from_json(text, place_type, _EXACT_TIMES) == F.col("place")
-        found = chosen.where(survives_as_text).orderBy("number").select(text, F.xxhash64("place.key")).take(MAX_CUTS)
+        found = chosen.where(survives_as_text).orderBy("place").select(text, F.xxhash64("place.key")).take(MAX_CUTS)
         if not found:
             return None
-        texts, key_hashes = map(frozenset, zip(*found, strict=True))
-        places = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(place_type), _EXACT_TIMES)
-        return cls(keys, order, F.sort_array(places), len(texts), key_hashes, len(texts) < len(found))
+        key_hashes = dict(found)
+        return cls(keys, order, list(key_hashes), place_type, set(key_hashes.values()), len(key_hashes) < len(found))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``IS_CUT`` and ``SLICE``. Only the rows of cut groups pay for the binary search."""
-        is_cut = F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(map(str, self.key_hashes))})")
-        place = _place(self.keys, self.order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.places, passed + step - 1) <= place, passed + step).otherwise(passed)
+        """Add ``IS_CUT`` and ``SLICE``, the number of cuts at or before the row.
 
-        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-        passed = F.aggregate(steps, F.lit(0), advance)
-        return rows.withColumns({IS_CUT: is_cut, SLICE: F.when(is_cut, passed).otherwise(0)})
+        The binary search takes one projection per level, which keeps it in generated code.
+        """
+        is_cut = F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(map(str, self.key_hashes))})")
+        place = F.when(is_cut, _place(self.keys, self.order))
+        rows = rows.withColumns({IS_CUT: is_cut, SLICE: F.lit(0), "_place": place})
+        for level in reversed(range(len(self.places).bit_length())):
+            middles = self._literal(self.places[2**level - 1 :: 2 ** (level + 1)])
+            is_past_middle = is_true(F.col("_place") >= F.get(middles, F.col(SLICE)))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_past_middle.cast("int"))
+        return rows.drop("_place")
 
     @property
     def slice_end(self) -> Column:
         """The position at which the next slice of a row's group begins; null in the group's last slice."""
-        cut = F.get(self.places, F.col(SLICE))
+        cut = F.get(self._literal(self.places), F.col(SLICE))
         return F.when(F.col(IS_CUT) & (cut["key"] == struct_of(self.keys)), cut["position"])
 
+    def _literal(self, places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type), _EXACT_TIMES)
+
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return named_struct(key=struct_of(keys), position=struct_of(order))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Adaptive execution splits the hot keys of joins and picks broadcasts from measured sizes.
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution splits the hot keys of joins and picks broadcasts from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run repeats the same plans for many layers and batches, more than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -118,14 +118,15 @@ def replace_scopes(table: Table, incoming: DataFrame, scope: Sequence[str], over
     """
     in_scope = _matching(incoming, scope)
     exists = table.exists()
-    replaced = in_scope(table.read()) if exists else incoming.limit(0)
-    if not overwrite and (taken := replaced.select(*scope).first()):
+    stored = table.read() if exists else incoming.limit(0)
+    replaced = in_scope(stored.groupBy(*scope).agg(F.count("*").alias("replaced_count")))
+    if not exists:
+        table.append(merge.first_rows(incoming), operation="MERGE")
+    elif not overwrite and (taken := replaced.select(*scope).first()):
         raise WriteRefused(f"scope {taken.asDict()} already has rows; pass overwrite to replace them")
-    if exists:
-        table.rewrite(in_scope, lambda stored: merge.replace_scopes(stored, incoming, scope))
     else:
-        table.append(merge.first_rows(incoming), operation="MERGE")
-    return replaced.groupBy(*scope).agg(F.count("*").alias("replaced_count"))
+        table.rewrite(in_scope, lambda rows: merge.replace_scopes(rows, incoming, scope))
+    return replaced
 
 
 def _matching(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
