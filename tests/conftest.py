@@ -70,8 +70,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths meant for huge tables: groups are cut and merges pick their files."""
-    configure({MIN_SLICE_ROWS.key: 4, WHOLE_REWRITE_BYTES.key: 0})
+    """Make a few rows take the paths meant for huge tables: groups are cut, and merges pick among many files."""
+    configure(
+        {MIN_SLICE_ROWS.key: 4, WHOLE_REWRITE_BYTES.key: 0, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
 
 
 @pytest.fixture(params=["small", "large"])

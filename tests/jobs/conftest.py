@@ -11,6 +11,8 @@ ODD_SETTINGS = {
     MIN_SLICE_ROWS.key: "8",
     WHOLE_REWRITE_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 

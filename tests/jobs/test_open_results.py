@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 
 from tests.support import assert_same_rows, run_sql
-from tierforge.jobs import gold, registry, registry_sql
+from tierforge.jobs import metrics, registry, registry_sql
 from tierforge.jobs.estate_sql import CURRENT_ITEMS, CURRENT_ORDERS
 
 
@@ -15,7 +15,7 @@ def test_distinct_counts_are_within_five_percent(estate):
     for item in run_sql(sql, estate.path).to_pylist():
         items[item["sales_org"]].append(item)
 
-    estimates = gold.reach_metrics(estate.spark, estate.path).collect()
+    estimates = metrics.reach_metrics(estate.spark, estate.path).collect()
 
     assert_same_rows([(row.sales_org, row.item_count) for row in estimates], [(k, len(v)) for k, v in items.items()])
     for row in estimates:
@@ -29,7 +29,7 @@ def test_percentiles_are_values_of_nearly_the_right_rank(estate):
               FROM {CURRENT_ITEMS} WHERE net_value IS NOT NULL GROUP BY ALL"""
     groups = {(row["plant"], row["currency"]): row["ordered"] for row in run_sql(sql, estate.path).to_pylist()}
 
-    percentiles = gold.item_value_percentiles(estate.spark, estate.path).collect()
+    percentiles = metrics.item_value_percentiles(estate.spark, estate.path).collect()
 
     assert_same_rows([row[:3] for row in percentiles], [(*key, len(values)) for key, values in groups.items()])
     for row in percentiles:

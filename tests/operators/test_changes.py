@@ -7,9 +7,11 @@ from tests.operators.feeds import DAYS, SCHEMA, SPEC, colour_versions, current,
 from tests.support import assert_rows, frame
 from tierforge import ChangeSpec
 from tierforge.monitoring.commits import commit_counts, upsert_metrics
-from tierforge.operators.changes import classify_arrivals, current_rows, rows_as_of, version_history
+from tierforge.operators.changes import current_rows
+from tierforge.operators.history import version_history
 from tierforge.operators.joins import join_as_of
 from tierforge.operators.merge import visible
+from tierforge.operators.timelines import classify_arrivals, rows_as_of
 from tierforge.streaming.silver import extend_history, upsert_changes
 
 TRACKED = replace(SPEC, tracked_columns=("colour",))
@@ -40,8 +42,7 @@ def test_any_batches_equal_one_batch_and_a_repeat_changes_nothing(spark, table,
     assert not any(table.version().metrics.values())
 
 
-def test_a_new_change_leaves_the_files_of_long_closed_versions_alone(spark, table, configure, as_if_large):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_a_new_change_leaves_the_files_of_long_closed_versions_alone(spark, table, as_if_large):
     spec = ChangeSpec(("key",), ("at",))
     times = [*range(0, 400, 2), 391, 500]
     for batch in (times[:100], times[100:200], times[200:]):

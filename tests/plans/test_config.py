@@ -103,6 +103,7 @@ def test_all_problems_are_reported_together():
         (GOLD | {"load_type": "delta_merge", "sequence_by": "at"}, "needs merge keys"),
         (GOLD | {"join_sources": [{"alias": "a b", "entity": "raw"}]}, "invalid alias 'a b'"),
         (GOLD | {"join_sources": [{"alias": "a", "entity": "absent"}]}, "unknown layer 'absent'"),
+        (GOLD | {"join_sources": [{"alias": "a", "entity": "raw"}, {"alias": "a", "entity": "b"}]}, "two tables"),
         (GOLD | {"sql_transform": {"file": "absent.sql"}}, "missing SQL file"),
     ],
 )

@@ -34,13 +34,22 @@ def test_without_a_mark_everything_is_fetched_and_compared(warehouse):
     assert_rows(pull(warehouse, layer, [(1, None), (None, None)]), [(1, None), (None, None)])
 
 
-def test_jdbc_gets_its_options_and_the_password_from_the_session(warehouse, configure, monkeypatch):
-    # The address and the password are made up for this test, and nothing connects.
-    configure({"spark.orders.password": "not-a-secret"})
-    requests = []
-    monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: requests.append(options))
-
+def test_a_jdbc_pull_reads_ranges_of_its_window_with_the_password_from_the_session(warehouse, configure, monkeypatch):
+    # The address and the password are made up for this test. A view stands in for the database.
     url = "jdbc:postgresql://db.example.invalid/erp"
-    DatabaseSource("orders", url, options={"user": "etl"}, password_setting="spark.orders.password").read(warehouse)
-
-    assert requests == [{"format": "jdbc", "url": url, "dbtable": "orders", "user": "etl", "password": "not-a-secret"}]
+    configure({"spark.erp.password": "not-a-secret"})
+    spark, requests = warehouse.spark, []
+
+    def load(_, **options):
+        requests.append(options)
+        return spark.sql(options.get("query") or f"TABLE {options['dbtable']}")
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    source = DatabaseSource("erp_orders", url, "id", options={"user": "etl"}, password_setting="spark.erp.password")
+    for size in (0, 40, 100):
+        spark.range(size).createOrReplaceTempView("erp_orders")
+        assert load_bronze(BronzeLayer("pulled", source), warehouse).read().count() == size
+
+    login = {"format": "jdbc", "url": url, "user": "etl", "password": "not-a-secret"}
+    ranges = {"partitionColumn": "id", "lowerBound": "39", "upperBound": "99", "numPartitions": "16"}
+    assert requests[-1] == {"dbtable": "erp_orders"} | login | ranges

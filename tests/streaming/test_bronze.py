@@ -71,6 +71,11 @@ def test_unlisted_sibling_folders_are_left_out(warehouse, tmp_path):
     assert_rows(bronze.read().select("folder"), [("initial",), ("delta",)])
 
 
+def test_a_top_level_folder_is_addressed_like_any_other():
+    flows = FileSource(("/T/", "T", "s3a://bucket/T")).flows()
+    assert [flow.glob for flow in flows] == ["/{T}", "{T}", "s3a://bucket/{T}"]
+
+
 def test_paths_with_different_parents_keep_their_own_progress(warehouse, landing):
     folders = [landing / "main/T", landing / "branch/T", landing / "never/T"]
     write_parquet(folders[0] / "a.parquet", n=[1])

@@ -59,6 +59,13 @@ def test_a_large_table_rewrites_only_the_files_that_change(spark, table, as_if_l
     assert cold_files < set(table.read().inputFiles())
 
 
+def test_a_file_that_was_replaced_never_comes_back_with_its_folder(spark, table, as_if_large):
+    table.append(spark.range(4, numPartitions=4))
+    for gone, remaining in ([0], [1, 2, 3]), ([9], [1, 2, 3]), ([1], [2, 3]), ([2, 3], []):
+        writes.delete_where(table, F.col("id").isin(gone))
+        assert_rows(table.read(), [(number,) for number in remaining])
+
+
 def test_an_update_needs_its_condition_and_a_partner(spark, table, any_size):
     table.append(frame(spark, SCHEMA, [("a", 1), ("a", 9), ("b", 1), (None, 1)]))
     partners = frame(spark, "key string, bonus int", [("a", 10), (None, 20)])

@@ -1,6 +1,7 @@
 """The way of a new source table through the command line, from its request to its gold table."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -74,8 +75,8 @@ def test_onboard_register_and_run(cli, warehouse, landing, tmp_path, caplog, cap
     assert cli("run", "sales", "qa", "--stage", "silver") == cli("run", "sales", "qa", "--stage", "gold") == 0
     assert_rows(warehouse.read(gold), [("screw", 2)])
 
-    assert cli("purge-configs") == cli("show", gold) == 0
-    assert "screw" in capsys.readouterr().out
+    assert cli("show", gold) == cli("show", f"SELECT upper(name) FROM {gold}") == cli("purge-configs") == 0
+    assert re.search("screw.*SCREW", capsys.readouterr().out, re.DOTALL)
 
 
 def test_a_refused_config_is_not_published(cli, tmp_path, caplog):

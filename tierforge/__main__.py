@@ -1,4 +1,4 @@
-"""Lets ``python -m tierforge`` and ``spark-submit`` run the command line."""
+"""Lets ``python -m tierforge`` run the command line."""
 
 from tierforge.cli import console
 

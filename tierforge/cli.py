@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.errors import ConfigError, TierforgeError
-from tierforge.plans.layers import ENVIRONMENTS
+from tierforge.plans.gold import gold_rows
+from tierforge.plans.layers import ENVIRONMENTS, GoldLayer
 from tierforge.plans.runner import PipelineRun
 from tierforge.registry.dictionaries import TRACKING_NAMESPACE
 from tierforge.registry.onboarding import DEFAULT_LANDING_ROOT
 from tierforge.registry.store import Registry
 from tierforge.registry.versions import DEFAULT_RETENTION
 from tierforge.session import build_session
-from tierforge.tables.warehouse import Warehouse
+from tierforge.tables.warehouse import TABLE_NAME, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +35,8 @@ def console() -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if a config was refused or a layer failed."""
     options = _parser().parse_args(argv)
-    warehouse = Warehouse(spark or build_session(f"tierforge {options.command}"), options.warehouse)
+    spark = spark or build_session(f"tierforge {options.command}", dict(options.conf))
+    warehouse = Warehouse(spark, options.warehouse)
     registry = Registry(warehouse, options.registry, options.landing_root, options.tracking_namespace)
     try:
         options.action(options, warehouse, registry)
@@ -56,7 +58,7 @@ def register(options: argparse.Namespace, warehouse: Warehouse, registry: Regist
     if options.pipeline:
         settings = settings.where(F.col("pipeline_name").isin(options.pipeline))
     exports = warehouse.spark.read.parquet(options.dictionaries)
-    registry.register(settings, exports, options.environment, catalog=options.catalog)
+    registry.register(settings, exports, options.environment, catalog=options.catalog, overwrite=options.overwrite)
 
 
 def add_config(options: argparse.Namespace, _: Warehouse, registry: Registry) -> None:
@@ -83,8 +85,15 @@ def purge_configs(options: argparse.Namespace, _: Warehouse, registry: Registry)
 
 
 def show(options: argparse.Namespace, warehouse: Warehouse, _: Registry) -> None:
-    """Print the first rows of a table or view."""
-    warehouse.read(options.table).show(options.rows, truncate=False)
+    """Print the first rows of a table or view, or of a SQL query over the warehouse."""
+    is_name = TABLE_NAME.fullmatch(options.what)
+    rows = warehouse.read(options.what) if is_name else gold_rows(GoldLayer("query", query=options.what), warehouse)
+    rows.show(options.rows, truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--registry", help="the folder of configs and SQL files; by default inside the warehouse")
     parser.add_argument("--landing-root", default=DEFAULT_LANDING_ROOT, help="where relative source paths start")
     parser.add_argument("--tracking-namespace", default=TRACKING_NAMESPACE, help="marks change-tracking columns")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(action: Callable, for_pipeline: bool = False) -> argparse.ArgumentParser:
@@ -109,11 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     registering.add_argument("dictionaries", help="Parquet with one row per dictionary export")
     registering.add_argument("--pipeline", action="append", help="only this pipeline; may be repeated")
     registering.add_argument("--catalog", help="the first part of table names; by default lake_<environment>")
+    registering.add_argument("--overwrite", action="store_true", help="replace pipelines that are registered already")
     command(add_config, for_pipeline=True).add_argument("file", type=Path)
     command(check, for_pipeline=True)
     command(run, for_pipeline=True).add_argument("--stage", choices=STAGES, default="all")
     command(purge_configs).add_argument("--days", type=int, default=DEFAULT_RETENTION.days)
     showing = command(show)
-    showing.add_argument("table")
+    showing.add_argument("what", metavar="table_or_sql")
     showing.add_argument("--rows", type=int, default=20)
     return parser

@@ -19,7 +19,7 @@ from tierforge.jobs.estate import (
     text_landing,
 )
 from tierforge.monitoring.contents import layer_contents
-from tierforge.operators.changes import END_AT
+from tierforge.operators.history import END_AT
 from tierforge.plans.config import parse_config
 from tierforge.plans.gold import build_gold
 from tierforge.plans.layers import APPEND_ONLY, HISTORY, MATERIALIZED_VIEW, MIRROR, UPSERT, BronzeLayer, GoldLayer
@@ -78,8 +78,17 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_registered_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a hand-written config over Parquet, CSV and JSON feeds, run it, and return its run log."""
+def run_registered_config(
+    spark: SparkSession,
+    data_dir: str,
+    pipeline_id: str = "order_to_cash",
+    environment: str = "prod",
+    document: str | None = None,
+) -> DataFrame:
+    """Land all Parquet, CSV and JSON feeds, register a config over them, run it, and return its run log.
+
+    ``document`` is any config's text; by default, the one that comes with the jobs under ``pipeline_id``.
+    """
     warehouse = Warehouse.temporary(spark)
     registry = Registry(warehouse, landing_root=scratch_folder(spark, "landing"))
 
@@ -90,8 +99,8 @@ def run_registered_config(spark: SparkSession, data_dir: str) -> DataFrame:
             text_landing(spark, data_dir, source, registry.landing_root)
 
     concurrently(spark, land, [*FEEDS, "csv", "json"])
-    registry.add_config(config_text("order_to_cash"), "order_to_cash", "prod")
-    run = PipelineRun(registry.current_config("order_to_cash", "prod"), warehouse).run()
+    registry.add_config(document or config_text(pipeline_id), pipeline_id, environment)
+    run = PipelineRun(registry.current_config(pipeline_id, environment), warehouse).run()
     return run.audit.runs.read().select("layer_name", "stage", "status", "rows_read", "rows_written", "rows_rejected")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.functions.basic import instant
-from tierforge.operators.changes import END_AT, START_AT, ChangeSpec, current_rows
+from tierforge.operators.changes import ChangeSpec, current_rows
 from tierforge.operators.columns import LOAD_COLUMNS, SYSTEM_COLUMNS
+from tierforge.operators.history import END_AT, START_AT
 from tierforge.plans.layers import BronzeLayer, SilverLayer
 from tierforge.sources.files import FileSource, stream_parquet
 from tierforge.sources.hints import schema_hints

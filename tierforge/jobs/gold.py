@@ -1,4 +1,4 @@
-"""Gold jobs: business tables, views and metrics over the estate's current items, orders and materials."""
+"""Gold jobs: business tables and views over the estate's current items, orders and materials."""
 
 from dataclasses import replace
 from functools import partial
@@ -22,7 +22,7 @@ from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.expectations import DROP, Expectation
 from tierforge.operators.graph import resolve_hierarchy
 from tierforge.operators.joins import join_as_of
-from tierforge.operators.lookups import for_sql_join, look_up
+from tierforge.operators.lookups import for_sql_join
 from tierforge.operators.ordering import OrderedGroups, running_sum
 from tierforge.plans.gold import Transforms, build_gold
 from tierforge.plans.layers import (
@@ -32,11 +32,9 @@ from tierforge.plans.layers import (
     BronzeLayer,
     CustomTransform,
     GoldLayer,
-    Metric,
     SilverLayer,
     SqlStep,
 )
-from tierforge.plans.metrics import publish_metrics
 from tierforge.session import concurrently
 from tierforge.streaming.bronze import load_bronze
 from tierforge.streaming.silver import load_silver, upsert_changes
@@ -107,7 +105,6 @@ ACCOUNT_BALANCES = """
         FROM {silver_table} GROUP BY ALL
     )
 """
-_ITEMS_GOLD = "items_gold"
 
 
 def overwrite_with_new_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,47 +306,6 @@ def resolve_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, layer, {"resolve": resolve})
 
 
-def open_value_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of unfinished items with a positive quantity, by plant and currency."""
-    is_open = "item_status IN ('A', 'B') AND quantity > 0"
-    metric = Metric("open_value", _ITEMS_GOLD, "sum(net_value)", dimensions=("plant", "currency"), filter=is_open)
-    return _measure(ITEMS.current(spark, data_dir), [metric])
-
-
-def average_order_value_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of all euro items divided by the number of their orders."""
-    average = "try_divide(CAST(sum(net_value) AS double), count(DISTINCT order_id))"
-    metric = Metric("average_order_value", _ITEMS_GOLD, average, filter="currency = 'EUR'")
-    return _measure(ITEMS.current(spark, data_dir), [metric])
-
-
-def reach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of orders, customers and materials per sales organisation.
-
-    Sketches of 2^14 registers are typically off by under 1%, and merge before the shuffle.
-    """
-    counted = {"orders": "order_id", "customers": "customer_id", "materials": "material_id"}
-    estimates = {f"{name}_estimate": f"hll_sketch_estimate(hll_sketch_agg({key}, 14))" for name, key in counted.items()}
-    metrics = [
-        Metric(name, _ITEMS_GOLD, sql, dimensions=("sales_org",), output_view="metric_reach")
-        for name, sql in {"item_count": "count(*)", **estimates}.items()
-    ]
-    orders = ORDERS.current(spark, data_dir).select("order_id", "sales_org", "customer_id")
-    return _measure(look_up(ITEMS.current(spark, data_dir), orders, ORDERS.keys, "inner"), metrics)
-
-
-def item_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of item value, by plant and currency."""
-    # The three metrics spell the same aggregate, so Spark builds one sketch for all of them.
-    sketch = "approx_percentile(net_value, array(0.5, 0.9, 0.99))"
-    percentiles = {name: f"{sketch}[{index}]" for index, name in enumerate(("p50", "p90", "p99"))}
-    metrics = [
-        Metric(name, _ITEMS_GOLD, sql, ("plant", "currency"), "net_value IS NOT NULL", output_view="metric_item_value")
-        for name, sql in {"item_count": "count(*)", **percentiles}.items()
-    ]
-    return _measure(ITEMS.current(spark, data_dir), metrics)
-
-
 def build_each_run(spark: SparkSession, data_dir: str, feed: Feed, layers: list[GoldLayer]) -> Warehouse:
     """Build one layer per run, each over the feed's silver as it stands in that run."""
     warehouse = Warehouse.temporary(spark)
@@ -373,11 +329,3 @@ def _build(spark: SparkSession, data_dir: str, layer: GoldLayer, transforms: Tra
             warehouse.attach(feed.silver_name, for_sql_join(feed.current(spark, data_dir)))
     build_gold(layer, warehouse, transforms)
     return warehouse.read(layer.name)
-
-
-def _measure(gold: DataFrame, metrics: list[Metric]) -> DataFrame:
-    """Publish the metrics of one view over ``gold``, and read the view."""
-    warehouse = Warehouse.temporary(gold.sparkSession)
-    warehouse.attach(_ITEMS_GOLD, gold)
-    publish_metrics(metrics, warehouse)
-    return warehouse.read(metrics[0].view_name)

@@ -1,4 +1,4 @@
-"""The exact results of the gold jobs, stated in DuckDB SQL."""
+"""The results of the gold jobs, stated in DuckDB SQL."""
 
 from tierforge.jobs.estate_sql import (
     CURRENT_ITEMS,
@@ -132,13 +132,3 @@ MATERIAL_HIERARCHY = f"""
            CASE WHEN root_id IS NOT NULL THEN coalesce(total, 0) END AS descendant_count
     FROM materials LEFT JOIN placed USING (material_id) LEFT JOIN beneath USING (material_id)
 """
-
-OPEN_VALUE = f"""
-    SELECT plant, currency, CAST(sum(net_value) AS DECIMAL(25,2)) AS open_value
-    FROM {CURRENT_ITEMS} WHERE item_status IN ('A', 'B') AND quantity > 0 GROUP BY ALL
-"""
-
-AVERAGE_ORDER_VALUE = f"""
-    SELECT CAST(sum(net_value) AS DOUBLE) / count(DISTINCT order_id) AS average_order_value
-    FROM {CURRENT_ITEMS} WHERE currency = 'EUR'
-"""

@@ -20,9 +20,10 @@ from tierforge.jobs.estate import (
     source_columns,
 )
 from tierforge.monitoring.commits import upsert_metrics
-from tierforge.operators.changes import CHANGE_COUNT, END_AT, FIRST_CHANGE, START_AT, classify_arrivals, rows_as_of
 from tierforge.operators.columns import ColumnRule
+from tierforge.operators.history import CHANGE_COUNT, END_AT, FIRST_CHANGE, START_AT
 from tierforge.operators.merge import HIDDEN
+from tierforge.operators.timelines import classify_arrivals, rows_as_of
 from tierforge.plans.layers import HISTORY, MIRROR, UPSERT, BronzeLayer, Entity, EntityJoin, SilverLayer
 from tierforge.streaming.bronze import load_bronze
 from tierforge.streaming.silver import extend_history, load_silver

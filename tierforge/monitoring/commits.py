@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.text_values import count_or_zero
-from tierforge.operators.changes import ChangeSpec, upsert_actions
+from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.lookups import look_up
 from tierforge.operators.merge import ACTION, ACTION_METRICS, DELETED, INSERTED, UPDATED
+from tierforge.operators.timelines import upsert_actions
 from tierforge.plans.layers import HISTORY, UPSERT
 from tierforge.registry.definitions import layers_by_table
 from tierforge.tables.table import ROWS_OUTPUT

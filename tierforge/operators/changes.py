@@ -1,39 +1,19 @@
-"""Change capture: from a feed of changes to each key's current row (SCD1) or version history (SCD2).
+"""Change capture: how a feed of changes is ordered, and each key's current row (SCD1).
 
 Every result depends only on the set of changes. Their arrival order, their batches and repeated deliveries
 make no difference.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.functions.basic import all_of, all_present, column, instant, is_true, quoted, struct_of
-from tierforge.operators.lookups import mark_matches
-from tierforge.operators.merge import ACTION, HIDDEN, classify, content_hash, unchanged, visible
-from tierforge.operators.ordering import (
-    NEXT_POSITION,
-    OrderedGroups,
-    last_known,
-    latest_per_key,
-    next_value,
-    previous_value,
-    running_max,
-    running_sum,
-)
-
-# A version is valid from START_AT until just before END_AT, which is null while it is current. Both hold
-# the sequence column's value, or a struct if there are several sequence columns.
-START_AT = "__start_at"
-END_AT = "__end_at"
-# With tracked columns, a version also tells its first change's order columns and its number of changes.
-FIRST_CHANGE = "__first_change"
-CHANGE_COUNT = "__change_count"
-_VERSION_COLUMNS = (START_AT, END_AT, FIRST_CHANGE, CHANGE_COUNT, HIDDEN)
+from tierforge.functions.basic import all_present, column, is_true, struct_of
+from tierforge.operators.merge import HIDDEN, content_hash, visible
+from tierforge.operators.ordering import latest_per_key
 
 
 @dataclass(frozen=True)
@@ -85,131 +65,3 @@ def last_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 def current_rows(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Each key's last change, unless that deletes it."""
     return visible(last_changes(changes, spec))
-
-
-def version_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """One row per standing change; the visible ones are the versions.
-
-    Deletes, and changes that a later one of the same version supersedes, are hidden rather than dropped:
-    a late change can land between any two of them.
-    """
-    return _versions(changes.where(spec.is_usable), spec, spec.tie_order(changes.schema))
-
-
-def reached_versions(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The rows of a stored ``version_history`` that new changes can alter.
-
-    Versions that ended before a key's earliest new change are not among them, so a busy key's long past is
-    not worked through again. With tracked columns they are, as a change can merge runs at any distance.
-    """
-    keyed = changes.where(spec.is_usable).groupBy(struct_of(spec.keys).alias("_key"))
-    is_reached = all_of(column(key) == F.col("_key")[key] for key in spec.keys)
-    if not spec.tracked_columns:
-        is_reached &= F.col(END_AT).isNull() | (F.col(END_AT) >= F.col("_since"))
-    return stored.join(keyed.agg(F.min(spec.position).alias("_since")), is_reached, "left_semi")
-
-
-def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The next state of a stored ``version_history``, or of any part that holds its ``reached_versions``."""
-    changes = changes.where(spec.is_usable)
-    if not spec.tracked_columns:
-        return _revised(stored, changes, spec)
-    marked = mark_matches(stored, changes.select(*map(quoted, spec.keys)), "_is_reached")
-    revised = _revised(marked.where("_is_reached").drop("_is_reached"), changes, spec)
-    return revised.unionByName(unchanged(marked.where("NOT _is_reached").drop("_is_reached")), allowMissingColumns=True)
-
-
-def upsert_actions(changes: DataFrame, spec: ChangeSpec, run: str) -> DataFrame:
-    """What upserting the changes one ``run`` after another does to each key in each run, as ``ACTION``.
-
-    The counts are those that the table's commits would record, found in one pass instead of one per run.
-    The window sees at most one row per key and run.
-    """
-    order = spec.total_order(changes.drop(run).schema)
-    last = latest_per_key(changes.where(spec.is_usable), [*spec.keys, run], order)
-    own = F.struct(F.struct(*order).alias("order"), spec.is_delete.alias("deletes"))
-    earlier_runs = Window.partitionBy(*map(quoted, spec.keys)).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
-    stored = F.max(own).over(earlier_runs)
-    compared = last.select(*map(quoted, spec.keys), run, own.alias("own"), stored.alias("stored"))
-    taken = compared.where("stored IS NULL OR own.order > stored.order")
-    action = classify(is_true(~F.col("stored.deletes")), ~F.col("own.deletes"), F.lit(True))
-    return taken.withColumn(ACTION, action).drop("own", "stored")
-
-
-def rows_as_of(changes: DataFrame, spec: ChangeSpec, instants: Sequence[datetime]) -> DataFrame:
-    """Each key's row at each of the ``instants`` (column ``as_of``), from one pass over the changes.
-
-    Only a key's last change before each instant matters, so its changes are first thinned out to those.
-    """
-    moments = F.array(*map(instant, sorted(set(instants))))
-    time = column(spec.sequence_by[0])
-    seen = changes.where(spec.is_usable & (time <= F.array_max(moments)))
-    next_moment = F.coalesce(*(F.when(time <= instant(at), instant(at)) for at in sorted(instants)))
-    last = latest_per_key(seen.withColumn("_from", next_moment), [*spec.keys, "_from"], spec.total_order(seen.schema))
-    timeline = Window.partitionBy(*map(quoted, spec.keys)).orderBy("_from")
-    spans = last.withColumn("_until", F.lead("_from").over(timeline))
-    covered = F.filter(moments, lambda at: (at >= F.col("_from")) & ~is_true(at >= F.col("_until")))
-    return spans.where(~spec.is_delete).withColumn("as_of", F.explode(covered)).drop("_from", "_until")
-
-
-def classify_arrivals(changes: DataFrame, spec: ChangeSpec, arrived_at: str) -> DataFrame:
-    """Tell for each distinct change whether it could advance its key, in the column ``arrival``.
-
-    Compared with the key's changes that arrived strictly earlier, it is ``late`` (behind them), ``resent``
-    (level with the newest) or ``fresh``. A change that cannot be used is ``rejected``.
-    """
-    order = [arrived_at, *spec.sequence_by, *spec.tie_breakers]
-    narrow = changes.select(*map(quoted, [*spec.keys, *order]))
-    # Among equal positions the earliest arrival leads. Changes that arrive together are scanned in the order
-    # of their positions, so a leader with a greater position must have arrived strictly earlier.
-    head_start = F.lit("1970-01-01").cast(changes.schema[arrived_at].dataType) - column(arrived_at)
-    standing = F.struct(spec.position.alias("position"), head_start.alias("head_start"))
-    groups = OrderedGroups.one_per_position(narrow, spec.keys, order, tie_order=[])
-    scanned = groups.scan(_leader=running_max(F.when(spec.is_usable, standing))).rows
-    arrival = (
-        F.when(~spec.is_usable, "rejected")
-        .when(F.col("_leader.position") > spec.position, "late")
-        .when(F.col("_leader.head_start") > head_start, "resent")
-        .otherwise("fresh")
-    )
-    return scanned.withColumn("arrival", arrival).drop("_leader", NEXT_POSITION)
-
-
-def _revised(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Lay stored rows and new changes on one timeline, and tell what became of each row."""
-    state, before = struct_of(name for name in _VERSION_COLUMNS if name in stored.columns), F.col("_before")
-    known = stored.withColumn("_before", state).drop(*_VERSION_COLUMNS)
-    # Of two equal deliveries the stored one stands, so that a repeated change alters nothing.
-    tie_order = [*spec.tie_order(changes.schema), before.isNotNull()]
-    revised = _versions(known.unionByName(changes, allowMissingColumns=True), spec, tie_order)
-    # The successor of a stored row may lie in a part of the table that is not being revised.
-    revised = revised.withColumn(END_AT, F.least(END_AT, before[END_AT]))
-    action = classify(is_true(~before[HIDDEN]), ~F.col(HIDDEN), before != state)
-    return revised.withColumn(ACTION, action).drop("_before")
-
-
-def _versions(changes: DataFrame, spec: ChangeSpec, tie_order: list[Column]) -> DataFrame:
-    groups = OrderedGroups.one_per_position(changes, spec.keys, spec.sequence_by, tie_order)
-    if spec.tracked_columns:
-        return _tracked_versions(groups, spec)
-    bounds = {START_AT: spec.position, END_AT: spec.as_position(F.col(NEXT_POSITION)), HIDDEN: spec.is_delete}
-    return groups.rows.withColumns(bounds).drop(NEXT_POSITION)
-
-
-def _tracked_versions(groups: OrderedGroups, spec: ChangeSpec) -> DataFrame:
-    """A run of changes with equal tracked values is one version, shown by its last change."""
-    tracked = F.struct(spec.is_delete.alias("_deletes"), *map(quoted, spec.tracked_columns))
-    compared = groups.scan(_previous=previous_value(tracked), _next=next_value(tracked), _number=running_sum(F.lit(1)))
-    opening = F.struct(struct_of([*spec.sequence_by, *spec.tie_breakers]).alias("change"), "_number")
-    opened = compared.scan(_first=last_known(F.when(~F.col("_previous").eqNullSafe(tracked), opening))).rows
-    first = F.col("_first.change")
-    versions = opened.withColumns(
-        {
-            START_AT: spec.as_position(F.struct(*(first[name].alias(name) for name in spec.sequence_by))),
-            END_AT: spec.as_position(F.col(NEXT_POSITION)),
-            FIRST_CHANGE: first,
-            CHANGE_COUNT: F.col("_number") - F.col("_first._number") + 1,
-            HIDDEN: spec.is_delete | F.col("_next").eqNullSafe(tracked),
-        }
-    )
-    return versions.drop(NEXT_POSITION, "_previous", "_next", "_number", "_first")

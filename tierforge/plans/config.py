@@ -175,13 +175,12 @@ class _LayerReader:
 
     def _gold(self, entry: dict) -> GoldLayer:
         steps = entry.get("sql_steps", [])
-        joins = [join for holder in (entry, *steps) for join in holder.get("join_sources", [])]
         return GoldLayer(
             _target(entry),
             source=self._table(entry.get("source", {}).get("table_name")),
             query=self._query(entry),
             steps=tuple(SqlStep(_text(s.get("sql")), s.get("output_view"), s.get("rule_order", 0)) for s in steps),
-            joins={join.get("alias"): self._table(join.get("table_name", join.get("entity"))) for join in joins},
+            joins=self._joins(entry, steps),
             mappings=_mappings(entry),
             transforms=tuple(
                 CustomTransform(step.get("fn"), step.get("order", 0), step.get("module"))
@@ -194,6 +193,14 @@ class _LayerReader:
             partition_by=_names(entry.get("partition_cols")),
         )
 
+    def _joins(self, entry: dict, steps: list[dict]) -> dict[str, str]:
+        tables = {}
+        for join in (join for holder in (entry, *steps) for join in holder.get("join_sources", [])):
+            alias, table = join.get("alias"), self._table(join.get("table_name", join.get("entity")))
+            if tables.setdefault(alias, table) != table:
+                self.problems.append(f"'{_target(entry)}' gives the alias '{alias}' to two tables")
+        return tables
+
     def _query(self, entry: dict) -> str | None:
         transform = entry.get("sql_transform", {})
         if "file" not in transform:

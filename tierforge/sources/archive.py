@@ -32,7 +32,7 @@ class FileLedger(NamedTuple):
         files = rows.groupBy(F.col(SOURCE_FILE).alias("source"), column(self.file_column).alias("file_path")).agg(
             *row_accounting(expectations), processed_at.cast("timestamp_ntz").alias("processed_at")
         )
-        read_path = F.lit(FileSystem(rows.sparkSession, flow.parent).qualify(flow.read_path))
+        read_path = F.lit(FileSystem(rows.sparkSession, flow.read_path).qualify(flow.read_path))
         source = decode_path(F.col("source"))
         below_table = F.substr(source, F.length(table_folder(read_path)) + 2)
         return files.withColumns({"source": source, "destination": F.concat(archive_folder(read_path), below_table)})

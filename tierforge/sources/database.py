@@ -4,14 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 from tierforge.functions.basic import all_of, column, quoted
 from tierforge.tables.table import Table
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import high_water_mark
 
+DEFAULT_CONNECTIONS = "16"
+
 
 @dataclass(frozen=True)
 class DatabaseSource:
@@ -19,8 +22,8 @@ class DatabaseSource:
 
     A run fetches the rows whose ``watermark`` is after the target's greatest minus ``lookback``, so rows
     that were committed a little late are not missed. ``keys`` and the watermark tell which of them are
-    already stored; without keys, all columns do. ``options`` go to Spark's JDBC reader: give it a
-    ``partitionColumn`` for a large table. The password comes from the session setting ``password_setting``.
+    already stored; without keys, all columns do. ``options`` go to Spark's JDBC reader, which by default
+    reads ranges of the watermark side by side. The password comes from the session setting ``password_setting``.
     """
 
     table: str
@@ -42,18 +45,20 @@ class DatabaseSource:
         }
         return [problem for problem, applies in checks.items() if applies]
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        if not self.url:
-            return warehouse.read(self.table)
-        password = {"password": warehouse.spark.conf.get(self.password_setting)} if self.password_setting else {}
-        return warehouse.spark.read.load(format="jdbc", url=self.url, dbtable=self.table, **self.options, **password)
-
-    def fetch_window(self, target: Table) -> Column:
-        """The filter of the next pull. It compares with a literal, so Spark hands it to the database."""
+    def window_start(self, target: Table) -> Column | None:
+        """The watermark after which the next pull begins, as a constant; ``None`` if it takes everything."""
         mark = high_water_mark(target, self.watermark) if self.watermark else None
-        if mark is None:
-            return F.lit(True)
-        return column(self.watermark) > (mark - F.lit(self.lookback) if self.lookback else mark)
+        return mark - F.lit(self.lookback) if mark is not None and self.lookback else mark
+
+    def in_window(self, rows: DataFrame, start: Column | None) -> DataFrame:
+        return rows if start is None else rows.where(column(self.watermark) > start)
+
+    def fetch(self, warehouse: Warehouse, start: Column | None) -> DataFrame:
+        """The source's rows after ``start``. Spark hands that filter to the database."""
+        if not self.url:
+            return self.in_window(warehouse.read(self.table), start)
+        spark = warehouse.spark
+        return self.in_window(self._load(spark, dbtable=self.table, **self._ranges(spark, start)), start)
 
     def unseen(self, fetched: DataFrame, stored: DataFrame | None, source_columns: Sequence[str]) -> DataFrame:
         """The fetched rows that are not among the ``stored`` ones, each once."""
@@ -63,3 +68,20 @@ class DatabaseSource:
             return distinct
         same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in map(quoted, identity))
         return distinct.alias("new").join(stored.alias("old"), same, "left_anti")
+
+    def _ranges(self, spark: SparkSession, start: Column | None) -> dict[str, str]:
+        """The reader options that divide the pull into ranges of the watermark, where its type allows that."""
+        if not self.watermark or "partitionColumn" in self.options:
+            return {}
+        query = f"SELECT MIN({self.watermark}) AS low, MAX({self.watermark}) AS high FROM {self.table}"
+        bounds = self._load(spark, query=query)
+        if not isinstance(bounds.schema[0].dataType, IntegralType | DateType | TimestampType):
+            return {}
+        low = F.col("low") if start is None else F.least("high", F.greatest("low", start))
+        lower, upper = bounds.select(low.cast("string"), F.col("high").cast("string")).first()
+        ranges = {"partitionColumn": self.watermark, "lowerBound": lower, "upperBound": upper}
+        return {} if upper is None else ranges | {"numPartitions": DEFAULT_CONNECTIONS}
+
+    def _load(self, spark: SparkSession, **request: str) -> DataFrame:
+        password = {"password": spark.conf.get(self.password_setting)} if self.password_setting else {}
+        return spark.read.load(format="jdbc", url=self.url, **{**request, **self.options, **password})

@@ -31,11 +31,11 @@ class Flow(NamedTuple):
     @property
     def glob(self) -> str:
         """Matches the folders and none of their siblings. Unlike a plain path, it may match nothing yet."""
-        return f"{escape_glob(self.parent)}/{{{','.join(map(escape_glob, self.folders))}}}"
+        return posixpath.join(escape_glob(self.parent), "{" + ",".join(map(escape_glob, self.folders)) + "}")
 
     @property
     def read_path(self) -> str:
-        return self.parent if len(self.folders) > 1 else f"{self.parent}/{self.folders[0]}"
+        return self.parent if len(self.folders) > 1 else posixpath.join(self.parent, self.folders[0])
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,7 @@ class LandingReplay:
         if keep_files:
             layout["file"] = F.col("file_path")
             # Ranges keep a small file in one part and spread a large one over several tasks.
-            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = max(spark.sparkContext.defaultParallelism, len(recorded.inputFiles()))
             recorded = recorded.repartitionByRange(tasks, "file_path", recorded.columns[0])
         rows = recorded.select(text_column or "*", *(value.alias(name) for name, value in layout.items()))
         rows.write.format("text" if text_column else "parquet").partitionBy(*layout).save(self._waiting)

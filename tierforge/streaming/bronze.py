@@ -75,12 +75,13 @@ def _refuse_regrouped_paths(layer: BronzeLayer, flows: list[Flow], table: Table)
 
 
 def _pull_table(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> None:
-    window = layer.source.fetch_window(table)
-    fetched = layer.source.read(warehouse).where(window)
+    source = layer.source
+    start = source.window_start(table)
+    fetched = source.fetch(warehouse, start)
     schema = bronze_schema(fetched.schema, StructType())
+    stored = source.in_window(table.read(), start) if table.exists() else None
     rows = _cleaned(decode_typed(fetched, schema), layer)
-    stored = table.read().where(window) if table.exists() else None
-    _append_checked(layer.source.unseen(rows, stored, schema.names), layer, table, None)
+    _append_checked(source.unseen(rows, stored, schema.names), layer, table, None)
 
 
 def _cleaned(rows: DataFrame, layer: BronzeLayer) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tierforge.errors import WriteRefused
 from tierforge.functions.basic import all_present, digest
-from tierforge.operators import changes as cdc
+from tierforge.operators.changes import ChangeSpec, current_rows, last_changes
 from tierforge.operators.columns import apply_rules
+from tierforge.operators.history import END_AT, reached_versions, revise_history, version_history
 from tierforge.operators.joins import JoinSide, join_sides
 from tierforge.operators.lookups import for_sql_join
 from tierforge.operators.merge import first_rows
@@ -43,7 +44,7 @@ def load_silver(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame | No
     return table
 
 
-def upsert_changes(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
+def upsert_changes(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
     """Apply changes to a table of current rows. Only a change that is newer than the stored one counts."""
 
     def order(row: Column) -> Column:
@@ -51,7 +52,7 @@ def upsert_changes(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch
 
     upsert_into(
         table,
-        cdc.last_changes(changes, spec),
+        last_changes(changes, spec),
         spec.keys,
         wins=lambda old, new: order(new) > order(old),
         recency=spec.sequence_by[:1],
@@ -59,18 +60,18 @@ def upsert_changes(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch
     )
 
 
-def extend_history(table: Table, spec: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
+def extend_history(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
     """Apply changes to a table of versions. A late change splits the version that it falls into.
 
     Files are clustered by the versions' ends, so those that closed long ago are hardly ever rewritten.
     """
     if not table.exists():
-        table.append(first_rows(cdc.version_history(changes, spec)), operation="MERGE", batch=batch)
+        table.append(first_rows(version_history(changes, spec)), operation="MERGE", batch=batch)
         return
     table.rewrite(
-        lambda stored: cdc.reached_versions(stored, changes, spec),
-        lambda stored: cdc.revise_history(stored, changes, spec),
-        cluster_by=[*spec.keys, *spec.sequence_by] if spec.tracked_columns else [cdc.END_AT, *spec.keys],
+        lambda stored: reached_versions(stored, changes, spec),
+        lambda stored: revise_history(stored, changes, spec),
+        cluster_by=[*spec.keys, *spec.sequence_by] if spec.tracked_columns else [END_AT, *spec.keys],
         batch=batch,
     )
 
@@ -84,11 +85,11 @@ def _flow_name(layer: SilverLayer, table: Table) -> str:
     return name
 
 
-def _append(table: Table, _: cdc.ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
+def _append(table: Table, _: ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
     table.append(changes, operation="STREAMING UPDATE", batch=batch)
 
 
-def _with_watermark(rows: DataFrame, spec: cdc.ChangeSpec) -> DataFrame:
+def _with_watermark(rows: DataFrame, spec: ChangeSpec) -> DataFrame:
     return rows.where(all_present(spec.sequence_by[:1]))
 
 
@@ -103,9 +104,9 @@ def _joined_entities(layer: SilverLayer, warehouse: Warehouse) -> DataFrame:
     if layer.mode == APPEND_ONLY:
         rows[lead] = _with_watermark(rows[lead], layer.changes)
     elif layer.mode == UPSERT:
-        rows[lead] = cdc.current_rows(rows[lead], layer.changes)
+        rows[lead] = current_rows(rows[lead], layer.changes)
         for entity in others:
             last_change = replace(layer.changes, keys=entity.keys, delete_condition=None)
-            rows[entity] = for_sql_join(cdc.current_rows(rows[entity], last_change))
+            rows[entity] = for_sql_join(current_rows(rows[entity], last_change))
     sides = [JoinSide(rows[entity], entity.alias, entity.on) for entity in layer.source.entities]
     return join_sides(sides, layer.source.join_type, layer.source.columns)

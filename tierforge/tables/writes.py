@@ -10,7 +10,7 @@ from tierforge.errors import WriteRefused
 from tierforge.functions.basic import column, quoted
 from tierforge.operators import merge
 from tierforge.operators.lookups import with_match
-from tierforge.session import cached
+from tierforge.tables.scratch import materialize
 from tierforge.tables.table import Table
 from tierforge.tables.versions import Batch
 
@@ -73,15 +73,16 @@ def append_newer(table: Table, rows: DataFrame, watermark: str) -> None:
 
 def merge_newer(table: Table, rows: DataFrame, watermark: str, keys: Sequence[str]) -> None:
     """Merge the rows above the table's high-water mark by ``keys``. Nothing is deleted."""
-    with cached(above_high_water_mark(table, rows, watermark)) as newer:
-        if table.exists():
-            table.rewrite(
-                _matching(newer, keys),
-                lambda stored: merge.merge_newest(stored, newer, keys, watermark),
-                cluster_by=[watermark, *keys],
-            )
-        else:
-            table.append(merge.merge_newest(None, newer, keys, watermark), operation="MERGE")
+    # The merge reads its source more than once, and that may be a costly query.
+    newer = materialize(above_high_water_mark(table, rows, watermark))
+    if not table.exists():
+        table.append(merge.merge_newest(None, newer, keys, watermark), operation="MERGE")
+        return
+    table.rewrite(
+        _matching(newer, keys),
+        lambda stored: merge.merge_newest(stored, newer, keys, watermark),
+        cluster_by=[watermark, *keys],
+    )
 
 
 def delete_where(table: Table, condition: Column) -> None:
