@@ -12,7 +12,7 @@ from tierforge.operators.history import version_history
 from tierforge.operators.joins import join_as_of
 from tierforge.operators.merge import visible
 from tierforge.operators.timelines import classify_arrivals, rows_as_of
-from tierforge.streaming.silver import extend_history, upsert_changes
+from tierforge.streaming.capture import extend_history, upsert_changes
 
 TRACKED = replace(SPEC, tracked_columns=("colour",))
 
@@ -54,6 +54,18 @@ def test_a_new_change_leaves_the_files_of_long_closed_versions_alone(spark, tabl
     assert len(files_before & set(table.read().inputFiles())) >= len(files_before) - 2 > 0
 
 
+def test_a_long_run_of_untracked_changes_is_continued_without_reading_its_start_again(spark, table, as_if_large):
+    spec = ChangeSpec(("key",), ("at",), tracked_columns=("colour",))
+    red = [(1, at, "red") for at in range(0, 400, 2)]
+    for batch in (red[:100], red[100:], [(1, 391, "blue"), (1, 500, "red")]):
+        files_before = set(table.read().inputFiles()) if table.exists() else set()
+        extend_history(table, spec, frame(spark, "key int, at int, colour string", batch))
+
+    runs = table.read().select("colour", "__start_at", "__end_at", "__change_count")
+    assert_rows(runs, [("red", 0, 391, 196), ("blue", 391, 392, 1), ("red", 392, None, 5)])
+    assert len(files_before & set(table.read().inputFiles())) >= len(files_before) - 2 > 0
+
+
 def test_without_tie_breakers_the_same_delivery_wins_in_either_order(spark, warehouse):
     deliveries = [(1, 5, None, "x"), (1, 5, "x", None)]
     for name, order in (("forward", deliveries), ("backward", deliveries[::-1])):

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +8,8 @@ from tests.support import assert_rows, write_parquet
 from tierforge import (
     BronzeLayer,
     ChangeSpec,
+    ColumnRule,
+    ConfigError,
     CustomTransform,
     Expectation,
     FileSource,
@@ -15,6 +19,7 @@ from tierforge import (
     PipelineFailed,
     PipelineRun,
     SilverLayer,
+    Table,
 )
 
 
@@ -97,3 +102,29 @@ def test_a_failed_bronze_layer_stops_its_silver_and_all_gold_but_no_other_feed(w
     assert "'keyed' by 1 row" in alert.body
     run.audit.resolve_alert(alert.alert_id, "on call")
     assert_rows(run.audit.alerts.read().select("is_resolved", "resolved_by"), [(True, "on call")])
+
+
+def test_starting_over_applies_new_rules_to_old_files_and_keeps_the_old_tables(spark, warehouse, config):
+    log = GoldLayer("log", "silver", "SELECT op FROM {silver_table}", load_type="append")
+    bronze, silver, _ = config.layers
+    PipelineRun(replace(config, layers=(bronze, silver, log)), warehouse).run()
+
+    lowered = replace(bronze, clean_rules=(ColumnRule("op", "lower(op)"),))
+    run = PipelineRun(replace(config, layers=(lowered, silver, log)), warehouse)
+    run.start_over(["bronze"])
+    run.run()
+
+    assert_rows(warehouse.read("log"), [("u",), ("i",)])
+    (retired,) = Path(warehouse.root).glob("_retired/log/*")
+    assert_rows(Table(spark, str(retired)).read(), [("U",), ("I",)])
+
+
+def test_starting_over_is_refused_for_unknown_layers_and_archived_files(warehouse, config):
+    archiving = replace(config.layers[0], archive_after=timedelta(0))
+    run = PipelineRun(replace(config, layers=(archiving, *config.layers[1:])), warehouse)
+    run.run_bronze_and_silver()
+
+    for name, problem in (("absent", "is no layer"), ("bronze", "are archived")):
+        with pytest.raises(ConfigError, match=problem):
+            run.start_over(["silver", name])
+    assert warehouse.count("silver") == 2

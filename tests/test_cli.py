@@ -75,6 +75,10 @@ def test_onboard_register_and_run(cli, warehouse, landing, tmp_path, caplog, cap
     assert cli("run", "sales", "qa", "--stage", "silver") == cli("run", "sales", "qa", "--stage", "gold") == 0
     assert_rows(warehouse.read(gold), [("screw", 2)])
 
+    assert cli("run", "sales", "qa", "--reload", "lake_qa.demo_silver.sales_item_texts_silver") == 0
+    assert warehouse.table(gold).version().number == 1
+    assert_rows(warehouse.read(gold), [("screw", 2)])
+
     assert cli("show", gold) == cli("show", f"SELECT upper(name) FROM {gold}") == cli("purge-configs") == 0
     assert re.search("screw.*SCREW", capsys.readouterr().out, re.DOTALL)
 

@@ -76,7 +76,9 @@ def check(options: argparse.Namespace, warehouse: Warehouse, registry: Registry)
 
 def run(options: argparse.Namespace, warehouse: Warehouse, registry: Registry) -> None:
     """Run a pipeline's current config."""
-    STAGES[options.stage](PipelineRun(registry.current_config(options.pipeline_id, options.environment), warehouse))
+    pipeline = PipelineRun(registry.current_config(options.pipeline_id, options.environment), warehouse)
+    pipeline.start_over(options.reload)
+    STAGES[options.stage](pipeline)
 
 
 def purge_configs(options: argparse.Namespace, _: Warehouse, registry: Registry) -> None:
@@ -122,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     registering.add_argument("--overwrite", action="store_true", help="replace pipelines that are registered already")
     command(add_config, for_pipeline=True).add_argument("file", type=Path)
     command(check, for_pipeline=True)
-    command(run, for_pipeline=True).add_argument("--stage", choices=STAGES, default="all")
+    running = command(run, for_pipeline=True)
+    running.add_argument("--stage", choices=STAGES, default="all")
+    running.add_argument("--reload", action="append", default=[], help="load this table and its dependents afresh")
     command(purge_configs).add_argument("--days", type=int, default=DEFAULT_RETENTION.days)
     showing = command(show)
     showing.add_argument("what", metavar="table_or_sql")

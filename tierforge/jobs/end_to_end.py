@@ -29,7 +29,8 @@ from tierforge.session import concurrently
 from tierforge.sources.files import FileSource
 from tierforge.sources.replay import LandingReplay
 from tierforge.streaming.bronze import load_bronze
-from tierforge.streaming.silver import load_silver, upsert_changes
+from tierforge.streaming.capture import upsert_changes
+from tierforge.streaming.silver import load_silver
 from tierforge.tables.scratch import scratch_folder
 from tierforge.tables.warehouse import Warehouse
 

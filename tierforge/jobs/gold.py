@@ -37,7 +37,8 @@ from tierforge.plans.layers import (
 )
 from tierforge.session import concurrently
 from tierforge.streaming.bronze import load_bronze
-from tierforge.streaming.silver import load_silver, upsert_changes
+from tierforge.streaming.capture import upsert_changes
+from tierforge.streaming.silver import load_silver
 from tierforge.tables.scratch import materialize
 from tierforge.tables.warehouse import Warehouse
 

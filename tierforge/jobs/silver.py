@@ -26,7 +26,8 @@ from tierforge.operators.merge import HIDDEN
 from tierforge.operators.timelines import classify_arrivals, rows_as_of
 from tierforge.plans.layers import HISTORY, MIRROR, UPSERT, BronzeLayer, Entity, EntityJoin, SilverLayer
 from tierforge.streaming.bronze import load_bronze
-from tierforge.streaming.silver import extend_history, load_silver
+from tierforge.streaming.capture import extend_history
+from tierforge.streaming.silver import load_silver
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import delete_where
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.basic import instant, seconds_between
 from tierforge.monitoring.alerts import failed_layer_alerts, mismatch_alerts
-from tierforge.monitoring.reconciliation import DEFAULT_TOLERANCE_PCT, GOLD_FAILED, PENDING, verdict
+from tierforge.monitoring.reconciliation import DEFAULT_TOLERANCE_PCT, FAIL, GOLD_FAILED, PENDING, verdict
 from tierforge.operators.columns import conform
 from tierforge.session import local_frame, utc_now
 from tierforge.tables.warehouse import Warehouse
@@ -94,7 +94,9 @@ class AuditTables:
         self.alert_on_mismatches(run["run_group_id"])
 
     def alert_on_mismatches(self, run_group_id: str) -> None:
-        self.raise_alerts(mismatch_alerts(self.reconciliations.read().where(F.col("run_group_id") == run_group_id)))
+        checks = self.reconciliations.read().where(F.col("run_group_id") == run_group_id)
+        if not checks.where(F.col("reconciliation_status") == FAIL).isEmpty():
+            self.raise_alerts(mismatch_alerts(checks))
 
 
 def _as_log_rows(runs: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ class ChangeSpec:
     def is_usable(self) -> Column:
         return all_present([*self.keys, self.sequence_by[0]])
 
+    @property
+    def has_watermark(self) -> Column:
+        return all_present(self.sequence_by[:1])
+
     @property
     def is_delete(self) -> Column:
         return is_true(F.expr(self.delete_condition)) if self.delete_condition else F.lit(False)

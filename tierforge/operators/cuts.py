@@ -19,6 +19,8 @@ SLICE = "_slice"
 # Bounds what reaches the plan as a literal. Beyond it, slices grow larger.
 MAX_CUTS = 65_536
 _PROBES_PER_SLICE = 32
+# Slices fall into shuffle partitions by hash, so it takes several per partition to even out their load.
+_SLICES_PER_PARTITION = 8
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -42,9 +44,9 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        """Aim at slices of half a shuffle partition's share of the rows; ``None`` if no group is that large."""
+        """Aim at slices well below a shuffle partition's share of the rows; ``None`` if no group is that large."""
         spark, total = rows.sparkSession, rows.count()
-        slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
+        slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
         slice_rows = max(MIN_SLICE_ROWS.of(spark), total // slices)
         if total <= slice_rows:
             return None

@@ -6,9 +6,9 @@ Like the current rows, a history depends only on the set of changes and not on h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.basic import all_of, column, is_true, quoted, struct_of
+from tierforge.functions.basic import is_true, named_struct, quoted, struct_of
 from tierforge.operators.changes import ChangeSpec
-from tierforge.operators.lookups import mark_matches
+from tierforge.operators.lookups import look_up
 from tierforge.operators.merge import ACTION, HIDDEN, classify, unchanged
 from tierforge.operators.ordering import (
     NEXT_POSITION,
@@ -27,6 +27,7 @@ END_AT = "__end_at"
 FIRST_CHANGE = "__first_change"
 CHANGE_COUNT = "__change_count"
 _VERSION_COLUMNS = (START_AT, END_AT, FIRST_CHANGE, CHANGE_COUNT, HIDDEN)
+_IS_REACHED = "_is_reached"
 
 
 def version_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -42,13 +43,9 @@ def reached_versions(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) ->
     """The rows of a stored ``version_history`` that new changes can alter.
 
     Versions that ended before a key's earliest new change are not among them, so a busy key's long past is
-    not worked through again. With tracked columns they are, as a change can merge runs at any distance.
+    not worked through again.
     """
-    keyed = changes.where(spec.is_usable).groupBy(struct_of(spec.keys).alias("_key"))
-    is_reached = all_of(column(key) == F.col("_key")[key] for key in spec.keys)
-    if not spec.tracked_columns:
-        is_reached &= F.col(END_AT).isNull() | (F.col(END_AT) >= F.col("_since"))
-    return stored.join(keyed.agg(F.min(spec.position).alias("_since")), is_reached, "left_semi")
+    return _mark_reached(stored, changes, spec).where(_IS_REACHED).drop(_IS_REACHED)
 
 
 def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -56,9 +53,18 @@ def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> D
     changes = changes.where(spec.is_usable)
     if not spec.tracked_columns:
         return _revised(stored, changes, spec)
-    marked = mark_matches(stored, changes.select(*map(quoted, spec.keys)), "_is_reached")
-    revised = _revised(marked.where("_is_reached").drop("_is_reached"), changes, spec)
-    return revised.unionByName(unchanged(marked.where("NOT _is_reached").drop("_is_reached")), allowMissingColumns=True)
+    # Runs are found by comparing neighbours, and only among the reached rows is no neighbour missing.
+    marked = _mark_reached(stored, changes, spec)
+    revised = _revised(marked.where(_IS_REACHED).drop(_IS_REACHED), changes, spec)
+    settled = unchanged(marked.where(~F.col(_IS_REACHED)).drop(_IS_REACHED))
+    return revised.unionByName(settled, allowMissingColumns=True)
+
+
+def _mark_reached(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    earliest = changes.where(spec.is_usable).groupBy(*map(quoted, spec.keys)).agg(F.min(spec.position).alias("_since"))
+    since, end = F.col("_since"), F.col(END_AT)
+    is_reached = since.isNotNull() & (end.isNull() | (end >= since))
+    return look_up(stored, earliest, spec.keys).withColumn(_IS_REACHED, is_reached).drop("_since")
 
 
 def _revised(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -86,15 +92,20 @@ def _tracked_versions(groups: OrderedGroups, spec: ChangeSpec) -> DataFrame:
     """A run of changes with equal tracked values is one version, shown by its last change."""
     tracked = F.struct(spec.is_delete.alias("_deletes"), *map(quoted, spec.tracked_columns))
     compared = groups.scan(_previous=previous_value(tracked), _next=next_value(tracked), _number=running_sum(F.lit(1)))
-    opening = F.struct(struct_of([*spec.sequence_by, *spec.tie_breakers]).alias("change"), "_number")
-    opened = compared.scan(_first=last_known(F.when(~F.col("_previous").eqNullSafe(tracked), opening))).rows
+    previous, number, before = F.col("_previous"), F.col("_number"), F.col("_before")
+    opening = named_struct(change=struct_of([*spec.sequence_by, *spec.tie_breakers]), number=number)
+    if "_before" in groups.rows.columns:
+        # A timeline that is being revised may begin in the middle of a run, whose start its first row remembers.
+        resumed = named_struct(change=before[FIRST_CHANGE], number=number + 1 - before[CHANGE_COUNT])
+        opening = F.when(previous.isNull() & before.isNotNull(), resumed).otherwise(opening)
+    opened = compared.scan(_first=last_known(F.when(~previous.eqNullSafe(tracked), opening))).rows
     first = F.col("_first.change")
     versions = opened.withColumns(
         {
             START_AT: spec.as_position(F.struct(*(first[name].alias(name) for name in spec.sequence_by))),
             END_AT: spec.as_position(F.col(NEXT_POSITION)),
             FIRST_CHANGE: first,
-            CHANGE_COUNT: F.col("_number") - F.col("_first._number") + 1,
+            CHANGE_COUNT: number - F.col("_first.number") + 1,
             HIDDEN: spec.is_delete | F.col("_next").eqNullSafe(tracked),
         }
     )

@@ -1,6 +1,7 @@
 """Joins between change feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,19 @@ def join_sides(sides: Sequence[JoinSide], join_type: str = "inner", columns: Seq
     return joined.selectExpr(*(columns or _all_columns(sides)))
 
 
+def join_additions(sides: Sequence[JoinSide], added: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The rows by which the inner join of ``sides`` grows when at least one of them gains rows, given by alias.
+
+    The sides take their turns: each one's new rows meet the others as they stand by then, so no pair comes twice.
+    """
+    sides, parts = list(sides), []
+    for index, side in enumerate(sides):
+        if (new := added.get(side.alias)) is not None:
+            parts.append(join_sides([*sides[:index], side._replace(rows=new), *sides[index + 1 :]], "inner", columns))
+            sides[index] = side._replace(rows=side.rows.unionByName(new))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def join_as_of(
     facts: DataFrame, changes: DataFrame, spec: ChangeSpec, fact_time: str, name: str = "version"
 ) -> DataFrame:

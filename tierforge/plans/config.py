@@ -1,4 +1,4 @@
-"""Read a pipeline's JSON config document. The README describes its fields."""
+"""Read a pipeline's JSON config document. ``docs/configuration.md`` describes its fields."""
 
 import json
 import posixpath
@@ -191,6 +191,7 @@ class _LayerReader:
             watermark=entry.get("sequence_by"),
             merge_keys=_names(entry.get("merge_keys", entry.get("keys"))),
             partition_by=_names(entry.get("partition_cols")),
+            row_by_row=entry.get("row_by_row", False),
         )
 
     def _joins(self, entry: dict, steps: list[dict]) -> dict[str, str]:

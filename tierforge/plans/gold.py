@@ -12,15 +12,17 @@ from tierforge.errors import ConfigError, WriteRefused
 from tierforge.functions.basic import digest, quoted
 from tierforge.operators.columns import apply_rules
 from tierforge.plans.layers import MATERIALIZED_VIEW, VIEW, CustomTransform, GoldLayer, SqlStep
+from tierforge.tables.increments import Increment
 from tierforge.tables.table import Table
 from tierforge.tables.warehouse import BoundSql, Warehouse
-from tierforge.tables.writes import append_newer, merge_newer
+from tierforge.tables.writes import append_newer, exchange_rows, merge_newer
 
 logger = logging.getLogger(__name__)
 
 PLACEHOLDER = "{silver_table}"
 PASS_THROUGH = f"SELECT * FROM {PLACEHOLDER}"
 DEFINITION_HASH = "definition_hash"
+_BOOKMARK = "source_bookmark"
 # Text literals and comments are matched first, so that nothing inside them is taken for a table.
 _TABLE_MENTION = re.compile(
     r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/
@@ -44,11 +46,7 @@ def build_gold(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms |
         warehouse.create_view(layer.name, bind_sql(layer, warehouse))
     elif layer.materialization == MATERIALIZED_VIEW:
         action = _refresh_decision(layer, table)
-        properties = {DEFINITION_HASH: definition_hash(layer), "decision": action}
-        if _is_plain_copy(layer) and warehouse.is_stored(layer.source):
-            _copy(warehouse.table(layer.source), table, properties, is_refresh=action == "refresh")
-        else:
-            table.overwrite(gold_rows(layer, warehouse, transforms), layer.partition_by, properties)
+        _store_view(layer, warehouse, transforms, action)
     else:
         action = layer.load_type
         _load_table(layer, table, gold_rows(layer, warehouse, transforms))
@@ -114,22 +112,36 @@ def _refresh_decision(layer: GoldLayer, table: Table) -> str:
     return "refresh" if version.properties[DEFINITION_HASH] == definition_hash(layer) else "replace"
 
 
+def _store_view(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms | None, decision: str) -> None:
+    """Store a materialized view. One that maps its source row by row redoes only the source files that changed."""
+    table = warehouse.table(layer.name)
+    properties = {DEFINITION_HASH: definition_hash(layer), "decision": decision}
+    if layer.partition_by or not (_is_row_by_row(layer) and warehouse.is_stored(layer.source)):
+        table.overwrite(gold_rows(layer, warehouse, transforms), layer.partition_by, properties)
+        return
+
+    def mapped(source_rows: DataFrame) -> DataFrame:
+        return gold_rows(layer, warehouse.substituting(layer.source, source_rows), transforms)
+
+    bookmark = table.version().properties.get(_BOOKMARK) if decision == "refresh" else None
+    source = Increment(warehouse.table(layer.source), bookmark)
+    properties[_BOOKMARK] = source.bookmark
+    keys = source.row_key if _is_plain_copy(layer) else layer.merge_keys
+    if (added := source.added()) is not None:
+        table.append(mapped(added), properties=properties)
+    elif keys and (rewritten := source.rewritten()):
+        exchange_rows(table, *map(mapped, rewritten), keys, properties)
+    else:
+        table.overwrite(mapped(source.rows()), properties=properties)
+
+
+def _is_row_by_row(layer: GoldLayer) -> bool:
+    return layer.row_by_row or _is_plain_copy(layer)
+
+
 def _is_plain_copy(layer: GoldLayer) -> bool:
     is_passed_through = [step.sql for step in _steps(layer)] == [PASS_THROUGH]
-    return is_passed_through and bool(layer.source) and not (layer.mappings or layer.transforms or layer.partition_by)
-
-
-def _copy(source: Table, table: Table, properties: dict, is_refresh: bool) -> None:
-    """Refresh a copy from the source's new rows alone, as long as the source has only been appended to."""
-    version, created_at = source.version(), source.created_at()
-    earlier = table.version().properties
-    is_same_source = is_refresh and earlier.get("source_created_at") == created_at
-    added = source.read_added(earlier["source_version"], version) if is_same_source else None
-    properties = properties | {"source_created_at": created_at, "source_version": version.number}
-    if added is None:
-        table.overwrite(source.read(version), properties=properties)
-    else:
-        table.append(added, properties=properties)
+    return is_passed_through and bool(layer.source) and not (layer.mappings or layer.transforms)
 
 
 def _load_table(layer: GoldLayer, table: Table, rows: DataFrame) -> None:

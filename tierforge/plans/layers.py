@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import NamedTuple
@@ -54,7 +54,20 @@ class _Checked:
 
 
 @dataclass(frozen=True)
-class BronzeLayer(_Checked):
+class _Layer(_Checked):
+    @property
+    def sources(self) -> list[str]:
+        """The layers that this one reads, its main source first."""
+        return []
+
+    @property
+    def tables(self) -> list[str]:
+        """All tables that this layer writes, its own last."""
+        return [self.name]
+
+
+@dataclass(frozen=True)
+class BronzeLayer(_Layer):
     """The table ``name``, holding every row of its source.
 
     With a ``ledger`` the layer also keeps a row per landing file; with ``archive_after`` it moves files out
@@ -75,6 +88,10 @@ class BronzeLayer(_Checked):
     def archive_log_name(self) -> str:
         return f"{self.name}__archived"
 
+    @property
+    def tables(self) -> list[str]:
+        return [self.ledger_name, self.archive_log_name, self.name]
+
     def _problems(self) -> list[str]:
         has_files = isinstance(self.source, FileSource) and self.source.format != "delta"
         return [
@@ -102,7 +119,7 @@ class EntityJoin(NamedTuple):
 
 
 @dataclass(frozen=True)
-class SilverLayer(_Checked):
+class SilverLayer(_Layer):
     """The table ``name``, made from bronze rows after the ``mappings``.
 
     By ``mode`` it mirrors them, appends those with a watermark, keeps each key's current row, or keeps
@@ -120,6 +137,15 @@ class SilverLayer(_Checked):
             return [entity.table for entity in self.source.entities]
         return [self.source]
 
+    @property
+    def tables(self) -> list[str]:
+        entities = self.source.entities if isinstance(self.source, EntityJoin) else ()
+        return [*map(self.state_name, entities), self.name]
+
+    def state_name(self, entity: Entity) -> str:
+        """The table in which an upserted join keeps an entity's last changes."""
+        return f"{self.name}__{entity.alias}"
+
     def _problems(self) -> list[str]:
         is_keyed = self.mode in (UPSERT, HISTORY)
         checks = {
@@ -128,9 +154,10 @@ class SilverLayer(_Checked):
             "needs a sequence column": is_keyed and not self.changes.sequence_by,
         }
         if isinstance(self.source, EntityJoin):
-            joined = self.source.entities[1:]
+            joined, aliases = self.source.entities[1:], [entity.alias for entity in self.source.entities]
             checks |= {
-                "joins no entities": not self.source.entities,
+                "joins no entities": not aliases,
+                "uses an alias twice": len(aliases) != len(set(aliases)),
                 "joins entities without a join condition": not all(entity.on for entity in joined),
                 "needs the keys of each joined entity": self.mode == UPSERT and not all(e.keys for e in joined),
                 f"has the unknown join type '{self.source.join_type}'": self.source.join_type not in JOIN_TYPES,
@@ -156,11 +183,15 @@ class CustomTransform(NamedTuple):
 
 
 @dataclass(frozen=True)
-class GoldLayer(_Checked):
+class GoldLayer(_Layer):
     """The table or view ``name``, made by SQL in which ``{silver_table}`` stands for ``source``.
 
     The SQL is one ``query`` or several ``steps``, and by default passes the source through. It can read the
     tables in ``joins`` by their aliases. ``mappings`` and ``transforms`` apply to its result.
+
+    ``row_by_row`` promises that each row of a materialized view comes from one source row alone, as with casts,
+    renames and filters. It is then refreshed from what changed. If the source is merged into, that also takes
+    ``merge_keys``: columns by which the view's rows are unique.
     """
 
     source: str | None = None
@@ -174,6 +205,11 @@ class GoldLayer(_Checked):
     watermark: str | None = None
     merge_keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    row_by_row: bool = False
+
+    @property
+    def sources(self) -> list[str]:
+        return [*filter(None, [self.source]), *self.joins.values()]
 
     def _problems(self) -> list[str]:
         kind, load_type = self.materialization, self.load_type
@@ -189,6 +225,8 @@ class GoldLayer(_Checked):
             "has both a query and SQL steps": self.query and self.steps,
             "has a step without SQL": not all(step.sql for step in self.steps),
             "is a view, so it can hold only SQL": kind == VIEW and (self.mappings or self.transforms),
+            "can be refreshed row by row only as an unpartitioned materialized view of one source": self.row_by_row
+            and (kind != MATERIALIZED_VIEW or self.partition_by or self.joins or not self.source),
             "uses an alias twice": len(aliases) != len(set(aliases)),
         }
         checks |= {f"has the invalid alias '{alias}'": not _IDENTIFIER.fullmatch(alias or "") for alias in aliases}
@@ -234,6 +272,15 @@ class PipelineConfig:
     def layer(self, name: str | None) -> Layer | None:
         return next((layer for layer in self.layers if layer.name == name), None)
 
+    def with_dependents(self, names: Iterable[str]) -> list[Layer]:
+        """The named layers and all that are built on them, each layer before those that it led to."""
+        found = list(dict.fromkeys(names))
+        if unknown := [name for name in found if not self.layer(name)]:
+            raise ConfigError(f"'{name}' is no layer of {self.pipeline_id}" for name in unknown)
+        for name in found:
+            found += [layer.name for layer in self.layers if name in layer.sources and layer.name not in found]
+        return list(map(self.layer, found))
+
     def problems(self) -> list[str]:
         """Every illegal setting and broken link of the pipeline."""
         names = Counter(layer.name for layer in self.layers)
@@ -247,8 +294,7 @@ class PipelineConfig:
         for layer in self.of_type(SilverLayer):
             checks |= {f"'{layer.name}' reads the unknown bronze '{s}'": s not in bronze for s in layer.sources}
         for layer in self.of_type(GoldLayer):
-            sources = [*filter(None, [layer.source]), *layer.joins.values()]
-            checks |= {f"'{layer.name}' reads the unknown layer '{s}'": s not in names for s in sources}
+            checks |= {f"'{layer.name}' reads the unknown layer '{s}'": s not in names for s in layer.sources}
         for metric in self.metrics:
             checks[f"'{metric.name}' reads the unknown gold layer '{metric.source}'"] = metric.source not in gold
         return [*_applying(checks), *(problem for part in (*self.layers, *self.metrics) for problem in part.problems())]

@@ -1,7 +1,7 @@
 """Session settings and the few helpers that need a session but no table."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run repeats the same plans for many layers and batches, more than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, every stream would compile them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -73,11 +75,18 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    """Call ``work`` on independent items side by side, so that their Spark jobs share the cluster."""
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(work, *args)``. Calls begin in order and share the cluster; the block ends when all have."""
     with ThreadPoolExecutor(MAX_CONCURRENT_LOADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        yield lambda work, *args: pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
+def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Call ``work`` on independent items side by side, and return the results in order."""
+    with side_by_side(spark) as start:
+        futures = [start(work, item) for item in items]
+    return [future.result() for future in futures]
 
 
 def utc_now() -> datetime:

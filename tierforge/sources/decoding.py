@@ -84,18 +84,23 @@ def decode_typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
     All spellings of a column are merged, the lower-case one first. Nested columns are dropped.
     """
     stored_types = {field.name: field.dataType for field in drop_nested_columns(rows).drop(*keep).schema}
-    rescued = {name: column(name) for name in stored_types}
-    values = []
-    for field in schema:
-        candidates = []
-        for name in sorted((name for name in stored_types if name.lower() == field.name.lower()), reverse=True):
-            if stored_types[name] == field.dataType and not pattern_of(field):
-                candidates.append(rescued.pop(name))
-            else:
-                candidates.append(_converted(column(name), stored_types[name], field))
-                rescued[name] = F.when(candidates[-1].isNull(), column(name))
-        values.append(F.coalesce(*candidates, F.lit(None).cast(field.dataType)).alias(field.name))
-    as_json = _json_or_null(F.struct(*(value.alias(name) for name, value in rescued.items())))
+    known = {name.lower() for name in schema.names}
+    rescued = {name: column(name) for name in stored_types if name.lower() not in known}
+
+    def fitted(name: str, field: StructField) -> Column:
+        if stored_types[name] == field.dataType and not pattern_of(field):
+            return column(name)
+        value = _converted(column(name), stored_types[name], field)
+        rescued[name] = F.when(value.isNull(), column(name))
+        return value
+
+    def merged(field: StructField) -> Column:
+        spellings = sorted((name for name in stored_types if name.lower() == field.name.lower()), reverse=True)
+        first, *others = [fitted(name, field) for name in spellings] or [F.lit(None).cast(field.dataType)]
+        return (F.coalesce(first, *others) if others else first).alias(field.name)
+
+    values = list(map(merged, schema))
+    as_json = _json_or_null(F.struct(*(rescued[name].alias(name) for name in stored_types if name in rescued)))
     return rows.select(*map(quoted, keep), *values, as_json.alias(RESCUED_DATA))
 
 

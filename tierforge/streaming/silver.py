@@ -1,112 +1,22 @@
-"""Load a silver layer from the new rows of bronze, in the way its mode asks for."""
+"""Load a silver layer from the new rows of bronze."""
 
-from dataclasses import replace
-from functools import partial
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tierforge.errors import WriteRefused
-from tierforge.functions.basic import all_present, digest
-from tierforge.operators.changes import ChangeSpec, current_rows, last_changes
-from tierforge.operators.columns import apply_rules
-from tierforge.operators.history import END_AT, reached_versions, revise_history, version_history
-from tierforge.operators.joins import JoinSide, join_sides
-from tierforge.operators.lookups import for_sql_join
-from tierforge.operators.merge import first_rows
-from tierforge.plans.layers import APPEND_ONLY, HISTORY, UPSERT, EntityJoin, SilverLayer
-from tierforge.streaming.batches import catch_up, ensure_created
+from tierforge.plans.layers import EntityJoin, SilverLayer
+from tierforge.streaming.capture import capture_changes
+from tierforge.streaming.entity_joins import load_entity_join
 from tierforge.tables.table import Table
-from tierforge.tables.versions import Batch
 from tierforge.tables.warehouse import Warehouse
-from tierforge.tables.writes import upsert_into
 
 
 def load_silver(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame | None = None) -> Table:
     """Bring the layer up to date with its bronze table, or with another ``stream`` of the same changes."""
     layer.validate()
-    table = warehouse.table(layer.name)
     if isinstance(layer.source, EntityJoin):
-        table.overwrite(apply_rules(_joined_entities(layer, warehouse), layer.mappings))
-        return table
-
+        return load_entity_join(layer, warehouse)
     if stream is None:
         bronze = warehouse.table(layer.source)
         if not bronze.exists():
-            return table
+            return warehouse.table(layer.name)
         stream = bronze.read_stream()
-    if layer.mode == APPEND_ONLY:
-        stream = _with_watermark(stream, layer.changes)
-    stream = apply_rules(stream, layer.mappings)
-    write = partial({UPSERT: upsert_changes, HISTORY: extend_history}.get(layer.mode, _append), table, layer.changes)
-    catch_up(stream, table, _flow_name(layer, table), write)
-    ensure_created(stream, table, write)
-    return table
-
-
-def upsert_changes(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Apply changes to a table of current rows. Only a change that is newer than the stored one counts."""
-
-    def order(row: Column) -> Column:
-        return F.struct(*spec.total_order(changes.schema, row.getField))
-
-    upsert_into(
-        table,
-        last_changes(changes, spec),
-        spec.keys,
-        wins=lambda old, new: order(new) > order(old),
-        recency=spec.sequence_by[:1],
-        batch=batch,
-    )
-
-
-def extend_history(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Apply changes to a table of versions. A late change splits the version that it falls into.
-
-    Files are clustered by the versions' ends, so those that closed long ago are hardly ever rewritten.
-    """
-    if not table.exists():
-        table.append(first_rows(version_history(changes, spec)), operation="MERGE", batch=batch)
-        return
-    table.rewrite(
-        lambda stored: reached_versions(stored, changes, spec),
-        lambda stored: revise_history(stored, changes, spec),
-        cluster_by=[*spec.keys, *spec.sequence_by] if spec.tracked_columns else [END_AT, *spec.keys],
-        batch=batch,
-    )
-
-
-def _flow_name(layer: SilverLayer, table: Table) -> str:
-    """Names what gives the stored rows their meaning, so that a change to any of it is noticed."""
-    spec = layer.changes
-    name = f"{layer.mode}-{digest([layer.source, spec.keys, spec.sequence_by, spec.tracked_columns])}"
-    if set(table.version().batches) - {name}:
-        raise WriteRefused(f"'{layer.name}' was loaded with another source, mode, key or order; give it a new name")
-    return name
-
-
-def _append(table: Table, _: ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
-    table.append(changes, operation="STREAMING UPDATE", batch=batch)
-
-
-def _with_watermark(rows: DataFrame, spec: ChangeSpec) -> DataFrame:
-    return rows.where(all_present(spec.sequence_by[:1]))
-
-
-def _joined_entities(layer: SilverLayer, warehouse: Warehouse) -> DataFrame:
-    """Join bronze entities. A new row in any of them can alter old results, so the join is rebuilt.
-
-    An upsert keeps only the last joined row of a key. Reducing each entity to its last changes first gives
-    that row without pairing every change of one entity with every change of the next.
-    """
-    lead, *others = layer.source.entities
-    rows = {entity: warehouse.read(entity.table) for entity in layer.source.entities}
-    if layer.mode == APPEND_ONLY:
-        rows[lead] = _with_watermark(rows[lead], layer.changes)
-    elif layer.mode == UPSERT:
-        rows[lead] = current_rows(rows[lead], layer.changes)
-        for entity in others:
-            last_change = replace(layer.changes, keys=entity.keys, delete_condition=None)
-            rows[entity] = for_sql_join(current_rows(rows[entity], last_change))
-    sides = [JoinSide(rows[entity], entity.alias, entity.on) for entity in layer.source.entities]
-    return join_sides(sides, layer.source.join_type, layer.source.columns)
+    return capture_changes(layer, warehouse, stream)

@@ -1,0 +1,50 @@
+"""What has happened to a table since a reader last looked, so that results built on it need not start over."""
+
+from pyspark.sql import DataFrame
+
+from tierforge.tables.table import Table
+
+# The table property that lists the columns by which its visible rows are unique.
+ROW_KEY = "row_key"
+
+
+class Increment:
+    """The way from the state of ``source`` that ``bookmark`` names to its present one.
+
+    A reader stores the new ``bookmark`` in the very write that takes the increment in, so that a crash can
+    neither skip nor repeat it. Without a bookmark, or with one of an earlier table in the same place, there
+    is no way to tell, and the reader has to start over from ``rows``.
+    """
+
+    def __init__(self, source: Table, bookmark: dict | None):
+        self._source = source
+        self._until = source.version()
+        self.bookmark = {"created_at": source.created_at(), "version": self._until.number}
+        is_same_table = bookmark and bookmark["created_at"] == self.bookmark["created_at"]
+        self._since = bookmark["version"] if is_same_table else None
+
+    @property
+    def row_key(self) -> list[str]:
+        return self._until.properties.get(ROW_KEY, [])
+
+    @property
+    def is_empty(self) -> bool:
+        return self._since == self._until.number
+
+    @property
+    def has_new_columns(self) -> bool:
+        return self._source.version(self._since).schema != self._until.schema
+
+    def rows(self) -> DataFrame:
+        return self._source.read(self._until)
+
+    def earlier_rows(self) -> DataFrame | None:
+        return self._since and self._source.read(self._source.version(self._since))
+
+    def added(self) -> DataFrame | None:
+        """The new rows, provided that the source has only been appended to."""
+        return self._since and self._source.read_added(self._since, self._until)
+
+    def rewritten(self) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the files that went and of those that came, provided that some file has stayed."""
+        return self._since and self._source.read_rewritten(self._since, self._until)

@@ -1,6 +1,7 @@
 """Tables and views by name, and SQL over them."""
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.errors import ConfigError, WriteRefused
 from tierforge.functions.basic import digest, quoted
+from tierforge.session import utc_now
 from tierforge.tables.scratch import scratch_folder
 from tierforge.tables.table import Table
 from tierforge.tables.versions import read_history
@@ -32,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._id = uuid.uuid4().hex
         self._attached: dict[str, DataFrame] = {}
         self._read_by_views: set[str] = set()
 
@@ -50,6 +53,19 @@ class Warehouse:
         self._attached[name] = rows
         self._refresh_views(name)
 
+    def substituting(self, name: str, rows: DataFrame) -> "Warehouse":
+        """The same tables, except that ``name`` stands for ``rows``. This warehouse and its views are unaffected."""
+        other = Warehouse(self.spark, self.root)
+        other._attached = self._attached | {name: rows}
+        return other
+
+    def retire(self, name: str) -> None:
+        """Keep a table, with its stream progress, under ``_retired`` from now on, so that its name starts afresh."""
+        table, folder = self.table(name), f"{self.root}/_retired/{name}"
+        if table.files.exists(table.path):
+            table.files.make_folder(folder)
+            table.files.rename(table.path, f"{folder}/{utc_now():%Y%m%d_%H%M%S_%f}")
+
     def has(self, name: str) -> bool:
         """Whether ``name`` is a table, a view or attached rows of this warehouse."""
         return name in self._attached or (bool(TABLE_NAME.fullmatch(name)) and self.table(name).exists())
@@ -108,7 +124,7 @@ class Warehouse:
 
     def _expose(self, name: str) -> str:
         """Point a session view, private to this warehouse, at the current rows of ``name``."""
-        view = f"tierforge_{digest([self.root, name])}"
+        view = f"tierforge_{digest([self._id, name])}"
         definition = None if name in self._attached else self.table(name).version().properties.get(_VIEW_PROPERTY)
         if definition:
             self._create_session_view(view, BoundSql(**definition))

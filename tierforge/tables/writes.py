@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tierforge.errors import WriteRefused
-from tierforge.functions.basic import column, quoted
+from tierforge.functions.basic import column, quoted, struct_of
 from tierforge.operators import merge
-from tierforge.operators.lookups import with_match
+from tierforge.operators.lookups import mark_matches, with_match
+from tierforge.tables.increments import ROW_KEY
 from tierforge.tables.scratch import materialize
 from tierforge.tables.table import Table
 from tierforge.tables.versions import Batch
@@ -31,7 +32,7 @@ def upsert_into(
     rows that changed lately are the likeliest to change again.
     """
     if not table.exists():
-        table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch)
+        table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch, properties={ROW_KEY: keys})
         return
     table.rewrite(
         _matching(incoming, keys),
@@ -130,5 +131,18 @@ def replace_scopes(table: Table, incoming: DataFrame, scope: Sequence[str], over
     return replaced
 
 
+def exchange_rows(table: Table, old: DataFrame, new: DataFrame, keys: Sequence[str], properties: Mapping) -> None:
+    """Take out the rows that have the ``keys`` of the ``old`` ones, null equal to null, and put in the ``new``."""
+    key = struct_of(keys).alias("_key")
+    old_keys = old.select(key)
+
+    def revise(stored: DataFrame) -> DataFrame:
+        marked = mark_matches(stored.select("*", key), old_keys, "_is_old")
+        remaining = merge.delete(marked, F.col("_is_old")).drop("_key", "_is_old")
+        return remaining.unionByName(merge.first_rows(new), allowMissingColumns=True)
+
+    table.rewrite(lambda stored: with_match(stored.select("*", key), old_keys), revise, properties=properties)
+
+
 def _matching(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda stored: with_match(stored, rows.select(*map(quoted, keys)))
