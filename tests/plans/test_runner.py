@@ -21,6 +21,7 @@ from tierforge import (
     SilverLayer,
     Table,
 )
+from tierforge.plans.readiness import check_readiness
 
 
 @pytest.fixture
@@ -128,3 +129,19 @@ def test_starting_over_is_refused_for_unknown_layers_and_archived_files(warehous
         with pytest.raises(ConfigError, match=problem):
             run.start_over(["silver", name])
     assert warehouse.count("silver") == 2
+
+
+def test_a_readiness_check_finds_what_would_fail_and_writes_nothing(warehouse, landing, config):
+    PipelineRun(config, warehouse).run_bronze_and_silver()
+    doubtful = (
+        BronzeLayer("waiting", FileSource((str(landing / "absent"),))),
+        SilverLayer("miskeyed", "bronze", "history", ChangeSpec(("absent",), ("at",))),
+        GoldLayer("misspelt", "silver", "SELECT absent FROM {silver_table}"),
+    )
+
+    findings = check_readiness(with_layers(config, *doubtful), warehouse)
+
+    blocking = {finding.layer: finding.blocks for finding in findings if "absent" in finding.message}
+    assert blocking == {"waiting": False, "miskeyed": True, "misspelt": True}
+    assert {f.layer for f in findings if "not been loaded" in f.message} == {"waiting", "miskeyed", "misspelt", "copy"}
+    assert not warehouse.has("copy")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.operators.feeds import SCHEMA, SPEC, current, random_feed, timelines
 from tests.support import assert_rows, frame
-from tierforge import Entity, EntityJoin, SilverLayer, load_silver
+from tierforge import ConfigError, Entity, EntityJoin, SilverLayer, load_silver
 from tierforge.tables.writes import delete_where
 
 ENTITIES = (
@@ -76,3 +76,8 @@ def test_an_outer_join_loses_its_unmatched_row_when_the_partner_comes(warehouse)
     for heads, expected in (([], (1, None)), ([(1,)], (1, 1))):
         land(warehouse, "heads", heads)
         assert_rows(load_silver(layer, warehouse).read(), [expected])
+
+
+def test_two_entities_cannot_share_an_alias(warehouse):
+    with pytest.raises(ConfigError, match="ambiguous alias"):
+        load_silver(SilverLayer("pairs", EntityJoin((ENTITIES[0], Entity("heads", "l", "l.key > 0")))), warehouse)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierforge.errors import ConfigError, TierforgeError
 from tierforge.plans.gold import gold_rows
 from tierforge.plans.layers import ENVIRONMENTS, GoldLayer
+from tierforge.plans.readiness import check_readiness
 from tierforge.plans.runner import PipelineRun
 from tierforge.registry.dictionaries import TRACKING_NAMESPACE
 from tierforge.registry.onboarding import DEFAULT_LANDING_ROOT
@@ -67,11 +68,13 @@ def add_config(options: argparse.Namespace, _: Warehouse, registry: Registry) ->
 
 
 def check(options: argparse.Namespace, warehouse: Warehouse, registry: Registry) -> None:
-    """Check a pipeline's current config and SQL files without loading anything."""
-    config = registry.current_config(options.pipeline_id, options.environment)
-    for layer in config.layers:
-        if not warehouse.table(layer.name).exists():
-            logger.warning("%s has not been loaded yet", layer.name)
+    """Check a pipeline's current config against its folders and tables, without loading anything."""
+    findings = check_readiness(registry.current_config(options.pipeline_id, options.environment), warehouse)
+    for layer, message, blocks in findings:
+        if not blocks:
+            logger.warning("'%s' %s", layer, message)
+    if problems := [f"'{layer}' {message}" for layer, message, blocks in findings if blocks]:
+        raise ConfigError(problems)
 
 
 def run(options: argparse.Namespace, warehouse: Warehouse, registry: Registry) -> None:

@@ -29,7 +29,7 @@ from tierforge.jobs.estate import (
 from tierforge.operators.columns import CORRUPT_RECORD, LOAD_COLUMNS, RESCUED_DATA, ColumnRule
 from tierforge.operators.expectations import DROP, FAIL, Expectation, expectation_totals
 from tierforge.plans.layers import BronzeLayer
-from tierforge.session import concurrently, local_frame
+from tierforge.session import concurrently, local_frame, over_all_cores
 from tierforge.sources.archive import FileLedger, file_totals
 from tierforge.sources.database import DatabaseSource
 from tierforge.sources.decoding import decode_json
@@ -152,7 +152,7 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     hints = schema_hints({"partner_id": "bigint", "/EXT/RATING": "int", **SYSTEM_TYPES})
     warehouse = Warehouse.temporary(spark)
     profile = warehouse.table("partners_profile")
-    profile.overwrite(profile_json(recorded_lines(spark, data_dir, "json"), LINE, hints))
+    profile.overwrite(profile_json(over_all_cores(recorded_lines(spark, data_dir, "json")), LINE, hints))
     StoredSchema(warehouse.table("partners_bronze"), hints).save(schema_from_profile(profile.read(), hints))
     return profile.read()
 
@@ -165,7 +165,7 @@ def report_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_system_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner line's change-tracking values under one spelling and type, however its keys are cased."""
-    decoded = decode_json(recorded_lines(spark, data_dir, "json"), LINE, schema_hints(SYSTEM_TYPES))
+    decoded = decode_json(over_all_cores(recorded_lines(spark, data_dir, "json")), LINE, schema_hints(SYSTEM_TYPES))
     return decoded.where(F.col(CORRUPT_RECORD).isNull()).select("line_id", *SYSTEM_TYPES)
 
 

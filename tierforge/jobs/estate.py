@@ -25,7 +25,7 @@ SECOND_QUARTER_END = datetime(2024, 7, 1)
 RUNS = (1, 2)
 
 SYSTEM_TYPES = {name: data_type.simpleString() for name, data_type in SYSTEM_COLUMNS.items()}
-_LANDING_TYPES = {"file_path": "string", "landed_at": "timestamp_ntz"}
+LANDING_TYPES = {"file_path": "string", "landed_at": "timestamp_ntz"}
 VERSION_BOUNDS = (
     f"{START_AT}.__timestamp AS start_at",
     f"{START_AT}.__sequence_number AS start_sequence",
@@ -64,7 +64,7 @@ def landing_month() -> Column:
 
 def source_columns(rows: DataFrame) -> DataFrame:
     """Leave out the columns that tell how a row landed and was loaded."""
-    return rows.drop(*_LANDING_TYPES, *LOAD_COLUMNS)
+    return rows.drop(*LANDING_TYPES, *LOAD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Feed:
 
     @property
     def hints(self) -> StructType:
-        return schema_hints({"row_id": "bigint", **self.types, **SYSTEM_TYPES, **_LANDING_TYPES})
+        return schema_hints({"row_id": "bigint", **self.types, **SYSTEM_TYPES, **LANDING_TYPES})
 
     @property
     def changes(self) -> ChangeSpec:
@@ -193,12 +193,12 @@ def quarterly_landing(spark: SparkSession, data_dir: str, feed: Feed) -> Iterato
         yield run, replay.root
 
 
-def monthly_landing(spark: SparkSession, data_dir: str, feed: Feed) -> Iterator[str]:
-    """Land a feed's files month by month. Yields the landing folder after each month, and at least once."""
-    replay = LandingReplay(read_table(spark, data_dir, feed.table), landing_month())
+def monthly_landing(recorded: DataFrame) -> Iterator[DataFrame]:
+    """Land a feed's files month by month. Yields a stream over them after each month, and at least once."""
+    replay = LandingReplay(recorded, landing_month())
     for month in replay.pending() or [None]:
         replay.deliver(month)
-        yield replay.root
+        yield stream_parquet(recorded.sparkSession, replay.root, source_columns(recorded).schema)
 
 
 def recorded_lines(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:

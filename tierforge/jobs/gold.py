@@ -205,6 +205,25 @@ def materialize_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(layer.name)
 
 
+def refresh_item_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a renamed journal of all timed item changes. The second run maps only the rows that silver has gained."""
+    layer = GoldLayer(
+        "item_journal",
+        ITEMS.silver_name,
+        """SELECT row_id AS entry_id, CAST(order_id AS string) AS sales_document, item_no AS line_number,
+                  coalesce(net_value, 0) AS amount, to_date(__timestamp) AS changed_on
+           FROM {silver_table} WHERE __timestamp IS NOT NULL""",
+        materialization=MATERIALIZED_VIEW,
+        row_by_row=True,
+    )
+    warehouse = Warehouse.temporary(spark)
+    for run in RUNS:
+        landed = ITEMS.read(spark, data_dir).where(is_new_in(run))
+        warehouse.table(layer.source).append(landed.select("row_id", *ITEMS.keys, "net_value", "__timestamp"))
+        build_gold(layer, warehouse)
+    return warehouse.read(layer.name)
+
+
 def partition_by_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the items that have an order, partitioned by the order's year and month."""
     layer = GoldLayer(

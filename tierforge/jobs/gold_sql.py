@@ -63,6 +63,12 @@ SALES_LINES = f"""
     FROM {CURRENT_ITEMS}
 """
 
+ITEM_JOURNAL = """
+    SELECT row_id AS entry_id, order_id || '' AS sales_document, item_no AS line_number,
+           coalesce(net_value, 0) AS amount, CAST(__timestamp AS DATE) AS changed_on
+    FROM order_item_changes WHERE __timestamp IS NOT NULL
+"""
+
 ITEMS_BY_ORDER_MONTH = f"""
     SELECT order_id, item_no, sales_org, net_value, currency, CAST(year(order_date) AS INTEGER) AS order_year,
            CAST(month(order_date) AS INTEGER) AS order_month

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tierforge.jobs.estate import (
     FEEDS,
     ITEMS,
+    LANDING_TYPES,
     MATERIALS,
     ORDERS,
+    RUNS,
     SYSTEM_TYPES,
     VERSION_BOUNDS,
     Feed,
     captured_partners,
+    is_new_in,
     landing_month,
     monthly_landing,
     source_columns,
@@ -37,8 +40,8 @@ MONTH_STARTS = tuple(datetime(2024, month, 1) for month in range(2, 8))
 def upsert_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert orders in one stream run per month. Returns every key's state, remembered deletes included."""
     warehouse = Warehouse.temporary(spark)
-    for landing in monthly_landing(spark, data_dir, ORDERS):
-        silver = load_silver(ORDERS.silver(UPSERT), warehouse, ORDERS.stream(spark, landing))
+    for changes in monthly_landing(ORDERS.read(spark, data_dir)):
+        silver = load_silver(ORDERS.silver(UPSERT), warehouse, changes)
     values = ("row_id", "customer_id", "sales_org", "order_status", "__timestamp", "__sequence_number")
     return silver.read(hidden=True).select("order_id", *values, F.col(HIDDEN).alias("is_deleted"))
 
@@ -47,8 +50,7 @@ def keep_history_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep the items' version history in one stream run per month; late changes split closed versions."""
     warehouse = Warehouse.temporary(spark)
     values = ("row_id", *ITEMS.keys, "quantity", "net_value", "item_status")
-    for landing in monthly_landing(spark, data_dir, ITEMS):
-        changes = ITEMS.stream(spark, landing).select(*values, *SYSTEM_TYPES)
+    for changes in monthly_landing(ITEMS.read(spark, data_dir).select(*values, *SYSTEM_TYPES, *LANDING_TYPES)):
         silver = load_silver(ITEMS.silver(HISTORY), warehouse, changes)
     return silver.read().selectExpr(*values, *VERSION_BOUNDS)
 
@@ -103,21 +105,18 @@ def upsert_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_item_and_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror into silver every item change paired with every change of its order."""
-    join = EntityJoin(
-        (_entity(ITEMS), _entity(ORDERS, on="items.order_id = orders.order_id")),
-        columns=(
-            "items.row_id AS item_row_id",
-            "orders.row_id AS order_row_id",
-            "items.order_id",
-            "items.item_no",
-            "items.net_value",
-            "orders.customer_id",
-            "orders.order_status",
-            "items.__timestamp AS item_changed_at",
-            "orders.__timestamp AS order_changed_at",
-        ),
-    )
-    return _load_joined(spark, data_dir, SilverLayer("item_order_changes", join, MIRROR))
+    return _load_joined(spark, data_dir, _item_and_order_changes())
+
+
+def extend_joined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair item and order changes over two runs, the second of which writes only the pairs with a new side."""
+    warehouse = Warehouse.temporary(spark)
+    for run in RUNS:
+        for feed, values in ((ITEMS, ("net_value",)), (ORDERS, ("customer_id", "order_status"))):
+            landed = feed.read(spark, data_dir).where(is_new_in(run))
+            warehouse.table(feed.bronze_name).append(landed.select("row_id", *feed.keys, *values, "__timestamp"))
+        silver = load_silver(_item_and_order_changes(), warehouse)
+    return silver.read()
 
 
 def upsert_joined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +175,24 @@ def count_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.groupBy(F.to_date("landed_at").alias("landing_date")).agg(*counts)
 
 
+def _item_and_order_changes() -> SilverLayer:
+    join = EntityJoin(
+        (_entity(ITEMS), _entity(ORDERS, on="items.order_id = orders.order_id")),
+        columns=(
+            "items.row_id AS item_row_id",
+            "orders.row_id AS order_row_id",
+            "items.order_id",
+            "items.item_no",
+            "items.net_value",
+            "orders.customer_id",
+            "orders.order_status",
+            "items.__timestamp AS item_changed_at",
+            "orders.__timestamp AS order_changed_at",
+        ),
+    )
+    return SilverLayer("item_order_changes", join, MIRROR)
+
+
 def _entity(feed: Feed, on: str | None = None) -> Entity:
     return Entity(feed.bronze_name, feed.name, on, feed.keys)
 

@@ -19,7 +19,7 @@ def resolve_hierarchy(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     A node whose parent is null or unknown is a root. All three are null for a node that lies on a cycle or
     leads into one.
     """
-    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
+    links = materialize(nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent")))
     known = links.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
     linked = look_up(links.where("parent IS NOT NULL"), known, ["parent"])
     is_root = F.col("ancestor").isNull()

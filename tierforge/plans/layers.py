@@ -157,7 +157,7 @@ class SilverLayer(_Layer):
             joined, aliases = self.source.entities[1:], [entity.alias for entity in self.source.entities]
             checks |= {
                 "joins no entities": not aliases,
-                "uses an alias twice": len(aliases) != len(set(aliases)),
+                "joins on an ambiguous alias": any(e.on for e in joined) and len(aliases) != len(set(aliases)),
                 "joins entities without a join condition": not all(entity.on for entity in joined),
                 "needs the keys of each joined entity": self.mode == UPSERT and not all(e.keys for e in joined),
                 f"has the unknown join type '{self.source.join_type}'": self.source.join_type not in JOIN_TYPES,

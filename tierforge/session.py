@@ -59,6 +59,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle while its rows are parsed. A larger one is not shuffled.
+
+    Spark sizes tasks by bytes on disk, and compressed text holds far more work per byte than it expects.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Return a session like ``spark`` with other SQL settings, leaving concurrent work undisturbed."""
     sibling = spark.newSession()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
-from tierforge.functions.basic import column, empty_to_null, is_true, let, named_struct, quoted
+from tierforge.functions.basic import column, empty_to_null, is_true, let, matches, named_struct, quoted
 from tierforge.functions.json_values import json_value, object_members
 from tierforge.functions.text_values import csv_fields, parse_text
 from tierforge.operators.columns import CORRUPT_RECORD, RESCUED_DATA, SYSTEM_COLUMNS, drop_nested_columns
@@ -20,25 +20,51 @@ from tierforge.sources.hints import pattern_of
 _PARSED = "_parsed"
 
 
-def decode_csv(lines: DataFrame, line_column: str, schema: StructType) -> DataFrame:
-    """Replace each non-empty line by the columns of ``schema``, taken by position.
+def decode_csv(lines: DataFrame, line_column: str, schema: StructType, layout: Column | None = None) -> DataFrame:
+    """Replace each non-empty line by the columns of ``schema``, taken in order or by a ``header_layout``.
 
-    Surplus fields are rescued as ``_c7``, ``_c8`` and so on. A line with a misplaced quote is corrupt.
+    Other fields are rescued under their header name, or else as ``_c7``, ``_c8`` and so on. A line with a
+    misplaced quote is corrupt.
     """
     fields = F.col(_PARSED)
-    texts = {field.name: empty_to_null(F.get(fields, index)) for index, field in enumerate(schema)}
-    values = {field.name: parse_text(texts[field.name], field.dataType, pattern_of(field)) for field in schema}
+    if layout is None:
+        layout = named_struct(names=F.lit(schema.names), places=F.lit(list(range(len(schema)))))
+
+    def unless_placed(text: Column, place: Column) -> Column:
+        name = F.coalesce(F.get(layout["names"], place), _name_by_place(place))
+        return named_struct(key=name, value=F.when(~F.array_contains(layout["places"], place), text))
 
+    texts = {field.name: empty_to_null(F.get(fields, layout["places"][index])) for index, field in enumerate(schema)}
+    values = {field.name: parse_text(texts[field.name], field.dataType, pattern_of(field)) for field in schema}
     misfits = (named_struct(key=F.lit(name), value=F.when(column(name).isNull(), text)) for name, text in texts.items())
-    surplus = F.transform(
-        F.slice(fields, len(schema) + 1, F.array_size(fields)),
-        lambda text, index: named_struct(key=F.format_string("_c%d", index + len(schema)), value=text),
-    )
+    surplus = F.transform(fields, unless_placed)
     rescued = F.map_from_entries(F.filter(F.concat(F.array(*misfits), surplus), lambda entry: entry["value"] != ""))
     typed = _parsed(lines, line_column, csv_fields).withColumns(values)
     return _with_notes(typed, F.when(_has_leftovers(schema), rescued))
 
 
+def header_names(header: Column) -> Column:
+    """The field names in a CSV header. A field whose name is empty, or taken in any case, is named by its place."""
+
+    def distinct(given: Column) -> Column:
+        def own_name(name: Column, place: Column) -> Column:
+            is_usable = ~matches(name, "(?i)(_c[0-9]+)?") & (_place_of(name, given) == place)
+            return F.when(is_usable, name).otherwise(_name_by_place(place))
+
+        return F.transform(given, own_name)
+
+    return let(F.coalesce(csv_fields(header), F.split(header, ",")), distinct)
+
+
+def header_layout(header: Column, schema: StructType) -> Column:
+    """The ``names`` in a CSV header, and the ``places`` of the schema's columns among them (-1 if absent)."""
+
+    def located(names: Column) -> Column:
+        return named_struct(names=names, places=F.transform(F.lit(schema.names), lambda name: _place_of(name, names)))
+
+    return let(header_names(header), located)
+
+
 def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataFrame:
     """Replace each non-empty line by the columns of ``schema``, taken from the keys spelled exactly so.
 
@@ -55,7 +81,7 @@ def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataF
 
     def in_any_spelling(field: StructField) -> Column:
         # Of several spellings that fit, the greatest wins, which puts lower case first.
-        spellings = F.map_filter(leftovers, lambda key, _: F.lower(key) == field.name)
+        spellings = F.map_filter(members, lambda key, _: F.lower(key) == field.name)
         candidates = F.map_entries(F.transform_values(spellings, lambda _, value: fitted(field, value)))
         fitting = F.filter(candidates, lambda entry: entry["value"].isNotNull())
         return F.coalesce(column(field.name), F.array_max(fitting)["value"])
@@ -104,6 +130,14 @@ def decode_typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
     return rows.select(*map(quoted, keep), *values, as_json.alias(RESCUED_DATA))
 
 
+def _place_of(name: Column, names: Column) -> Column:
+    return F.array_position(F.transform(names, lambda other: F.lower(other)), F.lower(name)).cast("int") - 1
+
+
+def _name_by_place(place: Column) -> Column:
+    return F.concat(F.lit("_c"), place.cast("string"))
+
+
 def _converted(value: Column, stored_type: DataType, field: StructField) -> Column:
     """``value`` in the field's type, or null if that would alter it: 2.0 fits an integer and 2.5 does not."""
     if isinstance(stored_type, NumericType) and isinstance(field.dataType, NumericType):

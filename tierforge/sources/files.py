@@ -43,9 +43,10 @@ class FileSource:
     """Landing files at any depth below ``paths``.
 
     With ``infer_schema`` the ``hints`` override what the files suggest; without it they are the whole schema.
-    ``header`` tells whether CSV files start with one. ``captured`` means that the CSV or JSON lines arrive
-    as Parquet records from a collector, whose other columns bronze keeps. ``options`` go to Spark's file
-    source: a run takes all waiting files as one update unless ``maxBytesPerTrigger`` divides them.
+    ``header`` tells whether CSV files start with one; if the schema is inferred, fields are then matched by
+    name, and otherwise by position. ``captured`` means that the CSV or JSON lines arrive as Parquet records
+    from a collector, whose other columns bronze keeps. ``options`` go to Spark's file source: a run takes
+    all waiting files as one update unless ``maxBytesPerTrigger`` divides them.
     """
 
     paths: tuple[str, ...]

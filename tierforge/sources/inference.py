@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tierforge.functions.basic import column, digest
 from tierforge.functions.json_values import json_kind, object_members
 from tierforge.operators.columns import RESCUED_DATA, SYSTEM_COLUMNS
+from tierforge.sources.decoding import header_names
 from tierforge.sources.hints import bronze_schema, schema_hints
 from tierforge.tables.table import Table
 
@@ -61,6 +62,13 @@ def schema_from_profile(profile: DataFrame, hints: StructType) -> StructType:
     return bronze_schema(schema_hints(dict(types)), hints)
 
 
+def schema_from_headers(headers: DataFrame, line_column: str) -> StructType:
+    """A text column for every name in the header lines of CSV files, in the order of their first places."""
+    names = headers.select(F.posexplode(header_names(column(line_column))).alias("place", "name"))
+    ordered = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    return schema_hints({row.name: "string" for row in ordered.take(MAX_INFERRED_COLUMNS)})
+
+
 def drifting_fields(bronze: DataFrame, schema: StructType, file_column: str, time_column: str) -> DataFrame:
     """Per rescued field outside ``schema``: in how many rows and files it came, and from when to when."""
     keys = F.array_distinct(F.json_object_keys(RESCUED_DATA))

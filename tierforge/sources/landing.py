@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierforge.filesystem import FILE_STREAM_OPTIONS, FileSystem
-from tierforge.session import local_frame, sibling_session
-from tierforge.sources.decoding import decode_csv, decode_json, decode_typed
+from tierforge.operators.lookups import look_up
+from tierforge.session import local_frame, over_all_cores, sibling_session
+from tierforge.sources.decoding import decode_csv, decode_json, decode_typed, header_layout
 from tierforge.sources.files import SOURCE_FILE, FileSource, Flow, escape_glob
 from tierforge.sources.hints import bronze_schema
-from tierforge.sources.inference import StoredSchema, profile_json, schema_from_profile
+from tierforge.sources.inference import StoredSchema, profile_json, schema_from_headers, schema_from_profile
 from tierforge.tables.scratch import materialize
 
 LINE = "line_text"
@@ -73,15 +74,13 @@ class TextLanding(Landing):
         return self._lines(self._spark.readStream, flow.glob)
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        return (decode_csv if self._source.format == "csv" else decode_json)(batch, LINE, self.schema)
+        return (decode_csv if self._source.format == "csv" else decode_json)(over_all_cores(batch), LINE, self.schema)
 
     def _infer(self) -> StructType | None:
-        if self._source.format == "json":
-            profile = profile_json(self._lines(self._spark.read, self._present_paths), LINE, StructType())
-            return schema_from_profile(profile, StructType())
-        if not self._source.header or self._source.captured:
+        if self._source.format == "csv":
             return None
-        return _schema_if_any(self._spark.read.format("csv").options(**self._options, header=True), self._present_paths)
+        lines = over_all_cores(self._lines(self._spark.read, self._present_paths))
+        return schema_from_profile(profile_json(lines, LINE, StructType()), StructType())
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
         source, reader = self._source, reader.options(**self._options)
@@ -93,6 +92,30 @@ class TextLanding(Landing):
         return _with_source_file(reader.schema(f"{LINE} string").load(paths))
 
 
+class NamedCsvLanding(TextLanding):
+    """CSV files whose columns are known from their headers. Each file may order them its own way, or add some."""
+
+    def decode(self, batch: DataFrame) -> DataFrame:
+        lines = batch.withColumn("_number", F.monotonically_increasing_id())
+        layout = header_layout(F.col(LINE), self.schema).alias("_layout")
+        # Stored, the headers have a known size, by which Spark decides whether to broadcast them.
+        headers = materialize(_first_lines(lines).select(SOURCE_FILE, "_header_number", layout))
+        records = look_up(lines, headers, [SOURCE_FILE]).where("_number IS DISTINCT FROM _header_number")
+        decoded = decode_csv(records, LINE, self.schema, F.col("_layout"))
+        return decoded.drop("_block", "_number", "_header_number", "_layout")
+
+    def _infer(self) -> StructType | None:
+        lines = self._lines(self._spark.read, self._present_paths).where("_block = 0")
+        headers = _first_lines(lines.withColumn("_number", F.monotonically_increasing_id()))
+        return schema_from_headers(headers, LINE)
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        lines = reader.options(**self._options).format("text").schema(f"{LINE} string").load(paths)
+        origin = f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_block_start AS _block"
+        # As for Spark's own CSV reader, a blank line is neither a header nor a record.
+        return lines.selectExpr(LINE, *origin).where(F.trim(LINE) != "")
+
+
 class ParquetLanding(Landing):
     """Parquet files. Unless their schema is declared, it is read in every run so that new columns get rescued.
 
@@ -160,6 +183,8 @@ class DeltaLanding(Landing):
 
 
 def open_landing(spark: SparkSession, source: FileSource, stored: StoredSchema) -> Landing:
+    if source.format == "csv" and source.header and source.infer_schema and not source.captured:
+        return NamedCsvLanding(spark, source, stored)
     kind = {"parquet": ParquetLanding, "delta": DeltaLanding}.get(source.format, TextLanding)
     return kind(spark, source, stored)
 
@@ -170,6 +195,12 @@ def captured_lines(records: DataFrame, extension: str, has_header: bool = False)
     return lines.where(F.col("line_no") != 1) if has_header else lines
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line and its number. A task that reads its blocks again numbers their lines the same."""
+    first = F.min(F.struct("_block", F.col("_number").alias("_header_number"), LINE)).alias("first")
+    return lines.groupBy(SOURCE_FILE).agg(first).select(SOURCE_FILE, "first.*")
+
+
 def _schema_if_any(reader: DataFrameReader, paths: list[str]) -> StructType | None:
     try:
         return reader.load(paths).schema

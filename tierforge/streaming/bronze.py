@@ -89,6 +89,9 @@ def _cleaned(rows: DataFrame, layer: BronzeLayer) -> DataFrame:
 
 
 def _append_checked(rows: DataFrame, layer: BronzeLayer, table: Table, batch: Batch | None) -> None:
-    checked = CheckedRows(rows, layer.expectations)
-    stored = checked.kept.drop(SOURCE_FILE, FLOW_NUMBER)
-    table.append(stored, operation="STREAMING UPDATE", batch=batch, inspect=checked.verdict)
+    append = partial(table.append, operation="STREAMING UPDATE", batch=batch)
+    if layer.expectations:
+        checked = CheckedRows(rows, layer.expectations)
+        append(checked.kept.drop(SOURCE_FILE, FLOW_NUMBER), inspect=checked.verdict)
+    else:
+        append(rows.drop(SOURCE_FILE, FLOW_NUMBER))
