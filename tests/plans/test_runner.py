@@ -145,3 +145,8 @@ def test_a_readiness_check_finds_what_would_fail_and_writes_nothing(warehouse, l
     assert blocking == {"waiting": False, "miskeyed": True, "misspelt": True}
     assert {f.layer for f in findings if "not been loaded" in f.message} == {"waiting", "miskeyed", "misspelt", "copy"}
     assert not warehouse.has("copy")
+
+
+def test_dependents_come_in_load_order_however_they_are_named(config):
+    extended = with_layers(config, GoldLayer("raw", "bronze"))
+    assert [layer.name for layer in extended.with_dependents(["copy", "silver"])] == ["silver", "copy"]

@@ -273,13 +273,14 @@ class PipelineConfig:
         return next((layer for layer in self.layers if layer.name == name), None)
 
     def with_dependents(self, names: Iterable[str]) -> list[Layer]:
-        """The named layers and all that are built on them, each layer before those that it led to."""
+        """The named layers and all that are built on them, in the order in which they are loaded."""
         found = list(dict.fromkeys(names))
         if unknown := [name for name in found if not self.layer(name)]:
             raise ConfigError(f"'{name}' is no layer of {self.pipeline_id}" for name in unknown)
         for name in found:
             found += [layer.name for layer in self.layers if name in layer.sources and layer.name not in found]
-        return list(map(self.layer, found))
+        in_order = (*self.of_type(BronzeLayer), *self.of_type(SilverLayer), *self.of_type(GoldLayer))
+        return [layer for layer in in_order if layer.name in found]
 
     def problems(self) -> list[str]:
         """Every illegal setting and broken link of the pipeline."""
