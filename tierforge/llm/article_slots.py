@@ -29,7 +29,7 @@ Slots = dict[str, "Slots"]
 
 def article_slots(wrapper: Term) -> Slots:
     """Set the furniture aside, descend to the element that holds most of the remaining text, and take its slots."""
-    region = _region(_without_furniture(wrapper, in_article=False))
+    region = _region(_without_furniture(wrapper, in_article=False), wrapper.seen)
     has_prose = any(term.is_slot and term.linked <= MAX_LINK_SHARE * term.chars for term in region.walk())
     return _slots(region, drop_fixed=has_prose, is_top=True)
 
@@ -75,33 +75,48 @@ def _weight(term: Term) -> float:
     return sum((text.chars - text.linked) / (1 if text.is_slot else text.seen) for text in texts)
 
 
-def _region(term: Term) -> Term:
+def _region(term: Term, pages: int) -> Term:
     """``term`` cut down to the paths that lead to the article, and the article itself."""
-    filled = [inner for inner in term.body if _weight(inner)]
-    if _parts(term)[0] == "article" or not filled:
-        return term
-    marked = [inner for inner in filled if _holds(inner, "article", "main")]
-    heaviest = max(marked or filled, key=_weight)
-    if _parts(heaviest)[0] in _PROSE_TAGS and not marked or heaviest.repeated and not marked:
-        return term
-    before = term.body[: term.body.index(heaviest)]
-    titles = [] if _holds(heaviest, "h1") else [inner for inner in before if _holds(inner, "h1")][-1:]
-    if not marked and (titles and _parts(titles[0])[0] == "h1" and term.label or not _dominates(heaviest, filled)):
+    filled, pages = [inner for inner in term.body if _weight(inner)], min(pages, term.seen)
+    best = _article_child(filled) if filled and _parts(term)[0] != "article" else None
+    if best is None:
         return term
+    before = term.body[: term.body.index(best)]
+    titles = [] if _holds(best, "h1") else [inner for inner in before if _holds(inner, "h1")][-1:]
     # A site with several templates has its article in a different child on different pages.
-    chosen, unserved = [heaviest], term.seen - heaviest.seen
-    for other in sorted(filled, key=lambda inner: -_weight(inner) / inner.seen):
-        if other is not heaviest and other.optional and (other.seen <= unserved or other.repeated and unserved > 0):
+    chosen, unserved = [best], pages - best.seen
+    for other in sorted(filled, key=lambda inner: (not _holds(inner, "h1"), -_weight(inner) / inner.seen)):
+        if other is not best and other.optional and (other.seen <= unserved or other.repeated and unserved > 0):
             chosen.append(other)
-            unserved -= 0 if _parts(other)[0] in _PROSE_TAGS else other.seen
-    return replace(term, body=titles + [_region(inner) for inner in chosen if inner not in titles])
-
-
-def _dominates(child: Term, siblings: Sequence[Term]) -> bool:
-    """Whether ``child`` holds most of the text of the pages that have it, or is the only one with a main heading."""
-    beside = sum(_weight(other) * min(child.seen / other.seen, 1) if other.optional else _weight(other) for other in siblings)
-    titled = [other for other in siblings if _holds(other, "h1")]
-    return child in titled or _weight(child) >= DOMINANT_SHARE * beside
+            unserved -= 0 if _is_prose(other) else other.seen
+    return replace(term, body=titles + [_region(inner, pages) for inner in chosen if inner not in titles])
+
+
+def _article_child(children: Sequence[Term]) -> Term | None:
+    """The child that holds the whole article, by markup, by its main heading or by its weight; None if none does."""
+    if marked := [child for child in children if _holds(child, "article", "main")]:
+        return max(marked, key=lambda child: (_holds(child, "h1"), _weight(child)))
+    heaviest = max(children, key=_weight)
+    titled = max((child for child in children if _holds(child, "h1") and not _is_prose(child)), key=_weight, default=None)
+    if titled and _holds(titled, "p") and (_is_thread(heaviest) or _weight(titled) >= (1 - DOMINANT_SHARE) * _weight(heaviest)):
+        return titled if titled is heaviest or not _is_prose(heaviest) else None
+    if titled is heaviest:
+        return titled
+    if _is_prose(heaviest) or heaviest.repeated or any(_parts(child)[0] == "h1" for child in children):
+        return None
+    shares = (min(heaviest.seen / child.seen, 1) if child.optional else 1 for child in children)
+    beside = sum(share * _weight(child) for share, child in zip(shares, children, strict=True))
+    return heaviest if _weight(heaviest) >= DOMINANT_SHARE * beside else None
+
+
+def _is_prose(term: Term) -> bool:
+    return _parts(term)[0] in _PROSE_TAGS
+
+
+def _is_thread(term: Term) -> bool:
+    """Whether most of the text lies in repeated boxes, as reader comments and teasers do, and not in paragraphs."""
+    boxes = (inner for inner in term.walk() if inner.repeated and not _is_prose(inner))
+    return any(_weight(box) >= DOMINANT_SHARE * _weight(term) for box in boxes)
 
 
 def _slots(term: Term, drop_fixed: bool, is_top: bool) -> Slots:

@@ -33,7 +33,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _byte_level_lengths(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes = _byte_level_lengths(parsed)
+        # An added token is cut out first, so white space before it is trailing, not the start of a word.
+        self._begins_word = _BEGINS_WORD.copy()
+        self._begins_word[[token["content"].encode()[0] for token in parsed["added_tokens"]]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -42,7 +46,7 @@ class TextEncoder:
             ids = self._tokenize(pc.fill_null(texts, ""))
             return Ragged(ids.flatten().to_numpy(), ids.offsets.to_numpy())
         data, offsets = text_bytes(texts)
-        is_cut = _word_gaps(data)
+        is_cut = self._word_gaps(data, offsets)
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[stops[_IS_LETTER[data[stops]]] + 1] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -66,12 +70,20 @@ class TextEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Pieces that begin with a word gap cannot merge with the one before, so many go through one call."""
         data, offsets = text_bytes(pieces)
-        apart = ~_word_gaps(data)[offsets]
+        apart = ~self._word_gaps(data, offsets)[offsets]
         apart[::_PIECES_PER_CALL] = True
         ids = self._tokenize(_strings(data, offsets[apart])).flatten()
         ends = np.cumsum(self._token_bytes[ids.to_numpy()])
         return pa.LargeListArray.from_arrays(np.searchsorted(ends, offsets, "right"), ids)
 
+    def _word_gaps(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is a space or line feed just before a word of the same text."""
+        is_gap = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_gap[spaces[self._begins_word[data[spaces + 1]]]] = True
+        is_gap[offsets - 1] = False
+        return is_gap
+
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
@@ -84,14 +96,6 @@ def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
-def _word_gaps(data: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space or line feed just before a word."""
-    is_gap = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_gap[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
-    return is_gap
-
-
 def _byte_level_lengths(definition: dict) -> np.ndarray | None:
     """The bytes of text in each token of a plain byte-level BPE; None for a tokenizer whose texts may not be cut."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]

@@ -98,8 +98,3 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], c
 def counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
     """The counter of each hash: its upper half, scaled to their number."""
     return ((hashes >> np.uint64(32)) * np.uint64(counters) >> np.uint64(32)).view(np.int64)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row. Inside a lambda Spark would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

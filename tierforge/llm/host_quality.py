@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.llm.frames import broadcast_if_small, let
+from tierforge.functions.basic import let
+from tierforge.llm.frames import broadcast_if_small
 from tierforge.llm.words import WORD
 from tierforge.tables.scratch import materialize
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.errors import ConfigError
-from tierforge.llm.frames import let
+from tierforge.functions.basic import let
 from tierforge.llm.license_rules import CATEGORIES, KEYWORDS, PREAMBLE, RULES, SENTENCES, Rule, Sentence
 
 UNKNOWN = "unknown"

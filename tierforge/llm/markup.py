@@ -62,11 +62,9 @@ def tokenize(page: str) -> list[Token]:
     stack, pieces, linked, in_link = [("", "", [])], [], 0, False
 
     def close() -> None:
-        tag, label, children = stack.pop()
+        _, label, children = stack.pop()
         if children:
-            # Containers without a name are told apart by how they begin.
-            first = "#link" if children[0].linked else children[0].label.partition(">")[0]
-            stack[-1][2].append(Token(f"{label}>{first}" if label in _CONTAINERS else label, children))
+            stack[-1][2].append(Token(label + _shape(label, children), children))
 
     for _, closing, tag, attributes, text in [*_TOKEN.findall(page), ("", "/", "p", "", "")]:
         tag = tag.lower()
@@ -95,6 +93,16 @@ def tokenize(page: str) -> list[Token]:
     return stack[0][2]
 
 
+def _shape(label: str, children: list[Token]) -> str:
+    """What tells nameless elements apart: whether a list is all links, and how a container begins."""
+    if label in ("ul", "ol"):
+        texts = (inner for item in children for inner in item.children)
+        return ">#link" if all(inner.linked >= max(len(inner.text), 1) for inner in texts) else ""
+    if label in _CONTAINERS:
+        return ">#link" if 2 * children[0].linked > len(children[0].text) else f">{children[0].label.partition('>')[0]}"
+    return ""
+
+
 def _is_closed_by(open_tag: str, tag: str) -> bool:
     return tag not in _ALLOWED_IN_PARAGRAPH if open_tag == "p" else tag in _CLOSED_BY.get(open_tag, ())
 

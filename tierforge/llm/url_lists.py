@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.frames import let
+from tierforge.functions.basic import let
 from tierforge.tables.scratch import materialize
 
 ERAS = 32

@@ -117,8 +117,8 @@ class Term:
                 self.body[place].repeated = True
             elif place != at + 1:
                 is_first_pass = False
-                for term in self.body[place + 1 : at + 1]:
-                    term.joined = True
+                if not all(term.joined for term in self.body[place + 1 : at + 1]):
+                    self._join(place, at)
                 for term in self._skipped(at, place):
                     term.optional = True
             path.append(self.body[at := place])
@@ -126,6 +126,17 @@ class Term:
             term.optional = True
         return path
 
+    def _join(self, first: int, last: int) -> None:
+        """Make one group of these terms. A smaller group within it could repeat alone, so all else turns optional."""
+        earlier = {self._group_of(place) for place in range(first, last + 1)}
+        for term in self.body[first + 1 : last + 1]:
+            term.joined = True
+        start, end = self._group_of(first)
+        for inner_start, inner_end in earlier:
+            if inner_end - inner_start > 1:
+                for term in self.body[start:inner_start] + self.body[inner_end:end]:
+                    term.optional = True
+
     def _may_step(self, at: int, place: int) -> bool:
         if place == at + 1 or place == at and self.body[at].repeated:
             return True
