@@ -1,12 +1,13 @@
 """One local session for all tests, and a fresh warehouse for each."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tierforge import Warehouse, build_session
-from tierforge.session import MIN_SLICE_ROWS, WHOLE_REWRITE_BYTES
+from tierforge.session import MIN_SLICE_ROWS
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -37,7 +38,7 @@ def sample_estate() -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), namespace=f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture
@@ -70,10 +71,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths meant for huge tables: groups are cut, and merges pick among many files."""
-    configure(
-        {MIN_SLICE_ROWS.key: 4, WHOLE_REWRITE_BYTES.key: 0, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    )
+    """Divide a few rows as a huge table would be: groups are cut, and shuffle partitions stay apart."""
+    configure({MIN_SLICE_ROWS.key: 4, "spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 @pytest.fixture(params=["small", "large"])

@@ -4,12 +4,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.jobs.odd_estate import write_estate
-from tierforge.session import MIN_SLICE_ROWS, WHOLE_REWRITE_BYTES, sibling_session
+from tierforge.session import MIN_SLICE_ROWS, sibling_session
 
 # No result may depend on how work is divided, nor on a time zone with a skipped hour.
 ODD_SETTINGS = {
     MIN_SLICE_ROWS.key: "8",
-    WHOLE_REWRITE_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",

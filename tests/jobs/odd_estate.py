@@ -52,9 +52,45 @@ def write_estate(folder: Path, empty: bool = False) -> str:
         (folder / f"{name}.parquet").mkdir()
         for part in range(2):
             pq.write_table(pa.Table.from_pylist(rows[part::2], schema), folder / f"{name}.parquet/part-{part}.parquet")
+    for name, rows in {"feed_requests": _feed_requests(), "feed_dictionaries": _feed_dictionaries()}.items():
+        pq.write_table(pa.Table.from_pylist(rows)[: 0 if empty else None], folder / f"{name}.parquet")
     return str(folder)
 
 
+def _feed_requests() -> list[dict]:
+    """Two pipelines that share folders, one of them listed twice over, and two that must be refused."""
+    names = ("pipeline_name", "table_name", "source_path", "load_type", "merge_keys", "soft_delete_condition")
+    requests = [
+        ("one", "order_changes", "ORDERS/,ORDERS/delta/,BRANCH/ORDERS/", "SCD2", "", 'order_status = "OPEN'),
+        ("one", "material_changes", "MATERIALS/delta/deeper/", "scd2", "", "D"),
+        ("two", "order_changes", "ORDERS/", "weekly", "customer_id, sales_org", "/BIC/FLAG=it's"),
+        ("two", "order_changes", "", "scd1", "", ""),
+        ("pathless", "order_changes", "", "scd2", "", "a = 1 or b = 2"),
+        ("unknown", "no_such_feed", "X/", "scd2", "", "X"),
+    ]
+    blank = ("bronze_schema", "silver_schema", "gold_schema", "gold_view", "gold_sql_file", "depends_on_silvers", "is_active")
+    shared = dict.fromkeys(blank, "") | {"submitted_at": TIMES[0]}
+    return [
+        {"request_id": number, "silver_table": values[1], **shared, **dict(zip(names, values, strict=True))}
+        for number, values in enumerate(requests)
+    ]
+
+
+def _feed_dictionaries() -> list[dict]:
+    marked = [{"namespace": "com.erp.rms", "name": "semanticType", "value": "_change_mode"}]
+    exports = []
+    for table, key, sequence in (("order_changes", "order_id", marked), ("material_changes", "material_id", [])):
+        columns = [
+            {"name": key, "dataType": "BIGINT", "primaryKey": True},
+            {"name": "__timestamp", "dataType": "TIMESTAMP", "properties": marked},
+            {"name": "__operation_type", "dataType": "NVARCHAR", "length": 1, "properties": marked},
+            {"name": "__sequence_number", "dataType": "DECIMAL", "precision": 20, "scale": 0, "properties": sequence},
+        ]
+        text = json.dumps({"format": "PARQUET", "columns": columns})
+        exports.append({"export_id": len(exports), "table_name": table, "exported_at": TIMES[0], "dictionary_json": text})
+    return exports
+
+
 def _draw(rng: random.Random, pool: Draw, number: int = 0):
     if pool is ROW_NUMBER:
         return number

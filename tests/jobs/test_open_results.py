@@ -2,8 +2,10 @@
 
 import json
 from collections import defaultdict
+from itertools import product
 
 from tests.support import assert_same_rows, run_sql
+from tierforge import parse_config
 from tierforge.jobs import metrics, registry, registry_sql
 from tierforge.jobs.estate_sql import CURRENT_ITEMS, CURRENT_ORDERS
 
@@ -58,6 +60,28 @@ def test_written_documents_hold_every_layer_under_the_next_version(estate):
         for entry, layer in zip(document["layers"], own, strict=True):
             assert _as_assembled(entry).items() <= layer.items()
 
+    for file in files:
+        if not file.error_count:
+            parse_config(file.config_json, file.pipeline_id, file.environment)
+    if estate.name == "sample":
+        assert 0 < sum(file.error_count > 0 for file in files) < len(files)
+        _assert_nothing_is_lost(documents, estate.path)
+
+
+def _assert_nothing_is_lost(documents: dict, data_dir: str) -> None:
+    sql = """SELECT * FROM config_files WHERE version_status = 'current' QUALIFY json_valid(config_json) AND
+             row_number() OVER (PARTITION BY pipeline_id, environment ORDER BY version_number DESC) = 1"""
+    carried = set()
+    for old in run_sql(sql, data_dir).to_pylist():
+        document = documents.get((old["pipeline_id"], old["environment"]), {"layers": []})
+        for before, after in product(json.loads(old["config_json"])["layers"], document["layers"]):
+            for setting in ("expect_rules", "partition_cols"):
+                if before["name"] == after["name"] and before.get(setting):
+                    assert len(after[setting]) == len(before[setting])
+                    carried.add(setting)
+    assert len(carried) == 2
+    assert any("schema" in layer for document in documents.values() for layer in document["layers"])
+
 
 def _as_assembled(entry: dict) -> dict:
     mappings = entry.get("clean_rules") or entry.get("transformations", {}).get("mappings", [])

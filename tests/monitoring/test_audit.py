@@ -41,7 +41,7 @@ def test_a_comparison_is_stored_and_alerted_once_per_failing_group(spark, audit)
     for _ in range(2):
         audit.record_checks(compare_counts(silver, gold, ["plant"]), run, by=["plant"])
 
-    assert audit.reconciliations.read().count() == 3
+    assert audit.reconciliations().count() == 3
     subjects = [(f'[QA] Reconciliation FAILED — gold {{"plant":{plant}}}',) for plant in ('"b"', "null")]
     assert_rows(audit.alerts.read().select("subject"), subjects)
 

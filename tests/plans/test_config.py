@@ -65,7 +65,7 @@ def test_database_sources_and_entity_joins():
 
     _, pulled, joined = parse(BRONZE, heads, SILVER | {"dlt_mode": "bronze_join", "source": join}).layers
 
-    assert pulled.source == DatabaseSource("heads", "jdbc:x", "changed", timedelta(days=1), ("no",))
+    assert pulled.source == DatabaseSource("heads", "jdbc:x", "changed", timedelta(days=1))
     assert joined.source.entities[1] == Entity("heads", "heads", "t.no = heads.no", ("no",))
 
 
@@ -105,6 +105,11 @@ def test_all_problems_are_reported_together():
         (GOLD | {"join_sources": [{"alias": "a", "entity": "absent"}]}, "unknown layer 'absent'"),
         (GOLD | {"join_sources": [{"alias": "a", "entity": "raw"}, {"alias": "a", "entity": "b"}]}, "two tables"),
         (GOLD | {"sql_transform": {"file": "absent.sql"}}, "missing SQL file"),
+        (GOLD | {"expect_rules": [{"name": "r", "constraint": "false"}]}, "cannot honour the setting 'expect_rules'"),
+        (SILVER | {"custom_transforms": [{"fn": "tidy"}]}, "cannot honour the setting 'custom_transforms'"),
+        (SILVER | {"delete_condition": "true"}, "cannot honour the setting 'delete_condition'"),
+        (BRONZE | {"target": {}, "source": {"path": "x", "heder": False}}, "cannot honour the setting 'heder'"),
+        (BRONZE | {"target": {}, "source": {"path": "x", "options": {"quote": "'"}}}, "the option 'quote'"),
     ],
 )
 def test_illegal_layers_are_refused(layer, problem):

@@ -98,7 +98,7 @@ def test_a_view_stores_no_rows_and_follows_silver_in_every_session(spark, wareho
     sell(warehouse, (3, 30))
 
     assert not warehouse.is_stored("gold")
-    assert_rows(spark.table("gold"), [(1,), (2,), (3,)])
+    assert_rows(spark.table(warehouse.catalog.name_of("gold")), [(1,), (2,), (3,)])
     assert_rows(Warehouse(spark.newSession(), warehouse.root).read("gold"), [(1,), (2,), (3,)])
 
 
@@ -112,7 +112,7 @@ def test_a_copy_of_silver_is_refreshed_from_new_rows_alone_while_silver_only_gro
     built(warehouse, materialization="materialized_view")
     sell(warehouse, (3, 30))
     assert_rows(built(warehouse, materialization="materialized_view"), [(1, 10), (2, 20), (3, 30)])
-    assert warehouse.table("gold").version().metrics == {"numOutputRows": 1}
+    assert warehouse.table("gold").last_commit().metrics == {"numOutputRows": 1}
 
     delete_where(warehouse.table(SILVER), F.col("id") < 3)
     assert_rows(built(warehouse, materialization="materialized_view"), [(3, 30)])
@@ -132,7 +132,7 @@ def test_metrics_are_stored_definitions_and_views_that_follow_gold(spark, wareho
     publish_metrics([replace(total, filter="id < 0")], warehouse)
     sell(warehouse, (2, 30))
 
-    assert_rows(spark.table("metric_large"), [(2, 2)])
+    assert_rows(spark.table(warehouse.catalog.name_of("metric_large")), [(2, 2)])
     assert_rows(warehouse.read("metric_total"), [(None,)])
     definitions = warehouse.read("control.metric_definitions").select("metric_name", "dimensions", "metric_filter")
     assert_rows(definitions, [("total", [], "id < 0"), ("large", ["id"], "amount > 10")])

@@ -1,10 +1,11 @@
+import json
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, write_parquet
+from tests.support import assert_rows, frame, write_lines, write_parquet
 from tierforge import (
     BronzeLayer,
     ChangeSpec,
@@ -20,8 +21,9 @@ from tierforge import (
     PipelineRun,
     SilverLayer,
     Table,
+    parse_config,
 )
-from tierforge.plans.readiness import check_readiness
+from tierforge.plans.readiness import check_readiness, missing_from_catalog
 
 
 @pytest.fixture
@@ -36,8 +38,7 @@ def with_layers(config, *layers):
     return replace(config, layers=(*layers, *config.layers))
 
 
-def of_run(table, run, *columns):
-    rows = table.read()
+def of_run(rows, run, *columns):
     return rows.where(rows.run_group_id == run.run_group_id).select(*columns)
 
 
@@ -48,15 +49,15 @@ def test_each_run_logs_what_it_moved_and_reconciles_the_totals(warehouse, landin
 
     figures = ("stage", "rows_read", "rows_written", "rows_rejected")
     assert_rows(
-        of_run(first.audit.runs, first, *figures),
-        [("source_to_bronze", 4, 3, 1), ("bronze_to_silver", 3, 2, None), ("silver_to_gold", 2, 2, None)],
+        of_run(first.audit.runs.read(), first, *figures),
+        [("source_to_bronze", 4, 3, 1), ("bronze_to_silver", 3, 2, 0), ("silver_to_gold", 2, 2, None)],
     )
     assert_rows(
-        of_run(second.audit.runs, second, *figures),
-        [("source_to_bronze", 3, 3, 0), ("bronze_to_silver", 3, 1, None), ("silver_to_gold", 1, 2, None)],
+        of_run(second.audit.runs.read(), second, *figures),
+        [("source_to_bronze", 3, 3, 0), ("bronze_to_silver", 3, 1, 0), ("silver_to_gold", 1, 2, None)],
     )
     counts = ("source_path", "bronze_count", "silver_count", "silver_agg_count", "gold_count", "reconciliation_status")
-    assert_rows(of_run(second.audit.reconciliations, second, *counts), [(str(landing), 3, 2, 2, 2, "PASS")])
+    assert_rows(of_run(second.audit.reconciliations(), second, *counts), [(str(landing), 3, 2, 2, 2, "PASS")])
     assert not warehouse.count("control.pipeline_alerts")
 
 
@@ -64,7 +65,7 @@ def test_gold_carries_on_past_a_failure_and_alerts_on_it_and_on_mismatches(wareh
     states_seen = []
 
     def explode(_):
-        states_seen.extend(run.audit.reconciliations.read().select("gold_table", "reconciliation_status").collect())
+        states_seen.extend(run.audit.reconciliations().select("gold_table", "reconciliation_status").collect())
         raise ValueError("x" * 5_000)
 
     summary = GoldLayer("summary", "silver", "SELECT count(*) AS n FROM {silver_table}")
@@ -76,7 +77,7 @@ def test_gold_carries_on_past_a_failure_and_alerts_on_it_and_on_mismatches(wareh
         run.run()
 
     assert dict(states_seen) == {"summary": "FAIL", "broken": "PENDING", "copy": "PENDING"}
-    verdicts = of_run(run.audit.reconciliations, run, "gold_table", "count_diff_pct", "reconciliation_status")
+    verdicts = of_run(run.audit.reconciliations(), run, "gold_table", "count_diff_pct", "reconciliation_status")
     assert_rows(verdicts, [("summary", 50.0, "FAIL"), ("broken", None, "GOLD_FAILED"), ("copy", 0.0, "PASS")])
     failed = run.audit.runs.read().where("status = 'failed'")
     errors = failed.selectExpr("layer_name", "error_type", "length(error_message)")
@@ -95,7 +96,7 @@ def test_a_failed_bronze_layer_stops_its_silver_and_all_gold_but_no_other_feed(w
     with pytest.raises(PipelineFailed, match="guarded"):
         run.run()
 
-    logged = of_run(run.audit.runs, run, "layer_name", "status")
+    logged = of_run(run.audit.runs.read(), run, "layer_name", "status")
     assert_rows(logged, [("guarded", "failed"), ("bronze", "success"), ("silver", "success")])
     assert not warehouse.table("copy").exists()
 
@@ -145,8 +146,28 @@ def test_a_readiness_check_finds_what_would_fail_and_writes_nothing(warehouse, l
     assert blocking == {"waiting": False, "miskeyed": True, "misspelt": True}
     assert {f.layer for f in findings if "not been loaded" in f.message} == {"waiting", "miskeyed", "misspelt", "copy"}
     assert not warehouse.has("copy")
+    assert missing_from_catalog(config, warehouse) == ["copy"]
 
 
 def test_dependents_come_in_load_order_however_they_are_named(config):
     extended = with_layers(config, GoldLayer("raw", "bronze"))
     assert [layer.name for layer in extended.with_dependents(["copy", "silver"])] == ["silver", "copy"]
+
+
+def test_a_config_with_csv_headers_another_separator_and_a_table_source(spark, warehouse, landing):
+    write_lines(landing / "1.csv", "id;at;memo", '1;2024-01-01T10:00:00;"a;b"', "2;2024-01-01 10:00:00.123;c,d", "3;soon;e")
+    warehouse.attach("rates", frame(spark, "id int, rate int", [(1, 5), (2, 6)]))
+    bronze, files = {"layer_type": "dlt", "dlt_mode": "bronze"}, {"format": "csv", "path": str(landing), "options": {"sep": ";"}}
+    layers = [
+        bronze | {"name": "raw", "source": files, "schema": {"fields": {"id": "int", "at": "timestamp_ntz"}}},
+        bronze | {"name": "pulled", "source": {"type": "table", "table_name": "rates"}},
+        {"name": "timed", "layer_type": "dlt", "load_type": "delta", "source": {"table_name": "raw"}, "sequence_by": "at"},
+        {"name": "rated", "layer_type": "spark", "sql_transform": {"query": "SELECT at, memo, rate FROM timed JOIN pulled USING (id)"}},
+    ]
+    config = parse_config(json.dumps({"pipeline_id": "p", "environment": "qa", "layers": layers}), "p", "qa")
+
+    run = PipelineRun(config, warehouse).run()
+
+    ten = datetime(2024, 1, 1, 10)
+    assert_rows(warehouse.read("rated"), [(ten, "a;b", 5), (ten.replace(microsecond=123_000), "c,d", 6)])
+    assert_rows(run.audit.runs.read().where("layer_name = 'timed'").select("rows_written", "rows_rejected"), [(2, 1)])

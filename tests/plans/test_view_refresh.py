@@ -6,7 +6,7 @@ import pytest
 
 from tests.operators.feeds import SCHEMA, SPEC, random_feed
 from tests.support import assert_rows, frame
-from tierforge import ChangeSpec, ConfigError, GoldLayer, build_gold
+from tierforge import ConfigError, GoldLayer, build_gold
 from tierforge.plans.gold import gold_rows
 from tierforge.streaming.capture import extend_history, upsert_changes
 
@@ -15,7 +15,6 @@ RENAMED = replace(
     COPY,
     query="SELECT nullif(key, 0) AS code, at AS changed_at FROM {silver_table} WHERE amount IS DISTINCT FROM 1",
     row_by_row=True,
-    merge_keys=("code",),
 )
 NARROW = "key int, at int, amount int"
 
@@ -25,26 +24,12 @@ NARROW = "key int, at int, amount int"
     [(COPY, upsert_changes), (COPY, extend_history), (RENAMED, upsert_changes)],
     ids=["current", "history", "renamed"],
 )
-def test_a_view_follows_updates_and_deletes_of_a_large_source(spark, warehouse, as_if_large, layer, apply):
+def test_a_view_follows_updates_and_deletes_of_its_source(spark, warehouse, layer, apply):
     feed = random_feed(5, count=40)
-    for batch in (feed[:30], feed[30:33], feed[33:36]):
+    for batch in (feed[:30], feed[30:]):
         apply(warehouse.table("silver"), SPEC, frame(spark, SCHEMA, batch).repartition(4))
         build_gold(layer, warehouse)
         assert_rows(warehouse.read("gold"), gold_rows(layer, warehouse).collect())
-    assert warehouse.table("gold").version().operation == "MERGE"
-
-
-@pytest.mark.parametrize("layer", [COPY, RENAMED], ids=["copy", "renamed"])
-def test_a_refresh_leaves_the_files_of_unchanged_rows_alone(spark, warehouse, as_if_large, layer):
-    spec = ChangeSpec(("key",), ("at",), delete_condition="amount IS NULL")
-    files = []
-    for batch in ([(key, 1, 0) for key in range(100)], [(0, 2, 0), (1, 2, 1), (2, 2, None)]):
-        upsert_changes(warehouse.table("silver"), spec, frame(spark, NARROW, batch).repartition(4))
-        build_gold(layer, warehouse)
-        files.append(set(warehouse.read("gold").inputFiles()))
-
-    assert files[0] & files[1]
-    assert_rows(warehouse.read("gold"), gold_rows(layer, warehouse).collect())
 
 
 def test_appended_rows_are_mapped_once_and_other_views_still_see_all_rows(spark, warehouse):
@@ -53,11 +38,11 @@ def test_appended_rows_are_mapped_once_and_other_views_still_see_all_rows(spark,
     build_gold(GoldLayer("everything", "silver", materialization="view"), warehouse)
     for rows in ([(1, 1, 0)], [(2, 1, 1), (3, 1, 0)]):
         silver.append(frame(spark, NARROW, rows))
-        build_gold(replace(RENAMED, merge_keys=()), warehouse)
+        build_gold(RENAMED, warehouse)
 
     assert_rows(warehouse.read("gold"), [(1, 1), (1, 1), (3, 1)])
     assert warehouse.table("gold").metrics_since(0) == {"numOutputRows": 3}
-    assert spark.table("everything").count() == 4
+    assert spark.table(warehouse.catalog.name_of("everything")).count() == 4
 
 
 def test_a_source_that_was_loaded_afresh_is_copied_afresh(spark, warehouse):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, files_below, frame
 from tierforge import ConfigError, Registry
 from tierforge.registry.generator import delete_condition
-from tierforge.registry.store import RULE_SCHEMA
 
 REQUESTS = """
     request_id bigint, submitted_at timestamp_ntz, pipeline_name string, table_name string, source_path string,
@@ -53,7 +52,8 @@ def test_registration_records_refusals_and_a_newer_export_resets_only_the_status
     registry.register(frame(spark, REQUESTS, requests), frame(spark, EXPORTS, exports), "qa", day(2))
 
     status = ("table_name", "landing_id", "created_at", "is_processed", "registration_error")
-    assert_rows(registry.refusals.read().select("pipeline_name", "error_code"), [("bad", "bad_load_type")])
+    assert_rows(registry.errors.read().select("pipeline_id", "error_code"), [("bad", "bad_load_type")])
+    assert_rows(registry.audit.alerts.read().select("subject"), [("[QA] Registration refused at 'validate onboarding' — bad",)])
     assert_rows(registry.unreadable_exports.read().select("export_id"), [(3,)])
     assert_rows(registry.versions.read().select("pipeline_id", "version_status"), [("good", "current")])
     assert_rows(
@@ -68,19 +68,15 @@ def test_registration_records_refusals_and_a_newer_export_resets_only_the_status
     )
 
 
-def test_registering_again_replaces_the_layers_and_a_long_config_continues_in_parts(spark, registry):
+def test_registering_again_replaces_the_layers_unless_the_new_ones_cannot_run(spark, registry):
     exports = frame(spark, EXPORTS, [(1, day(1), "T", DICTIONARY)])
-    for number, silver in ((2, "old"), (3, "new")):
+    for number, silver in ((2, "old"), (3, "new"), (4, "no such name")):
         requests = frame(spark, REQUESTS, [(1, day(1), "p", "T", "T/", "scd2", silver)])
         registry.register(requests, exports, "qa", day(number))
     assert_rows(registry.definitions.read().select("layer_name"), [("p_t_bronze",), ("p_new_silver",), ("p_t_gold",)])
-    whole = registry.current_config("p", "qa")
-
-    files = registry.publish(registry.definitions.read(), frame(spark, RULE_SCHEMA, []), day(4), layers_per_file=1)
-
-    assert files.count() == 3
-    assert registry.current_config("p", "qa").layers[:2] == whole.layers[:2]
-    assert len(registry.current_config("p", "qa").layers) == 3
+    assert registry.current_config("p", "qa").version_number == 2
+    assert_rows(registry.errors.read().select("step", "error_code"), [("validate definitions", "bad_name")])
+    assert_rows(registry.registrations.read().select("version_number", "layer_count"), [(1, 3), (2, 3)])
 
 
 def test_an_unknown_environment_is_refused(spark, registry):
@@ -126,14 +122,19 @@ def test_the_sweep_moves_old_files_but_not_current_or_recent_ones(registry, fold
     assert len(files_below(folder)) == 4
 
 
-def test_a_name_in_the_data_cannot_lead_out_of_the_config_folder(spark, registry, folder):
-    requests = frame(spark, REQUESTS, [(1, day(1), "../../escape", "T", "T/", "full", None)])
-    registry.register(requests, frame(spark, EXPORTS, [(1, day(1), "T", DICTIONARY)]), "qa", day(2))
-    assert [path.partition("/")[0] for path in files_below(folder)] == ["unusable_names"]
+def test_odd_names_stay_inside_the_config_folder_and_are_found_again(spark, registry, folder):
+    names = ["../../escape", "p" * 300, "_hidden", "é ~*"]
+    requests = frame(spark, REQUESTS, [(1, day(1), name, "T", "T/", "full", None) for name in names])
+    registry.register(requests, frame(spark, EXPORTS, [(1, day(1), "T", DICTIONARY)]), "qa", day(2), gates=())
+
+    assert [path.partition("/")[0] for path in files_below(folder)] == ["configs"] * 4
+    assert_rows(registry.config_files().select("pipeline_id", "version_status"), [(name, "current") for name in names])
+    assert registry.current_config("p" * 300, "qa").version_number == 1
 
 
 def test_delete_conditions_become_sql(spark):
-    as_written = ["op != 'D'", "op = 'D' AND n = 1", "gone = true", "n = 1", "op IN ('D', 'X')"]
-    expected = {"op=D": "op = 'D'", "D": "detected", None: "detected"} | {text: text for text in as_written}
+    as_written = ["op != 'D'", "op = 'D' AND n = 1", "gone IS true", "n <= 1", "op LIKE 'D%'", "op = ''"]
+    repaired = {"op=D": "op = 'D'", "op = 'D": "op = 'D'", "/BIC/FLAG=X": "`/BIC/FLAG` = 'X'", 'n="o\'k"': "n = 'o''k'"}
+    expected = repaired | {"D": "detected", None: "detected"} | {text: text for text in as_written}
     settings = frame(spark, "setting string", [(text,) for text in expected])
     assert_rows(settings.select("setting", delete_condition(F.col("setting"), F.lit("detected"))), expected.items())

@@ -1,9 +1,10 @@
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrameReader
 
 from tests.support import assert_rows, frame
-from tierforge import BronzeLayer, ColumnRule, DatabaseSource, load_bronze
+from tierforge import BronzeLayer, ColumnRule, DatabaseSource, load_bronze, parse_config
 
 SCHEMA = "id int, changed timestamp_ntz"
 
@@ -18,7 +19,7 @@ def day(number):
 
 
 def test_the_lookback_catches_slightly_late_rows_and_stores_none_twice(warehouse):
-    source = DatabaseSource("source", watermark="changed", lookback=timedelta(days=2), keys=("id",))
+    source = DatabaseSource("source", watermark="changed", lookback=timedelta(days=2), row_id=("id",))
     layer = BronzeLayer("pulled", source)
     first = [(1, day(9)), (2, day(10)), (3, None)]
     caught, missed = [(4, day(9)), (1, day(11))], [(5, day(8)), (6, None)]
@@ -28,6 +29,14 @@ def test_the_lookback_catches_slightly_late_rows_and_stores_none_twice(warehouse
         assert_rows(pull(warehouse, layer, first + caught + missed), first + caught)
 
 
+def test_business_keys_do_not_merge_different_changes_of_one_instant(warehouse):
+    source = {"type": "table", "table_name": "source", "incremental_strategy": {"watermark_column": "changed"}}
+    entry = {"name": "pulled", "layer_type": "dlt", "dlt_mode": "bronze", "source": source, "keys": ["id"]}
+    (layer,) = parse_config(json.dumps({"pipeline_id": "p", "environment": "qa", "layers": [entry]}), "p", "qa").layers
+    warehouse.attach("source", frame(warehouse.spark, f"{SCHEMA}, state string", [(1, day(1), state) for state in "aab"]))
+    assert_rows(load_bronze(layer, warehouse).read().select("state"), [("a",), ("b",)])
+
+
 def test_without_a_mark_everything_is_fetched_and_compared(warehouse):
     layer = BronzeLayer("pulled", DatabaseSource("source"), (ColumnRule("load_id", "uuid()"),))
     pull(warehouse, layer, [(1, None)])

@@ -84,3 +84,19 @@ def test_inference_looks_at_every_value_and_hints_override_it(spark):
     assert schema.simpleString() == (
         "struct<a:bigint,b:double,c:string,__timestamp:timestamp_ntz,f:int,e:string,only_hinted:date>"
     )
+
+
+def test_inference_keeps_every_key_even_if_only_case_tells_them_apart(spark):
+    wide = lines(spark, json.dumps({f"k{number}": number for number in range(2_100)}))
+    assert len(schema_from_profile(profile_json(wide, "line", schema_hints({})), schema_hints({}))) == 2_100
+
+    cased, hints = lines(spark, '{"name":"a","Name":1,"name_2":true}'), schema_hints({"name": "string"})
+    decoded = decode_json(cased, "line", schema_from_profile(profile_json(cased, "line", hints), hints))
+    assert_rows(decoded.select("name", "Name_3", "name_2", "_rescued_data"), [("a", 1, True, None)])
+
+
+def test_rare_json_is_judged_right_in_a_session_with_default_settings(spark):
+    texts = ['{"n":1,"extra":{"k":1,"k":2}}', '{"n":10000000000000000001.0}', '{"n": 10000000000000000001 }']
+    texts.append('{"n":1},{"_end_of_text":true}] junk')
+    decoded = decode_json(lines(spark.newSession(), *texts), "line", schema_hints({"n": "decimal(20,0)"}))
+    assert_rows(decoded.select("n", "_corrupt_record"), [(1, None), (None, None), (10**19 + 1, None), (None, texts[3])])

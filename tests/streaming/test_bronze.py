@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import assert_rows, files_below, write_lines, write_parquet
+from tests.support import assert_rows, files_below, frame, write_lines, write_parquet
 from tierforge import (
     BronzeLayer,
     ColumnRule,
@@ -19,7 +19,7 @@ from tierforge import (
 )
 from tierforge.operators.expectations import expectation_totals
 from tierforge.session import utc_now
-from tierforge.sources.archive import file_totals
+from tierforge.sources.archive import LAYER_DEFINITIONS, file_totals
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -37,7 +37,7 @@ def test_each_file_is_taken_once_however_old_it_is(warehouse, landing):
         bronze = load_bronze(layer_over(landing), warehouse)
 
     assert_rows(bronze.read().selectExpr("n", "_ingestion_time IS NOT NULL"), [(1, True), (1, True), (2, True)])
-    assert bronze.version().number == 2
+    assert bronze.last_commit().number == 2
 
 
 @pytest.mark.parametrize("writes_before_crash", [0, 1, 2, 3])
@@ -99,6 +99,14 @@ def test_new_columns_are_rescued_until_a_hint_admits_them(warehouse, landing):
     assert_rows(bronze.read().select("n", "colour", "_rescued_data"), expected)
 
 
+def test_a_later_run_opens_no_old_file(warehouse, landing):
+    write_parquet(landing / "1.parquet", n=[1])
+    load_bronze(layer_over(landing), warehouse)
+    write_lines(landing / "1.parquet", "made-up damage, which any attempt to read the footer would meet")
+    write_parquet(landing / "2.parquet", n=[2])
+    assert_rows(load_bronze(layer_over(landing), warehouse).read().select("n"), [(1,), (2,)])
+
+
 def test_a_column_that_changes_type_is_converted_or_rescued(warehouse, tmp_path):
     landing = tmp_path / "with space [x]"
     write_parquet(landing / "1.parquet", n=[1])
@@ -167,7 +175,7 @@ def test_expectations_see_cleaned_values_and_count_each_dropped_row_once(warehou
     bronze = load_bronze(layer, warehouse)
     assert_rows(bronze.read().select("n"), [(1,), (1,), (9,)])
     assert_rows(expectation_totals(bronze.history()), [("positive", 3, 2, 3), ("set", 4, 1, 3), ("small", 3, 2, 3)])
-    assert bronze.version().metrics["numRejectedRows"] == 2
+    assert bronze.last_commit().metrics["numRejectedRows"] == 2
 
 
 def test_a_failed_expectation_writes_nothing_and_leaves_the_input_to_be_read(warehouse, landing):
@@ -196,3 +204,18 @@ def test_files_are_archived_only_once_ingested_and_after_the_wait(warehouse, lan
         bronze = load_bronze(layer, warehouse, now=utc_now() + timedelta(days=8))
     assert files_below(landing) == ["T/resend/unread.parquet", *(f"_archive/T/{name}" for name in names)]
     assert bronze.read().count() == warehouse.count(layer.archive_log_name) == 2
+
+
+def test_a_file_stays_until_every_registered_reader_of_its_folder_has_it(spark, warehouse, landing):
+    for name in ("own", "shared"):
+        write_parquet(landing / f"T/{name}/1.parquet", n=[1])
+    readers = [("bronze", "other", f"{landing}/T/shared/")]
+    warehouse.attach(LAYER_DEFINITIONS, frame(spark, "dlt_mode string, target_table string, source_path string", readers))
+    eager = replace(layer_over(landing / "T"), archive_after=timedelta(0))
+
+    load_bronze(eager, warehouse)
+    assert files_below(landing / "T") == ["shared/1.parquet"]
+
+    load_bronze(replace(layer_over(landing / "T/shared"), name="other", ledger=FileLedger()), warehouse)
+    load_bronze(eager, warehouse)
+    assert files_below(landing / "T") == []

@@ -12,11 +12,11 @@ from tierforge import (
     Entity,
     EntityJoin,
     SilverLayer,
+    Table,
     Warehouse,
     WriteRefused,
     load_silver,
 )
-from tierforge.tables.versions import Versions
 from tierforge.tables.writes import delete_where
 
 SCHEMA = "key int, at int, op string"
@@ -41,26 +41,35 @@ def test_each_mode_survives_a_crash_right_after_its_write(warehouse, monkeypatch
     land(warehouse, FIRST)
     load_silver(layer, warehouse)
     land(warehouse, SECOND)
-    publish = Versions.publish
+    publish = Table._publish
 
     def publish_and_crash(*args):
         publish(*args)
         raise OSError("crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(Versions, "publish", publish_and_crash)
+        patch.setattr(Table, "_publish", publish_and_crash)
         load_silver(layer, warehouse)
 
     silver = load_silver(layer, warehouse)
     assert_rows(silver.read(), HELD[mode])
-    assert silver.version().number == 2
+    assert silver.last_commit().number == 2
+    assert silver.metrics_since(0)["numRejectedRows"] == {"snapshot": 0, "delta": 1}.get(mode, 2)
 
 
 def test_rewriting_bronze_does_not_deliver_its_rows_again(warehouse):
     land(warehouse, FIRST)
     load_silver(SilverLayer("silver", "bronze"), warehouse)
     delete_where(warehouse.table("bronze"), F.col("key") == 1)
-    assert_rows(load_silver(SilverLayer("silver", "bronze"), warehouse).read(), FIRST)
+    land(warehouse, SECOND)
+    assert_rows(load_silver(SilverLayer("silver", "bronze"), warehouse).read(), FIRST + SECOND)
+
+
+def test_a_new_silver_starts_from_the_rows_that_bronze_has_now(warehouse):
+    land(warehouse, FIRST)
+    delete_where(warehouse.table("bronze"), F.col("key") == 1)
+    land(warehouse, SECOND)
+    assert_rows(load_silver(SilverLayer("silver", "bronze"), warehouse).read(), FIRST[1:] + SECOND)
 
 
 @pytest.mark.parametrize("mode", ["upsert", "history"])
@@ -78,6 +87,15 @@ def test_mappings_decide_order_and_deletes(warehouse):
     assert_rows(load_silver(SilverLayer("silver", "bronze", "upsert", SPEC, mappings), warehouse).read(), [(2, 9, "I")])
 
 
+def test_mappings_decide_order_and_deletes_in_a_join_too(warehouse):
+    land(warehouse, [(1, 1, "I"), (1, None, "d"), (2, 1, "d"), (2, None, "i")], "lines")
+    land(warehouse, [(2, 4, "I")], "heads")
+    join = EntityJoin((Entity("lines", "l"), Entity("heads", "h", "l.key = h.key", keys=("key",))))
+    mappings = (ColumnRule("op", "upper(op)"), ColumnRule("at", "coalesce(at, 9)"), ColumnRule("lag", "at - h_at"))
+    silver = load_silver(SilverLayer("joined", join, "upsert", SPEC, mappings), warehouse)
+    assert_rows(silver.read(), [(2, 9, "I", 2, 4, "I", 5)])
+
+
 def test_a_late_partner_reaches_rows_that_were_joined_before(warehouse):
     entities = (Entity("lines", "l"), Entity("heads", "h", "l.key = h.key", keys=("key",)))
     layer = SilverLayer("joined", EntityJoin(entities, "left", ("l.key", "h.at")), "upsert", SPEC)
@@ -88,6 +106,10 @@ def test_a_late_partner_reaches_rows_that_were_joined_before(warehouse):
     land(warehouse, [(1, 7, "I"), (1, 8, "D")], "heads")
     assert_rows(load_silver(layer, warehouse).read(), [(1, 8)])
 
+    land(warehouse, [(3, 1, "I")], "lines")
+    assert_rows(load_silver(layer, warehouse).read(), [(1, 8), (3, None)])
+    assert +warehouse.table("joined").metrics_since(2) == {"numTargetRowsInserted": 1}
+
 
 @pytest.mark.parametrize("change", [{"mode": "history"}, {"changes": replace(SPEC, keys=("op",))}], ids=["mode", "key"])
 def test_a_loaded_layer_cannot_change_its_meaning(warehouse, change):

@@ -1,17 +1,17 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support import assert_rows, frame
-from tierforge import Table, WriteRefused
+from tierforge import Table, WriteConflict, WriteRefused
 from tierforge.operators.merge import delete
 from tierforge.session import concurrently
-from tierforge.tables import table as table_module
 from tierforge.tables.scratch import materialize
-from tierforge.tables.versions import Batch
+from tierforge.tables.table import Batch
 from tierforge.tables.writes import delete_where
 
 
@@ -74,7 +74,7 @@ def test_a_failed_write_leaves_no_trace(spark, table):
         table.append(spark.range(100, numPartitions=4).where("id < 99 OR raise_error('midway') IS NULL"))
 
     assert_rows(table.read(), [(0,)])
-    assert table.version().number == 1
+    assert table.last_commit().number == 1
 
 
 def test_tasks_that_die_halfway_neither_repeat_rows_nor_count_them_twice(spark, table):
@@ -86,7 +86,7 @@ def test_tasks_that_die_halfway_neither_repeat_rows_nor_count_them_twice(spark,
     table.append(spark.range(1_000, numPartitions=2).mapInArrow(die_once, "id bigint"))
 
     assert_rows(table.read(), [(number,) for number in range(1_000)])
-    assert table.version().metrics == {"numOutputRows": 1_000}
+    assert table.last_commit().metrics == {"numOutputRows": 1_000}
 
 
 def test_concurrent_appends_all_arrive(spark, table):
@@ -95,48 +95,29 @@ def test_concurrent_appends_all_arrive(spark, table):
     assert_rows(table.history().select("commit_version"), [(n,) for n in range(1, 9)])
 
 
-def test_a_rewrite_that_another_writer_overtakes_is_done_again(spark, table):
+def test_a_rewrite_that_another_writer_overtakes_fails_and_loses_nothing(spark, table):
     table.append(numbers(spark, 1, 2))
 
     def revise(stored):
-        if table.version().number == 1:
+        if table.last_commit().number == 1:
             Table(spark, table.path).append(numbers(spark, 1, 3))
         return delete(stored, F.col("n") == 1)
 
-    table.rewrite(lambda stored: stored, revise)
+    with pytest.raises(WriteConflict):
+        table.rewrite(revise)
+    table.rewrite(revise)
     assert_rows(table.read(), [(2,), (3,)])
     assert not list(Path(table.path).glob("_draft*"))
 
 
-def test_added_rows_can_be_told_only_until_earlier_files_change(spark, table):
-    table.append(numbers(spark, 1))
-    table.append(numbers(spark, 2))
-    assert_rows(table.read_added(1, table.version()), [(2,)])
-    assert_rows(table.read_added(2, table.version()), [])
-
-    table.overwrite(numbers(spark, 3))
-    assert table.read_added(2, table.version()) is None
-
-
-def test_obsolete_files_are_those_that_no_kept_version_reads(spark, table, as_if_large):
-    table.append(spark.range(2, numPartitions=2))
-    table.append(spark.range(2, 3, numPartitions=1))
-    before = set(table.read().inputFiles())
-    delete_where(table, F.col("id") == 0)
-
-    (replaced,) = before - set(table.read().inputFiles())
-    assert [Path(row.path) for row in table.obsolete_files(keep_versions=1).collect()] == [Path(replaced)]
-    assert_rows(table.obsolete_files(keep_versions=2), [])
-
-
-def test_a_log_of_many_small_appends_is_folded(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_TABLE_FOLDERS", 3)
-    for n in range(5):
-        table.append(numbers(spark, n))
+def test_the_current_rows_are_one_plain_parquet_folder(spark, table):
+    table.append(numbers(spark, 1, 2))
+    delete_where(table, F.col("n") == 1)
+    table.append(numbers(spark, 3))
 
-    assert len(table.version().paths) <= 3
-    assert_rows(table.read(), [(n,) for n in range(5)])
-    assert +table.metrics_since(0) == {"numOutputRows": 5}
+    assert sorted(pq.read_table(table.location(table.last_commit()))["n"].to_pylist()) == [2, 3]
+    (superseded,) = table.superseded_folders()
+    assert not any(superseded in path for path in table.read().inputFiles())
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):

@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, frame
 from tierforge import WriteRefused
+from tierforge.operators.merge import upsert
 from tierforge.tables import writes
+from tierforge.tables.scratch import materialize
 
 SCHEMA = "key string, mark int"
 
@@ -27,7 +29,7 @@ def test_the_mark_is_exact_in_the_hour_that_clocks_repeat(spark, table, configur
     assert table.read().count() == 1
 
 
-def test_a_merge_takes_each_keys_newest_row_and_never_matches_null_keys(spark, table, any_size):
+def test_a_merge_takes_each_keys_newest_row_and_never_matches_null_keys(spark, table):
     writes.merge_newer(table, frame(spark, SCHEMA, [("a", 1), ("b", 2), (None, 2)]), "mark", ["key"])
     later = frame(spark, SCHEMA, [("a", 3), ("a", 4), ("b", 1), ("c", 3), (None, 3)])
     writes.merge_newer(table, later, "mark", ["key"])
@@ -37,7 +39,7 @@ def test_a_merge_takes_each_keys_newest_row_and_never_matches_null_keys(spark, t
     assert_rows(table.read(), [("a", 4), ("b", 2), ("c", 3), (None, 2), (None, 3)])
 
 
-def test_a_delete_spares_rows_with_an_unknown_condition(spark, table, any_size):
+def test_a_delete_spares_rows_with_an_unknown_condition(spark, table):
     table.append(frame(spark, SCHEMA, [("a", 1), ("a", None), (None, 1), ("b", 1), ("b", 1)]))
     for _ in range(2):
         writes.delete_where(table, F.expr("key = 'a' AND mark = 1"))
@@ -46,40 +48,38 @@ def test_a_delete_spares_rows_with_an_unknown_condition(spark, table, any_size):
     assert +table.metrics_since(1) == {"numTargetRowsDeleted": 1}
 
 
-def test_a_large_table_rewrites_only_the_files_that_change(spark, table, as_if_large):
-    table.append(frame(spark, SCHEMA, [("cold", 1)]))
-    cold_files = set(table.read().inputFiles())
-    table.append(frame(spark, SCHEMA, [("warm", 1), ("gone", 1)]))
+def test_a_small_batch_shuffles_none_of_the_untouched_rows(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 20_000})
+    stored = materialize(spark.range(50_000).selectExpr("string(id) AS key", "1 AS mark"))
+    merged = upsert(stored, materialize(frame(spark, SCHEMA, [("7", 2), ("new", 2)])), ["key"])
 
-    writes.upsert_into(table, frame(spark, SCHEMA, [("warm", 2)]), ["key"])
-    writes.upsert_into(table, frame(spark, SCHEMA, [("new", 1)]), ["key"])
-    writes.delete_where(table, F.col("key") == "gone")
+    plan = final_plan(merged, capsys)
+    untouched = plan[plan.rindex("BroadcastHashJoin") :]
+    assert "LeftAnti" in untouched and "Exchange hashpartitioning" not in untouched
+    assert_rows(merged.groupBy("_action").count(), [(None, 49_999), ("updated", 1), ("inserted", 1)])
 
-    assert_rows(table.read(), [("cold", 1), ("warm", 2), ("new", 1)])
-    assert cold_files < set(table.read().inputFiles())
 
-
-def test_a_file_that_was_replaced_never_comes_back_with_its_folder(spark, table, as_if_large):
+def test_deleted_rows_never_come_back(spark, table):
     table.append(spark.range(4, numPartitions=4))
     for gone, remaining in ([0], [1, 2, 3]), ([9], [1, 2, 3]), ([1], [2, 3]), ([2, 3], []):
         writes.delete_where(table, F.col("id").isin(gone))
         assert_rows(table.read(), [(number,) for number in remaining])
 
 
-def test_an_update_needs_its_condition_and_a_partner(spark, table, any_size):
+def test_an_update_needs_its_condition_and_a_partner(spark, table):
     table.append(frame(spark, SCHEMA, [("a", 1), ("a", 9), ("b", 1), (None, 1)]))
     partners = frame(spark, "key string, bonus int", [("a", 10), (None, 20)])
     writes.update_where(table, F.col("mark") < 5, {"mark": F.expr("mark + bonus")}, partners, on=["key"])
     assert_rows(table.read(), [("a", 11), ("a", 9), ("b", 1), (None, 1)])
 
 
-def test_a_scope_with_rows_is_replaced_only_on_request(spark, table, any_size):
+def test_a_scope_with_rows_is_replaced_only_on_request(spark, table):
     writes.replace_scopes(table, frame(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 1)]), ["key"])
     incoming = frame(spark, SCHEMA, [("a", 3), ("c", 1)])
 
     with pytest.raises(WriteRefused, match="already has rows"):
         writes.replace_scopes(table, incoming, ["key"])
-    assert table.version().number == 1
+    assert table.last_commit().number == 1
 
     assert_rows(writes.replace_scopes(table, incoming, ["key"], overwrite=True), [("a", 2)])
     writes.replace_scopes(table, incoming, ["key"], overwrite=True)

@@ -23,6 +23,7 @@ NOON = datetime(2024, 1, 1, 12)
 @pytest.fixture
 def cli(spark, warehouse, landing, tmp_path):
     places = ["--warehouse", warehouse.root, "--registry", tmp_path / "registry", "--landing-root", landing]
+    places += ["--namespace", f"cli_{tmp_path.name}"]
     return lambda *command: main([*map(str, places), *map(str, command)], spark)
 
 
@@ -61,7 +62,7 @@ def test_onboard_register_and_run(cli, warehouse, landing, tmp_path, caplog, cap
     (tmp_path / "registry/sql_files").mkdir()
     (tmp_path / "registry/sql_files/report.sql").write_text(
         """SELECT items.`/X/NAME` AS name, count(*) AS texts
-           FROM {silver_table} items JOIN itemtexts USING (ID) GROUP BY ALL"""
+           FROM {silver_table} items JOIN item_texts USING (ID) GROUP BY ALL"""
     )
     assert cli("check", "sales", "qa") == 0
 
@@ -76,7 +77,7 @@ def test_onboard_register_and_run(cli, warehouse, landing, tmp_path, caplog, cap
     assert_rows(warehouse.read(gold), [("screw", 2)])
 
     assert cli("run", "sales", "qa", "--reload", "lake_qa.demo_silver.sales_item_texts_silver") == 0
-    assert warehouse.table(gold).version().number == 1
+    assert warehouse.table(gold).last_commit().number == 1
     assert_rows(warehouse.read(gold), [("screw", 2)])
 
     assert cli("show", gold) == cli("show", f"SELECT upper(name) FROM {gold}") == cli("purge-configs") == 0

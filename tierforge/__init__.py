@@ -19,6 +19,7 @@ from tierforge.plans.layers import (
 )
 from tierforge.plans.metrics import publish_metrics
 from tierforge.plans.runner import PipelineRun
+from tierforge.registry.generator import Conventions
 from tierforge.registry.store import Registry
 from tierforge.session import build_session
 from tierforge.sources.archive import FileLedger
@@ -35,6 +36,7 @@ __all__ = [
     "ChangeSpec",
     "ColumnRule",
     "ConfigError",
+    "Conventions",
     "CustomTransform",
     "DatabaseSource",
     "Entity",

@@ -11,15 +11,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.errors import ConfigError, TierforgeError
+from tierforge.functions.basic import instant
 from tierforge.plans.gold import gold_rows
 from tierforge.plans.layers import ENVIRONMENTS, GoldLayer
-from tierforge.plans.readiness import check_readiness
+from tierforge.plans.readiness import check_readiness, missing_from_catalog
 from tierforge.plans.runner import PipelineRun
 from tierforge.registry.dictionaries import TRACKING_NAMESPACE
+from tierforge.registry.generator import Conventions
 from tierforge.registry.onboarding import DEFAULT_LANDING_ROOT
 from tierforge.registry.store import Registry
 from tierforge.registry.versions import DEFAULT_RETENTION
-from tierforge.session import build_session
+from tierforge.session import build_session, utc_now
 from tierforge.tables.warehouse import TABLE_NAME, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit status: 1 if a config was refused or a layer failed."""
     options = _parser().parse_args(argv)
     spark = spark or build_session(f"tierforge {options.command}", dict(options.conf))
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.namespace)
     registry = Registry(warehouse, options.registry, options.landing_root, options.tracking_namespace)
     try:
         options.action(options, warehouse, registry)
@@ -54,12 +56,15 @@ def onboard(options: argparse.Namespace, warehouse: Warehouse, registry: Registr
 
 
 def register(options: argparse.Namespace, warehouse: Warehouse, registry: Registry) -> None:
-    """Generate and publish configs from the stored settings and the source dictionaries."""
+    """Generate and publish configs from the stored settings and the dictionaries; refuse faulty pipelines."""
     settings = registry.settings.read()
     if options.pipeline:
         settings = settings.where(F.col("pipeline_name").isin(options.pipeline))
     exports = warehouse.spark.read.parquet(options.dictionaries)
-    registry.register(settings, exports, options.environment, catalog=options.catalog, overwrite=options.overwrite)
+    now, conventions = utc_now(), Conventions(options.catalog, tie_breakers=tuple(options.tie_breaker))
+    registry.register(settings, exports, options.environment, now, conventions, options.overwrite)
+    if errors := registry.errors.read().where(F.col("found_at") == instant(now)).count():
+        raise ConfigError([f"pipelines were refused for {errors} error(s); see control.registration_errors"])
 
 
 def add_config(options: argparse.Namespace, _: Warehouse, registry: Registry) -> None:
@@ -69,7 +74,10 @@ def add_config(options: argparse.Namespace, _: Warehouse, registry: Registry) ->
 
 def check(options: argparse.Namespace, warehouse: Warehouse, registry: Registry) -> None:
     """Check a pipeline's current config against its folders and tables, without loading anything."""
-    findings = check_readiness(registry.current_config(options.pipeline_id, options.environment), warehouse)
+    config = registry.current_config(options.pipeline_id, options.environment)
+    findings = check_readiness(config, warehouse)
+    for name in missing_from_catalog(config, warehouse):
+        logger.warning("'%s' is not in the catalog", name)
     for layer, message, blocks in findings:
         if not blocks:
             logger.warning("'%s' %s", layer, message)
@@ -104,6 +112,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierforge", description="Bronze, silver and gold pipelines on Spark.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
+    parser.add_argument("--namespace", default="", help="begins the names of the warehouse's schemas in the catalog")
     parser.add_argument("--registry", help="the folder of configs and SQL files; by default inside the warehouse")
     parser.add_argument("--landing-root", default=DEFAULT_LANDING_ROOT, help="where relative source paths start")
     parser.add_argument("--tracking-namespace", default=TRACKING_NAMESPACE, help="marks change-tracking columns")
@@ -124,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     registering.add_argument("dictionaries", help="Parquet with one row per dictionary export")
     registering.add_argument("--pipeline", action="append", help="only this pipeline; may be repeated")
     registering.add_argument("--catalog", help="the first part of table names; by default lake_<environment>")
+    registering.add_argument("--tie-breaker", action="append", default=[], help="a column that orders tied changes")
     registering.add_argument("--overwrite", action="store_true", help="replace pipelines that are registered already")
     command(add_config, for_pipeline=True).add_argument("file", type=Path)
     command(check, for_pipeline=True)

@@ -29,7 +29,7 @@ class WriteRefused(TierforgeError):
 
 
 class WriteConflict(TierforgeError):
-    """Other writers kept changing a table while a write was being prepared."""
+    """Another writer changed a table while its next state was being prepared."""
 
 
 class PipelineFailed(TierforgeError):

@@ -4,14 +4,17 @@
 text as the first of two array elements, with an end marker as the second, makes it check all of the text.
 """
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierforge.functions.basic import is_true, let, lookup
 from tierforge.functions.text_values import parse_text
 
-_END = "_end_of_text"
+# No text can hold the marker, since it is drawn anew by every application.
+_END = f"_end_{secrets.token_hex(6)}"
 _ERROR = "_parse_error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 # The kind of a variant, by the first letters of its type's name.
@@ -25,7 +28,7 @@ _KINDS = {
     "ARR": "array",
 }
 # An integer literal is a decimal variant only when it is too long for 64 bits.
-_INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
+_LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
 
 def is_json_object(text: Column) -> Column:
@@ -52,6 +55,12 @@ def parse_object(text: Column, schema: str) -> Column:
     return let(F.from_json(wrapped, T.StructType().add("pair", pair).add(_ERROR, T.StringType()), _STRICT), checked)
 
 
+def allow_repeated_keys(lines: DataFrame) -> DataFrame:
+    """Have the session of ``lines`` accept a key given twice in a nested object. Spark has no option for that."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines
+
+
 def object_members(text: Column) -> Column:
     """The members of a complete JSON object as a map to variants, which keep each value's kind; else null."""
     pair = F.from_json(_with_end_marker(text), "array<map<string,variant>>", _STRICT)
@@ -63,8 +72,11 @@ def json_kind(value: Column) -> Column:
     return lookup(_KINDS, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def json_value(value: Column, data_type: T.DataType, pattern: str | None = None) -> Column:
-    """A variant as ``data_type``, or null unless it fits: ``"5"`` is no number and ``5.0`` no integer."""
+def json_value(value: Column, data_type: T.DataType, pattern: str | None = None, text: Column | None = None) -> Column:
+    """A variant as ``data_type``, or null unless it fits: ``"5"`` is no number and ``5.0`` no integer.
+
+    Beyond 64 bits a variant forgets a ``.0``, so such a number must also stand bare in the ``text`` that it came from.
+    """
     kind = F.schema_of_variant(value)
     match data_type:
         case T.BooleanType():
@@ -72,7 +84,11 @@ def json_value(value: Column, data_type: T.DataType, pattern: str | None = None)
         case T.IntegralType():
             return F.when(kind == "BIGINT", value.try_cast(data_type))
         case T.DecimalType(scale=0):
-            return F.when(kind.rlike(_INTEGER_TYPES), value.try_cast(data_type))
+            is_long_integer = kind.rlike(_LONG_INTEGER)
+            if text is not None:
+                bare = F.regexp_extract_all(text, F.lit(r":\s*+(-?[0-9]{19,}+)\s*+[,}]"))
+                is_long_integer &= F.array_contains(bare, value.try_cast(data_type).cast("string"))
+            return F.when((kind == "BIGINT") | is_long_integer, value.try_cast(data_type))
         case T.DecimalType():
             return F.when(kind.rlike(r"\A(BIGINT|DECIMAL)"), parse_text(value.try_cast("string"), data_type))
         case T.FractionalType():

@@ -18,6 +18,23 @@ def decode_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def stored_path(path: Column) -> Column:
+    """A path built from names in the data, in a form that any file system takes and that leads nowhere else.
+
+    Ordinary paths stay as they are. Odd characters and leading dots and underscores are percent-escaped, and a name
+    that is too long continues in a subfolder, marked by ``~/~``.
+    """
+    escaped = F.regexp_replace(F.url_encode(path), "(?<!^|%2F)%2F(?!$)", "/")
+    for pattern, code in ((r"\*", "%2A"), (r"(?<=^|/)\.", "%2E"), ("(?<=^|/)_", "%5F"), ("[^/]{200}(?=[^/])", "$0~/~")):
+        escaped = F.regexp_replace(escaped, pattern, code)
+    return escaped
+
+
+def original_path(stored: Column) -> Column:
+    """Undo ``stored_path``. A name that it cannot have made stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(stored, F.lit("~/~"))), stored)
+
+
 def parent_folder(path: Column) -> Column:
     """The text before the last slash, not counting trailing slashes."""
     return F.regexp_replace(F.rtrim(path, F.lit("/")), r"/?[^/]*\z", "")

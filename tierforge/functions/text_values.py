@@ -12,7 +12,8 @@ from tierforge.functions.basic import matches
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# The pattern for a feed whose times must be exactly yyyy-MM-dd HH:mm:ss.
+WHOLE_SECONDS = f"{_DAY} {_TIME}"
 
 
 def parse_text(text: Column, data_type: T.DataType, pattern: str | None = None) -> Column:
@@ -27,12 +28,14 @@ def count_or_zero(text: Column) -> Column:
     return F.coalesce(parse_text(text, T.LongType()), F.lit(0))
 
 
-def csv_fields(line: Column) -> Column:
-    """All fields of a comma-separated line, unquoted and untrimmed; null if a quote is misplaced."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
+def csv_fields(line: Column, separator: str = ",") -> Column:
+    """All fields of a line, unquoted and untrimmed; null if a quote is misplaced."""
+    mark = rf"\x{{{ord(separator):x}}}"
+    one_field = rf'"(?:[^"]++|"")*+"|[^"{mark}]*+'
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{mark}({one_field})"))
     unquoted = F.transform(raw, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    well_formed = matches(line, f"(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, unquoted)
+    well_formed = matches(line, f"(?:{one_field})(?:{mark}(?:{one_field}))*+")
+    return F.when(~line.contains('"'), F.split(line, separator if separator in ",;" else mark)).when(well_formed, unquoted)
 
 
 def _shape(data_type: T.DataType) -> str | None:
@@ -48,6 +51,8 @@ def _shape(data_type: T.DataType) -> str | None:
             return "(?i:true|false)"
         case T.DateType():
             return _DAY
-        case T.TimestampType() | T.TimestampNTZType():
-            return f"{_DAY} {_TIME}"
+        case T.TimestampNTZType():
+            return rf"{_DAY}[ T]{_TIME}(?:\.[0-9]{{1,9}})?Z?"
+        case T.TimestampType():
+            return rf"{_DAY}[ T]{_TIME}(?:\.[0-9]{{1,9}})?(?:Z|[+-][0-9]{{2}}:?[0-9]{{2}})?"
     return None

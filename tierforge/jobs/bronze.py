@@ -14,6 +14,7 @@ from tierforge.jobs.estate import (
     ORDERS,
     PARTNER_HINTS,
     PARTNER_TYPES,
+    PLAIN_TIMES,
     POSTING_HINTS,
     RUNS,
     SECOND_QUARTER_END,
@@ -26,6 +27,7 @@ from tierforge.jobs.estate import (
     source_columns,
     text_files,
 )
+from tierforge.jobs.replay import LandingReplay, recorded_file_path
 from tierforge.operators.columns import CORRUPT_RECORD, LOAD_COLUMNS, RESCUED_DATA, ColumnRule
 from tierforge.operators.expectations import DROP, FAIL, Expectation, expectation_totals
 from tierforge.plans.layers import BronzeLayer
@@ -37,7 +39,6 @@ from tierforge.sources.files import FLOW_NUMBER, SOURCE_FILE, FileSource
 from tierforge.sources.hints import schema_hints
 from tierforge.sources.inference import StoredSchema, drifting_fields, profile_json, schema_from_profile
 from tierforge.sources.landing import LINE
-from tierforge.sources.replay import LandingReplay, recorded_file_path
 from tierforge.streaming.bronze import load_bronze
 from tierforge.tables.warehouse import Warehouse
 
@@ -165,7 +166,8 @@ def report_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_system_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner line's change-tracking values under one spelling and type, however its keys are cased."""
-    decoded = decode_json(over_all_cores(recorded_lines(spark, data_dir, "json")), LINE, schema_hints(SYSTEM_TYPES))
+    lines = over_all_cores(recorded_lines(spark, data_dir, "json"))
+    decoded = decode_json(lines, LINE, schema_hints(SYSTEM_TYPES, PLAIN_TIMES))
     return decoded.where(F.col(CORRUPT_RECORD).isNull()).select("line_id", *SYSTEM_TYPES)
 
 
@@ -234,7 +236,7 @@ def account_for_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the order table twice by its timestamp, looking back one day for rows that were committed late."""
     warehouse = Warehouse.temporary(spark)
-    source = DatabaseSource(ORDERS.table, watermark="__timestamp", lookback=timedelta(days=1), keys=("row_id",))
+    source = DatabaseSource(ORDERS.table, watermark="__timestamp", lookback=timedelta(days=1), row_id=("row_id",))
     for run in RUNS:
         warehouse.attach(source.table, seen_by(run, ORDERS.read(spark, data_dir)))
         load_bronze(BronzeLayer(ORDERS.bronze_name, source, _written_in(run)), warehouse)

@@ -18,6 +18,7 @@ from tierforge.jobs.estate import (
     source_columns,
     text_landing,
 )
+from tierforge.jobs.replay import LandingReplay
 from tierforge.monitoring.contents import layer_contents
 from tierforge.operators.history import END_AT
 from tierforge.plans.config import parse_config
@@ -27,7 +28,6 @@ from tierforge.plans.runner import PipelineRun
 from tierforge.registry.store import Registry
 from tierforge.session import concurrently
 from tierforge.sources.files import FileSource
-from tierforge.sources.replay import LandingReplay
 from tierforge.streaming.bronze import load_bronze
 from tierforge.streaming.capture import upsert_changes
 from tierforge.streaming.silver import load_silver
@@ -74,7 +74,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     except PipelineFailed as failed:
         if set(failed.failures) != {"broken"}:
             raise
-    return run.audit.reconciliations.read().select(
+    return run.audit.reconciliations().select(
         "gold_table", "silver_agg_count", "gold_count", "count_diff_pct", "reconciliation_status"
     )
 

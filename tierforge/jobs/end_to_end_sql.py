@@ -62,23 +62,23 @@ ORDER_TO_CASH_RUN_LOG = f"""
     postings AS (
         SELECT *, account IS NOT NULL AND amount IS NOT NULL AS kept FROM {POSTINGS} WHERE file_path LIKE 'POSTINGS/%'
     ), partners AS (SELECT * FROM {JSON_LINES} WHERE file_path LIKE 'PARTNERS/%'),
-    feeds (entity, landed, bronze, silver, gold_name) AS (
+    feeds (entity, landed, bronze, silver, gold_name, ignored) AS (
         SELECT 'items', count(*), count(order_id + item_no), (
             SELECT count(*) FROM {last_changes("items", "order_id, item_no")}
             WHERE upper(__operation_type) IS DISTINCT FROM 'D'
-        ), 'sales' FROM items
+        ), 'sales', count(order_id + item_no) FILTER (__timestamp IS NULL) FROM items
         UNION ALL SELECT 'orders', count(*), count(*), count(DISTINCT order_id) FILTER (__timestamp IS NOT NULL),
-                         'order_status' FROM orders
+                         'order_status', count(*) FILTER (order_id IS NULL OR __timestamp IS NULL) FROM orders
         UNION ALL SELECT 'materials', count(*), count(*), (
             SELECT count(*) FROM {standing_changes("materials", "material_id")} WHERE {NOT_DELETED}
-        ), NULL FROM materials
-        UNION ALL SELECT 'postings', count(*), count(*) FILTER (kept), count(__timestamp) FILTER (kept), 'ledger'
-                  FROM postings
-        UNION ALL SELECT 'partners', count(*), count(*), count(*), NULL FROM partners
+        ), NULL, count(*) FILTER (material_id IS NULL OR __timestamp IS NULL) FROM materials
+        UNION ALL SELECT 'postings', count(*), count(*) FILTER (kept), count(__timestamp) FILTER (kept), 'ledger',
+                         count(*) FILTER (kept AND __timestamp IS NULL) FROM postings
+        UNION ALL SELECT 'partners', count(*), count(*), count(*), NULL, 0 FROM partners
     )
     SELECT 'lake.bronze.' || entity AS layer_name, 'source_to_bronze' AS stage, 'success' AS status,
            landed AS rows_read, bronze AS rows_written, landed - bronze AS rows_rejected FROM feeds
-    UNION ALL SELECT 'lake.silver.' || entity, 'bronze_to_silver', 'success', bronze, silver, NULL FROM feeds
+    UNION ALL SELECT 'lake.silver.' || entity, 'bronze_to_silver', 'success', bronze, silver, ignored FROM feeds
     UNION ALL SELECT 'lake.gold.' || gold_name, 'silver_to_gold', 'success', silver,
                      CASE WHEN gold_name <> 'ledger' THEN silver END, NULL FROM feeds WHERE gold_name IS NOT NULL
 """

@@ -1,7 +1,7 @@
 """The estate's tables and change feeds, and the calendar on which its jobs run."""
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from importlib import resources
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.functions.basic import instant
+from tierforge.functions.text_values import WHOLE_SECONDS
+from tierforge.jobs.replay import LandingReplay
 from tierforge.operators.changes import ChangeSpec, current_rows
 from tierforge.operators.columns import LOAD_COLUMNS, SYSTEM_COLUMNS
 from tierforge.operators.history import END_AT, START_AT
@@ -17,7 +19,6 @@ from tierforge.plans.layers import BronzeLayer, SilverLayer
 from tierforge.sources.files import FileSource, stream_parquet
 from tierforge.sources.hints import schema_hints
 from tierforge.sources.landing import LINE, captured_lines
-from tierforge.sources.replay import LandingReplay
 
 # The estate is loaded at the end of each quarter: run 1 takes the first, run 2 the second.
 FIRST_QUARTER_END = datetime(2024, 4, 1)
@@ -107,10 +108,11 @@ class Feed:
 
     def bronze(self, *paths: str, **options) -> BronzeLayer:
         """A bronze layer that reads the feed's files under its declared schema."""
-        return BronzeLayer(self.bronze_name, FileSource(paths, hints=self.hints, infer_schema=False), **options)
+        source = FileSource(paths, hints=self.hints, infer_schema=False)
+        return replace(BronzeLayer(self.bronze_name, source), **options)
 
     def silver(self, mode: str, **options) -> SilverLayer:
-        return SilverLayer(self.silver_name, self.bronze_name, mode, **{"changes": self.changes, **options})
+        return replace(SilverLayer(self.silver_name, self.bronze_name, mode, self.changes), **options)
 
 
 ITEMS = Feed(
@@ -159,6 +161,8 @@ MATERIALS = Feed(
 )
 FEEDS = (ITEMS, ORDERS, MATERIALS)
 
+# The text feeds promise times without a "T" or a fraction, so any other is a sign of damage.
+PLAIN_TIMES = {"__timestamp": WHOLE_SECONDS}
 # The CSV feed of postings, in field order. A document number has no sign and at most 18 digits.
 POSTING_HINTS = schema_hints(
     {
@@ -170,7 +174,7 @@ POSTING_HINTS = schema_hints(
         "__timestamp": "timestamp_ntz",
         "__operation_type": "string",
     },
-    patterns={"doc_no": "[0-9]{1,18}"},
+    patterns={"doc_no": "[0-9]{1,18}", **PLAIN_TIMES},
 )
 # The JSON feed of business partners.
 PARTNER_TYPES = {
@@ -181,7 +185,7 @@ PARTNER_TYPES = {
     "blocked": "boolean",
     "/EXT/RATING": "int",
 }
-PARTNER_HINTS = schema_hints(PARTNER_TYPES | SYSTEM_TYPES)
+PARTNER_HINTS = schema_hints(PARTNER_TYPES | SYSTEM_TYPES, PLAIN_TIMES)
 
 
 def quarterly_landing(spark: SparkSession, data_dir: str, feed: Feed) -> Iterator[tuple[int, str]]:

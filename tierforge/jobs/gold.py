@@ -206,7 +206,7 @@ def materialize_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_item_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a renamed journal of all timed item changes. The second run maps only the rows that silver has gained."""
+    """Keep a renamed journal of all timed item changes. A stream brings the second run only silver's new rows."""
     layer = GoldLayer(
         "item_journal",
         ITEMS.silver_name,

@@ -87,7 +87,7 @@ def open_reconciliations(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = pending_checks(trace_gold_tables(definitions).drop("stage"), writes)
     audit = AuditTables(Warehouse.temporary(spark))
     audit.record_checks(checks, {"run_group_id": str(uuid.uuid4())})
-    return audit.reconciliations.read().select(checks.columns)
+    return audit.reconciliations().select(checks.columns)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     audit = AuditTables(warehouse)
     audit.record_checks(compared, run, by=["plant"])
-    stored = audit.reconciliations.read().selectExpr("*", "from_json(scope, 'plant string').plant AS plant")
+    stored = audit.reconciliations().selectExpr("*", "from_json(scope, 'plant string').plant AS plant")
     return stored.select(compared.columns)
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.filesystem import FileSystem
 from tierforge.functions.basic import instant
-from tierforge.jobs.estate import FIRST_QUARTER_END, RUNS, SECOND_QUARTER_END, is_new_in, read_table
+from tierforge.jobs.estate import FIRST_QUARTER_END, RUNS, SECOND_QUARTER_END, is_new_in, read_table, table_path
 from tierforge.operators.columns import conform
 from tierforge.operators.lookups import look_up
-from tierforge.registry import definitions, dictionaries, documents, onboarding, versions
+from tierforge.registry import checks, definitions, dictionaries, documents, generator, onboarding, versions
 from tierforge.registry.store import Registry
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import replace_scopes
@@ -31,7 +32,8 @@ def align_onboarding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is wrong with any onboarded table, to be put right before registering."""
     described = dictionaries.describe_exports(dictionaries.last_exports(_exports(spark, data_dir)))
-    return onboarding.onboarding_errors(onboarding.table_settings(_requests(spark, data_dir)), described)
+    settings = onboarding.table_settings(_requests(spark, data_dir))
+    return onboarding.onboarding_errors(onboarding.with_dictionaries(settings, described))
 
 
 def resolve_landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +83,52 @@ def detect_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_layers(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
-    """Register every onboarded pipeline, from dictionaries to config files, and return the stored layers."""
+    """Register every pipeline whose layers can be derived at all, and return the stored layers.
+
+    Other errors are stored and alerted on but refuse nothing here; ``register_sound_pipelines`` is the strict form.
+    """
     registry = Registry(Warehouse.temporary(spark))
-    registry.register(_requests(spark, data_dir), _exports(spark, data_dir), environment, SECOND_QUARTER_END)
+    registry.register(_requests(spark, data_dir), _exports(spark, data_dir), environment, SECOND_QUARTER_END, gates=())
     layer = ("table_name", "tier", "layer_name", "depends_on", "load_type")
     return registry.definitions.read().selectExpr("pipeline_id AS pipeline_name", *layer, "merge_keys AS key_columns")
 
 
+def register_sound_pipelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register for production the onboarded pipelines without a faulty table, and report on every pipeline.
+
+    A refused one gets stored errors and an alert, and like one without active tables keeps the version that it had.
+    """
+    registry, requests = Registry(Warehouse.temporary(spark)), _requests(spark, data_dir)
+    registry.restore(_config_files(spark, data_dir))
+    registry.register(requests, _exports(spark, data_dir), "prod", SECOND_QUARTER_END, gates=[checks.ONBOARDING])
+
+    pipeline = F.col("pipeline_id").alias("pipeline_name")
+    active = onboarding.table_settings(requests).groupBy("pipeline_name").agg(F.count("*").alias("active_count"))
+    errors = registry.errors.read().where(F.col("step") == checks.ONBOARDING)
+    faulty = errors.groupBy(pipeline).agg(F.count_distinct("subject").alias("faulty_count"))
+    current = registry.versions.read().where(f"environment = 'prod' AND version_status = '{versions.CURRENT}'")
+    numbers = current.groupBy(pipeline).agg(F.max("version_number").alias("current_version"))
+    report, counts = requests.select("pipeline_name").distinct(), ["active_count", "faulty_count"]
+    for part in (active, faulty, numbers):
+        report = report.join(part, "pipeline_name", "left")
+    status = F.when(F.col("active_count") == 0, "skipped").when(F.col("faulty_count") > 0, "refused").otherwise("registered")
+    return report.fillna(0, counts).select("pipeline_name", *counts, status.alias("status"), "current_version")
+
+
+def repair_delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delete condition that each history table of the feeds would get, active or not, and where it comes from."""
+    settings = onboarding.table_settings(read_table(spark, data_dir, "feed_requests").drop("is_active"))
+    histories = settings.where("load_type = 'scd2'")
+    Registry(Warehouse.temporary(spark)).report_ignored_conditions(histories)
+    described = dictionaries.describe_exports(dictionaries.last_exports(read_table(spark, data_dir, "feed_dictionaries")))
+    requested = F.col("soft_delete_condition")
+    return onboarding.with_dictionaries(histories, described).select(
+        *onboarding.TABLE_KEY,
+        F.when(generator.is_condition(requested), "request").otherwise("dictionary").alias("origin"),
+        generator.delete_condition(requested, F.col("dictionary.soft_delete_condition")).alias("delete_condition"),
+    )
+
+
 def replace_registered_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first quarter's definitions, then let each pipeline that registered again replace all its own."""
     table = Registry(Warehouse.temporary(spark)).definitions
@@ -138,11 +179,17 @@ def list_upstream_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_config_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a new config for every registered pipeline into the estate's config folder; return the new files.
 
-    The versions that they replace are demoted, and their files archived.
+    Expectations and partition columns are carried over from the versions that they replace, which are demoted and
+    archived. Schemas come from the source dictionaries, if the estate has any. Some of the estate's definitions are
+    faulty: their errors are stored and alerted on, and ``error_count`` tells which files cannot run.
     """
     registry = Registry(Warehouse.temporary(spark))
     registry.restore(_config_files(spark, data_dir))
-    return registry.publish(_definitions(spark, data_dir), _rules(spark, data_dir), SECOND_QUARTER_END)
+    if FileSystem(spark, data_dir).exists(table_path(data_dir, "source_dictionaries")):
+        registry.land_dictionaries(_exports(spark, data_dir))
+    files = registry.publish(_definitions(spark, data_dir), _rules(spark, data_dir), SECOND_QUARTER_END, gates=())
+    errors = registry.errors.read().groupBy(*definitions.SCOPE).agg(F.count("*").alias("error_count"))
+    return files.join(errors, list(definitions.SCOPE), "left").fillna(0, ["error_count"])
 
 
 def rotate_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:

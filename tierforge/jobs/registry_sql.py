@@ -422,3 +422,43 @@ VIEW_REFRESH_DECISIONS = rf"""
            left(sha256(definition), 16) AS definition_hash
     FROM compared WHERE definition <> 'other'
 """
+
+REGISTRATION_OUTCOMES = f"""
+    SELECT pipeline_name, coalesce(active, 0) AS active_count, coalesce(faulty, 0) AS faulty_count,
+           CASE WHEN active IS NULL THEN 'skipped' WHEN faulty > 0 THEN 'refused' ELSE 'registered' END AS status,
+           CASE WHEN status = 'registered' THEN coalesce(highest, 0) + 1 ELSE marked END AS current_version
+    FROM (SELECT DISTINCT pipeline_name FROM onboarding_requests)
+    LEFT JOIN (SELECT pipeline_name, count(*) AS active FROM {_TABLE_SETTINGS} GROUP BY ALL) USING (pipeline_name)
+    LEFT JOIN (SELECT pipeline_name, count(DISTINCT table_name) AS faulty FROM ({ONBOARDING_ERRORS}) GROUP BY ALL)
+        USING (pipeline_name)
+    LEFT JOIN (
+        SELECT pipeline_id AS pipeline_name, max(version_number) AS highest,
+               max(version_number) FILTER (version_status = 'current') AS marked
+        FROM config_files WHERE environment = 'prod' GROUP BY ALL
+    ) USING (pipeline_name)
+"""
+
+FEED_SETTINGS = _TABLE_SETTINGS.replace("onboarding_requests", "feed_requests")
+_IS_TRACKING = "list_contains([property.value FOR property IN entry.properties], '_change_mode')"
+FEED_DICTIONARIES = f"""(
+    SELECT table_name, primary_keys,
+           [entry.name FOR entry IN entries IF {_IS_TRACKING} AND upper(entry.dataType) = 'DECIMAL'][-1] AS sequence_col,
+           [entry.name FOR entry IN entries IF {_IS_TRACKING} AND upper(entry.dataType) IN ('NVARCHAR', 'VARCHAR')
+            AND CAST(entry.length AS VARCHAR) = '1'][-1] AS operation_col
+    FROM {_CURRENT_DICTIONARIES.replace("source_dictionaries", "feed_dictionaries")}
+)"""
+
+REPAIRED_DELETE_CONDITIONS = rf"""
+    SELECT pipeline_name, table_name, CASE WHEN is_requested THEN 'request' ELSE 'dictionary' END AS origin,
+           CASE WHEN is_requested IS NOT TRUE THEN operation_col || ' = ''D'''
+                WHEN len(sides) <> 2 OR name = '' OR value = ''
+                  OR regexp_matches(written, '(?i)!=|<>|<=|>=|\b(AND|OR|IN|LIKE|NOT|IS|BETWEEN)\b') THEN written
+                ELSE CASE WHEN name LIKE '/%' THEN '`' || name || '`' ELSE name END
+                  || ' = ' || chr(39) || replace(value, chr(39), repeat(chr(39), 2)) || chr(39) END AS delete_condition
+    FROM (
+        SELECT *, soft_delete_condition AS written, regexp_matches(written, '(?i)=|<>|\b(LIKE|IS)\b') AS is_requested,
+               string_split(written, '=') AS sides, trim(sides[1], ' ') AS name,
+               trim(trim(trim(trim(sides[2], ' '), chr(39)), chr(34)), ' ') AS value
+        FROM {FEED_SETTINGS.replace("coalesce(flag, '')", "'on'")} WHERE load_type = 'scd2'
+    ) LEFT JOIN {FEED_DICTIONARIES} USING (table_name)
+"""

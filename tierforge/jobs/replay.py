@@ -14,8 +14,8 @@ from tierforge.filesystem import FileSystem
 from tierforge.functions.paths import decode_path
 from tierforge.tables.scratch import scratch_folder
 
-# The feed's folder and its subfolder, as far as their names are safe to use. Deeper files land in those.
-_LANDING_FOLDER = r"\A(?:[A-Za-z0-9][A-Za-z0-9_-]*/){0,2}"
+# A file's folders, as far as their names are safe to use.
+_LANDING_FOLDER = r"\A(?:[A-Za-z0-9][A-Za-z0-9_-]*/)*"
 
 
 class LandingReplay:

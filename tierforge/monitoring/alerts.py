@@ -15,7 +15,7 @@ def failed_layer_alerts(runs: DataFrame) -> DataFrame:
     """One critical alert per failed run, whose ``alert_id`` is the run's id."""
     kind = F.when(F.col("layer_type") == "spark", "Gold").otherwise("Bronze/silver")
     body = "Pipeline: %s\nLayer: %s\nEnvironment: %s\n\nError: %s"
-    return _alerts(
+    return alerts_for(
         runs.where(F.col("status") == "failed"),
         alert_id=F.col("run_id"),
         headline=F.format_string("%s layer failed — %s", kind, "layer_name"),
@@ -28,7 +28,7 @@ def mismatch_alerts(reconciliations: DataFrame) -> DataFrame:
     """One critical alert per failed reconciliation, whose ``alert_id`` is the reconciliation's id."""
     body = "Pipeline: %s\n%s has %d rows\n%s has %d rows\nThey differ by %.2f%%, and %.2f%% is tolerated."
     facts = ("pipeline_id", "silver_table", "silver_agg_count", "gold_table", "gold_count")
-    return _alerts(
+    return alerts_for(
         reconciliations.where(F.col("reconciliation_status") == FAIL),
         alert_id=F.col("reconciliation_id"),
         headline=F.concat_ws(" ", F.lit("Reconciliation FAILED —"), "gold_table", "scope"),
@@ -37,7 +37,8 @@ def mismatch_alerts(reconciliations: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(causes: DataFrame, alert_id: Column, headline: Column, body: Column, alert_at: Column) -> DataFrame:
+def alerts_for(causes: DataFrame, alert_id: Column, headline: Column, body: Column, alert_at: Column) -> DataFrame:
+    """One critical alert per row of ``causes``, which name their pipeline and environment."""
     subject = F.format_string("[%s] %s", F.upper(_environment()), headline)
     return causes.select(
         alert_id.alias("alert_id"),

@@ -10,7 +10,7 @@ from tierforge.monitoring.alerts import failed_layer_alerts, mismatch_alerts
 from tierforge.monitoring.reconciliation import DEFAULT_TOLERANCE_PCT, FAIL, GOLD_FAILED, PENDING, verdict
 from tierforge.operators.columns import conform
 from tierforge.session import local_frame, utc_now
-from tierforge.tables.warehouse import Warehouse
+from tierforge.tables.warehouse import BoundSql, Warehouse
 from tierforge.tables.writes import append_new, update_where
 
 MAX_ERROR_LENGTH = 2000
@@ -34,17 +34,33 @@ ALERT_SCHEMA = """
     alert_id string, pipeline_id string, environment string, subject string, body string, severity string,
     is_resolved boolean, resolved_at timestamp_ntz, resolved_by string, alert_at timestamp_ntz
 """
+RECONCILIATIONS = "control.pipeline_reconciliation"
+_RECONCILIATION_LOG = "control.reconciliation_log"
+_LAST_STATES = f"""
+    SELECT * FROM log WHERE reconciliation_status != '{PENDING}' OR NOT EXISTS (
+        SELECT 1 FROM log closed
+        WHERE closed.reconciliation_id = log.reconciliation_id AND closed.reconciliation_status != '{PENDING}'
+    )
+"""
 
 
 class AuditTables:
-    """Writes to the audit tables, each of which is created by its first write."""
+    """Writes to the audit tables, each of which is created by its first write.
+
+    Runs only append to them, so any number of pipelines can run at once. A reconciliation is updated by logging its
+    verdict, and the view ``RECONCILIATIONS`` shows each one's last state.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
+        self._warehouse = warehouse
+        self._reconciliation_log = warehouse.table(_RECONCILIATION_LOG)
         self.runs = warehouse.table("control.pipeline_runs")
-        self.reconciliations = warehouse.table("control.pipeline_reconciliation")
         self.alerts = warehouse.table("control.pipeline_alerts")
 
+    def reconciliations(self) -> DataFrame:
+        return self._warehouse.read(RECONCILIATIONS)
+
     def log_runs(self, runs: DataFrame) -> None:
         """Log the runs whose ``run_id`` is new."""
         append_new(self.runs, _as_log_rows(runs), ["run_id"])
@@ -66,17 +82,15 @@ class AuditTables:
 
     def open_reconciliations(self, records: Sequence[Mapping]) -> None:
         """Store pending rows before gold runs, so that a run that dies leaves a trace of what it owed."""
-        pending = {"reconciliation_status": PENDING, "tolerance_pct": DEFAULT_TOLERANCE_PCT, "computed_at": utc_now()}
-        self.reconciliations.append(local_frame(self._spark, [pending | r for r in records], RECONCILIATION_SCHEMA))
+        self._reconciliation_log.append(self._pending(records))
+        self._show_reconciliations()
 
-    def close_reconciliation(self, reconciliation_id: str, gold_count: int | None, gold_failed: bool) -> None:
-        """Give a pending row its gold count and its verdict."""
-        count = F.lit(gold_count).cast("bigint")
-        values = {"gold_count": count, **verdict(F.col("silver_agg_count"), count, F.col("tolerance_pct"))}
+    def close_reconciliation(self, record: Mapping, gold_count: int | None, gold_failed: bool) -> None:
+        """Give an opened record its gold count and its verdict."""
+        values = verdict(F.col("silver_agg_count"), F.col("gold_count"), F.col("tolerance_pct"))
         if gold_failed:
             values = {"reconciliation_status": F.lit(GOLD_FAILED)}
-        values["computed_at"] = instant(utc_now())
-        update_where(self.reconciliations, F.col("reconciliation_id") == reconciliation_id, values)
+        self._reconciliation_log.append(self._pending([{**record, "gold_count": gold_count}]).withColumns(values))
 
     def record_checks(self, checks: DataFrame, run: Mapping[str, str], by: Sequence[str] = ()) -> None:
         """Store reconciliation rows once each, and alert on those that failed.
@@ -90,14 +104,23 @@ class AuditTables:
             columns["scope"] = F.to_json(F.struct(*by), {"ignoreNullFields": "false"})
         identity = F.sha2(F.to_json(F.array("run_group_id", "pipeline_id", "environment", "gold_table", "scope")), 256)
         rows = conform(checks.withColumns(columns), RECONCILIATION_SCHEMA).withColumn("reconciliation_id", identity)
-        append_new(self.reconciliations, rows, ["reconciliation_id"])
+        append_new(self._reconciliation_log, rows, ["reconciliation_id"])
+        self._show_reconciliations()
         self.alert_on_mismatches(run["run_group_id"])
 
     def alert_on_mismatches(self, run_group_id: str) -> None:
-        checks = self.reconciliations.read().where(F.col("run_group_id") == run_group_id)
+        checks = self._reconciliation_log.read().where(F.col("run_group_id") == run_group_id)
         if not checks.where(F.col("reconciliation_status") == FAIL).isEmpty():
             self.raise_alerts(mismatch_alerts(checks))
 
+    def _pending(self, records: Sequence[Mapping]) -> DataFrame:
+        pending = {"reconciliation_status": PENDING, "tolerance_pct": DEFAULT_TOLERANCE_PCT, "computed_at": utc_now()}
+        return local_frame(self._spark, [pending | record for record in records], RECONCILIATION_SCHEMA)
+
+    def _show_reconciliations(self) -> None:
+        if not self._warehouse.has(RECONCILIATIONS):
+            self._warehouse.create_view(RECONCILIATIONS, BoundSql(_LAST_STATES, {"log": _RECONCILIATION_LOG}))
+
 
 def _as_log_rows(runs: DataFrame) -> DataFrame:
     return conform(runs, RUN_LOG_SCHEMA).withColumns(

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.functions.basic import all_of
+from tierforge.operators.fan_out import join_many_to_many
 from tierforge.operators.lookups import look_up
 from tierforge.tables.scratch import materialize, materialize_observing
 
@@ -45,15 +47,18 @@ def transitive_closure(edges: DataFrame, source: str, target: str, scope: Sequen
     """Every ``target`` that a ``source`` reaches within its ``scope``, with the least ``distance``."""
     pair = [*scope, source, target]
     paths = materialize(edges.select(*pair).distinct().withColumn("distance", F.lit(1)))
-    span = 1
+    links = [(F.col(f"head.{name}"), F.col(f"tail.{name}")) for name in scope]
+    links.append((F.col(f"head.{target}"), F.col(f"tail.{source}")))
+    span, newest = 1, paths
     while True:
         # A shortest path longer than the span starts with one of exactly that length.
-        heads = paths.where(F.col("distance") == span).select(*scope, source, F.col(target).alias("_via"))
-        longer = heads.join(paths.withColumnRenamed(source, "_via"), [*scope, "_via"])
-        longer = longer.select(*pair, (F.col("distance") + span).alias("distance"))
-        shortest = paths.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        heads = newest.where(F.col("distance") == span).alias("head")
+        longer = join_many_to_many(heads, paths.alias("tail"), links, all_of(end == start for end, start in links))
+        ends = longer.groupBy(*(f"head.{name}" for name in (*scope, source)), f"tail.{target}")
+        unknown = ends.agg((F.min("tail.distance") + span).alias("distance")).join(paths, pair, "left_anti")
         span *= 2
-        paths, seen = materialize_observing(shortest, open=F.count_if(F.col("distance") == span))
+        newest, seen = materialize_observing(unknown, open=F.count_if(F.col("distance") == span))
+        paths = paths.unionByName(newest)
         if not seen["open"]:
             return paths
 

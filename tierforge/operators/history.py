@@ -39,21 +39,13 @@ def version_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return _versions(changes.where(spec.is_usable), spec, spec.tie_order(changes.schema))
 
 
-def reached_versions(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The rows of a stored ``version_history`` that new changes can alter.
+def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The next state of a stored ``version_history``.
 
-    Versions that ended before a key's earliest new change are not among them, so a busy key's long past is
-    not worked through again.
+    Only versions that reach up to their key's earliest new change are laid out again. All others pass unchanged, so a
+    busy key's long past is not worked through, and a small batch shuffles none of them.
     """
-    return _mark_reached(stored, changes, spec).where(_IS_REACHED).drop(_IS_REACHED)
-
-
-def revise_history(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The next state of a stored ``version_history``, or of any part that holds its ``reached_versions``."""
     changes = changes.where(spec.is_usable)
-    if not spec.tracked_columns:
-        return _revised(stored, changes, spec)
-    # Runs are found by comparing neighbours, and only among the reached rows is no neighbour missing.
     marked = _mark_reached(stored, changes, spec)
     revised = _revised(marked.where(_IS_REACHED).drop(_IS_REACHED), changes, spec)
     settled = unchanged(marked.where(~F.col(_IS_REACHED)).drop(_IS_REACHED))

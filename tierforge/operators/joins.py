@@ -1,5 +1,6 @@
 """Joins between change feeds."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from tierforge.errors import ConfigError
 from tierforge.functions.basic import column, quoted
 from tierforge.operators.changes import ChangeSpec
+from tierforge.operators.fan_out import join_many_to_many
 from tierforge.operators.merge import content_hash
 from tierforge.operators.ordering import OrderedGroups, last_known, latest_per_key
 
+_NAME = r"(?:\w+|`[^`]+`)"
+_EQUALITY = re.compile(rf"\s*(({_NAME})\.{_NAME})\s*==?\s*(({_NAME})\.{_NAME})\s*")
+
 
 class JoinSide(NamedTuple):
     """Rows under an ``alias``. Every side but the first says ``on`` which SQL condition it is joined."""
@@ -22,19 +27,31 @@ class JoinSide(NamedTuple):
     on: str | None = None
 
 
-def join_sides(sides: Sequence[JoinSide], join_type: str = "inner", columns: Sequence[str] = ()) -> DataFrame:
-    """Join the sides from left to right and select the SQL expressions ``columns``.
+def join_sides(
+    sides: Sequence[JoinSide], join_type: str = "inner", columns: Sequence[str] = (), is_to_one: bool = False
+) -> DataFrame:
+    """Join the sides from left to right and select the SQL expressions ``columns``, by default all.
 
-    By default all columns are kept, and a name that is taken gets its side's alias as a prefix. The joins
-    are left to adaptive execution, which splits hot keys and broadcasts only what it has measured.
+    Keys that both sides repeat are spread over tasks. If each row has one partner at most, say so by ``is_to_one``:
+    adaptive execution then splits hot keys by itself.
     """
     first, *others = sides
     if loose := [side.alias for side in others if not side.on]:
         raise ConfigError(f"'{alias}' is joined without a condition" for alias in loose)
     joined = first.rows.alias(first.alias)
     for side in others:
-        joined = joined.join(side.rows.alias(side.alias), F.expr(side.on), join_type)
-    return joined.selectExpr(*(columns or _all_columns(sides)))
+        keys = [] if is_to_one else [(F.expr(earlier), F.expr(own)) for earlier, own in equalities(side.on, side.alias)]
+        joined = join_many_to_many(joined, side.rows.alias(side.alias), keys, F.expr(side.on), join_type)
+    return joined.selectExpr(*(columns or all_columns(sides)))
+
+
+def equalities(condition: str, alias: str) -> list[tuple[str, str]]:
+    """The pairs of qualified columns that a plain conjunction requires to be equal, that of ``alias`` second."""
+    if re.search(r"""(?i)\b(?:OR|CASE|BETWEEN)\b|[('"]|--|/\*""", condition):
+        return []
+    matches = filter(None, map(_EQUALITY.fullmatch, re.split(r"(?i)\bAND\b", condition)))
+    by_side = ({match[at + 1].strip("`").lower() == alias.lower(): match[at] for at in (1, 3)} for match in matches)
+    return [(pair[False], pair[True]) for pair in by_side if len(pair) == 2]
 
 
 def join_additions(sides: Sequence[JoinSide], added: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
@@ -84,7 +101,8 @@ def join_as_of(
     return scanned.where(F.col("_fact").isNotNull()).select("_fact.*", F.col("_found.row").alias(name))
 
 
-def _all_columns(sides: Sequence[JoinSide]) -> list[str]:
+def all_columns(sides: Sequence[JoinSide]) -> list[str]:
+    """Every column of every side as SQL. A name that is taken gets its side's alias as a prefix."""
     expressions, taken = [], set()
     for side in sides:
         for name in side.rows.columns:

@@ -17,6 +17,9 @@ from tierforge.operators.ordering import latest_per_key
 
 # Marks rows that are stored but not shown to readers, such as remembered deletes.
 HIDDEN = "_hidden"
+# The key by which rows are merged, where their own columns do not hold it.
+ROW_KEY = "_row_key"
+BOOKKEEPING = (HIDDEN, ROW_KEY)
 ACTION = "_action"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # The name of each action's count in a commit's metrics.
@@ -52,7 +55,7 @@ def surviving(rows: DataFrame) -> DataFrame:
 
 def visible(rows: DataFrame) -> DataFrame:
     """The stored rows as readers see them."""
-    return rows.where(~F.col(HIDDEN)).drop(HIDDEN) if HIDDEN in rows.columns else rows
+    return rows.where(~F.col(HIDDEN)).drop(*BOOKKEEPING) if HIDDEN in rows.columns else rows
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -85,7 +88,8 @@ def upsert(
     """Insert the incoming rows with new keys and update those that match. Both sides are unique by key.
 
     ``wins(old, new)`` tells whether a match is updated; by default all are. ``combine(old, new)`` gives the
-    columns that do not simply take the incoming value.
+    columns that do not simply take the incoming value. Only matches are resolved. The other stored rows pass through
+    an anti join, and so are not shuffled if Spark finds the incoming keys few enough to broadcast.
     """
     stored = add_missing_columns(stored, incoming.schema)
     incoming = add_missing_columns(incoming, stored.schema)
@@ -102,13 +106,16 @@ def upsert(
             return column(name)
         return F.when(taken, combined.get(name, new[name])).otherwise(old[name])
 
-    takes = new.isNotNull() if wins is None else new.isNotNull() & (old.isNull() | is_true(wins(old, new)))
-    paired = packed(stored, "_old").join(packed(incoming, "_new"), list(keys), "full").withColumn("_taken", takes)
+    takes = F.lit(True) if wins is None else old.isNull() | is_true(wins(old, new))
+    arriving = incoming.select(*map(quoted, keys))
+    matched, untouched = (stored.join(arriving, list(keys), how) for how in ("left_semi", "left_anti"))
+    paired = packed(incoming, "_new").join(packed(matched, "_old"), list(keys), "left").withColumn("_taken", takes)
     if HIDDEN in names:
         action = classify(is_true(~old[HIDDEN]), ~merged(HIDDEN), taken)
     else:
         action = classify(old.isNotNull(), F.lit(True), taken)
-    return paired.select(*(merged(name).alias(name) for name in names), action.alias(ACTION))
+    resolved = paired.select(*(merged(name).alias(name) for name in names), action.alias(ACTION))
+    return resolved.unionByName(unchanged(untouched))
 
 
 def merge_newest(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], watermark: str) -> DataFrame:

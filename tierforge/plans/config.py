@@ -12,9 +12,11 @@ from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.columns import ColumnRule, canonical_name
 from tierforge.operators.expectations import WARN, Expectation
 from tierforge.plans.layers import (
+    HISTORY,
     MIRROR,
     SILVER_MODE_OF_LOAD_TYPE,
     TABLE,
+    UPSERT,
     BronzeLayer,
     CustomTransform,
     Entity,
@@ -31,6 +33,21 @@ from tierforge.sources.database import DatabaseSource
 from tierforge.sources.files import FileSource
 from tierforge.sources.hints import schema_hints
 
+# The settings that each part of a document can honour. Any other is refused, so that none is ignored in silence.
+_DOCUMENT = "pipeline_id pipeline_name environment version_number generated_at description layers metrics"
+_METRIC = "metric_name source_gold expression dimensions metric_filter description output_view"
+_LAYER = "name description layer_type load_type source target depends_on keys sequence_by"
+_FEED = f"{_LAYER} dlt_mode sequence_col tie_breakers"
+_PULLED = f"{_FEED} clean_rules expect_rules"
+_STREAMED = f"{_PULLED} schema file_ledger archive_after_days"
+_SILVER_BY_MODE = {UPSERT: "delete_condition", HISTORY: "delete_condition tracked_columns"}
+_GOLD = f"""{_LAYER} materialization merge_keys partition_cols row_by_row sql_transform sql_steps join_sources
+    transformations custom_transforms"""
+_FILES = "type format path infer_schema header captured options"
+_DATABASE = "type dbtable table_name connection incremental_strategy row_id"
+_JOIN = "type tables aliases join_on join_type columns"
+_OTHER_LAYER = "type table_name"
+
 
 def parse_config(
     text: str,
@@ -66,7 +83,7 @@ def parse_config(
         pipeline_name=document.get("pipeline_name"),
         version_number=document.get("version_number"),
     )
-    if problems := [*reader.problems, *config.problems()]:
+    if problems := [*_unhonoured("the config", document, _DOCUMENT), *reader.problems, *config.problems()]:
         raise ConfigError(problems)
     return config
 
@@ -95,6 +112,7 @@ class _LayerReader:
         return None
 
     def metric(self, entry: dict) -> Metric:
+        self.problems += _unhonoured(f"'{entry.get('metric_name')}'", entry, _METRIC)
         return Metric(
             entry.get("metric_name"),
             source=self._table(entry.get("source_gold")),
@@ -108,6 +126,7 @@ class _LayerReader:
     def _bronze(self, entry: dict) -> BronzeLayer:
         source = entry.get("source", {})
         is_table = source.get("type") in ("jdbc", "table")
+        self._admit(entry, *((_PULLED, _DATABASE) if is_table else (_STREAMED, _FILES)))
         wait = entry.get("archive_after_days")
         return BronzeLayer(
             _target(entry),
@@ -125,7 +144,7 @@ class _LayerReader:
         source = entry.get("source", {})
         paths = _names(source.get("path"))
         return FileSource(
-            paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path) for path in paths),
+            paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path.removeprefix("./")) for path in paths),
             format=source.get("format", "parquet").lower(),
             hints=_hints(entry.get("schema", {}).get("fields", [])),
             **{key: source[key] for key in ("infer_schema", "header", "captured", "options") if key in source},
@@ -144,6 +163,7 @@ class _LayerReader:
         if mode in (None, "full", MIRROR, "bronze_join"):
             load_type = entry.get("load_type", "full")
             mode = SILVER_MODE_OF_LOAD_TYPE.get(load_type, load_type)
+        self._admit(entry, f"{_FEED} transformations {_SILVER_BY_MODE.get(mode, '')}", _JOIN if is_join else _OTHER_LAYER)
         return SilverLayer(
             _target(entry),
             source=self._entity_join(block) if is_join else self._table(lead),
@@ -174,6 +194,7 @@ class _LayerReader:
         return EntityJoin(entities, block.get("join_type", "inner"), tuple(block.get("columns", [])))
 
     def _gold(self, entry: dict) -> GoldLayer:
+        self._admit(entry, _GOLD, _OTHER_LAYER)
         steps = entry.get("sql_steps", [])
         return GoldLayer(
             _target(entry),
@@ -214,10 +235,27 @@ class _LayerReader:
         self.problems.append(f"'{_target(entry)}' names the missing SQL file '{transform['file']}'")
         return None
 
+    def _admit(self, entry: dict, settings: str, source_settings: str) -> None:
+        source = entry.get("source", {})
+        for block, known in (
+            (entry, settings),
+            (source, source_settings),
+            (source.get("incremental_strategy", {}), "watermark_column lookback_window"),
+            (entry.get("schema", {}), "fields"),
+            (entry.get("transformations", {}), "mappings"),
+            (entry.get("sql_transform", {}), "query file"),
+        ):
+            self.problems += _unhonoured(f"'{_target(entry)}'", block, known)
+
     def _table(self, name: str | None) -> str | None:
         return _target(self._entries[name]) if name in self._entries else name
 
 
+def _unhonoured(owner: str, block: dict, known: str) -> list[str]:
+    given = (key for key, value in block.items() if value not in ("", [], {}))
+    return [f"{owner} cannot honour the setting '{key}'" for key in given if key not in known.split()]
+
+
 def _hints(fields: list[dict] | dict[str, str]) -> StructType:
     """Fields come as a list of objects or, for short, as one object from names to types."""
     if isinstance(fields, dict):
@@ -237,7 +275,7 @@ def _database_source(entry: dict) -> DatabaseSource:
         options=connection,
         watermark=strategy.get("watermark_column"),
         lookback=timedelta(days=float(strategy.get("lookback_window", 0))),
-        keys=_columns(entry.get("keys")),
+        row_id=_columns(source.get("row_id")),
     )
 
 

@@ -12,17 +12,17 @@ from tierforge.errors import ConfigError, WriteRefused
 from tierforge.functions.basic import digest, quoted
 from tierforge.operators.columns import apply_rules
 from tierforge.plans.layers import MATERIALIZED_VIEW, VIEW, CustomTransform, GoldLayer, SqlStep
-from tierforge.tables.increments import Increment
-from tierforge.tables.table import Table
+from tierforge.streaming.batches import follow_tables
+from tierforge.tables.table import Batch, Table
 from tierforge.tables.warehouse import BoundSql, Warehouse
-from tierforge.tables.writes import append_newer, exchange_rows, merge_newer
+from tierforge.tables.writes import append_newer, merge_newer
 
 logger = logging.getLogger(__name__)
 
 PLACEHOLDER = "{silver_table}"
 PASS_THROUGH = f"SELECT * FROM {PLACEHOLDER}"
 DEFINITION_HASH = "definition_hash"
-_BOOKMARK = "source_bookmark"
+_APPENDS = ("APPEND", "STREAMING UPDATE", "ADD COLUMNS")
 # Text literals and comments are matched first, so that nothing inside them is taken for a table.
 _TABLE_MENTION = re.compile(
     r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/
@@ -46,7 +46,7 @@ def build_gold(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms |
         warehouse.create_view(layer.name, bind_sql(layer, warehouse))
     elif layer.materialization == MATERIALIZED_VIEW:
         action = _refresh_decision(layer, table)
-        _store_view(layer, warehouse, transforms, action)
+        _store_view(layer, warehouse, transforms)
     else:
         action = layer.load_type
         _load_table(layer, table, gold_rows(layer, warehouse, transforms))
@@ -104,35 +104,30 @@ def _steps(layer: GoldLayer) -> list[SqlStep]:
 
 
 def _refresh_decision(layer: GoldLayer, table: Table) -> str:
-    version = table.version()
-    if not version.number:
+    commit = table.last_commit()
+    if not commit.number:
         return "create"
-    if DEFINITION_HASH not in version.properties:
+    if DEFINITION_HASH not in commit.properties:
         raise WriteRefused(f"'{layer.name}' exists and is not a materialized view")
-    return "refresh" if version.properties[DEFINITION_HASH] == definition_hash(layer) else "replace"
+    return "refresh" if commit.properties[DEFINITION_HASH] == definition_hash(layer) else "replace"
 
 
-def _store_view(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms | None, decision: str) -> None:
-    """Store a materialized view. One that maps its source row by row redoes only the source files that changed."""
-    table = warehouse.table(layer.name)
-    properties = {DEFINITION_HASH: definition_hash(layer), "decision": decision}
-    if layer.partition_by or not (_is_row_by_row(layer) and warehouse.is_stored(layer.source)):
+def _store_view(layer: GoldLayer, warehouse: Warehouse, transforms: Transforms | None) -> None:
+    """Store a materialized view. One that maps a growing source row by row follows it as a stream."""
+    table, properties = warehouse.table(layer.name), {DEFINITION_HASH: definition_hash(layer)}
+    can_follow = _is_row_by_row(layer) and not layer.partition_by and warehouse.is_stored(layer.source)
+    if not (can_follow and warehouse.table(layer.source).last_commit().operation in _APPENDS):
         table.overwrite(gold_rows(layer, warehouse, transforms), layer.partition_by, properties)
         return
 
-    def mapped(source_rows: DataFrame) -> DataFrame:
-        return gold_rows(layer, warehouse.substituting(layer.source, source_rows), transforms)
-
-    bookmark = table.version().properties.get(_BOOKMARK) if decision == "refresh" else None
-    source = Increment(warehouse.table(layer.source), bookmark)
-    properties[_BOOKMARK] = source.bookmark
-    keys = source.row_key if _is_plain_copy(layer) else layer.merge_keys
-    if (added := source.added()) is not None:
-        table.append(mapped(added), properties=properties)
-    elif keys and (rewritten := source.rewritten()):
-        exchange_rows(table, *map(mapped, rewritten), keys, properties)
-    else:
-        table.overwrite(mapped(source.rows()), properties=properties)
+    def write(new: Mapping[str, DataFrame], batch: Batch) -> None:
+        rows = gold_rows(layer, warehouse.substituting(layer.source, new["source"]), transforms)
+        if batch.number == 0:
+            table.overwrite(rows, properties=properties, batch=batch)
+        else:
+            table.append(rows, batch=batch)
+
+    follow_tables({"source": warehouse.table(layer.source)}, table, properties[DEFINITION_HASH], write)
 
 
 def _is_row_by_row(layer: GoldLayer) -> bool:
@@ -145,7 +140,7 @@ def _is_plain_copy(layer: GoldLayer) -> bool:
 
 
 def _load_table(layer: GoldLayer, table: Table, rows: DataFrame) -> None:
-    if table.version().properties:
+    if table.last_commit().properties:
         raise WriteRefused(f"'{layer.name}' exists as a view, not as a table")
     match layer.load_type:
         case "full":

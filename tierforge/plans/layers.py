@@ -11,7 +11,7 @@ from tierforge.errors import ConfigError
 from tierforge.operators.changes import ChangeSpec
 from tierforge.operators.columns import ColumnRule
 from tierforge.operators.expectations import Expectation, expectation_problems
-from tierforge.sources.archive import FileLedger
+from tierforge.sources.archive import FileLedger, archive_log_of, ledger_of
 from tierforge.sources.database import DatabaseSource
 from tierforge.sources.files import FileSource
 from tierforge.tables.warehouse import TABLE_NAME
@@ -82,11 +82,11 @@ class BronzeLayer(_Layer):
 
     @property
     def ledger_name(self) -> str:
-        return f"{self.name}__files"
+        return ledger_of(self.name)
 
     @property
     def archive_log_name(self) -> str:
-        return f"{self.name}__archived"
+        return archive_log_of(self.name)
 
     @property
     def tables(self) -> list[str]:
@@ -139,8 +139,14 @@ class SilverLayer(_Layer):
 
     @property
     def tables(self) -> list[str]:
-        entities = self.source.entities if isinstance(self.source, EntityJoin) else ()
-        return [*map(self.state_name, entities), self.name]
+        if isinstance(self.source, EntityJoin):
+            return [*map(self.state_name, self.source.entities), self.joined_files_name, self.name]
+        return [self.name]
+
+    @property
+    def joined_files_name(self) -> str:
+        """The table in which a join of all changes lists the bronze files that it has paired."""
+        return f"{self.name}__joined_files"
 
     def state_name(self, entity: Entity) -> str:
         """The table in which an upserted join keeps an entity's last changes."""
@@ -190,8 +196,7 @@ class GoldLayer(_Layer):
     tables in ``joins`` by their aliases. ``mappings`` and ``transforms`` apply to its result.
 
     ``row_by_row`` promises that each row of a materialized view comes from one source row alone, as with casts,
-    renames and filters. It is then refreshed from what changed. If the source is merged into, that also takes
-    ``merge_keys``: columns by which the view's rows are unique.
+    renames and filters. While its source only grows, it is then refreshed from a stream of the new rows.
     """
 
     source: str | None = None

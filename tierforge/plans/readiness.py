@@ -28,6 +28,12 @@ def check_readiness(config: PipelineConfig, warehouse: Warehouse) -> list[Findin
     return [finding for layer in config.layers for finding in _findings(layer, warehouse)]
 
 
+def missing_from_catalog(config: PipelineConfig, warehouse: Warehouse) -> list[str]:
+    """The pipeline's tables, views and metric views that Spark's catalog does not know."""
+    names = [*(layer.name for layer in config.layers), *(metric.view_name for metric in config.metrics)]
+    return [name for name in dict.fromkeys(names) if not warehouse.catalog.has(name)]
+
+
 def _findings(layer: Layer, warehouse: Warehouse) -> Iterator[Finding]:
     if not warehouse.has(layer.name):
         yield Finding(layer.name, "has not been loaded yet")

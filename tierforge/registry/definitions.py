@@ -69,12 +69,22 @@ def assemble(definitions: DataFrame, rules: DataFrame) -> DataFrame:
 
 def definition_errors(definitions: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per layer and illegal setting or broken link."""
-    layers = latest_definitions(definitions)
-    sources = layers.where(_is_loaded()).select(*SCOPE, F.col("target_table").alias("source_table"))
     with_sql = rules.where((F.col("transform_type") == "sql") & ~_is_blank("sql_query")).select(*RULE_KEY)
-    linked = mark_matches(mark_matches(layers, sources, "has_source"), with_sql, "has_sql")
+    linked = mark_matches(with_source_flag(latest_definitions(definitions)), with_sql, "has_sql")
+    lacks_sql = (F.col("layer_type") == "spark") & ~F.col("has_sql")
+    return list_violations(linked, LAYER_KEY, setting_faults() | {"no_sql": lacks_sql})
+
+
+def with_source_flag(layers: DataFrame) -> DataFrame:
+    """Add ``has_source``: whether a bronze or silver layer of the same pipeline writes the layer's source table."""
+    sources = layers.where(_is_loaded()).select(*SCOPE, F.col("target_table").alias("source_table"))
+    return mark_matches(layers, sources, "has_source")
+
+
+def setting_faults() -> dict[str, Column]:
+    """The conditions under which the settings of a layer ``with_source_flag`` are illegal, by error code."""
     is_bronze, is_gold = _is_in("dlt_mode", "bronze"), F.col("layer_type") == "spark"
-    checks = {
+    return {
         "no_path": is_bronze & _is_blank("source_path"),
         "bad_load_type": is_bronze & ~_is_in("load_type", *SILVER_MODE_OF_LOAD_TYPE),
         "unknown_source": ~is_bronze & ~F.col("has_source"),
@@ -82,9 +92,7 @@ def definition_errors(definitions: DataFrame, rules: DataFrame) -> DataFrame:
         "no_watermark": _is_blank("watermark_col") & (_is_loaded() | _is_in("load_type", *WATERMARKED_LOAD_TYPES)),
         "bad_materialization": is_gold & ~_is_in("materialization", *MATERIALIZATIONS),
         "view_not_full": is_gold & _is_in("materialization", VIEW, MATERIALIZED_VIEW) & ~_is_in("load_type", "full"),
-        "no_sql": is_gold & ~F.col("has_sql"),
     }
-    return list_violations(linked, LAYER_KEY, checks)
 
 
 def missing_tables(definitions: DataFrame, history: DataFrame) -> DataFrame:

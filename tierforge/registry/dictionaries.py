@@ -11,8 +11,8 @@ from tierforge.operators.ordering import OrderedGroups, latest_per_key, previous
 from tierforge.tables.table import Table
 from tierforge.tables.writes import update_where, upsert_into
 
-# The source data types that each hint type stands for. Decimals and times of day get no hint, and keep
-# the type that their files give them.
+# The source data types that each hint type stands for. Times of day get no hint, and decimals get one only in a
+# description, and only if their size is given. Both otherwise keep the type that their files give them.
 SOURCE_TYPES = {
     "string": ("NVARCHAR", "VARCHAR", "CHAR", "NCHAR", "TEXT", "ALPHANUM", "CLOB", "BLOB", "SSTRING", "STRING"),
     "double": ("FLOAT", "DOUBLE", "REAL"),
@@ -31,7 +31,8 @@ TRACKING_VALUE = "_change_mode"
 
 EXPORT_ORDER = ("exported_at", "export_id")
 _TYPED_ENTRY = "name: string, dataType: string, primaryKey: boolean"
-_FULL_ENTRY = f"{_TYPED_ENTRY}, length: int, properties: array<struct<namespace: string, name: string, value: string>>"
+_FULL_ENTRY = f"""{_TYPED_ENTRY}, length: int, precision: int, scale: int,
+    properties: array<struct<namespace: string, name: string, value: string>>"""
 
 
 def is_readable() -> Column:
@@ -68,7 +69,7 @@ def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) ->
         "operation_col": operation,
         "sequence_col": last_tracking("DECIMAL"),
         "soft_delete_condition": F.concat(operation, F.lit(" = 'D'")),
-        "hints": _hints(F.col("entries")),
+        "hints": _hints(F.col("entries"), with_decimals=True),
     }
     parsed = _parsed(exports, _FULL_ENTRY).withColumn("tracking", tracking)
     return parsed.withColumns(description).drop("format", "entries", "tracking")
@@ -113,6 +114,13 @@ def schema_changes(exports: DataFrame) -> DataFrame:
     return changed.select("export_id", "column_name", "table_name", kind.alias("change_kind"), "pair.*")
 
 
+def up_to_date(landed: DataFrame, exports: DataFrame) -> DataFrame:
+    """The landed descriptions that no later export, such as one that cannot be read, has made outdated."""
+    last = exports.groupBy("table_name").agg(F.max(F.struct(*EXPORT_ORDER)).alias("_last"))
+    own = named_struct(exported_at=F.col("updated_at"), export_id=F.col("export_id"))
+    return landed.join(last, "table_name", "left").where(~is_true(own < F.col("_last"))).drop("_last")
+
+
 def unprocessed(rows: DataFrame) -> DataFrame:
     """Add the status columns of a landed dictionary that no registration has used yet."""
     return rows.withColumns(
@@ -173,12 +181,19 @@ def _hint_type(data_type: Column) -> Column:
     return lookup({source: hint for hint, sources in SOURCE_TYPES.items() for source in sources}, F.upper(data_type))
 
 
-def _hints(entries: Column) -> Column:
+def _decimal_type(entry: Column) -> Column:
+    precision, scale = entry["precision"], entry["scale"]
+    is_sized = (F.upper(entry["dataType"]) == "DECIMAL") & precision.between(1, 38) & scale.between(0, precision)
+    return F.when(is_sized, F.format_string("decimal(%d,%d)", precision, scale))
+
+
+def _hints(entries: Column, with_decimals: bool = False) -> Column:
     def from_entry(entry: Column, index: Column) -> Column:
+        hint_type = _hint_type(entry["dataType"])
         return named_struct(
             position=index + 1,
             column_name=null_to_empty(entry["name"]),
-            hint_type=_hint_type(entry["dataType"]),
+            hint_type=F.coalesce(hint_type, _decimal_type(entry)) if with_decimals else hint_type,
             is_nullable=~is_true(entry["primaryKey"]),
         )
 

@@ -5,24 +5,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.basic import blank_to_null, named_struct, null_to_empty, split_list
+from tierforge.functions.basic import blank_to_null, is_true, named_struct, null_to_empty, split_list
 from tierforge.functions.json_values import parse_object
-from tierforge.functions.paths import CONFIG_STAMP_FORMAT, file_name, parent_folder
+from tierforge.functions.paths import CONFIG_STAMP_FORMAT
 from tierforge.operators.columns import add_missing_columns
 from tierforge.operators.lookups import look_up
-from tierforge.operators.ordering import OrderedGroups, next_value, previous_value, running_sum
-from tierforge.plans.layers import MATERIALIZED_VIEW, TABLE
-from tierforge.registry.definitions import SCOPE, assemble
+from tierforge.operators.ordering import OrderedGroups, previous_value
+from tierforge.plans.layers import HISTORY, MATERIALIZED_VIEW, TABLE, UPSERT
+from tierforge.registry.definitions import LAYER_KEY, SCOPE, assemble
+from tierforge.registry.onboarding import entity_name
 from tierforge.tables.scratch import materialize
 
-# A larger pipeline's document continues in further files, so that no task gathers more layers than this.
-LAYERS_PER_FILE = 5_000
-# Settings that a table of definitions may have beyond the basic ones.
-OPTIONAL_SETTINGS = """
-    file_format string,
+_EXPECTATIONS = "array<struct<name: string, constraint: string, action: string>>"
+# Settings that a table of definitions may have beyond the basic ones. With a ``source_type`` of ``table`` or ``jdbc``,
+# a bronze layer's ``source_path`` names its database table.
+OPTIONAL_SETTINGS = f"""
+    file_format string, infer_schema boolean, archive_after_days int,
     hints array<struct<position: int, column_name: string, hint_type: string, is_nullable: boolean>>,
-    expect_rules array<struct<name: string, constraint: string, action: string>>,
-    sequence_col string, delete_condition string, partition_cols string, sql_file string,
+    source_type string, connection map<string,string>, lookback_days double, expect_rules {_EXPECTATIONS},
+    sequence_col string, tie_breakers string, delete_condition string,
+    entity_join struct<tables: array<string>, join_on: array<string>, join_type: string, columns: array<string>>,
+    partition_cols string, sql_file string, join_sources array<struct<alias: string, table_name: string>>
+"""
+METRIC_FIELDS = ("metric_name", "source_gold", "expression", "dimensions", "metric_filter", "description")
+_REPLACED_LAYER = f"""
+    name string, source struct<format: string, infer_schema: boolean>, archive_after_days int,
+    schema struct<fields: array<struct<name: string, type: string, nullable: boolean>>>, expect_rules {_EXPECTATIONS},
+    sequence_col string, tie_breakers array<string>, delete_condition string, partition_cols array<string>,
     join_sources array<struct<alias: string, table_name: string>>
 """
 _LAYER = """
@@ -34,36 +43,63 @@ _WHITE_SPACE = " \t\n\r\f\v"
 
 
 def build_documents(
-    definitions: DataFrame, rules: DataFrame, versions: DataFrame, now: datetime, layers_per_file: int = LAYERS_PER_FILE
+    definitions: DataFrame, rules: DataFrame, versions: DataFrame, now: datetime, metrics: DataFrame | None = None
 ) -> DataFrame:
-    """One row per config file, with its JSON. ``versions`` has one row per pipeline and environment."""
-    order = ["layer_order", "layer_name"]
-    layers = add_missing_columns(assemble(definitions, rules), OPTIONAL_SETTINGS)
-    entries = layers.select(*SCOPE, *order, _layer_entry().alias("layer"))
-    pipelines = OrderedGroups.of(entries, SCOPE, order, like=definitions)
-    numbered = pipelines.scan(number=running_sum(F.lit(1)), successor=next_value(F.col("layer_name"))).rows
-    parts = numbered.groupBy(*SCOPE, F.floor((F.col("number") - 1) / layers_per_file).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("number", "layer")))["layer"].alias("layers"),
-        F.bool_and(F.col("successor").isNotNull()).alias("continues"),
-    )
-    document = F.struct(
-        "pipeline_id",
-        F.col("pipeline_id").alias("pipeline_name"),
-        "environment",
-        "version_number",
-        F.lit(now.strftime(CONFIG_STAMP_FORMAT)).alias("generated_at"),
-        "layers",
-        F.when(F.col("continues"), _path_of_part(F.col("part") + 1)).alias("continued_in"),
-    )
-    return look_up(parts, versions, SCOPE, "inner").select(
+    """One config file, with its JSON, per row of ``versions``: a pipeline in an environment."""
+
+    def in_order(entry: Column, *order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, F.to_json(entry).alias("json"))))["json"], ",")
+
+    layers = add_missing_columns(assemble(definitions, rules), OPTIONAL_SETTINGS).groupBy(*SCOPE)
+    parts = layers.agg(in_order(_layer_entry(), "layer_order", "layer_name").alias("layers"), F.count("*").alias("count"))
+    if metrics is not None:
+        listed = metrics.groupBy(*SCOPE).agg(in_order(F.struct(*METRIC_FIELDS), "metric_name").alias("metrics"))
+        parts = parts.join(listed, list(SCOPE), "left")
+    stamp = F.lit(now.strftime(CONFIG_STAMP_FORMAT)).alias("generated_at")
+    head = F.struct("pipeline_id", F.col("pipeline_id").alias("pipeline_name"), "environment", "version_number", stamp)
+    members = F.regexp_replace(F.to_json(head), r"\}\z", ""), "layers", null_to_empty("metrics")
+    return look_up(add_missing_columns(parts, "metrics string"), versions, SCOPE, "inner").select(
         *SCOPE,
         "version_number",
-        _path_of_part(F.col("part")).alias("config_path"),
-        F.size("layers").alias("layer_count"),
-        F.to_json(document).alias("config_json"),
+        "config_path",
+        F.col("count").cast("int").alias("layer_count"),
+        F.format_string('%s,"layers":[%s],"metrics":[%s]}', *members).alias("config_json"),
     )
 
 
+def with_inherited_settings(definitions: DataFrame, replaced: DataFrame, dictionaries: DataFrame | None) -> DataFrame:
+    """Add the settings for which ``definitions`` has no column, so that a new version loses none of them.
+
+    They come from the layer of the same name in the ``replaced`` config file of its pipeline and environment. The
+    schema and format of a bronze layer that is named after a table in the landed ``dictionaries`` come from there.
+    """
+
+    def hint(entry: Column, index: Column) -> Column:
+        parts = {"column_name": entry["name"], "hint_type": entry["type"], "is_nullable": entry["nullable"]}
+        return named_struct(position=index + 1, **parts)
+
+    layers = parse_object(F.col("config_json"), f"layers array<struct<{_REPLACED_LAYER}>>")["layers"]
+    listed = replaced.select(*SCOPE, F.posexplode(layers).alias("place", "_old"))
+    earlier = listed.groupBy(*SCOPE, F.col("_old.name").alias("layer_name")).agg(F.max_by("_old", "place").alias("_old"))
+    plain = ("archive_after_days", "expect_rules", "sequence_col", "delete_condition", "join_sources")
+    values = {name: F.col("_old")[name] for name in plain} | {
+        "file_format": F.col("_old.source.format"),
+        "infer_schema": F.col("_old.source.infer_schema"),
+        "hints": F.transform("_old.schema.fields", hint),
+        "tie_breakers": F.array_join("_old.tie_breakers", ","),
+        "partition_cols": F.array_join("_old.partition_cols", ","),
+    }
+    rows = look_up(definitions, earlier, LAYER_KEY)
+    if dictionaries is not None:
+        described = ("file_format", "hints", "sequence_col")
+        by_suffix = dictionaries.groupBy(F.format_string("_%s_bronze", entity_name()).alias("_suffix"))
+        landed = by_suffix.agg(F.max_by(F.struct(*described), "table_name").alias("_landed"))
+        rows = look_up(rows.withColumn("_suffix", F.substr("layer_name", F.length("pipeline_id") + 1)), landed, ["_suffix"])
+        values |= {name: F.coalesce(F.col("_landed")[name], values[name]) for name in described}
+    lacking = (value.alias(name) for name, value in values.items() if name not in definitions.columns)
+    return rows.select(*definitions.columns, *lacking)
+
+
 def flatten_layers(files: DataFrame) -> DataFrame:
     """One row per layer of every readable config file, with gold's defaults filled in."""
     is_gold = F.col("layer_type") == "spark"
@@ -122,12 +158,6 @@ def _layers(files: DataFrame) -> DataFrame:
     return listed.select("*", (F.col("index") + 1).alias("position"), "layer.*")
 
 
-def _path_of_part(part: Column) -> Column:
-    path = F.col("config_path")
-    continuation = F.format_string("%s/parts/%s.%d", parent_folder(path), file_name(path), part)
-    return F.when(part == 0, path).otherwise(continuation)
-
-
 def _layer_entry() -> Column:
     """An assembled definition in the shape that ``plans.config`` reads. Null fields are left out of the JSON."""
 
@@ -143,34 +173,44 @@ def _layer_entry() -> Column:
         return named_struct(step_name=rule["step_name"], module=module, fn=rule["custom_fn"], order=index + 1)
 
     is_gold, is_bronze = F.col("layer_type") == "spark", F.col("dlt_mode").eqNullSafe("bronze")
+    is_pulled = is_bronze & is_true(F.col("source_type").isin("table", "jdbc"))
+    has_files, join = is_bronze & ~is_pulled, F.col("entity_join")
+    strategy = named_struct(watermark_column=blank_to_null("watermark_col"), lookback_window=F.col("lookback_days"))
+    source_type = F.when(is_pulled, F.col("source_type")).when(has_files, "files").when(join.isNotNull(), "bronze_join")
     has_mappings, has_query = F.size("mappings") > 0, F.coalesce("sql_transform", "sql_file").isNotNull()
     return named_struct(
         name=F.col("layer_name"),
         layer_type=F.col("layer_type"),
-        dlt_mode=F.col("dlt_mode"),
+        dlt_mode=F.when(~is_gold, F.col("dlt_mode")),
         load_type=F.coalesce(blank_to_null("load_type"), F.when(is_gold, "full")),
-        materialization=F.coalesce(blank_to_null("materialization"), F.when(is_gold, TABLE)),
+        materialization=F.when(is_gold, F.coalesce(blank_to_null("materialization"), F.lit(TABLE))),
         source=named_struct(
-            type=F.when(is_bronze, "files").otherwise("table"),
-            format=F.when(is_bronze, F.coalesce("file_format", F.lit("parquet"))),
-            path=F.col("source_path"),
-            table_name=F.col("source_table"),
+            type=source_type.otherwise("table"),
+            format=F.when(has_files, F.coalesce("file_format", F.lit("parquet"))),
+            path=F.when(has_files, F.col("source_path")),
+            infer_schema=F.when(has_files, F.col("infer_schema")),
+            table_name=F.when(is_pulled, F.col("source_path")).when(~is_bronze & join.isNull(), F.col("source_table")),
+            connection=F.when(is_pulled, F.col("connection")),
+            incremental_strategy=F.when(is_pulled, strategy),
+            **{name: join[name] for name in ("tables", "join_on", "join_type", "columns")},
         ),
         target=named_struct(table_name=F.col("target_table")),
         depends_on=_unless_empty(F.col("depends_on")),
         keys=_unless_empty(F.col("key_columns")),
         sequence_by=blank_to_null("watermark_col"),
-        sequence_col=F.col("sequence_col"),
-        delete_condition=F.col("delete_condition"),
-        schema=F.when(F.col("hints").isNotNull(), named_struct(fields=F.transform("hints", hint))),
+        sequence_col=F.when(~is_gold, F.col("sequence_col")),
+        tie_breakers=F.when(~is_gold, _unless_empty(split_list("tie_breakers"))),
+        delete_condition=F.when(F.col("dlt_mode").isin(UPSERT, HISTORY), F.col("delete_condition")),
+        schema=F.when(has_files & F.col("hints").isNotNull(), named_struct(fields=F.transform("hints", hint))),
+        archive_after_days=F.when(has_files, F.col("archive_after_days")),
         clean_rules=F.when(is_bronze & has_mappings, F.col("mappings")),
-        expect_rules=F.col("expect_rules"),
+        expect_rules=F.when(is_bronze, F.col("expect_rules")),
         transformations=F.when(~is_bronze & has_mappings, named_struct(mappings=F.col("mappings"))),
         sql_transform=F.when(has_query, named_struct(query=F.col("sql_transform"), file=F.col("sql_file"))),
         sql_steps=_unless_empty(F.transform("sql_steps", sql_step)),
-        join_sources=_unless_empty(F.col("join_sources")),
+        join_sources=F.when(is_gold, _unless_empty(F.col("join_sources"))),
         custom_transforms=_unless_empty(F.transform("custom_transforms", transform)),
-        partition_cols=_unless_empty(split_list("partition_cols")),
+        partition_cols=F.when(is_gold, _unless_empty(split_list("partition_cols"))),
     )
 
 

@@ -72,30 +72,30 @@ def with_dictionaries(settings: DataFrame, dictionaries: DataFrame) -> DataFrame
     return look_up(settings, packed, ["table_name"])
 
 
-def file_format() -> Column:
-    return F.coalesce(F.lower("format"), "dictionary.file_format")
+def entity_name() -> Column:
+    """A source table's name as it stands in the names of layers."""
+    return F.translate(F.lower("table_name"), ".", "_")
 
 
-def has_unknown_load_type() -> Column:
-    return ~F.col("load_type").isin(*SILVER_MODE_OF_LOAD_TYPE)
+def file_format() -> Column:
+    return F.coalesce(F.lower("format"), "dictionary.file_format")
 
 
-def onboarding_errors(settings: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """One row per table and thing that is wrong with its settings or its described dictionary."""
+def onboarding_errors(tables: DataFrame) -> DataFrame:
+    """One row per table ``with_dictionaries`` and thing that is wrong with its settings or its dictionary."""
     silver = ["pipeline_name", "silver_table"]
-    shared = settings.dropna(subset=silver).groupBy(*silver).agg(F.count("*").alias("writers")).where("writers > 1")
+    shared = tables.dropna(subset=silver).groupBy(*silver).agg(F.count("*").alias("writers")).where("writers > 1")
     load_type, lacks_merge_keys = F.col("load_type"), F.col("merge_keys").isNull()
     rules = {
         "bad_name": ~matches(F.col("pipeline_name"), PIPELINE_ID),
         "no_source_path": F.col("source_path").isNull(),
-        "bad_load_type": has_unknown_load_type(),
+        "bad_load_type": ~load_type.isin(*SILVER_MODE_OF_LOAD_TYPE),
         "no_merge_keys": (load_type == "delta_merge") & lacks_merge_keys,
         "no_dictionary": F.col("dictionary").isNull(),
         "no_keys": load_type.isin("scd1", "scd2") & lacks_merge_keys & (F.array_size("dictionary.primary_keys") == 0),
         "bad_format": ~file_format().isin(*FORMATS),
         "duplicate_silver": F.col("writers").isNotNull(),
     }
-    tables = with_dictionaries(settings, dictionaries.select("table_name", "file_format", "primary_keys"))
     return list_violations(look_up(tables, shared, silver), TABLE_KEY, rules)
 
 

@@ -37,10 +37,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An ordered group is never cut into slices smaller than this.
+# An ordered group, or the pairs of a join key, are never cut into slices smaller than this.
 MIN_SLICE_ROWS = Setting("spark.tierforge.minSliceRows", 50_000)
-# A merge rewrites a table up to this size whole, which costs less than looking for the files that change.
-WHOLE_REWRITE_BYTES = Setting("spark.tierforge.wholeRewriteBytes", 1 << 30)
 
 
 def build_session(app_name: str = "tierforge", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -4,16 +4,20 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.filesystem import FileSystem, move_files
-from tierforge.functions.basic import column, instant
+from tierforge.functions.basic import column, instant, split_list
 from tierforge.functions.paths import archive_folder, decode_path, table_folder
 from tierforge.operators.expectations import Expectation, row_accounting
+from tierforge.operators.lookups import without_match
 from tierforge.session import cached, utc_now
 from tierforge.sources.files import SOURCE_FILE, Flow
-from tierforge.tables.table import Table
+from tierforge.tables.warehouse import Warehouse
+
+# The registry's layers, which tell who else reads a landing folder.
+LAYER_DEFINITIONS = "control.layer_definitions"
 
 
 class FileLedger(NamedTuple):
@@ -45,15 +49,43 @@ def file_totals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("file_path").agg(*totals, F.max("processed_at").alias("processed_at"))
 
 
-def archive_due_files(ledger: DataFrame, archive_log: Table, processed_before: datetime) -> None:
-    """Move the files that were processed before the given time, and log them.
+def ledger_of(bronze: str) -> str:
+    return f"{bronze}__files"
+
+
+def archive_log_of(bronze: str) -> str:
+    return f"{bronze}__archived"
+
+
+def archive_due_files(warehouse: Warehouse, bronze: str, processed_before: datetime) -> None:
+    """Move the files that the table ``bronze`` processed before the given time, and log them.
 
-    Only files in the ledger are moved, so none goes before its rows are in bronze.
+    Only files in its ledger are moved, and none before every registered layer that lists its folder has taken it too.
     """
+    ledger, archive_log = warehouse.read(ledger_of(bronze)), warehouse.table(archive_log_of(bronze))
     due = file_totals(ledger).where(F.col("processed_at") < instant(processed_before))
     moves = ledger.join(due, "file_path", "left_semi").select("file_path", "source", "destination")
     if archive_log.exists():
         moves = moves.join(archive_log.read(), "source", "left_anti")
-    with cached(moves):
-        move_files(moves)
-        archive_log.append(moves.withColumn("archived_at", instant(utc_now())))
+    with cached(_taken_by_all_readers(moves, warehouse, bronze)) as free:
+        move_files(free)
+        archive_log.append(free.withColumn("archived_at", instant(utc_now())))
+
+
+def _taken_by_all_readers(moves: DataFrame, warehouse: Warehouse, bronze: str) -> DataFrame:
+    if not warehouse.has(LAYER_DEFINITIONS):
+        return moves
+
+    def steps(path: str) -> Column:
+        return F.array_remove(F.split(F.regexp_replace(path, r"\A\w+:(//[^/]*)?", ""), "/"), "")
+
+    others = warehouse.read(LAYER_DEFINITIONS).where((F.col("dlt_mode") == "bronze") & (F.col("target_table") != bronze))
+    listed = others.select("target_table", F.explode(split_list("source_path")).alias("path"))
+    above = F.transform(steps("source"), lambda _, depth: F.slice(steps("source"), 1, depth + 1))
+    claims = moves.select("source", F.explode(above).alias("folder")).join(listed, F.col("folder") == steps("path"))
+    for (reader,) in claims.select("target_table").distinct().collect():
+        awaited = claims.where(F.col("target_table") == reader).select("source")
+        if warehouse.has(ledger_of(reader)):
+            awaited = without_match(awaited, warehouse.read(ledger_of(reader)).select("source"))
+        moves = without_match(moves, awaited)
+    return moves

@@ -21,16 +21,17 @@ class DatabaseSource:
     """The table ``table`` behind the JDBC ``url``; without one, a table of the warehouse or the catalog.
 
     A run fetches the rows whose ``watermark`` is after the target's greatest minus ``lookback``, so rows
-    that were committed a little late are not missed. ``keys`` and the watermark tell which of them are
-    already stored; without keys, all columns do. ``options`` go to Spark's JDBC reader, which by default
-    reads ranges of the watermark side by side. The password comes from the session setting ``password_setting``.
+    that were committed a little late are not missed. All its columns tell whether a row is stored already. If the
+    table has a ``row_id``, unique to each row and not merely to a business key, that and the watermark suffice.
+    ``options`` go to Spark's JDBC reader, which by default reads ranges of the watermark side by side. The password
+    comes from the session setting ``password_setting``.
     """
 
     table: str
     url: str | None = None
     watermark: str | None = None
     lookback: timedelta = timedelta(0)
-    keys: tuple[str, ...] = ()
+    row_id: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     password_setting: str | None = None
 
@@ -42,6 +43,7 @@ class DatabaseSource:
         checks = {
             "names no source table": not self.table,
             "has a lookback but no watermark column": self.lookback and not self.watermark,
+            "has a row id but no watermark column to tell its versions apart": self.row_id and not self.watermark,
         }
         return [problem for problem, applies in checks.items() if applies]
 
@@ -60,14 +62,15 @@ class DatabaseSource:
         spark = warehouse.spark
         return self.in_window(self._load(spark, dbtable=self.table, **self._ranges(spark, start)), start)
 
-    def unseen(self, fetched: DataFrame, stored: DataFrame | None, source_columns: Sequence[str]) -> DataFrame:
-        """The fetched rows that are not among the ``stored`` ones, each once."""
-        identity = [*self.keys, *filter(None, [self.watermark])] if self.keys else list(source_columns)
-        distinct = fetched.dropDuplicates(identity)
-        if stored is None:
-            return distinct
-        same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in map(quoted, identity))
-        return distinct.alias("new").join(stored.alias("old"), same, "left_anti")
+    def identity(self, source_columns: Sequence[str]) -> list[str]:
+        """The columns in which two deliveries of one row agree."""
+        return [*self.row_id, self.watermark] if self.row_id else list(source_columns)
+
+    def unseen(self, fetched: DataFrame, stored: DataFrame, source_columns: Sequence[str]) -> DataFrame:
+        """The fetched rows that are not among the ``stored`` ones."""
+        names = map(quoted, self.identity([name for name in source_columns if name in stored.columns]))
+        same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in names)
+        return fetched.alias("new").join(stored.alias("old"), same, "left_anti")
 
     def _ranges(self, spark: SparkSession, start: Column | None) -> dict[str, str]:
         """The reader options that divide the pull into ranges of the watermark, where its type allows that."""

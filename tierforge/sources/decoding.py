@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from tierforge.functions.basic import column, empty_to_null, is_true, let, matches, named_struct, quoted
-from tierforge.functions.json_values import json_value, object_members
+from tierforge.functions.json_values import allow_repeated_keys, json_value, object_members
 from tierforge.functions.text_values import csv_fields, parse_text
 from tierforge.operators.columns import CORRUPT_RECORD, RESCUED_DATA, SYSTEM_COLUMNS, drop_nested_columns
-from tierforge.sources.hints import pattern_of
+from tierforge.sources.hints import key_of, pattern_of
 
 _PARSED = "_parsed"
 
 
-def decode_csv(lines: DataFrame, line_column: str, schema: StructType, layout: Column | None = None) -> DataFrame:
+def decode_csv(
+    lines: DataFrame, line_column: str, schema: StructType, layout: Column | None = None, separator: str = ","
+) -> DataFrame:
     """Replace each non-empty line by the columns of ``schema``, taken in order or by a ``header_layout``.
 
     Other fields are rescued under their header name, or else as ``_c7``, ``_c8`` and so on. A line with a
@@ -39,11 +41,11 @@ def decode_csv(lines: DataFrame, line_column: str, schema: StructType, layout: C
     misfits = (named_struct(key=F.lit(name), value=F.when(column(name).isNull(), text)) for name, text in texts.items())
     surplus = F.transform(fields, unless_placed)
     rescued = F.map_from_entries(F.filter(F.concat(F.array(*misfits), surplus), lambda entry: entry["value"] != ""))
-    typed = _parsed(lines, line_column, csv_fields).withColumns(values)
+    typed = _parsed(lines, line_column, lambda line: csv_fields(line, separator)).withColumns(values)
     return _with_notes(typed, F.when(_has_leftovers(schema), rescued))
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, separator: str) -> Column:
     """The field names in a CSV header. A field whose name is empty, or taken in any case, is named by its place."""
 
     def distinct(given: Column) -> Column:
@@ -53,16 +55,16 @@ def header_names(header: Column) -> Column:
 
         return F.transform(given, own_name)
 
-    return let(F.coalesce(csv_fields(header), F.split(header, ",")), distinct)
+    return let(F.coalesce(csv_fields(header, separator), F.split(header, rf"\Q{separator}\E")), distinct)
 
 
-def header_layout(header: Column, schema: StructType) -> Column:
+def header_layout(header: Column, schema: StructType, separator: str) -> Column:
     """The ``names`` in a CSV header, and the ``places`` of the schema's columns among them (-1 if absent)."""
 
     def located(names: Column) -> Column:
         return named_struct(names=names, places=F.transform(F.lit(schema.names), lambda name: _place_of(name, names)))
 
-    return let(header_names(header), located)
+    return let(header_names(header, separator), located)
 
 
 def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataFrame:
@@ -74,7 +76,7 @@ def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataF
     tracking = [field for field in schema if field.name in SYSTEM_COLUMNS]
 
     def fitted(field: StructField, value: Column) -> Column:
-        return json_value(value, field.dataType, pattern_of(field))
+        return json_value(value, field.dataType, pattern_of(field), F.col("_line"))
 
     def other_members(names: Column) -> Column:
         return F.map_filter(members, lambda key, _: ~is_true(F.array_contains(names, key)))
@@ -89,15 +91,15 @@ def decode_json(lines: DataFrame, line_column: str, schema: StructType) -> DataF
     def is_rescued(key: Column, value: Column) -> Column:
         """An unknown key is rescued whatever its value; a known one if it has a value that does not fit."""
         has_value = ~F.is_variant_null(value)
-        verdict = F.when(key.isin(schema.names), has_value)
+        verdict = F.when(key.isin(list(map(key_of, schema))), has_value)
         for field in tracking:
             verdict = verdict.when(F.lower(key) == field.name, has_value & fitted(field, value).isNull())
         return verdict.otherwise(True)
 
-    filled = F.array(*(F.when(column(name).isNotNull(), name) for name in schema.names))
+    filled = F.array(*(F.when(column(field.name).isNotNull(), key_of(field)) for field in schema))
     typed = (
-        _parsed(lines, line_column, object_members)
-        .withColumns({field.name: fitted(field, members[field.name]) for field in schema})
+        _parsed(allow_repeated_keys(lines), line_column, object_members)
+        .withColumns({field.name: fitted(field, members[key_of(field)]) for field in schema})
         .withColumn("_leftovers", F.when(_has_leftovers(schema), let(filled, other_members)))
         .withColumns({field.name: in_any_spelling(field) for field in tracking})
     )

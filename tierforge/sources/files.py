@@ -18,6 +18,16 @@ SOURCE_FILE = "_source_file"
 FLOW_NUMBER = "_flow_number"
 # The name of the one flow that reads all paths of a common parent.
 SHARED_FLOW = "landing"
+# The options of Spark's file source that choose files and lines. Those of its parsers would have no effect here.
+FILE_OPTIONS = (
+    "maxFilesPerTrigger",
+    "maxBytesPerTrigger",
+    "latestFirst",
+    "pathGlobFilter",
+    "ignoreMissingFiles",
+    "ignoreCorruptFiles",
+    "lineSep",
+)
 
 
 class Flow(NamedTuple):
@@ -43,10 +53,9 @@ class FileSource:
     """Landing files at any depth below ``paths``.
 
     With ``infer_schema`` the ``hints`` override what the files suggest; without it they are the whole schema.
-    ``header`` tells whether CSV files start with one; if the schema is inferred, fields are then matched by
-    name, and otherwise by position. ``captured`` means that the CSV or JSON lines arrive as Parquet records
-    from a collector, whose other columns bronze keeps. ``options`` go to Spark's file source: a run takes
-    all waiting files as one update unless ``maxBytesPerTrigger`` divides them.
+    ``header`` tells whether CSV files start with one; fields are then matched by name, and otherwise by position.
+    ``captured`` means that the CSV or JSON lines arrive as Parquet records from a collector, whose other columns
+    bronze keeps; those always go by position. ``options`` may hold the ``FILE_OPTIONS`` and, for CSV, ``sep``.
     """
 
     paths: tuple[str, ...]
@@ -61,18 +70,30 @@ class FileSource:
     def location(self) -> str:
         return ",".join(self.paths)
 
+    @property
+    def separator(self) -> str:
+        return self.options.get("sep", ",")
+
     def problems(self) -> list[str]:
         checks = {
             "has no source path": not self.paths,
             f"has the unknown format '{self.format}'": self.format not in FORMATS,
             "can capture only CSV and JSON lines": self.captured and self.format not in ("csv", "json"),
             "needs hints, as its schema is not inferred": not (self.infer_schema or len(self.hints)),
+            "needs a separator of one character other than a quote": len(self.separator) != 1 or self.separator == '"',
         }
+        known = {name.lower() for name in FILE_OPTIONS}
+        for name in self.options if self.format != "delta" else ():
+            checks[f"cannot honour the option '{name}'"] = name.lower() not in known and (name, self.format) != ("sep", "csv")
         return [problem for problem, applies in checks.items() if applies]
 
     def flows(self) -> list[Flow]:
-        """Paths with one parent are read as one stream; otherwise every path has a stream of its own."""
-        places = list(dict.fromkeys(posixpath.split(path.rstrip("/")) for path in self.paths))
+        """Paths with one parent are read as one stream; otherwise every path has a stream of its own.
+
+        A path inside another is left out, since its files would be read twice.
+        """
+        paths = list(dict.fromkeys(path.rstrip("/") for path in self.paths))
+        places = [posixpath.split(path) for path in paths if not any(path.startswith(f"{other}/") for other in paths)]
         parents = {parent for parent, _ in places}
         if len(parents) == 1 and (self.format != "delta" or len(places) == 1):
             return [Flow(0, SHARED_FLOW, parents.pop(), tuple(sorted(folder for _, folder in places)))]

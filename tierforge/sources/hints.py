@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Mapping
+from itertools import chain, count
 
 from pyspark.sql import types as T
 
@@ -26,7 +27,7 @@ HINT_TYPES = {
     "binary": T.BinaryType(),
 }
 _DECIMAL = re.compile(r"decimal\(([0-9]+),([0-9]+)\)")
-_PATTERN = "pattern"
+_PATTERN, _KEY = "pattern", "key"
 
 
 def schema_hints(types: Mapping[str, str], patterns: Mapping[str, str] | None = None) -> T.StructType:
@@ -49,6 +50,22 @@ def pattern_of(field: T.StructField) -> str | None:
     return field.metadata.get(_PATTERN)
 
 
+def key_of(field: T.StructField) -> str:
+    """The JSON key that fills a column."""
+    return field.metadata.get(_KEY, field.name)
+
+
+def with_distinct_names(keys: T.StructType, hints: T.StructType) -> T.StructType:
+    """JSON keys may differ only in case, but columns may not: after ``name``, ``Name`` is stored as ``Name_2``."""
+    owners = {name.lower(): name for name in (*reversed(keys.names), *hints.names)}
+    fields = []
+    for field in keys:
+        names = chain([field.name], (f"{field.name}_{number}" for number in count(2)))
+        name = next(name for name in names if owners.setdefault(name.lower(), field.name) == field.name)
+        fields.append(field if name == field.name else T.StructField(name, field.dataType, metadata={_KEY: field.name}))
+    return T.StructType(fields)
+
+
 def bronze_schema(inferred: T.StructType, hints: T.StructType) -> T.StructType:
     """The inferred columns in order, then the other hinted ones.
 
@@ -57,7 +74,8 @@ def bronze_schema(inferred: T.StructType, hints: T.StructType) -> T.StructType:
     """
     columns = {}
     for field in inferred:
-        columns.setdefault(field.name.lower(), T.StructField(canonical_name(field.name), field.dataType))
+        origin = {_KEY: key_of(field)} if key_of(field) != field.name else None
+        columns.setdefault(field.name.lower(), T.StructField(canonical_name(field.name), field.dataType, metadata=origin))
     columns.update({field.name.lower(): field for field in hints})
     typed = (
         T.StructField(field.name, SYSTEM_COLUMNS.get(field.name, field.dataType), metadata=field.metadata)

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.functions.basic import column, digest
-from tierforge.functions.json_values import json_kind, object_members
+from tierforge.functions.json_values import allow_repeated_keys, json_kind, object_members
 from tierforge.operators.columns import RESCUED_DATA, SYSTEM_COLUMNS
 from tierforge.sources.decoding import header_names
-from tierforge.sources.hints import bronze_schema, schema_hints
+from tierforge.sources.hints import bronze_schema, key_of, schema_hints, with_distinct_names
 from tierforge.tables.table import Table
 
-# Files whose keys are data would otherwise give a table of unbounded width. Rarer keys are rescued.
-MAX_INFERRED_COLUMNS = 2_000
-
 
 class StoredSchema:
     """The schema of a bronze table's source. It is inferred once, and again only when the hints change."""
@@ -39,7 +36,7 @@ def profile_json(lines: DataFrame, line_column: str, hints: StructType) -> DataF
     A key has the kind that all its values share, ``double`` if integers mix with other numbers, and
     ``string`` otherwise. A hint overrides that. Structs and arrays are not storable in bronze.
     """
-    members = lines.select(F.explode(object_members(column(line_column))))
+    members = allow_repeated_keys(lines).select(F.explode(object_members(column(line_column))))
     name = _column_name(F.col("key"))
     by_kind = members.groupBy(name.alias("column_name"), json_kind(F.col("value")).alias("kind")).count()
     by_name = by_kind.groupBy("column_name").agg(
@@ -58,22 +55,22 @@ def profile_json(lines: DataFrame, line_column: str, hints: StructType) -> DataF
 def schema_from_profile(profile: DataFrame, hints: StructType) -> StructType:
     """The bronze schema that a ``profile_json`` result calls for, most frequent columns first."""
     common = profile.where("is_storable").orderBy(F.desc("value_count"), "column_name")
-    types = common.select("column_name", "final_type").take(MAX_INFERRED_COLUMNS)
-    return bronze_schema(schema_hints(dict(types)), hints)
+    types = common.select("column_name", "final_type").collect()
+    return bronze_schema(with_distinct_names(schema_hints(dict(types)), hints), hints)
 
 
-def schema_from_headers(headers: DataFrame, line_column: str) -> StructType:
+def schema_from_headers(headers: DataFrame, line_column: str, separator: str) -> StructType:
     """A text column for every name in the header lines of CSV files, in the order of their first places."""
-    names = headers.select(F.posexplode(header_names(column(line_column))).alias("place", "name"))
+    names = headers.select(F.posexplode(header_names(column(line_column), separator)).alias("place", "name"))
     ordered = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-    return schema_hints({row.name: "string" for row in ordered.take(MAX_INFERRED_COLUMNS)})
+    return schema_hints({row.name: "string" for row in ordered.collect()})
 
 
 def drifting_fields(bronze: DataFrame, schema: StructType, file_column: str, time_column: str) -> DataFrame:
     """Per rescued field outside ``schema``: in how many rows and files it came, and from when to when."""
     keys = F.array_distinct(F.json_object_keys(RESCUED_DATA))
     rescued = bronze.select(F.explode(keys).alias("field_name"), file_column, time_column)
-    sightings = rescued.where(~_column_name(F.col("field_name")).isin(schema.names))
+    sightings = rescued.where(~_column_name(F.col("field_name")).isin(list(map(key_of, schema))))
     per_file = sightings.groupBy("field_name", file_column).agg(
         F.count("*").alias("lines"), F.min(time_column).alias("first"), F.max(time_column).alias("last")
     )

@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, reduce
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -23,9 +23,8 @@ from tierforge.tables.scratch import materialize
 LINE = "line_text"
 # The records in which a collector delivers the lines of text files.
 CAPTURED_LINES = f"line_id bigint, file_path string, line_no int, {LINE} string, landed_at timestamp_ntz"
-# Makes the CSV reader skip each file's header and hand over the other lines unsplit.
-_NO_CHARACTER = chr(0xFFFE)
-_WHOLE_LINES = {"header": "true", "sep": _NO_CHARACTER, "quote": "", "nullValue": _NO_CHARACTER}
+# A batch of Parquet files is opened by name, so it is kept to this many. Further batches of the run take the rest.
+FILES_PER_BATCH = 50_000
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -46,9 +45,9 @@ class Landing(ABC):
         """A batch of raw records as rows of ``schema``, with ``SOURCE_FILE`` and what had to be rescued."""
         return decode_typed(batch, self.schema, keep=[SOURCE_FILE])
 
-    @abstractmethod
     def _infer(self) -> StructType | None:
         """The columns of the files that are there, of which at least a folder exists."""
+        return None
 
     def _resolve_schema(self, stored: StoredSchema) -> StructType:
         hints = self._source.hints
@@ -74,7 +73,9 @@ class TextLanding(Landing):
         return self._lines(self._spark.readStream, flow.glob)
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        return (decode_csv if self._source.format == "csv" else decode_json)(over_all_cores(batch), LINE, self.schema)
+        if self._source.format == "csv":
+            return decode_csv(over_all_cores(batch), LINE, self.schema, separator=self._source.separator)
+        return decode_json(over_all_cores(batch), LINE, self.schema)
 
     def _infer(self) -> StructType | None:
         if self._source.format == "csv":
@@ -84,12 +85,10 @@ class TextLanding(Landing):
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
         source, reader = self._source, reader.options(**self._options)
-        has_header = source.format == "csv" and source.header
         if source.captured:
             records = _with_source_file(reader.format("parquet").schema(CAPTURED_LINES).load(paths))
-            return captured_lines(records, source.format, has_header)
-        reader = reader.format("csv").options(**_WHOLE_LINES) if has_header else reader.format("text")
-        return _with_source_file(reader.schema(f"{LINE} string").load(paths))
+            return captured_lines(records, source.format, has_header=source.format == "csv" and source.header)
+        return _with_source_file(reader.format("text").schema(f"{LINE} string").load(paths))
 
 
 class NamedCsvLanding(TextLanding):
@@ -97,17 +96,17 @@ class NamedCsvLanding(TextLanding):
 
     def decode(self, batch: DataFrame) -> DataFrame:
         lines = batch.withColumn("_number", F.monotonically_increasing_id())
-        layout = header_layout(F.col(LINE), self.schema).alias("_layout")
+        layout = header_layout(F.col(LINE), self.schema, self._source.separator).alias("_layout")
         # Stored, the headers have a known size, by which Spark decides whether to broadcast them.
         headers = materialize(_first_lines(lines).select(SOURCE_FILE, "_header_number", layout))
         records = look_up(lines, headers, [SOURCE_FILE]).where("_number IS DISTINCT FROM _header_number")
-        decoded = decode_csv(records, LINE, self.schema, F.col("_layout"))
+        decoded = decode_csv(records, LINE, self.schema, F.col("_layout"), self._source.separator)
         return decoded.drop("_block", "_number", "_header_number", "_layout")
 
     def _infer(self) -> StructType | None:
         lines = self._lines(self._spark.read, self._present_paths).where("_block = 0")
         headers = _first_lines(lines.withColumn("_number", F.monotonically_increasing_id()))
-        return schema_from_headers(headers, LINE)
+        return schema_from_headers(headers, LINE, self._source.separator)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
         lines = reader.options(**self._options).format("text").schema(f"{LINE} string").load(paths)
@@ -116,59 +115,56 @@ class NamedCsvLanding(TextLanding):
         return lines.selectExpr(LINE, *origin).where(F.trim(LINE) != "")
 
 
-class ParquetLanding(Landing):
-    """Parquet files. Unless their schema is declared, it is read in every run so that new columns get rescued.
+class DeclaredParquetLanding(Landing):
+    """Parquet files that are known to have the hinted columns and types. No footer is read in advance."""
+
+    def stream(self, flow: Flow) -> DataFrame:
+        return _with_source_file(self._spark.readStream.options(**self._options).schema(self.schema).parquet(flow.glob))
+
+
+class EvolvingParquetLanding(Landing):
+    """Parquet files that may gain columns, or change a column's type or spelling.
 
-    One scan cannot read files that conflict in a column's type or spelling. While such files are in the
-    folders, the stream delivers only their names, and each batch is read in groups that do agree.
+    The stream delivers the names of the new files, and only their footers are read, in tasks. One scan cannot read
+    files that conflict in a type, so a batch that has such is read in groups that do agree.
     """
 
     def stream(self, flow: Flow) -> DataFrame:
-        reader = self._spark.readStream.options(**self._options)
-        if self._shared_columns is None:
-            return reader.format("binaryFile").schema(_FILE_LISTING).load(flow.glob).drop("content")
-        return _with_source_file(reader.schema(self._shared_columns or self.schema).parquet(flow.glob))
+        is_limited = any(name.lower().endswith("pertrigger") for name in self._options)
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**self._options)
+        reader = reader if is_limited else reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return reader.load(flow.glob).select("modificationTime", "path")
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        if self._shared_columns is not None:
-            return super().decode(batch)
-        groups = list(map(_with_source_file, self._agreeing_groups(batch)))
-        decoded = map(super().decode, groups or [local_frame(self._spark, [], f"{SOURCE_FILE} string")])
-        # Stored rows can return to the usual session, in which the layer's rules need not mind case.
-        return materialize(reduce(DataFrame.unionByName, decoded), reader=self._spark)
+        groups = [self._decode_group(*group) for group in self._agreeing_groups(sorted(batch.collect()))]
+        if not groups:
+            return super().decode(local_frame(self._spark, [], f"{SOURCE_FILE} string"))
+        return reduce(DataFrame.unionByName, groups)
 
     def _infer(self) -> StructType | None:
-        if self._shared_columns is not None:
-            return self._shared_columns
         listing = self._spark.read.format("binaryFile").options(**self._options).load(self._present_paths)
-        return StructType([field for group in self._agreeing_groups(listing) for field in group.schema])
+        portions = batched(listing.select("modificationTime", "path").toLocalIterator(True), FILES_PER_BATCH)
+        groups = (group for files in portions for group in self._agreeing_groups(sorted(files)))
+        return StructType([field for _, rows in groups for field in rows.schema])
 
     @cached_property
     def _exact(self) -> SparkSession:
         return sibling_session(self._spark, {"spark.sql.caseSensitive": "true"})
 
-    @cached_property
-    def _shared_columns(self) -> StructType | None:
-        """The columns under which one scan can read all files; ``None`` if the files conflict."""
-        if not (self._source.infer_schema and self._present_paths):
-            return StructType()
-        reader = self._exact.read.format("parquet").options(**self._options, mergeSchema=True)
-        columns = _unless_types_conflict(lambda: _schema_if_any(reader, self._present_paths) or StructType())
-        has_one_spelling = columns is not None and len({name.lower() for name in columns.names}) == len(columns)
-        return columns if has_one_spelling else None
-
-    def _agreeing_groups(self, listing: DataFrame) -> list[DataFrame]:
+    def _agreeing_groups(self, files: list[Row]) -> list[tuple[list[str], DataFrame]]:
         """A column's type changes at some point in time, so halving the files by age soon separates them."""
+        if not (paths := [escape_glob(file.path) for file in files]):
+            return []
+        rows = _unless_types_conflict(lambda: self._exact.read.parquet(*paths, mergeSchema=len(paths) > 1))
+        if rows is None:
+            return self._agreeing_groups(files[: len(files) // 2]) + self._agreeing_groups(files[len(files) // 2 :])
+        return [(paths, rows)]
 
-        def read(paths: list[str]) -> list[DataFrame]:
-            if len(paths) <= 1:
-                return [self._exact.read.parquet(path) for path in paths]
-            rows = _unless_types_conflict(lambda: self._exact.read.parquet(*paths, mergeSchema=True))
-            return read(paths[: len(paths) // 2]) + read(paths[len(paths) // 2 :]) if rows is None else [rows]
-
-        # Only names are collected, which Spark's file source holds in the same place anyway.
-        files = sorted(listing.select("modificationTime", "path").collect())
-        return read([escape_glob(file.path) for file in files])
+    def _decode_group(self, paths: list[str], rows: DataFrame) -> DataFrame:
+        if len({name.lower() for name in rows.columns}) == len(rows.columns):
+            return super().decode(_with_source_file(self._spark.read.schema(rows.schema).parquet(*paths)))
+        # Only stored rows can return to the usual session, in which the layer's rules need not mind case.
+        return materialize(super().decode(_with_source_file(rows)), reader=self._spark)
 
 
 class DeltaLanding(Landing):
@@ -183,10 +179,11 @@ class DeltaLanding(Landing):
 
 
 def open_landing(spark: SparkSession, source: FileSource, stored: StoredSchema) -> Landing:
-    if source.format == "csv" and source.header and source.infer_schema and not source.captured:
+    if source.format == "csv" and source.header and not source.captured:
         return NamedCsvLanding(spark, source, stored)
-    kind = {"parquet": ParquetLanding, "delta": DeltaLanding}.get(source.format, TextLanding)
-    return kind(spark, source, stored)
+    if source.format == "parquet":
+        return (EvolvingParquetLanding if source.infer_schema else DeclaredParquetLanding)(spark, source, stored)
+    return (DeltaLanding if source.format == "delta" else TextLanding)(spark, source, stored)
 
 
 def captured_lines(records: DataFrame, extension: str, has_header: bool = False) -> DataFrame:
@@ -201,15 +198,6 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(SOURCE_FILE).agg(first).select(SOURCE_FILE, "first.*")
 
 
-def _schema_if_any(reader: DataFrameReader, paths: list[str]) -> StructType | None:
-    try:
-        return reader.load(paths).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-
-
 def _unless_types_conflict[Result](read: Callable[[], Result]) -> Result | None:
     try:
         return read()

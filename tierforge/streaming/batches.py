@@ -1,14 +1,16 @@
 """Run a stream into a table until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierforge.errors import WriteRefused
+from tierforge.functions.basic import column, digest, quoted
 from tierforge.session import local_frame
-from tierforge.tables.table import Table
-from tierforge.tables.versions import Batch
+from tierforge.tables.table import Batch, Table
 
 BatchWriter = Callable[[DataFrame, Batch | None], None]
 
@@ -20,7 +22,7 @@ def catch_up(stream: DataFrame, table: Table, flow: str, write: BatchWriter) ->
     Spark repeats the last batch under the same number, by which the table recognises it.
     """
     checkpoint = f"{table.path}/_checkpoints/{flow}"
-    if flow in table.version().batches and not table.files.exists(checkpoint):
+    if flow in table.last_commit().batches and not table.files.exists(checkpoint):
         raise WriteRefused(f"{checkpoint} is gone, so new batches would be mistaken for old ones")
     errors = []
 
@@ -47,3 +49,38 @@ def ensure_created(stream: DataFrame, table: Table, write: BatchWriter) -> None:
     """Create the table empty if its stream has had nothing to deliver yet, so that later layers can run."""
     if not table.exists():
         write(local_frame(stream.sparkSession, [], stream.schema), None)
+
+
+def appended_rows(source: Table, reader: Table) -> DataFrame:
+    """What ``source`` held when ``reader`` first asked and all that has been appended since, as a stream.
+
+    A later rewrite of the source delivers nothing again, and a new reader starts from the rows as they are now.
+    """
+    marker = f"{reader.path}/_checkpoints/first-folder"
+    if not reader.files.exists(marker):
+        reader.files.create_text(marker, source.last_commit().folder)
+    return source.read_stream(reader.files.read_text(marker))
+
+
+def follow_tables(
+    sources: Mapping[str, Table],
+    table: Table,
+    definition: str,
+    write: Callable[[dict[str, DataFrame], Batch], None],
+    file_column: str | None = None,
+) -> None:
+    """Keep ``table``, which ``definition`` derives from ``sources``, up to date by one stream of all their new rows.
+
+    ``write`` gets them by source, with their file in ``file_column`` if one is named. The stream starts over when the
+    definition changes or a source is rewritten or widened. Its batch 0 holds all rows, and must overwrite.
+    """
+    commits = [source.last_commit() for source in sources.values()]
+    basis, last = digest([definition, [(commit.begun_at, commit.schema) for commit in commits]]), table.last_commit()
+    flow = next((name for name in last.batches if name.startswith(basis)), f"{basis}-{last.number}")
+    origin = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+    streams = (source.read_stream().select(F.struct("*", *origin).alias(name)) for name, source in sources.items())
+
+    def write_apart(rows: DataFrame, batch: Batch) -> None:
+        write({name: rows.where(column(name).isNotNull()).select(f"{quoted(name)}.*") for name in sources}, batch)
+
+    catch_up(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams), table, flow, write_apart)

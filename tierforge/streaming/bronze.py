@@ -21,8 +21,7 @@ from tierforge.sources.hints import bronze_schema
 from tierforge.sources.inference import StoredSchema
 from tierforge.sources.landing import open_landing
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.table import Table
-from tierforge.tables.versions import Batch
+from tierforge.tables.table import Batch, Table
 from tierforge.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,7 +38,9 @@ def load_bronze(layer: BronzeLayer, warehouse: Warehouse, now: datetime | None =
     _stream_files(layer, warehouse, table)
     if layer.archive_after is not None and warehouse.has(layer.ledger_name):
         processed_before = (now or utc_now()) - layer.archive_after
-        archive_due_files(warehouse.read(layer.ledger_name), warehouse.table(layer.archive_log_name), processed_before)
+        ledger_begun = datetime.fromisoformat(warehouse.table(layer.ledger_name).last_commit().begun_at)
+        if ledger_begun < processed_before or (layer.ledger and layer.ledger.time_column):
+            archive_due_files(warehouse, layer.name, processed_before)
     return table
 
 
@@ -69,7 +70,7 @@ def _stream_files(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> Non
 
 def _refuse_regrouped_paths(layer: BronzeLayer, flows: list[Flow], table: Table) -> None:
     """One shared stream and a stream per path keep separate progress, so a switch would read files again."""
-    earlier = table.version().batches
+    earlier = table.last_commit().batches
     if earlier and (SHARED_FLOW in earlier) != (flows[0].name == SHARED_FLOW):
         raise ConfigError([f"'{layer.name}' cannot switch between paths with one parent and paths with several"])
 
@@ -79,9 +80,10 @@ def _pull_table(layer: BronzeLayer, warehouse: Warehouse, table: Table) -> None:
     start = source.window_start(table)
     fetched = source.fetch(warehouse, start)
     schema = bronze_schema(fetched.schema, StructType())
-    stored = source.in_window(table.read(), start) if table.exists() else None
-    rows = _cleaned(decode_typed(fetched, schema), layer)
-    _append_checked(source.unseen(rows, stored, schema.names), layer, table, None)
+    rows = _cleaned(decode_typed(fetched, schema).dropDuplicates(source.identity(schema.names)), layer)
+    if table.exists():
+        rows = source.unseen(rows, source.in_window(table.read(), start), schema.names)
+    _append_checked(rows, layer, table, None)
 
 
 def _cleaned(rows: DataFrame, layer: BronzeLayer) -> DataFrame:

@@ -1,78 +1,70 @@
 """Apply a stream of changes to one table: append them, keep each key's current row, or keep its history."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.errors import WriteRefused
-from tierforge.functions.basic import digest
+from tierforge.functions.basic import digest, quoted
 from tierforge.operators.changes import ChangeSpec, last_changes
 from tierforge.operators.columns import apply_rules
-from tierforge.operators.history import END_AT, reached_versions, revise_history, version_history
+from tierforge.operators.expectations import DROP, ROWS_REJECTED, CheckedRows, Expectation
+from tierforge.operators.history import revise_history, version_history
 from tierforge.operators.merge import first_rows
 from tierforge.plans.layers import APPEND_ONLY, HISTORY, UPSERT, SilverLayer
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.increments import ROW_KEY
-from tierforge.tables.table import Table
-from tierforge.tables.versions import Batch
+from tierforge.tables.scratch import scratch_tables
+from tierforge.tables.table import Batch, Inspection, Table
 from tierforge.tables.warehouse import Warehouse
 from tierforge.tables.writes import upsert_into
 
 
 def capture_changes(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame) -> Table:
-    """Apply all waiting changes of ``stream`` to the layer's table, in the way its mode asks for."""
-    table = warehouse.table(layer.name)
-    if layer.mode == APPEND_ONLY:
-        stream = stream.where(layer.changes.has_watermark)
+    """Apply all waiting changes of ``stream`` to the layer's table, and count those that its mode must ignore."""
+    table, spec = warehouse.table(layer.name), layer.changes
     stream = apply_rules(stream, layer.mappings)
-    write = partial({UPSERT: upsert_changes, HISTORY: extend_history}.get(layer.mode, _append), table, layer.changes)
+
+    def write(changes: DataFrame, batch: Batch | None) -> None:
+        if apply := {UPSERT: upsert_changes, HISTORY: extend_history}.get(layer.mode):
+            apply(table, spec, changes, batch, lambda: {ROWS_REJECTED: changes.where(~spec.is_usable).count()})
+        elif layer.mode == APPEND_ONLY and spec.sequence_by:
+            rule = Expectation("has_watermark", f"{quoted(spec.sequence_by[0])} IS NOT NULL", DROP)
+            checked = CheckedRows(changes, [rule])
+            table.append(checked.kept, operation="STREAMING UPDATE", batch=batch, inspect=checked.verdict)
+        else:
+            table.append(changes, operation="STREAMING UPDATE", batch=batch)
+
     catch_up(stream, table, _flow_name(layer, table), write)
     ensure_created(stream, table, write)
     return table
 
 
-def upsert_changes(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
+def upsert_changes(
+    table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None, inspect: Inspection = dict
+) -> None:
     """Apply changes to a table of current rows. Only a change that is newer than the stored one counts."""
 
-    def order(row: Column) -> Column:
-        return F.struct(*spec.total_order(changes.schema, row.getField))
+    def is_newer(old: Column, new: Column) -> Column:
+        before, after = (F.struct(*spec.total_order(changes.schema, row.getField)) for row in (old, new))
+        return after > before
 
-    upsert_into(
-        table,
-        last_changes(changes, spec),
-        spec.keys,
-        wins=lambda old, new: order(new) > order(old),
-        recency=spec.sequence_by[:1],
-        batch=batch,
-    )
+    upsert_into(table, last_changes(changes, spec), spec.keys, wins=is_newer, batch=batch, inspect=inspect)
 
 
-def extend_history(table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Apply changes to a table of versions. A late change splits the version that it falls into.
-
-    Files are clustered by the versions' ends, so those that closed long ago are hardly ever rewritten.
-    """
+def extend_history(
+    table: Table, spec: ChangeSpec, changes: DataFrame, batch: Batch | None = None, inspect: Inspection = dict
+) -> None:
+    """Apply changes to a table of versions. A late change splits the version that it falls into."""
     if not table.exists():
-        versions = first_rows(version_history(changes, spec))
-        table.append(versions, operation="MERGE", batch=batch, properties={ROW_KEY: [*spec.keys, *spec.sequence_by]})
+        table.append(first_rows(version_history(changes, spec)), operation="MERGE", batch=batch, inspect=inspect)
         return
-    table.rewrite(
-        lambda stored: reached_versions(stored, changes, spec),
-        lambda stored: revise_history(stored, changes, spec),
-        cluster_by=[END_AT, *spec.keys],
-        batch=batch,
-    )
+    with scratch_tables(table.spark) as save:
+        table.rewrite(lambda stored: revise_history(stored, save(changes), spec), batch=batch, inspect=inspect)
 
 
 def _flow_name(layer: SilverLayer, table: Table) -> str:
     """Names what gives the stored rows their meaning, so that a change to any of it is noticed."""
     spec = layer.changes
     name = f"{layer.mode}-{digest([layer.source, spec.keys, spec.sequence_by, spec.tracked_columns])}"
-    if set(table.version().batches) - {name}:
+    if set(table.last_commit().batches) - {name}:
         raise WriteRefused(f"'{layer.name}' has another source, mode, key or order now; reload it or use a new name")
     return name
-
-
-def _append(table: Table, _: ChangeSpec, changes: DataFrame, batch: Batch | None) -> None:
-    table.append(changes, operation="STREAMING UPDATE", batch=batch)

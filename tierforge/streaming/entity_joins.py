@@ -1,79 +1,154 @@
-"""Load a silver layer that joins bronze entities, without working through all of bronze in every run.
+"""Load a silver layer that joins bronze entities, from one checkpointed stream of all their new rows.
 
 A stream-to-stream join would have to keep both sides in its state for ever, as a partner can arrive at any time.
 The tables themselves serve as that state here.
 """
 
+import re
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierforge.functions.basic import digest
-from tierforge.operators.changes import ChangeSpec, current_rows
+from tierforge.functions.basic import digest, quoted, struct_of
+from tierforge.operators.changes import ChangeSpec, current_rows, last_changes
 from tierforge.operators.columns import apply_rules
-from tierforge.operators.joins import JoinSide, join_additions, join_sides
-from tierforge.operators.lookups import for_sql_join
+from tierforge.operators.joins import JoinSide, all_columns, equalities, join_additions, join_sides
+from tierforge.operators.lookups import for_sql_join, with_match
+from tierforge.operators.merge import HIDDEN, ROW_KEY
 from tierforge.plans.layers import APPEND_ONLY, UPSERT, Entity, SilverLayer
 from tierforge.session import concurrently
-from tierforge.streaming.capture import capture_changes
-from tierforge.tables.increments import Increment
-from tierforge.tables.table import Table
+from tierforge.streaming.batches import follow_tables
+from tierforge.streaming.capture import upsert_changes
+from tierforge.tables.table import Batch, Table
 from tierforge.tables.warehouse import Warehouse
+from tierforge.tables.writes import upsert_into
+
+_FILE = "_bronze_file"
+
+ByAlias = Mapping[str, DataFrame]
 
 
 def load_entity_join(layer: SilverLayer, warehouse: Warehouse) -> Table:
-    """An inner join of all changes only grows. In any other, a new row can alter old results, so it is rebuilt."""
-    table, entities = warehouse.table(layer.name), layer.source.entities
+    """An upsert redoes the rows whose parts have changed, and an inner join of all changes only grows.
+
+    In an outer join of all changes a new row can alter any old result, so it is rebuilt; so is a join of rows that the
+    warehouse does not store, since they have no stream.
+    """
+    table, join = warehouse.table(layer.name), layer.source
+    is_stored = all(warehouse.is_stored(entity.table) for entity in join.entities)
+    if is_stored and (layer.mode == UPSERT or join.join_type == "inner"):
+        sources = {entity.alias: warehouse.table(entity.table) for entity in join.entities}
+        write = partial(_upsert if layer.mode == UPSERT else _extend, layer, warehouse)
+        follow_tables(sources, table, digest(repr(layer)), write, file_column=None if layer.mode == UPSERT else _FILE)
+        return table
+    rows = _mapped(layer, {entity.alias: warehouse.read(entity.table) for entity in join.entities})
     if layer.mode == UPSERT:
-        rows = concurrently(warehouse.spark, lambda entity: _last_changes(entity, layer, warehouse), entities)
-        table.overwrite(_joined(layer, rows))
-    elif layer.source.join_type == "inner" and all(warehouse.is_stored(entity.table) for entity in entities):
-        _extend(table, layer, warehouse)
-    else:
-        table.overwrite(_joined(layer, [warehouse.read(entity.table) for entity in entities]))
+        last = {entity: current_rows(rows[entity.alias], _spec(layer, entity)) for entity in join.entities}
+        rows = {entity.alias: for_sql_join(own) if entity.on else own for entity, own in last.items()}
+    table.overwrite(_joined(layer, rows))
     return table
 
 
-def _last_changes(entity: Entity, layer: SilverLayer, warehouse: Warehouse) -> DataFrame:
-    """Each key's last change, deletes included, kept up to date in a table of its own if bronze is one.
+def _extend(layer: SilverLayer, warehouse: Warehouse, new: ByAlias, batch: Batch) -> None:
+    """Append the pairs that have a new side. The other sides are the rows of the files that were joined before."""
+    table, joined_files = warehouse.table(layer.name), warehouse.table(layer.joined_files_name)
+    files = reduce(DataFrame.union, (rows.select(_FILE) for rows in new.values())).distinct()
+    added = _mapped(layer, {alias: rows.drop(_FILE) for alias, rows in new.items()})
+    if batch.number == 0:
+        table.overwrite(_joined(layer, added), batch=batch)
+        joined_files.overwrite(files, batch=batch)
+        return
 
-    An upsert keeps only the last joined row of a key. Joining last changes gives that row without pairing
-    every change of one entity with every change of the next.
-    """
-    keys = layer.changes.keys if entity == layer.source.entities[0] else entity.keys
-    spec = ChangeSpec(keys, layer.changes.sequence_by, layer.changes.tie_breakers)
-    if not warehouse.is_stored(entity.table):
-        rows = current_rows(warehouse.read(entity.table), spec)
-        return for_sql_join(rows) if entity.on else rows
-    state = SilverLayer(layer.state_name(entity), entity.table, UPSERT, spec)
-    return capture_changes(state, warehouse, warehouse.table(entity.table).read_stream()).read()
+    def joined_before(entity: Entity) -> DataFrame:
+        rows = warehouse.table(entity.table).read().withColumn(_FILE, F.col("_metadata.file_path"))
+        return with_match(rows, joined_files.read()).drop(_FILE)
 
+    earlier = _sides(layer, _mapped(layer, {entity.alias: joined_before(entity) for entity in layer.source.entities}))
+    pairs = join_additions(earlier, {side.alias: side.rows for side in _sides(layer, added)}, layer.source.columns)
+    # The files go second: after a crash in between, the repeated batch finds its pairs written already.
+    table.append(apply_rules(pairs, layer.mappings[_deciding_mappings(layer) :]), batch=batch)
+    joined_files.append(files, batch=batch)
 
-def _extend(table: Table, layer: SilverLayer, warehouse: Warehouse) -> None:
-    """Append the pairs that new bronze rows bring; start over if the layer or older bronze rows have changed."""
-    definition = digest([layer.source, layer.mode, layer.changes.sequence_by, layer.mappings])
-    bookmarks = table.version().properties.get(definition, {})
-    sources = {e.alias: Increment(warehouse.table(e.table), bookmarks.get(e.alias)) for e in layer.source.entities}
-    properties = {definition: {alias: source.bookmark for alias, source in sources.items()}}
-    added = {alias: source.added() for alias, source in sources.items() if not source.is_empty}
-    if not all(rows is not None and not sources[alias].has_new_columns for alias, rows in added.items()):
-        table.overwrite(_joined(layer, [source.rows() for source in sources.values()]), properties=properties)
-    elif added:
-        sides = _sides(layer, [source.earlier_rows() for source in sources.values()])
-        admitted = {alias: _admitted(layer, alias, rows) for alias, rows in added.items()}
-        pairs = join_additions(sides, admitted, layer.source.columns)
-        table.append(apply_rules(pairs, layer.mappings), properties=properties)
 
+def _upsert(layer: SilverLayer, warehouse: Warehouse, new: ByAlias, batch: Batch) -> None:
+    """Keep each entity's last changes in a table of its own, and join those again for the keys that the batch reaches.
+
+    An upsert keeps only the last joined row of a key. Joining last changes gives that row without pairing every change
+    of one entity with every change of the next.
+    """
+    table, entities, new = warehouse.table(layer.name), layer.source.entities, _mapped(layer, new)
+
+    def updated(entity: Entity) -> tuple[str, DataFrame]:
+        state, spec = warehouse.table(layer.state_name(entity)), _spec(layer, entity)
+        if batch.number == 0:
+            state.overwrite(last_changes(new[entity.alias], spec), batch=batch)
+        else:
+            upsert_changes(state, spec, new[entity.alias], batch)
+        return entity.alias, state.read()
+
+    states, lead = dict(concurrently(warehouse.spark, updated, entities)), entities[0].alias
+    reached = _reached_keys(layer, states, new) if batch.number else None
+    if reached is None:
+        table.overwrite(_joined(layer, states, with_key=True).withColumn(HIDDEN, F.lit(False)), batch=batch)
+        return
+    own = states[lead].join(reached, struct_of(layer.changes.keys) == F.col(ROW_KEY), "left_semi")
+    rows = _joined(layer, states | {lead: own}, with_key=True).withColumn(HIDDEN, F.lit(False))
+    upsert_into(table, reached.join(rows, ROW_KEY, "left").fillna(True, [HIDDEN]), [ROW_KEY], batch=batch)
+
+
+def _reached_keys(layer: SilverLayer, states: ByAlias, new: ByAlias) -> DataFrame | None:
+    """The keys whose own row or whose partner has changed; ``None`` if the join does not let that be told."""
+    if layer.source.join_type not in ("inner", "left"):
+        return None
+    lead, *partners = layer.source.entities
+    sides = _sides(layer, states)
+    parts = [new[lead.alias].where(layer.changes.is_usable).alias(lead.alias).selectExpr(_row_key(layer))]
+    for place, entity in enumerate(partners, 1):
+        keys = {f"{entity.alias}.{key}".lower() for key in entity.keys}
+        on_keys = [pair for pair in equalities(entity.on, entity.alias) if pair[1].replace("`", "").lower() in keys]
+        if not on_keys:
+            return None
+        changed = new[entity.alias].select(*map(quoted, entity.keys), F.lit(True).alias("_has_changed")).distinct()
+        side = JoinSide(changed, entity.alias, " AND ".join(map(" = ".join, on_keys)))
+        joined = join_sides([*sides[:place], side], "left", [_row_key(layer), "_has_changed"], is_to_one=True)
+        parts.append(joined.where("_has_changed").select(ROW_KEY))
+    return reduce(DataFrame.union, parts).distinct()
+
+
+def _joined(layer: SilverLayer, rows: ByAlias, with_key: bool = False) -> DataFrame:
+    sides = _sides(layer, rows)
+    columns = [*(layer.source.columns or all_columns(sides)), *([_row_key(layer)] if with_key else [])]
+    joined = join_sides(sides, layer.source.join_type, columns, is_to_one=layer.mode == UPSERT)
+    return apply_rules(joined, layer.mappings[_deciding_mappings(layer) :])
+
+
+def _row_key(layer: SilverLayer) -> str:
+    lead = quoted(layer.source.entities[0].alias)
+    return f"struct({', '.join(f'{lead}.{quoted(key)}' for key in layer.changes.keys)}) AS {ROW_KEY}"
+
+
+def _sides(layer: SilverLayer, rows: ByAlias) -> list[JoinSide]:
+    """The layer's mode filters the first entity only; the others just supply partners."""
+    lead, *partners = (JoinSide(rows[entity.alias], entity.alias, entity.on) for entity in layer.source.entities)
+    admits = {APPEND_ONLY: layer.changes.has_watermark, UPSERT: ~layer.changes.is_delete}.get(layer.mode, F.lit(True))
+    return [lead._replace(rows=lead.rows.where(admits)), *partners]
 
-def _joined(layer: SilverLayer, rows: list[DataFrame]) -> DataFrame:
-    return apply_rules(join_sides(_sides(layer, rows), layer.source.join_type, layer.source.columns), layer.mappings)
 
+def _spec(layer: SilverLayer, entity: Entity) -> ChangeSpec:
+    keys = layer.changes.keys if entity == layer.source.entities[0] else entity.keys
+    return ChangeSpec(keys, layer.changes.sequence_by, layer.changes.tie_breakers)
 
-def _sides(layer: SilverLayer, rows: list[DataFrame]) -> list[JoinSide]:
-    paired = zip(layer.source.entities, rows, strict=True)
-    return [JoinSide(_admitted(layer, entity.alias, own), entity.alias, entity.on) for entity, own in paired]
 
+def _mapped(layer: SilverLayer, rows: ByAlias) -> dict[str, DataFrame]:
+    lead = layer.source.entities[0].alias
+    return {**rows, lead: apply_rules(rows[lead], layer.mappings[: _deciding_mappings(layer)])}
 
-def _admitted(layer: SilverLayer, alias: str, rows: DataFrame) -> DataFrame:
-    """The layer's mode filters the first entity only; the others just supply partners."""
-    conditions = {APPEND_ONLY: layer.changes.has_watermark, UPSERT: ~layer.changes.is_delete}
-    is_filtered = alias == layer.source.entities[0].alias and layer.mode in conditions
-    return rows.where(conditions[layer.mode]) if is_filtered else rows
+
+def _deciding_mappings(layer: SilverLayer) -> int:
+    """How many mappings apply to the first entity before the join: up to the last that sets key, order or deletes."""
+    spec = layer.changes
+    in_condition = map("".join, re.findall(r"`([^`]+)`|(\w+)", spec.delete_condition or ""))
+    deciding = {name.lower() for name in (*spec.keys, *spec.sequence_by, *spec.tie_breakers, *in_condition)}
+    return max((count for count, rule in enumerate(layer.mappings, 1) if rule.target.lower() in deciding), default=0)

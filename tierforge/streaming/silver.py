@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tierforge.plans.layers import EntityJoin, SilverLayer
+from tierforge.streaming.batches import appended_rows
 from tierforge.streaming.capture import capture_changes
 from tierforge.streaming.entity_joins import load_entity_join
 from tierforge.tables.table import Table
@@ -18,5 +19,5 @@ def load_silver(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame | No
         bronze = warehouse.table(layer.source)
         if not bronze.exists():
             return warehouse.table(layer.name)
-        stream = bronze.read_stream()
+        stream = appended_rows(bronze, warehouse.table(layer.name))
     return capture_changes(layer, warehouse, stream)

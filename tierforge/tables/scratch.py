@@ -1,31 +1,36 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierforge.errors import ConfigError
-from tierforge.filesystem import FileSystem
+from tierforge.filesystem import FileSystem, OwnFolder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigError(["set spark.checkpoint.dir to a folder that all executors share"])
-        root = tempfile.gettempdir()
-    files = FileSystem(spark, root)
-    folder = files.new_folder(files.qualify(root), f"tierforge-{label}")
+    folder = _new_folder(spark, label)
     folder.remove_at_exit()
     return folder.path
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` once and read them back: this cuts lineage and gives the planner real sizes."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", reader or rows.sparkSession)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives ``save(rows)``, which works like ``materialize``. Its tables are removed when the block ends."""
+    folder, numbers = _new_folder(spark, "steps"), count()
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder.path}/{next(numbers)}", spark)
+    finally:
+        folder.remove()
 
 
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -33,3 +38,18 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ConfigError(["set spark.checkpoint.dir to a folder that all executors share"])
+        root = tempfile.gettempdir()
+    files = FileSystem(spark, root)
+    return files.new_folder(files.qualify(root), f"tierforge-{label}")
+
+
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierforge.errors import ConfigError, WriteRefused
 from tierforge.functions.basic import digest, quoted
 from tierforge.session import utc_now
+from tierforge.tables.catalog import Catalog
 from tierforge.tables.scratch import scratch_folder
 from tierforge.tables.table import Table
-from tierforge.tables.versions import read_history
 
 TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _VIEW_PROPERTY = "view"
@@ -29,33 +29,53 @@ class BoundSql:
 
 
 class Warehouse:
-    """The tables below ``root``, one folder per name. Names may be qualified, as in ``lake.sales.orders``."""
+    """The tables below ``root``, one folder per name. Names may be qualified, as in ``lake.sales.orders``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every write also enters its table in Spark's catalog, in schemas whose names begin with ``namespace``. Without
+    ``is_listed``, that happens only for the names that have been given to ``publish``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "", is_listed: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = Catalog(spark, self.root, namespace)
+        self._is_listed = is_listed
         self._id = uuid.uuid4().hex
         self._attached: dict[str, DataFrame] = {}
-        self._read_by_views: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}", is_listed=False)
 
     def table(self, name: str) -> Table:
         if not TABLE_NAME.fullmatch(name):
             raise ConfigError([f"'{name}' is not a valid table name"])
-        return Table(self.spark, f"{self.root}/{name}", on_publish=lambda: self._refresh_views(name))
+
+        def keep_listed() -> None:
+            if self._is_listed or self.catalog.has_entered(name):
+                self.publish(name)
+
+        return Table(self.spark, f"{self.root}/{name}", on_publish=keep_listed)
+
+    def publish(self, name: str) -> bool:
+        """Enter a table, or a view and all that it reads, in the catalog. Attached rows cannot be entered."""
+        if name in self._attached or not self.has(name):
+            return False
+        if not (view := self._definition(name)):
+            self.catalog.enter_table(name, self.table(name))
+            return True
+        if can_last := all(self.catalog.has_entered(read) or self.publish(read) for read in view.tables.values()):
+            self.catalog.enter_view(name, _statement(view, self.catalog.name_of))
+        return can_last
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Let rows that are kept elsewhere be read under ``name``, without copying them."""
         self._attached[name] = rows
-        self._refresh_views(name)
 
     def substituting(self, name: str, rows: DataFrame) -> "Warehouse":
-        """The same tables, except that ``name`` stands for ``rows``. This warehouse and its views are unaffected."""
-        other = Warehouse(self.spark, self.root)
+        """The same tables for reading, in the session of ``rows``, except that ``name`` stands for those."""
+        other = Warehouse(rows.sparkSession, self.root, is_listed=False)
         other._attached = self._attached | {name: rows}
         return other
 
@@ -63,6 +83,7 @@ class Warehouse:
         """Keep a table, with its stream progress, under ``_retired`` from now on, so that its name starts afresh."""
         table, folder = self.table(name), f"{self.root}/_retired/{name}"
         if table.files.exists(table.path):
+            self.catalog.withdraw(name)
             table.files.make_folder(folder)
             table.files.rename(table.path, f"{folder}/{utc_now():%Y%m%d_%H%M%S_%f}")
 
@@ -72,18 +93,16 @@ class Warehouse:
 
     def is_stored(self, name: str) -> bool:
         """Whether ``name`` is a table with rows of its own, rather than a view or rows kept elsewhere."""
-        return name not in self._attached and bool(self.table(name).version().paths)
+        return name not in self._attached and len(self.table(name).last_commit().columns) > 0
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view. Other names are looked up in the session's catalog."""
         if name in self._attached:
             return self._attached[name]
-        table = self.table(name)
-        version = table.version()
-        if _VIEW_PROPERTY in version.properties:
-            return self.sql(BoundSql(**version.properties[_VIEW_PROPERTY]))
-        if version.number:
-            return table.read(version)
+        if view := self._definition(name):
+            return self.sql(view)
+        if self.has(name):
+            return self.table(name).read()
         try:
             return self.spark.table(name)
         except AnalysisException as error:
@@ -97,45 +116,35 @@ class Warehouse:
             return None
 
     def sql(self, sql: BoundSql) -> DataFrame:
-        return self.spark.sql(self._statement(sql))
+        return self.spark.sql(_statement(sql, self._expose))
 
     def create_view(self, name: str, sql: BoundSql) -> None:
-        """Create or replace a view, which stores its definition and no rows.
+        """Create or replace a view, which stores its definition and no rows, and enter it in the catalog.
 
-        Any session can ``read`` it. In this one it is also a SQL view under the last part of its name.
+        A view over attached rows cannot outlast the session, and is a temporary one under the last part of its name.
         """
         table = self.table(name)
-        version = table.version()
-        if version.number and _VIEW_PROPERTY not in version.properties:
+        if table.exists() and not self._definition(name):
             raise WriteRefused(f"'{name}' holds rows and cannot be replaced by a view")
-        view = quoted(name.rpartition(".")[2])
-        self._create_session_view(view, sql)
-        table.define(self.spark.table(view).schema, {_VIEW_PROPERTY: asdict(sql)})
-
-    def commit_history(self) -> DataFrame:
-        """One row per write to any table."""
-        return read_history(self.spark, f"{self.root}/*")
+        rows = self.sql(sql)
+        if self._definition(name) != sql:
+            Table(self.spark, table.path).define({_VIEW_PROPERTY: asdict(sql)})
+        if not self.publish(name):
+            rows.createOrReplaceTempView(quoted(name.rpartition(".")[2]))
 
-    def _statement(self, sql: BoundSql) -> str:
-        """Aliases and steps become a WITH clause around the query, which may have such a clause itself."""
-        named = {alias: f"SELECT * FROM {self._expose(name)}" for alias, name in sql.tables.items()}
-        clauses = [f"{quoted(name)} AS (\n{text}\n)" for name, text in {**named, **sql.steps}.items()]
-        return f"WITH {', '.join(clauses)} SELECT * FROM (\n{sql.query}\n)" if clauses else sql.query
+    def _definition(self, name: str) -> BoundSql | None:
+        stored = self.table(name).last_commit().properties.get(_VIEW_PROPERTY)
+        return stored and BoundSql(**stored)
 
     def _expose(self, name: str) -> str:
         """Point a session view, private to this warehouse, at the current rows of ``name``."""
         view = f"tierforge_{digest([self._id, name])}"
-        definition = None if name in self._attached else self.table(name).version().properties.get(_VIEW_PROPERTY)
-        if definition:
-            self._create_session_view(view, BoundSql(**definition))
-        else:
-            self.read(name).createOrReplaceTempView(view)
+        self.read(name).createOrReplaceTempView(view)
         return view
 
-    def _create_session_view(self, view: str, sql: BoundSql) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {self._statement(sql)}")
-        self._read_by_views.update(sql.tables.values())
 
-    def _refresh_views(self, name: str) -> None:
-        if name in self._read_by_views:
-            self._expose(name)
+def _statement(sql: BoundSql, locate: Callable[[str], str]) -> str:
+    """Aliases and steps become a WITH clause around the query, which may have such a clause itself."""
+    named = {alias: f"SELECT * FROM {locate(name)}" for alias, name in sql.tables.items()}
+    clauses = [f"{quoted(name)} AS (\n{text}\n)" for name, text in {**named, **sql.steps}.items()]
+    return f"WITH {', '.join(clauses)} SELECT * FROM (\n{sql.query}\n)" if clauses else sql.query

@@ -1,19 +1,17 @@
 """Ways to change a table other than plain appends and overwrites. Each is one atomic write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tierforge.errors import WriteRefused
-from tierforge.functions.basic import column, quoted, struct_of
+from tierforge.functions.basic import column, quoted
 from tierforge.operators import merge
-from tierforge.operators.lookups import mark_matches, with_match
-from tierforge.tables.increments import ROW_KEY
-from tierforge.tables.scratch import materialize
-from tierforge.tables.table import Table
-from tierforge.tables.versions import Batch
+from tierforge.operators.lookups import with_match
+from tierforge.tables.scratch import scratch_tables
+from tierforge.tables.table import Batch, Inspection, Table
 
 
 def upsert_into(
@@ -23,23 +21,19 @@ def upsert_into(
     *,
     wins: merge.Wins | None = None,
     combine: merge.Combine | None = None,
-    recency: Sequence[str] = (),
     batch: Batch | None = None,
+    inspect: Inspection = dict,
 ) -> None:
     """Merge rows that are unique by non-null ``keys`` into a table, creating it if need be.
 
-    See ``merge.upsert`` for ``wins`` and ``combine``. Files are clustered by the ``recency`` columns, since
-    rows that changed lately are the likeliest to change again.
+    See ``merge.upsert`` for ``wins`` and ``combine``. The incoming rows are stored first: that computes them once,
+    and tells Spark their size.
     """
     if not table.exists():
-        table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch, properties={ROW_KEY: keys})
+        table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch, inspect=inspect)
         return
-    table.rewrite(
-        _matching(incoming, keys),
-        lambda stored: merge.upsert(stored, incoming, keys, wins, combine),
-        cluster_by=[*recency, *keys],
-        batch=batch,
-    )
+    with scratch_tables(table.spark) as save:
+        table.rewrite(lambda rows: merge.upsert(rows, save(incoming), keys, wins, combine), batch=batch, inspect=inspect)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -74,23 +68,18 @@ def append_newer(table: Table, rows: DataFrame, watermark: str) -> None:
 
 def merge_newer(table: Table, rows: DataFrame, watermark: str, keys: Sequence[str]) -> None:
     """Merge the rows above the table's high-water mark by ``keys``. Nothing is deleted."""
-    # The merge reads its source more than once, and that may be a costly query.
-    newer = materialize(above_high_water_mark(table, rows, watermark))
-    if not table.exists():
-        table.append(merge.merge_newest(None, newer, keys, watermark), operation="MERGE")
-        return
-    table.rewrite(
-        _matching(newer, keys),
-        lambda stored: merge.merge_newest(stored, newer, keys, watermark),
-        cluster_by=[watermark, *keys],
-    )
+    newer = above_high_water_mark(table, rows, watermark)
+    with scratch_tables(table.spark) as save:
+        # The merge reads its source more than once, and that may be a costly query.
+        if table.exists():
+            table.rewrite(lambda stored: merge.merge_newest(stored, save(newer), keys, watermark))
+        else:
+            table.append(merge.merge_newest(None, save(newer), keys, watermark), operation="MERGE")
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows for which ``condition`` is true; those for which it is unknown stay."""
-    table.rewrite(
-        lambda stored: stored.where(condition), lambda stored: merge.delete(stored, condition), operation="DELETE"
-    )
+    table.rewrite(lambda stored: merge.delete(stored, condition), "DELETE")
 
 
 def update_where(
@@ -105,11 +94,7 @@ def update_where(
     With ``matching``, which must be unique by ``on``, a row also needs a partner there, and ``values`` may
     read the partner's columns.
     """
-
-    def affected(stored: DataFrame) -> DataFrame:
-        return stored.where(condition) if matching is None else _matching(matching, on)(stored.where(condition))
-
-    table.rewrite(affected, lambda stored: merge.update(stored, condition, values, matching, on), operation="UPDATE")
+    table.rewrite(lambda stored: merge.update(stored, condition, values, matching, on), "UPDATE")
 
 
 def replace_scopes(table: Table, incoming: DataFrame, scope: Sequence[str], overwrite: bool = False) -> DataFrame:
@@ -118,31 +103,14 @@ def replace_scopes(table: Table, incoming: DataFrame, scope: Sequence[str], over
     Without ``overwrite``, a scope that already has rows is refused and nothing changes. Returns the scopes
     that lost rows, with their ``replaced_count``.
     """
-    in_scope = _matching(incoming, scope)
     exists = table.exists()
     stored = table.read() if exists else incoming.limit(0)
-    replaced = in_scope(stored.groupBy(*scope).agg(F.count("*").alias("replaced_count")))
+    counts = stored.groupBy(*scope).agg(F.count("*").alias("replaced_count"))
+    replaced = with_match(counts, incoming.select(*map(quoted, scope)))
     if not exists:
         table.append(merge.first_rows(incoming), operation="MERGE")
     elif not overwrite and (taken := replaced.select(*scope).first()):
         raise WriteRefused(f"scope {taken.asDict()} already has rows; pass overwrite to replace them")
     else:
-        table.rewrite(in_scope, lambda rows: merge.replace_scopes(rows, incoming, scope))
+        table.rewrite(lambda rows: merge.replace_scopes(rows, incoming, scope))
     return replaced
-
-
-def exchange_rows(table: Table, old: DataFrame, new: DataFrame, keys: Sequence[str], properties: Mapping) -> None:
-    """Take out the rows that have the ``keys`` of the ``old`` ones, null equal to null, and put in the ``new``."""
-    key = struct_of(keys).alias("_key")
-    old_keys = old.select(key)
-
-    def revise(stored: DataFrame) -> DataFrame:
-        marked = mark_matches(stored.select("*", key), old_keys, "_is_old")
-        remaining = merge.delete(marked, F.col("_is_old")).drop("_key", "_is_old")
-        return remaining.unionByName(merge.first_rows(new), allowMissingColumns=True)
-
-    table.rewrite(lambda stored: with_match(stored.select("*", key), old_keys), revise, properties=properties)
-
-
-def _matching(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda stored: with_match(stored, rows.select(*map(quoted, keys)))
