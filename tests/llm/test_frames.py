@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_rows, final_plan, frame
 from tierforge.llm import frames
 from tierforge.llm.components import connected_components
+from tierforge.tables.scratch import scratch_tables
 
 
 def test_running_totals_continue_across_ranges(spark, many_partitions):
@@ -23,7 +24,7 @@ def test_only_a_table_that_was_measured_small_is_broadcast(spark, many_partition
 def test_a_long_chain_and_a_star_become_two_components_in_few_passes(spark):
     chain, passes = random.Random(1).sample(range(64), 64), []
     links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(100, 200)]
-    with frames.scratch_tables(spark) as save:
+    with scratch_tables(spark) as save:
         found = connected_components(frame(spark, "node long, parent long", links), lambda rows: passes.append(1) or save(rows))
         assert_rows(found, [(node, 0) for node in range(1, 64)] + [(node, 100) for node in [*range(101, 200), 500]])
     assert len(passes) <= 16

@@ -1,43 +1,20 @@
-"""Distributed steps that several operators share: prefix sums, checked broadcasts, counters and scratch tables."""
+"""Distributed steps that several operators share: prefix sums, checked broadcasts and hashed counters."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.filesystem import FileSystem
 from tierforge.llm.words import slices
 from tierforge.session import local_frame
-from tierforge.tables.scratch import materialize, scratch_folder
+from tierforge.tables.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives ``save(rows)``, which writes rows to the shared checkpoint folder and reads them back.
-
-    The tables outlive any executor, and are removed when the block ends.
-    """
-    parent = scratch_folder(spark, "steps")
-    folder, numbers = FileSystem(spark, parent).new_folder(parent, "tables"), count()
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield save
-    finally:
-        folder.remove()
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it fits.
 

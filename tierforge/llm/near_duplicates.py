@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.components import connected_components
-from tierforge.llm.frames import broadcast_if_small, scratch_tables
+from tierforge.llm.frames import broadcast_if_small
 from tierforge.llm.sketches import SKETCH_TYPE, Resemblance, check_resemblance, link_tile
 from tierforge.llm.words import per_text
-from tierforge.tables.scratch import materialize
+from tierforge.tables.scratch import materialize, scratch_tables
 
 # The mean size of a full block. Long documents reach the second limit first.
 BLOCK_DOCUMENTS = 128

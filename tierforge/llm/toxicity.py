@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.llm.block_max import BlockMaxIndex
-from tierforge.llm.frames import count_hashes, counter_of, scratch_tables
+from tierforge.llm.frames import count_hashes, counter_of
 from tierforge.llm.words import Ragged, mix, offsets_of, per_text, plain_words, shingles, tally
+from tierforge.tables.scratch import scratch_tables
 
 # Document frequencies are counted over the whole corpus, in this many hashed counters.
 FREQUENCY_COUNTERS = 1 << 20
