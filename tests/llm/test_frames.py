@@ -21,7 +21,7 @@ def test_only_a_table_that_was_measured_small_is_broadcast(spark, many_partition
     assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
 
 
-def test_a_long_chain_and_a_star_become_two_components_in_few_passes(spark):
+def test_a_long_chain_and_a_star_become_two_components_in_few_passes(spark, many_partitions):
     chain, passes = random.Random(1).sample(range(64), 64), []
     links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(100, 200)]
     with scratch_tables(spark) as save:

@@ -1,26 +1,53 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by large-star and small-star steps (Kiveris et al., 2014), with local contraction between."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINK_TYPE = "node long, parent long"
+# A task contracts this many links at a time.
+LINKS_AT_ONCE = 1 << 20
+
 
 def connected_components(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For stored links ``(node, parent)`` with ``parent < node``, point each node at the least of its component.
+    """For links ``(node, parent)``, point each node at the least of its component. The least itself gets no row.
 
-    The least node itself gets no row. Passes grow with the logarithm of a component's size, and each is stored by
-    ``save``. Neighbours are never gathered: a node with many links meets only a partial minimum and a join.
+    Passes grow with the logarithm of a component's size, and each is stored by ``save``. Neighbours are never
+    gathered: a node with many links meets only a partial minimum and a join.
     """
     while True:
+        links = save(links.hint("rebalance", "node").mapInArrow(_contract, LINK_TYPE))
+        if _is_flat(links):
+            return links
         above = _least_parents(links).withColumnRenamed("node", "parent")
-        jumped = links.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
-        jumped = save(jumped.distinct())
-        if _is_flat(jumped):
-            return jumped
+        jumped = save(links.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent")))
         moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        hooked = jumped.join(_least_parents(jumped), "node")
-        links = save(hooked.select(moved.alias("node"), F.col("least").alias("parent")))
+        links = jumped.join(_least_parents(jumped), "node").select(moved.alias("node"), F.col("least").alias("parent"))
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same nodes as these: from each node to the least one that it reaches."""
+    names, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, least = numbers.reshape(2, -1), np.arange(len(names))
+    while ((roots := least[ends])[0] != roots[1]).any():
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    linked = names[least] < names
+    return pa.record_batch({"node": names[linked], "parent": names[least[linked]]})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [np.empty((2, 0), np.int64)], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"], batch["parent"]]))
+        if (count := count + len(batch)) >= LINKS_AT_ONCE:
+            yield stars(*np.hstack(held))
+            held, count = held[:1], 0
+    yield stars(*np.hstack(held))
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.llm.components import connected_components
+from tierforge.llm.components import LINK_TYPE, connected_components
 from tierforge.llm.frames import broadcast_if_small
 from tierforge.llm.sketches import SKETCH_TYPE, Resemblance, check_resemblance, link_tile
 from tierforge.llm.words import per_text
@@ -68,15 +68,15 @@ def _classes_of_sets(sets: DataFrame, texts: DataFrame, rule: Resemblance, save:
     texts = save(texts.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi").distinct())
 
     members = save(_pack(listed.withColumn("node", F.col("doc_id"))))
-    links = save(_compare(_hub_tiles(members), members, texts, rule))
+    links = _compare(_hub_tiles(members), members, texts, rule)
     listed = save(_follow(members.drop("block"), connected_components(links, save)))
 
     unsettled = save(_unsettled(listed))
     if not unsettled.isEmpty():
-        unsettled = save(_unsettled(save(_mostly_shared(unsettled, texts, rule))))
+        unsettled = save(_mostly_shared(unsettled, texts, rule))
     if not unsettled.isEmpty():
         members = save(_pack(unsettled, F.col("is_core"), F.size("outside") > 0))
-        links = save(_compare(_remaining_tiles(members), members, texts, rule))
+        links = _compare(_remaining_tiles(members), members, texts, rule)
         listed = _follow(listed, connected_components(links, save))
     return listed.select("doc_id", "node")
 
@@ -118,7 +118,7 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
 
 def _unsettled(listed: DataFrame) -> DataFrame:
     """Keep the lists that hold several classes, and add ``outside``: those whose largest class is not the document's."""
-    others = [name for name in listed.columns if name not in ("lists", "outside")]
+    others = listed.drop("lists").columns
     postings = listed.select(*others, F.posexplode("lists").alias("place", "list"))
     classes = postings.groupBy("list", "node").count()
     largest = F.max(F.struct("count", "node"))["node"].alias("largest")
@@ -164,7 +164,7 @@ def _compare(tiles: DataFrame, members: DataFrame, texts: DataFrame, rule: Resem
 
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     rows = sides.join(members, "block").join(texts, "doc_id").select("low", "high", "node", "text")
-    return rows.groupBy("low", "high").applyInArrow(compare, "node long, parent long")
+    return rows.groupBy("low", "high").applyInArrow(compare, LINK_TYPE)
 
 
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -179,4 +179,4 @@ def _unite_shared_ids(rows: DataFrame, save: Save) -> DataFrame:
     if split.isEmpty():
         return rows
     links = rows.join(split, "doc_id").where("parent < node").select("node", "parent")
-    return _follow(rows, connected_components(save(links), save))
+    return _follow(rows, connected_components(links, save))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tierforge.errors import ConfigError
+from tierforge.llm.components import stars
 from tierforge.llm.words import SHINGLE_WORDS, Ragged, shingles, spaced_words, tally
 
 SKETCH_TYPE = "n_shingles long, fingerprint binary, sketch array<long>"
@@ -51,7 +52,7 @@ def check_resemblance(rule: Resemblance) -> None:
         raise ConfigError([f"{rule} needs a width of 1 or more, a percentage, and a sketch large enough for it"])
 
 
-def link_tile(texts: pa.Array, nodes: np.ndarray, rule: Resemblance, least_shared: int) -> dict[str, np.ndarray]:
+def link_tile(texts: pa.Array, nodes: np.ndarray, rule: Resemblance, least_shared: int) -> pa.RecordBatch:
     """Compare the texts of different ``nodes``. Returns at most one link per node, to the least one it reaches."""
     sets = rule.shingle_sets(texts)
     sketches = sets.heads(rule.sketch_size)
@@ -66,7 +67,7 @@ def link_tile(texts: pa.Array, nodes: np.ndarray, rule: Resemblance, least_share
     involved[left] = involved[right] = True
     common = overlaps(sets.heads(sets.sizes * involved))[left, right]
     confirmed = 100 * common >= rule.percent * (sets.sizes[left] + sets.sizes[right] - common)
-    return _stars(nodes, left[confirmed], right[confirmed])
+    return stars(nodes[left[confirmed]], nodes[right[confirmed]])
 
 
 def overlaps(sets: Ragged) -> np.ndarray:
@@ -103,14 +104,3 @@ def union_samples(sketches: Ragged, left: np.ndarray, right: np.ndarray, size: i
         rank = 1 + np.cumsum(real & ~repeats, axis=1, dtype=np.int32)
         shared[part], sampled[part] = (real & repeats & (rank <= size)).sum(axis=1), np.minimum(rank[:, -1], size)
     return shared, sampled
-
-
-def _stars(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
-    names, numbers = np.unique(nodes, return_inverse=True)
-    left, right, least = numbers[left], numbers[right], np.arange(len(names))
-    while (least[left] != least[right]).any():
-        np.minimum.at(least, left, least[right])
-        np.minimum.at(least, right, least[left])
-        least = least[least]
-    linked = names[least] < names
-    return {"node": names[linked], "parent": names[least[linked]]}
