@@ -3,9 +3,10 @@
 1. Equal shingle sets collapse to one representative.
 2. Sketch values form inverted lists. A true pair shares many values, so each document may leave out nearly that many
    of its longest lists and still meet every partner. That takes most boilerplate out of the search.
-3. The listed documents are packed into bounded blocks, and a task compares one tile of two blocks that share a list.
+3. The listed documents are packed into bounded blocks, and a task compares one tile of at most two blocks.
    It returns one link per document at most, so pairs never become rows.
-4. The first sweep compares each block with one hub per list, which joins a group of any size in linear work.
+4. The first sweep compares each block with the most central document near it, typically the original of its edited
+   copies. That joins a group of any size in linear work.
 5. The second sweep settles the rest: whatever is outside its list's largest class meets everything on that list,
    unless too many of its shingles are provably its own.
 """
@@ -13,7 +14,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.components import LINK_TYPE, connected_components
@@ -67,41 +68,43 @@ def _classes_of_sets(sets: DataFrame, texts: DataFrame, rule: Resemblance, save:
     listed = save(_list_memberships(sets, rule))
     texts = save(texts.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi").distinct())
 
-    members = save(_pack(listed.withColumn("node", F.col("doc_id"))))
-    links = _compare(_hub_tiles(members), members, texts, rule)
-    listed = save(_follow(members.drop("block"), connected_components(links, save)))
+    members = save(_pack(listed.withColumn("node", F.col("doc_id")), F.col("lists")[0]))
+    links = _compare(_hub_tiles(members), texts, rule)
+    listed = save(_follow(members.drop("block", "centrality"), connected_components(links, save)))
 
     unsettled = save(_unsettled(listed))
     if not unsettled.isEmpty():
         unsettled = save(_mostly_shared(unsettled, texts, rule))
     if not unsettled.isEmpty():
-        members = save(_pack(unsettled, F.col("is_core"), F.size("outside") > 0))
-        links = _compare(_remaining_tiles(members), members, texts, rule)
+        members = save(_pack(unsettled, "nearest_class", "is_core", F.size("outside") > 0))
+        links = _compare(_remaining_tiles(members), texts, rule)
         listed = _follow(listed, connected_components(links, save))
     return listed.select("doc_id", "node")
 
 
 def _list_memberships(sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """``doc_id, n_shingles, lists``: the lists, longest first, on which a document must look for partners.
+    """``doc_id, n_shingles, centrality, lists``: the lists, longest first, on which a document must seek partners.
 
     A true pair shares ``needed`` sketch values, and so still shares one when each leaves out its ``needed - 1`` longest
-    lists. A set so small that its union with any partner fits a sketch shares the exact percentage.
+    lists. A set so small that its union with any partner fits a sketch shares the exact percentage. ``centrality``
+    is the total length of all its lists.
     """
     postings = sets.select("doc_id", F.explode("sketch").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     longest_first = F.sort_array(F.collect_list(F.struct("length", "list")), asc=False)["list"]
-    shared = postings.join(lengths, "list").groupBy("doc_id").agg(longest_first.alias("lists"))
+    shared = postings.join(lengths, "list").groupBy("doc_id")
+    shared = shared.agg(longest_first.alias("lists"), F.sum("length").alias("centrality"))
     sizes = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("n_shingles"))
     exact = F.ceil(F.col("fewest") * rule.percent / 100)
     fits = 100 * F.col("n_shingles") <= rule.percent * rule.sketch_size
     needed = F.when(fits, exact).otherwise(F.least(exact, F.lit(rule.least_shared))).cast("int")
     lists = F.slice("lists", needed, F.size("lists")).alias("lists")
-    return shared.join(sizes, "doc_id").select("doc_id", "n_shingles", lists).where(F.size("lists") > 0)
+    return shared.join(sizes, "doc_id").select("doc_id", "n_shingles", "centrality", lists).where(F.size("lists") > 0)
 
 
-def _pack(listed: DataFrame, *traits) -> DataFrame:
-    """Add a ``block``. Documents alike in their longest list and ``traits`` go together, salted to the block size."""
-    keyed = listed.withColumn("kind", F.xxhash64(F.col("lists")[0], *traits))
+def _pack(listed: DataFrame, *traits: Column | str) -> DataFrame:
+    """Add a ``block``. Documents alike in their ``traits`` go together, salted down to the block size."""
+    keyed = listed.withColumn("kind", F.xxhash64(*traits))
     load = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
     kinds = keyed.groupBy("kind").agg(F.ceil(load / BLOCK_SHINGLES).alias("blocks"))
     block = F.xxhash64("kind", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
@@ -109,23 +112,29 @@ def _pack(listed: DataFrame, *traits) -> DataFrame:
 
 
 def _hub_tiles(members: DataFrame) -> DataFrame:
-    """Each block with the first block of each of its lists; alone, where it has a list to itself."""
-    blocks = members.select(F.explode("lists").alias("list"), "block")
-    ends = blocks.groupBy("list").agg(F.min("block").alias("hub"), F.max("block").alias("last"), F.count("*").alias("n"))
-    paired = blocks.join(ends.where("n > 1"), "list").where("block != hub OR hub = last")
-    return paired.select(F.col("hub").alias("low"), F.col("block").alias("high")).distinct()
+    """``tile, doc_id, node``: each block with its hub, the most central document on most of its members' lists."""
+    postings = members.select(F.explode("lists").alias("list"), "block", "doc_id", "centrality")
+    centres = postings.groupBy("list").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
+    votes = postings.join(centres, "list").where("doc_id != hub").groupBy("block", "hub").count()
+    hubs = votes.groupBy("block").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    seats = members.join(hubs, "block").select(F.array("block").alias("tile"), F.explode(F.array("doc_id", "hub")))
+    return seats.distinct().selectExpr("tile", "col AS doc_id", "col AS node")
 
 
 def _unsettled(listed: DataFrame) -> DataFrame:
-    """Keep the lists that hold several classes, and add ``outside``: those whose largest class is not the document's."""
+    """Keep the lists that hold several classes. ``outside`` are those whose largest class is not the document's.
+
+    ``nearest_class`` is the largest on any of them.
+    """
     others = listed.drop("lists").columns
     postings = listed.select(*others, F.posexplode("lists").alias("place", "list"))
     classes = postings.groupBy("list", "node").count()
-    largest = F.max(F.struct("count", "node"))["node"].alias("largest")
+    largest = F.max(F.struct("count", "node")).alias("largest")
     mixed = classes.groupBy("list").agg(largest, F.count("*").alias("classes")).where("classes > 1")
     lists = F.sort_array(F.collect_list(F.struct("place", "list")))["list"].alias("lists")
-    outside = F.collect_list(F.when(F.col("node") != F.col("largest"), F.col("list"))).alias("outside")
-    return postings.join(mixed, "list").groupBy(*others).agg(lists, outside)
+    outside = F.collect_list(F.when(F.col("node") != F.col("largest.node"), F.col("list"))).alias("outside")
+    nearest = F.max("largest")["node"].alias("nearest_class")
+    return postings.join(mixed, "list").groupBy(*others).agg(lists, outside, nearest)
 
 
 def _mostly_shared(listed: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -153,18 +162,17 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     outsiders = members.select(F.explode("outside").alias("list"), "block", "is_core").distinct()
     everyone = members.select(F.explode("lists"), "block", "is_core").distinct().toDF("list", "other", "other_is_core")
     paired = outsiders.join(everyone, "list").where("is_core OR other_is_core")
-    return paired.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct()
+    tiles = paired.select(F.sort_array(F.array_distinct(F.array("block", "other"))).alias("tile")).distinct()
+    return tiles.withColumn("block", F.explode("tile")).join(members, "block").select("tile", "doc_id", "node")
 
 
-def _compare(tiles: DataFrame, members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+def _compare(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     least_shared = rule.least_shared
 
     def compare(tile: pa.Table) -> pa.Table:
         return pa.table(link_tile(tile["text"].combine_chunks(), tile["node"].to_numpy(), rule, least_shared))
 
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    rows = sides.join(members, "block").join(texts, "doc_id").select("low", "high", "node", "text")
-    return rows.groupBy("low", "high").applyInArrow(compare, LINK_TYPE)
+    return tiles.join(texts, "doc_id").drop("doc_id").groupBy("tile").applyInArrow(compare, LINK_TYPE)
 
 
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
