@@ -16,6 +16,9 @@ from tierforge.llm.words import per_text, window_hashes, words_and_marks
 from tierforge.tables.scratch import materialize_observing
 
 BUCKETS = 10_000
+# Log weights add up with length, so the method compares examples of one size. A longer text weighs what a passage of
+# this many of its n-grams does on average; otherwise its length would outweigh its kind.
+EXAMPLE_NGRAMS = 512
 
 
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -42,9 +45,9 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
 
     def weigh(texts: pa.Array) -> pa.Array:
         hashes, owners = _ngrams(texts)
-        weights = np.bincount(owners, log_ratios[counter_of(hashes, len(log_ratios))], len(texts)).astype(float)
+        weights = np.bincount(owners, log_ratios[counter_of(hashes, len(log_ratios))], len(texts))
         counts = np.bincount(owners, minlength=len(texts))
-        return pa.StructArray.from_arrays([counts, weights], ["n_ngrams", "log_weight"])
+        return pa.StructArray.from_arrays([counts, weights / np.maximum(counts / EXAMPLE_NGRAMS, 1)], ["n_ngrams", "log_weight"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     weight = per_text(weigh, "n_ngrams long, log_weight double")
