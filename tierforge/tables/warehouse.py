@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.errors import ConfigError, WriteRefused
+from tierforge.filesystem import FileSystem
 from tierforge.functions.basic import digest, quoted
 from tierforge.session import utc_now
 from tierforge.tables.catalog import Catalog
 from tierforge.tables.scratch import scratch_folder
-from tierforge.tables.table import Table
+from tierforge.tables.table import Table, history_of
 
 TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _VIEW_PROPERTY = "view"
@@ -132,6 +133,11 @@ class Warehouse:
         if not self.publish(name):
             rows.createOrReplaceTempView(quoted(name.rpartition(".")[2]))
 
+    def commit_history(self) -> DataFrame:
+        """One row per write to any table."""
+        names = filter(TABLE_NAME.fullmatch, FileSystem(self.spark, self.root).names(self.root))
+        return history_of(self.spark, map(self.table, names))
+
     def _definition(self, name: str) -> BoundSql | None:
         stored = self.table(name).last_commit().properties.get(_VIEW_PROPERTY)
         return stored and BoundSql(**stored)
