@@ -44,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and list what they hold. A null text is the end id alone."""
-    return jobs.store_tokens(docs)
+    return jobs.store_tokens(docs, folder)
 
 
 STAGES = [
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(jobs.store_tokens(docs, token_folder) if token_folder else STAGES[-1][1](spark, docs, sf_dir))
+    return materialize(write_tokens(spark, docs, sf_dir, token_folder))
 
 
 def main() -> None:

@@ -30,13 +30,14 @@ def test_the_index_finds_all_and_only_the_fingerprints_within_its_radius(radius)
     stored, rng = random_hashes(300), np.random.default_rng(0)
     flips = [sum(1 << int(bit) for bit in rng.choice(64, count % 15, replace=False)) for count in range(3_000)]
     queries = np.repeat(stored, 10) ^ np.array(flips, np.uint64)
-    found = {pair for rows, near in HammingIndex(stored, radius).search(queries) for pair in zip(rows, near, strict=True)}
+    found = {pair for hits in HammingIndex(stored, radius).search(queries) for pair in zip(*hits, strict=True)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius), strict=True))
 
 
 def test_items_of_any_length_are_found_anywhere_and_clean_texts_are_left_alone(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_WORDS", 300)
-    benchmark = frame(spark, SCHEMA, [*ITEMS.items(), (26, ITEMS[26]), (1, None), (2, "the of"), (999, prose("last", 20))])
+    odd_items = [(26, ITEMS[26]), (1, None), (2, "the of"), (999, prose("last", 20))]
+    benchmark = frame(spark, SCHEMA, [*ITEMS.items(), *odd_items])
     leaky = [(length, f"{prose(length, 30)} {item}\n{prose(-length, 9)}") for length, item in ITEMS.items()]
     leaky += [
         (100, ITEMS[26].upper().replace(" ", ",\n“")),

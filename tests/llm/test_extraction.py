@@ -12,19 +12,23 @@ from tierforge.llm.markup import tokenize
 from tierforge.llm.wrappers import Term
 
 SCHEMA = "page_id long, url string, html string"
+FRAGMENTS = ["<p>x", "<h2>y</h2>", "<pre>z</pre>", "<ol>", "</ol>", "w"]
 MENU = "<ul><li><a href=/a>Home</a><li><a href='/b?x>y'>News {noise}</a></ul>"
 TEMPLATES = {
     "semantic": "<head><title>{noise}</title><script>var p='</p>'</script></head><header><h1>Site</h1></header><nav>"
     + MENU
-    + "</nav><main><article><header><h1>{title}</h1></header>{body}<aside>{noise}</aside><div class='share-bar'>{noise}</div>"
+    + "</nav><main><article><header><h1>{title}</h1></header>{body}<aside>{noise}</aside>"
+    "<div class='share-bar'>{noise}</div>"
     "<section id=comments><article><p>{chatter}</p></article></section></article></main><footer>{noise}</footer>",
     "classes": "<div id=cookieNotice>{noise}</div><div class='page has-sidebar'><div class=top-menu>{noise}</div>"
-    "<div class='post post-{number}'><h1 class=title>{title}</h1><div class=entry>{body}<div class=ad>{noise}</div></div></div>"
-    "<div class=sidebar><p>{noise}</p></div><div class=comment-list><p>{chatter}</p></div><form><label>Name</label></form></div>",
+    "<div class='post post-{number}'><h1 class=title>{title}</h1>"
+    "<div class=entry>{body}<div class=ad>{noise}</div></div></div><div class=sidebar><p>{noise}</p></div>"
+    "<div class=comment-list><p>{chatter}</p></div><form><label>Name</label></form></div>",
     "nameless": "<div>" + MENU + "</div><div><h1>{title}</h1>{body}<div>Share this story</div></div>"
     "<div><h3>Elsewhere</h3><p>{noise}</p></div><div>Imprint and terms</div>",
     "coded": "<div class=c1>" + MENU + "</div><div class=c2><div class=c3><h1>{title}</h1>{body}</div>"
-    "<div class=c4><div class=c5><p>{chatter}</p></div><div class=c5><p>{chatter}</p></div></div></div><div class=c6>{noise}</div>",
+    "<div class=c4><div class=c5><p>{chatter}</p></div><div class=c5><p>{chatter}</p></div></div></div>"
+    "<div class=c6>{noise}</div>",
     "table": "<form><table><tr><td>" + MENU + "<td><h1>{title}</h1>{body}<tr><td>Made by hand</table></form>",
     "title apart": "<div class=intro><h1>{title}</h1></div><div class=text>{body}</div><div class=end>{noise}</div>",
     "bare": MENU + "<h1>{title}</h1>{body}<div style='display: none'>{noise}</div>",
@@ -55,12 +59,12 @@ def test_mismatches_become_slots_options_and_repeated_groups():
     wrapper = wrapper_of("<h1>Site</h1><h2>a</h2><p>b", "<h1>Site</h1><pre>new</pre><h2>c</h2><p>d<p>e<h2>f</h2><p>g")
     assert wrapper.expression() == "<h1>#fixed</h1><pre>#fixed</pre>?(<h2>#slot</h2><p>#slot</p>+)+"
     assert wrapper.matches(tokenize("<h1>x</h1>" + "<h2>x</h2><p>x" * 5))
-    for html in ("<h2>x</h2><p>x", "<h1>x</h1><h2>x</h2>", "<h1>x</h1><h1>x</h1><h2>x</h2><p>x", "<h1>x</h1><ol>x</ol>"):
+    for html in ("<h2>x</h2><p>x", "<h1>x</h1><h2>x</h2>", "<h1>x</h1><h1>x</h1><h2>x</h2><p>x", "<h1>x</h1><ol>x"):
         assert not wrapper.matches(tokenize(html))
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["<p>x", "<h2>y</h2>", "<pre>z</pre>", "<ol>", "</ol>", "w"])).map("".join), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6))
 def test_a_wrapper_matches_all_its_pages_even_if_inferred_in_parts(pages):
     merged = Term()
     for part in (pages[::2], pages[1::2]):
@@ -106,7 +110,8 @@ def test_every_row_gets_its_text(spark, many_partitions, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(extraction, name, value)
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
-    rows = [(n, f"https://{name}.example/{n}", *page(TEMPLATES[name], n)) for name in ("semantic", "coded") for n in range(9)]
+    hosts = ("semantic", "coded")
+    rows = [(n, f"https://{name}.example/{n}", *page(TEMPLATES[name], n)) for name in hosts for n in range(9)]
     rows += [rows[0], (None, None, *page(TEMPLATES["bare"], 1)), (1, rows[0][1], None, ""), (2, "x", "", "")]
     rows += [(3, "//long.example", "<p>word" * 20_000, " ".join(["word"] * 20_000))]
     articles = extraction.extract_main_text(documents(spark, [row[:3] for row in rows], SCHEMA))

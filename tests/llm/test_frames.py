@@ -15,9 +15,10 @@ def test_running_totals_continue_across_ranges(spark, many_partitions):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_only_a_table_that_was_measured_small_is_broadcast(spark, many_partitions, monkeypatch, capsys, limit, is_broadcast):
+def test_only_a_table_measured_small_is_broadcast(spark, many_partitions, monkeypatch, capsys, limit, is_broadcast):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
-    joined = spark.range(5).join(frames.broadcast_if_small(frame(spark, "id long, name string", [(1, "x" * 200)])), "id")
+    names = frame(spark, "id long, name string", [(1, "x" * 200)])
+    joined = spark.range(5).join(frames.broadcast_if_small(names), "id")
     assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
 
 
@@ -25,6 +26,7 @@ def test_a_long_chain_and_a_star_become_two_components_in_few_passes(spark, many
     chain, passes = random.Random(1).sample(range(64), 64), []
     links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(100, 200)]
     with scratch_tables(spark) as save:
-        found = connected_components(frame(spark, "node long, parent long", links), lambda rows: passes.append(1) or save(rows))
+        stored = frame(spark, "node long, parent long", links)
+        found = connected_components(stored, lambda rows: passes.append(1) or save(rows))
         assert_rows(found, [(node, 0) for node in range(1, 64)] + [(node, 100) for node in [*range(101, 200), 500]])
     assert len(passes) <= 16

@@ -9,7 +9,7 @@ from tierforge.llm.importance import fit_log_ratios, resample
 
 
 def test_texts_like_the_target_are_drawn_first_and_empty_ones_last(spark, many_partitions):
-    good = [(number, prose(number, 150)) for number in range(60)] + [(None, prose("long", 20_000)), *[(60, prose(60, 150))] * 2]
+    good = [(number, prose(number, 150)) for number in [*range(61), 60]] + [(None, prose("long", 20_000))]
     junk = [(number, prose(number, 150).upper().replace(" ", "!! ")) for number in range(100, 115)]
     docs = documents(spark, [*good, *junk, (200, None), (201, " ")])
     log_ratios = fit_log_ratios(docs, documents(spark, [(number, prose(-number, 3_000)) for number in range(1, 30)]))

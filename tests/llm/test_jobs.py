@@ -38,12 +38,14 @@ def test_every_page_gives_its_article_element(spark, sample_estate):
 
 
 @pytest.mark.parametrize(
-    ("job", "verdict", "label"), [(jobs.rate_toxicity, "predicted", "toxic"), (jobs.resample_for_quality, "kept", "quality")]
+    ("job", "verdict", "label"),
+    [(jobs.rate_toxicity, "predicted", "toxic"), (jobs.resample_for_quality, "kept", "quality")],
 )
 def test_held_out_labels_are_predicted_better_than_by_the_majority(spark, sample_estate, job, verdict, label):
     labels = jobs.read_table(spark, sample_estate, "labels").where(jobs.is_held_out())
     pairs = job(spark, sample_estate).join(labels, "doc_id").select(verdict, label).collect()
-    errors, minority = sum(int(found) != true for found, true in pairs), min(Counter(true for _, true in pairs).values())
+    errors = sum(int(found) != true for found, true in pairs)
+    minority = min(Counter(true for _, true in pairs).values())
     assert errors < 0.07 * len(pairs) and errors < 0.6 * minority
 
 
@@ -51,9 +53,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_estate, token
     sample = jobs.read_table(spark, sample_estate, "documents")
     item, clean = jobs.read_table(spark, sample_estate, "benchmark").first().text, prose("clean", 200)
     # The planted insults are made up for the test, from words that the sample labels mark.
-    planted = {-1: f"{prose(1, 50)} idiot moron scum loser", -2: edited(clean, [9]), -3: f"{prose(3, 50)} {item}", -4: None}
+    toxic, leaky = f"{prose(1, 50)} idiot moron scum loser", f"{prose(3, 50)} {item}"
+    planted = {-1: toxic, -2: edited(clean, [9]), -3: leaky, -4: None}
     rows = [(doc_id, text, None) for doc_id, text in [*planted.items(), (-5, clean), (-5, clean), (None, prose(6, 30))]]
-    docs = sample.unionByName(documents(spark, rows, "doc_id long, text string, source string"), allowMissingColumns=True)
+    added = documents(spark, rows, "doc_id long, text string, source string")
+    docs = sample.unionByName(added, allowMissingColumns=True)
     remaining = {*planted, -5, None}
 
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, planted):

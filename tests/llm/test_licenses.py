@@ -40,7 +40,11 @@ CASES = [
     ("a | b | c\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under a Creative Commons Attribution-ShareAlike 3.0 Licence", ["CC-BY-SA-3.0"], "copyleft"),
-    ("Released under the MIT License. Some prose. All rights reserved.", ["LicenseRef-all-rights-reserved", "MIT"], "proprietary"),
+    (
+        "Released under the MIT License. Some prose. All rights reserved.",
+        ["LicenseRef-all-rights-reserved", "MIT"],
+        "proprietary",
+    ),
     (f"{prose(0, 30_000)}. Released under the MIT licence. Released under the MIT licence.", ["MIT"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("She studied at MIT.", [], "none"),

@@ -50,7 +50,7 @@ def test_classes_equal_those_of_all_pairs(spark, many_partitions, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    docs = documents(spark, [(3, text), (2, edited(text, [50])), (2, edited(text, [50])), (4, None), (5, None), (None, text)])
+    docs = documents(spark, [(3, text), *[(2, edited(text, [50]))] * 2, (4, None), (5, None), (None, text)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "node"), [(2, "node"), (4, "node"), (5, "node"), (None, "node")])

@@ -23,9 +23,11 @@ def text_of(number: int) -> str:
 
 def test_the_index_returns_the_exact_top_rows_and_skips_blocks(monkeypatch):
     rng = np.random.default_rng(0)
-    matrix = rng.integers(1, 4, (3_000, 12)) * (rng.random((3_000, 12)) < 0.2) * np.repeat([8.0, 1.0], [200, 2_800])[:, None]
-    index, scored, score = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0], *matrix.shape), [], BlockMaxIndex._score
-    monkeypatch.setattr(BlockMaxIndex, "_score", lambda self, chosen, *rest: scored.extend(chosen) or score(self, chosen, *rest))
+    matrix = rng.integers(1, 4, (3_000, 12)) * (rng.random((3_000, 12)) < 0.2).astype(float)
+    matrix[:200] *= 8
+    index = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0], *matrix.shape)
+    scored, score = [], index._score
+    monkeypatch.setattr(index, "_score", lambda chosen, *rest: scored.extend(chosen) or score(chosen, *rest))
     for count in (1, 5, 5, 5, 40, 5_000):
         scored.clear()
         terms, weights = np.sort(rng.choice(12, 3, replace=False)), rng.integers(1, 4, 3).astype(float)
@@ -39,7 +41,8 @@ def test_the_index_returns_the_exact_top_rows_and_skips_blocks(monkeypatch):
 def test_unlabelled_texts_are_told_apart_by_exact_cosines(spark):
     odd = [(900, None), (901, ""), (None, text_of(1)), (902, prose("long", 30_000)), *[(903, text_of(404))] * 2]
     rows = [(number, text_of(number)) for number in range(400)] + odd
-    labels = [(number, int(number % 4 == 0)) for number in range(300)] + [(None, 1), (5, None), (0, 0), (7_777, 1), (900, 0)]
+    labels = [(number, int(number % 4 == 0)) for number in range(300)]
+    labels += [(None, 1), (5, None), (0, 0), (7_777, 1), (900, 0)]
     docs = documents(spark, rows)
     model = fit_toxicity(docs, frame(spark, LABELS, labels), max_examples=250)
 
@@ -48,24 +51,27 @@ def test_unlabelled_texts_are_told_apart_by_exact_cosines(spark):
     assert len(scored) == len(rows)
     assert {row.doc_id for row in scored if row.score >= 0.5} == {*range(0, 400, 4), 903}
     assert 0 < by_id[900].score == by_id[901].score < 0.05 and by_id[900].evidence == []
-    assert_rows(drop_toxic(docs, model).select("doc_id", "score"), [(r.doc_id, "score") for r in scored if r.score < 0.5])
+    kept = drop_toxic(docs, model).select("doc_id", "score")
+    assert_rows(kept, [(row.doc_id, "score") for row in scored if row.score < 0.5])
 
     frequencies = Counter(word for _, text in rows for word in set((text or "").split()))
 
     def vector(words: list[str]) -> dict:
-        return {word: n * (1 + math.log((1 + len(rows)) / (1 + frequencies[word]))) for word, n in Counter(words).items()}
+        idf = {word: 1 + math.log((1 + len(rows)) / (1 + frequencies[word])) for word in words}
+        return {word: count * idf[word] for word, count in Counter(words).items()}
 
     query = vector(text_of(396).split())
     for voter in by_id[396].evidence:
         example = vector([word for word in text_of(voter.doc_id).split() if word in INSULTS])
         product = sum(weight * query.get(word, 0) for word, weight in example.items())
         assert voter.toxic and voter.doc_id < 300
-        assert voter.similarity == pytest.approx(product / math.hypot(*query.values()) / math.hypot(*example.values()), 1e-2)
+        cosine = product / math.hypot(*query.values()) / math.hypot(*example.values())
+        assert voter.similarity == pytest.approx(cosine, 1e-2)
 
 
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     innocent = prose("innocent", 200)
-    rows = [(number, text_of(number)) for number in range(200)] + [(n, f"{innocent} grobnik {n}") for n in range(200, 260)]
+    rows = [(number, text_of(number) if number < 200 else f"{innocent} grobnik {number}") for number in range(260)]
     labels = frame(spark, LABELS, [(number, int(number % 4 == 0 or number >= 200)) for number in range(260)])
     model = fit_toxicity(documents(spark, rows), labels)
     assert score_toxicity(documents(spark, [(1, innocent)]), model).first().score < 0.5

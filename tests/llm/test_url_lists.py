@@ -40,12 +40,15 @@ def verdict(entries: list[tuple], url: str | None, fetched_at: datetime | None)
 
 def test_every_capture_is_judged_by_the_entries_of_its_own_time(spark, many_partitions):
     rng, patterns = random.Random(0), COVERS["HTTP://user:pw@WWW.A.example.:8080/x/y?q=1#top"]
-    pools = [("one", None), patterns, ("block", "allow", "remove", "remove"), [*map(day, range(30))], [None] * 30 + [*map(day, range(30))]]
+    days = list(map(day, range(30)))
+    pools = [("one", None), patterns, ("block", "allow", "remove", "remove"), days, [None] * 30 + days]
     entries = [tuple(map(rng.choice, pools)) for _ in range(120)]
-    ignored = [("one", None, "block", day(0), None), ("one", "b.example", "ban", day(0), None), ("one", "b.example", "block", None, None)]
+    faulty = [(None, "block", day(0)), ("b.example", "ban", day(0)), ("b.example", "block", None)]
+    ignored = [("one", *entry, None) for entry in faulty]
     captures = [(number, url, day(number)) for url in COVERS for number in (None, 5, *range(-1, 32))]
 
-    judged = filter_captures(documents(spark, captures, CAPTURES), documents(spark, entries + entries[:9] + ignored, ENTRIES))
+    listed = documents(spark, entries + entries[:9] + ignored, ENTRIES)
+    judged = filter_captures(documents(spark, captures, CAPTURES), listed)
 
     expected = [(number, url, *verdict(entries, url, at)) for number, url, at in captures]
     assert_rows(judged.select("page_id", "url", "blocked", "active_entries", "pattern"), expected)
@@ -53,9 +56,10 @@ def test_every_capture_is_judged_by_the_entries_of_its_own_time(spark, many_part
 
 def test_entries_become_half_open_intervals(spark):
     steps = [("Block", 1, None), ("remove", 3, None), ("block", 5, 6), ("allow", 8, None)]
-    entries = frame(spark, ENTRIES, [("one", "https://*.A.example/", action, day(at), day(end)) for action, at, end in steps])
+    rows = [("one", "https://*.A.example/", action, day(at), day(end)) for action, at, end in steps]
+    entries = frame(spark, ENTRIES, rows)
     intervals = validity_intervals(entries).selectExpr("pattern", "action", "day(valid_from) - 1", "day(valid_to) - 1")
-    assert_rows(intervals, [("a.example", "block", 1, 3), ("a.example", "block", 5, 6), ("a.example", "allow", 8, None)])
+    assert_rows(intervals, [("a.example", *span) for span in (("block", 1, 3), ("block", 5, 6), ("allow", 8, None))])
 
 
 def test_empty_lists_block_nothing_and_no_captures_give_no_rows(spark):

@@ -97,8 +97,10 @@ def _article_child(children: Sequence[Term]) -> Term | None:
     if marked := [child for child in children if _holds(child, "article", "main")]:
         return max(marked, key=lambda child: (_holds(child, "h1"), _weight(child)))
     heaviest = max(children, key=_weight)
-    titled = max((child for child in children if _holds(child, "h1") and not _is_prose(child)), key=_weight, default=None)
-    if titled and _holds(titled, "p") and (_is_thread(heaviest) or _weight(titled) >= (1 - DOMINANT_SHARE) * _weight(heaviest)):
+    boxes = (child for child in children if not _is_prose(child))
+    titled = max((box for box in boxes if _holds(box, "h1")), key=_weight, default=None)
+    rivals = titled and (_is_thread(heaviest) or _weight(titled) >= (1 - DOMINANT_SHARE) * _weight(heaviest))
+    if rivals and _holds(titled, "p"):
         return titled if titled is heaviest or not _is_prose(heaviest) else None
     if titled is heaviest:
         return titled

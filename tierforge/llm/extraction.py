@@ -118,4 +118,5 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         results = [extract(stored, page) for stored, page in _rows(batch, "wrapper")]
         results = pa.array(results, pa.struct({"text": pa.string(), "matched": pa.bool_()}))
-        yield pa.record_batch([batch["page_id"], batch["url"], *results.flatten()], ["page_id", "url", "text", "matched"])
+        texts, matched = results.flatten()
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "matched": matched})

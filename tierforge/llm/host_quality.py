@@ -69,7 +69,8 @@ def host_failure_rates(measured: DataFrame) -> DataFrame:
     counted = measured.where(F.col("host").isNotNull()).groupBy("host")
     hosts = materialize(counted.agg(F.count("*").alias("documents"), F.count_if("any_failed").alias("failures")))
     mean, strength = fit_beta_prior(hosts)
-    return hosts.withColumn("host_failure_rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
+    posterior_mean = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    return hosts.withColumn("host_failure_rate", posterior_mean)
 
 
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -108,7 +109,7 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words covered by windows that occur twice or more. Hashes first clear the many texts that have none."""
+    """The words in windows that occur twice or more. Windows go by 64-bit hash, sorted only if any repeat."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
 

@@ -37,7 +37,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     """One row per input row: ``doc_id, n_ngrams, log_weight, rank, kept``, keeping ``share`` of the rows, rounded.
 
     ``rank`` is the order of drawing, from 0; it comes from a range sort, so k may be of any size. The noise is a hash
-    of seed, id and text: reruns agree, ids may be null, and repeated rows are drawn one after the other. A null or blank
+    of seed, id and text: reruns agree, ids may be null, and repeated rows are drawn in succession. A null or blank
     text has no n-grams and a log weight of 0, and is drawn after all others.
     """
     if not 0 <= share <= 1:
@@ -47,7 +47,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
         hashes, owners = _ngrams(texts)
         weights = np.bincount(owners, log_ratios[counter_of(hashes, len(log_ratios))], len(texts))
         counts = np.bincount(owners, minlength=len(texts))
-        return pa.StructArray.from_arrays([counts, weights / np.maximum(counts / EXAMPLE_NGRAMS, 1)], ["n_ngrams", "log_weight"])
+        scaled = weights / np.maximum(counts / EXAMPLE_NGRAMS, 1)
+        return pa.StructArray.from_arrays([counts, scaled], ["n_ngrams", "log_weight"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     weight = per_text(weigh, "n_ngrams long, log_weight double")

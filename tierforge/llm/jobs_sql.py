@@ -12,7 +12,9 @@ NEAR_DUPLICATE_CLASSES = f"""
         FROM placed QUALIFY i <= greatest(n - 4, 1)
     ),
     sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-    common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+    common AS (
+        SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL
+    ),
     links AS MATERIALIZED (
         SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
         WHERE 100 * common.n >= 75 * (x.n + y.n - common.n)

@@ -36,6 +36,7 @@ _GNU = {
     "LGPL": r"(?:(?:lesser|library) general public license|\blgpl)",
     "AGPL": r"(?:affero general public license|\bagpl)",
 }
+_GNU_CATEGORIES = {"GPL": "copyleft", "LGPL": "weak_copyleft", "AGPL": "copyleft"}
 _GNU_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
 _CC_TERMS = {"NC": "(?:nc|non ?commercial)", "ND": "(?:nd|no ?deriv\\w*)", "SA": "(?:sa|share ?alike)"}
 _CC_KINDS = {
@@ -113,9 +114,9 @@ RULES = (
     Rule("Zlib", "permissive", "zlib_permission zlib_origin"),
     Rule("Unlicense", "public_domain", "unlicense_release public_domain"),
     *(
-        Rule(f"{family}-{version}-{scope}", "weak_copyleft" if family == "LGPL" else "copyleft", sequence)
+        Rule(f"{family}-{version}-{scope}", _GNU_CATEGORIES[family], f"grant_{family}-{version} {rest}")
         for family, version in _GNU_VERSIONS
-        for scope, sequence in (("or-later", f"grant_{family}-{version} or_later"), ("only", f"grant_{family}-{version}"))
+        for scope, rest in (("or-later", "or_later"), ("only", ""))
     ),
     *(
         Rule(f"CC-{kind}-{version}", category, f"grant_CC-{kind} cc_{version}")

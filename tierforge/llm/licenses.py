@@ -35,7 +35,9 @@ _NORMALISATIONS = (
 )
 
 
-def scan_licenses(docs: DataFrame, sentences: Sequence[Sentence] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Sequence[Sentence] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """One row per input row: ``doc_id, licenses, category, sentence_ids, n_unknown``.
 
     ``licenses`` is sorted and without repeats. ``category`` is the most restrictive among them; without any it is

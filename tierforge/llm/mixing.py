@@ -30,7 +30,8 @@ class Mix:
         size, draw = F.col("size"), F.col("draw")
         partial = F.when(draw < F.col("cut_draw"), size).when(draw == F.col("cut_draw"), F.least(size, "cut_words"))
         taken = F.col("epochs") * size + F.coalesce(partial, F.lit(0))
-        return self._with_cuts(self.sizes).select("doc_id", size, "source_size", "target", taken.alias("taken"), "source")
+        planned = self._with_cuts(self.sizes).withColumn("taken", taken)
+        return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """The input's rows, once for each epoch that takes them. The row at a cut ends after its last taken word."""

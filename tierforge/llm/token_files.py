@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             for doc_ids, starts, ids in TokenShard(folder, entry["shard"]).scan():
-                buffers = [None, pa.py_buffer((4 * ids.offsets).astype(np.int32)), pa.py_buffer(ids.values.astype("<u4"))]
+                buffers = [None, *map(pa.py_buffer, (4 * ids.offsets.astype(np.int32), ids.values.astype("<u4")))]
                 packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
                 yield pa.record_batch(
                     {"doc_id": doc_ids, "start": entry["start"] + starts, "n_tokens": ids.sizes, "ids": packed}

@@ -86,7 +86,8 @@ def fit_toxicity(
     frequencies = count_hashes(docs, lambda texts: tally(plain_words(texts))[0].values, FREQUENCY_COUNTERS)
     idf = (1 + np.log((1 + docs.count()) / (1 + frequencies)).clip(0)).astype(np.float32)
     with scratch_tables(docs.sparkSession) as save:
-        sample = save(_sample(docs, labels, max_examples).withColumn("min_hashes", per_text(_min_hashes, "array<long>")))
+        min_hashes = per_text(_min_hashes, "array<long>")
+        sample = save(_sample(docs, labels, max_examples).withColumn("min_hashes", min_hashes))
         chosen = save(_without_copies(sample.drop("text")))
         examples = sample.join(F.broadcast(chosen), chosen.columns).dropDuplicates(["doc_id"])
         examples = save(examples.withColumn("words", per_text(_word_counts, "array<struct<term: long, count: long>>")))
@@ -113,7 +114,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")
 

@@ -117,7 +117,7 @@ def _covering_patterns(url: Column, max_labels: int, max_depth: int) -> Column:
         domains = F.array(*(F.substring_index(host, ".", -count) for count in range(1, max_labels + 1)))
         depths = F.sequence(F.lit(0), F.least(F.size(steps), F.lit(max_depth)))
         paths = F.array_distinct(F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "")))
-        nested = F.transform(F.array_distinct(domains), lambda name: F.transform(paths, lambda end: F.concat(name, end)))
+        nested = F.transform(F.array_distinct(domains), lambda at: F.transform(paths, lambda path: F.concat(at, path)))
         return F.flatten(nested)
 
     steps = F.split(_path(url), "(?=[/?&])", max_depth + 1)

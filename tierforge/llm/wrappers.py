@@ -46,7 +46,8 @@ class Term:
         """Generalise this element so that it also matches the children ``stream``."""
         for token, term in zip(stream, self._align([token.label for token in stream]), strict=True):
             if token.label == TEXT:
-                term._count(1, len(token.text), token.linked, _VARIES if term.is_slot else zlib.crc32(token.text.encode()))
+                content = _VARIES if term.is_slot else zlib.crc32(token.text.encode())
+                term._count(1, len(token.text), token.linked, content)
             else:
                 term.absorb(token.children)
         self.seen += 1
@@ -87,7 +88,8 @@ class Term:
         """The expression in writing, such as ``<h1>#slot</h1>(<h2>#slot</h2><p>#slot</p>+)+<p>#fixed</p>?``."""
         groups = (("".join(term.expression() for term in group), len(group)) for group in self.groups())
         inner = "".join(f"({text})+" if size > 1 else text for text, size in groups)
-        whole = ("#slot" if self.is_slot else "#fixed") if self.label == TEXT else f"<{self.label}>{inner}</{self.label}>"
+        text = "#slot" if self.is_slot else "#fixed"
+        whole = text if self.label == TEXT else f"<{self.label}>{inner}</{self.label}>"
         return whole + ("", "?", "+", "*")[self.optional + 2 * self.repeated] if self.label else inner
 
     def to_json(self) -> str:
