@@ -27,7 +27,11 @@ def check(spark, function, expected: dict) -> None:
         ("boolean", {"TRUE": True, "false": False}, ["t", "1"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "0000-01-01", "2024", "2024-1-1"]),
         ("timestamp_ntz", {"2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30)}, ["2024-01-01", "2024-01-01 24:00:00"]),
-        ("timestamp_ntz", {"2024-01-01T00:00:00.5": datetime(2024, 1, 1, 0, 0, 0, 500_000)}, ["2024-01-01T00:00:00+02:00"]),
+        (
+            "timestamp_ntz",
+            {"2024-01-01T00:00:00.5": datetime(2024, 1, 1, 0, 0, 0, 500_000)},
+            ["2024-01-01T00:00:00+02:00"],
+        ),
     ],
 )
 def test_text_fits_a_type_only_in_its_exact_shape(spark, type_name, fitting, misfits):

@@ -68,7 +68,7 @@ def _feed_requests() -> list[dict]:
         ("pathless", "order_changes", "", "scd2", "", "a = 1 or b = 2"),
         ("unknown", "no_such_feed", "X/", "scd2", "", "X"),
     ]
-    blank = ("bronze_schema", "silver_schema", "gold_schema", "gold_view", "gold_sql_file", "depends_on_silvers", "is_active")
+    blank = "bronze_schema silver_schema gold_schema gold_view gold_sql_file depends_on_silvers is_active".split()
     shared = dict.fromkeys(blank, "") | {"submitted_at": TIMES[0]}
     return [
         {"request_id": number, "silver_table": values[1], **shared, **dict(zip(names, values, strict=True))}
@@ -87,7 +87,8 @@ def _feed_dictionaries() -> list[dict]:
             {"name": "__sequence_number", "dataType": "DECIMAL", "precision": 20, "scale": 0, "properties": sequence},
         ]
         text = json.dumps({"format": "PARQUET", "columns": columns})
-        exports.append({"export_id": len(exports), "table_name": table, "exported_at": TIMES[0], "dictionary_json": text})
+        export = {"export_id": len(exports), "table_name": table, "exported_at": TIMES[0]}
+        exports.append(export | {"dictionary_json": text})
     return exports
 
 

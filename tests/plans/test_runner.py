@@ -155,14 +155,17 @@ def test_dependents_come_in_load_order_however_they_are_named(config):
 
 
 def test_a_config_with_csv_headers_another_separator_and_a_table_source(spark, warehouse, landing):
-    write_lines(landing / "1.csv", "id;at;memo", '1;2024-01-01T10:00:00;"a;b"', "2;2024-01-01 10:00:00.123;c,d", "3;soon;e")
+    records = ['1;2024-01-01T10:00:00;"a;b"', "2;2024-01-01 10:00:00.123;c,d", "3;soon;e"]
+    write_lines(landing / "1.csv", "id;at;memo", *records)
     warehouse.attach("rates", frame(spark, "id int, rate int", [(1, 5), (2, 6)]))
-    bronze, files = {"layer_type": "dlt", "dlt_mode": "bronze"}, {"format": "csv", "path": str(landing), "options": {"sep": ";"}}
+    bronze, silver = {"layer_type": "dlt", "dlt_mode": "bronze"}, {"layer_type": "dlt", "load_type": "delta"}
+    files = {"format": "csv", "path": str(landing), "options": {"sep": ";"}}
+    query = "SELECT at, memo, rate FROM timed JOIN pulled USING (id)"
     layers = [
         bronze | {"name": "raw", "source": files, "schema": {"fields": {"id": "int", "at": "timestamp_ntz"}}},
         bronze | {"name": "pulled", "source": {"type": "table", "table_name": "rates"}},
-        {"name": "timed", "layer_type": "dlt", "load_type": "delta", "source": {"table_name": "raw"}, "sequence_by": "at"},
-        {"name": "rated", "layer_type": "spark", "sql_transform": {"query": "SELECT at, memo, rate FROM timed JOIN pulled USING (id)"}},
+        silver | {"name": "timed", "source": {"table_name": "raw"}, "sequence_by": "at"},
+        {"name": "rated", "layer_type": "spark", "sql_transform": {"query": query}},
     ]
     config = parse_config(json.dumps({"pipeline_id": "p", "environment": "qa", "layers": layers}), "p", "qa")
 

@@ -53,7 +53,8 @@ def test_registration_records_refusals_and_a_newer_export_resets_only_the_status
 
     status = ("table_name", "landing_id", "created_at", "is_processed", "registration_error")
     assert_rows(registry.errors.read().select("pipeline_id", "error_code"), [("bad", "bad_load_type")])
-    assert_rows(registry.audit.alerts.read().select("subject"), [("[QA] Registration refused at 'validate onboarding' — bad",)])
+    (alert,) = registry.audit.alerts.read().collect()
+    assert alert.subject == "[QA] Registration refused at 'validate onboarding' — bad"
     assert_rows(registry.unreadable_exports.read().select("export_id"), [(3,)])
     assert_rows(registry.versions.read().select("pipeline_id", "version_status"), [("good", "current")])
     assert_rows(

@@ -33,7 +33,8 @@ def test_business_keys_do_not_merge_different_changes_of_one_instant(warehouse):
     source = {"type": "table", "table_name": "source", "incremental_strategy": {"watermark_column": "changed"}}
     entry = {"name": "pulled", "layer_type": "dlt", "dlt_mode": "bronze", "source": source, "keys": ["id"]}
     (layer,) = parse_config(json.dumps({"pipeline_id": "p", "environment": "qa", "layers": [entry]}), "p", "qa").layers
-    warehouse.attach("source", frame(warehouse.spark, f"{SCHEMA}, state string", [(1, day(1), state) for state in "aab"]))
+    changes = frame(warehouse.spark, f"{SCHEMA}, state string", [(1, day(1), state) for state in "aab"])
+    warehouse.attach("source", changes)
     assert_rows(load_bronze(layer, warehouse).read().select("state"), [("a",), ("b",)])
 
 

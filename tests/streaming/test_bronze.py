@@ -210,7 +210,8 @@ def test_a_file_stays_until_every_registered_reader_of_its_folder_has_it(spark,
     for name in ("own", "shared"):
         write_parquet(landing / f"T/{name}/1.parquet", n=[1])
     readers = [("bronze", "other", f"{landing}/T/shared/")]
-    warehouse.attach(LAYER_DEFINITIONS, frame(spark, "dlt_mode string, target_table string, source_path string", readers))
+    schema = "dlt_mode string, target_table string, source_path string"
+    warehouse.attach(LAYER_DEFINITIONS, frame(spark, schema, readers))
     eager = replace(layer_over(landing / "T"), archive_after=timedelta(0))
 
     load_bronze(eager, warehouse)

@@ -35,7 +35,9 @@ def csv_fields(line: Column, separator: str = ",") -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{mark}({one_field})"))
     unquoted = F.transform(raw, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
     well_formed = matches(line, f"(?:{one_field})(?:{mark}(?:{one_field}))*+")
-    return F.when(~line.contains('"'), F.split(line, separator if separator in ",;" else mark)).when(well_formed, unquoted)
+    # Spark splits at a plain character without a regular expression.
+    plain = F.split(line, separator if separator in ",;" else mark)
+    return F.when(~line.contains('"'), plain).when(well_formed, unquoted)
 
 
 def _shape(data_type: T.DataType) -> str | None:

@@ -58,6 +58,6 @@ CATALOG_ROW_COUNTS = f"""
     UNION ALL
     SELECT object_name, sales_org, count(*)
     FROM {CURRENT_ORDERS},
-         unnest(['sales_orders_silver', 'sales_orders_gold', 'sales_open_gold', 'metric_order_count']) names(object_name)
+         unnest(['sales_orders_silver', 'sales_orders_gold', 'sales_open_gold', 'metric_order_count']) t(object_name)
     WHERE object_name <> 'sales_open_gold' OR order_status = 'OPEN' GROUP BY ALL
 """

@@ -111,7 +111,8 @@ def register_sound_pipelines(spark: SparkSession, data_dir: str) -> DataFrame:
     report, counts = requests.select("pipeline_name").distinct(), ["active_count", "faulty_count"]
     for part in (active, faulty, numbers):
         report = report.join(part, "pipeline_name", "left")
-    status = F.when(F.col("active_count") == 0, "skipped").when(F.col("faulty_count") > 0, "refused").otherwise("registered")
+    is_idle, is_faulty = F.col("active_count") == 0, F.col("faulty_count") > 0
+    status = F.when(is_idle, "skipped").when(is_faulty, "refused").otherwise("registered")
     return report.fillna(0, counts).select("pipeline_name", *counts, status.alias("status"), "current_version")
 
 
@@ -120,7 +121,8 @@ def repair_delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = onboarding.table_settings(read_table(spark, data_dir, "feed_requests").drop("is_active"))
     histories = settings.where("load_type = 'scd2'")
     Registry(Warehouse.temporary(spark)).report_ignored_conditions(histories)
-    described = dictionaries.describe_exports(dictionaries.last_exports(read_table(spark, data_dir, "feed_dictionaries")))
+    exports = read_table(spark, data_dir, "feed_dictionaries")
+    described = dictionaries.describe_exports(dictionaries.last_exports(exports))
     requested = F.col("soft_delete_condition")
     return onboarding.with_dictionaries(histories, described).select(
         *onboarding.TABLE_KEY,

@@ -442,7 +442,8 @@ FEED_SETTINGS = _TABLE_SETTINGS.replace("onboarding_requests", "feed_requests")
 _IS_TRACKING = "list_contains([property.value FOR property IN entry.properties], '_change_mode')"
 FEED_DICTIONARIES = f"""(
     SELECT table_name, primary_keys,
-           [entry.name FOR entry IN entries IF {_IS_TRACKING} AND upper(entry.dataType) = 'DECIMAL'][-1] AS sequence_col,
+           [entry.name FOR entry IN entries IF {_IS_TRACKING}
+            AND upper(entry.dataType) = 'DECIMAL'][-1] AS sequence_col,
            [entry.name FOR entry IN entries IF {_IS_TRACKING} AND upper(entry.dataType) IN ('NVARCHAR', 'VARCHAR')
             AND CAST(entry.length AS VARCHAR) = '1'][-1] AS operation_col
     FROM {_CURRENT_DICTIONARIES.replace("source_dictionaries", "feed_dictionaries")}

@@ -38,7 +38,8 @@ def join_many_to_many(
         return salted.join(grids, F.xxhash64(*own_keys) == F.col("_hash"), "left")
 
     first_in_row, first_in_column = F.pmod("_salt", height) * width, F.pmod("_salt", width)
-    in_row, in_column = F.sequence(first_in_row, first_in_row + width - 1), F.sequence(first_in_column, height * width - 1, width)
+    in_row = F.sequence(first_in_row, first_in_row + width - 1)
+    in_column = F.sequence(first_in_column, height * width - 1, width)
     helpers = ("_salt", "_hash", "_height", "_width")
     left = on_grid(left, left_keys).withColumn("_cell", F.explode(in_row)).drop(*helpers)
     right = on_grid(right, right_keys).withColumn("_same_cell", F.explode(in_column)).drop(*helpers)

@@ -142,9 +142,9 @@ class _LayerReader:
 
     def _file_source(self, entry: dict) -> FileSource:
         source = entry.get("source", {})
-        paths = _names(source.get("path"))
+        paths = [path.removeprefix("./") for path in _names(source.get("path"))]
         return FileSource(
-            paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path.removeprefix("./")) for path in paths),
+            paths=tuple(path if ":/" in path else posixpath.join(self._landing_root, path) for path in paths),
             format=source.get("format", "parquet").lower(),
             hints=_hints(entry.get("schema", {}).get("fields", [])),
             **{key: source[key] for key in ("infer_schema", "header", "captured", "options") if key in source},
@@ -163,7 +163,8 @@ class _LayerReader:
         if mode in (None, "full", MIRROR, "bronze_join"):
             load_type = entry.get("load_type", "full")
             mode = SILVER_MODE_OF_LOAD_TYPE.get(load_type, load_type)
-        self._admit(entry, f"{_FEED} transformations {_SILVER_BY_MODE.get(mode, '')}", _JOIN if is_join else _OTHER_LAYER)
+        settings = f"{_FEED} transformations {_SILVER_BY_MODE.get(mode, '')}"
+        self._admit(entry, settings, _JOIN if is_join else _OTHER_LAYER)
         return SilverLayer(
             _target(entry),
             source=self._entity_join(block) if is_join else self._table(lead),

@@ -51,7 +51,8 @@ def build_documents(
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, F.to_json(entry).alias("json"))))["json"], ",")
 
     layers = add_missing_columns(assemble(definitions, rules), OPTIONAL_SETTINGS).groupBy(*SCOPE)
-    parts = layers.agg(in_order(_layer_entry(), "layer_order", "layer_name").alias("layers"), F.count("*").alias("count"))
+    entries = in_order(_layer_entry(), "layer_order", "layer_name")
+    parts = layers.agg(entries.alias("layers"), F.count("*").alias("count"))
     if metrics is not None:
         listed = metrics.groupBy(*SCOPE).agg(in_order(F.struct(*METRIC_FIELDS), "metric_name").alias("metrics"))
         parts = parts.join(listed, list(SCOPE), "left")
@@ -80,7 +81,8 @@ def with_inherited_settings(definitions: DataFrame, replaced: DataFrame, diction
 
     layers = parse_object(F.col("config_json"), f"layers array<struct<{_REPLACED_LAYER}>>")["layers"]
     listed = replaced.select(*SCOPE, F.posexplode(layers).alias("place", "_old"))
-    earlier = listed.groupBy(*SCOPE, F.col("_old.name").alias("layer_name")).agg(F.max_by("_old", "place").alias("_old"))
+    by_name = listed.groupBy(*SCOPE, F.col("_old.name").alias("layer_name"))
+    earlier = by_name.agg(F.max_by("_old", "place").alias("_old"))
     plain = ("archive_after_days", "expect_rules", "sequence_col", "delete_condition", "join_sources")
     values = {name: F.col("_old")[name] for name in plain} | {
         "file_format": F.col("_old.source.format"),
@@ -94,7 +96,8 @@ def with_inherited_settings(definitions: DataFrame, replaced: DataFrame, diction
         described = ("file_format", "hints", "sequence_col")
         by_suffix = dictionaries.groupBy(F.format_string("_%s_bronze", entity_name()).alias("_suffix"))
         landed = by_suffix.agg(F.max_by(F.struct(*described), "table_name").alias("_landed"))
-        rows = look_up(rows.withColumn("_suffix", F.substr("layer_name", F.length("pipeline_id") + 1)), landed, ["_suffix"])
+        suffix = F.substr("layer_name", F.length("pipeline_id") + 1)
+        rows = look_up(rows.withColumn("_suffix", suffix), landed, ["_suffix"])
         values |= {name: F.coalesce(F.col("_landed")[name], values[name]) for name in described}
     lacking = (value.alias(name) for name, value in values.items() if name not in definitions.columns)
     return rows.select(*definitions.columns, *lacking)

@@ -79,7 +79,7 @@ def _taken_by_all_readers(moves: DataFrame, warehouse: Warehouse, bronze: str) -
     def steps(path: str) -> Column:
         return F.array_remove(F.split(F.regexp_replace(path, r"\A\w+:(//[^/]*)?", ""), "/"), "")
 
-    others = warehouse.read(LAYER_DEFINITIONS).where((F.col("dlt_mode") == "bronze") & (F.col("target_table") != bronze))
+    others = warehouse.read(LAYER_DEFINITIONS).where("dlt_mode = 'bronze'").where(F.col("target_table") != bronze)
     listed = others.select("target_table", F.explode(split_list("source_path")).alias("path"))
     above = F.transform(steps("source"), lambda _, depth: F.slice(steps("source"), 1, depth + 1))
     claims = moves.select("source", F.explode(above).alias("folder")).join(listed, F.col("folder") == steps("path"))

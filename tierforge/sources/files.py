@@ -82,9 +82,9 @@ class FileSource:
             "needs hints, as its schema is not inferred": not (self.infer_schema or len(self.hints)),
             "needs a separator of one character other than a quote": len(self.separator) != 1 or self.separator == '"',
         }
-        known = {name.lower() for name in FILE_OPTIONS}
+        known = (*FILE_OPTIONS, "sep") if self.format == "csv" else FILE_OPTIONS
         for name in self.options if self.format != "delta" else ():
-            checks[f"cannot honour the option '{name}'"] = name.lower() not in known and (name, self.format) != ("sep", "csv")
+            checks[f"cannot honour the option '{name}'"] = name not in known
         return [problem for problem, applies in checks.items() if applies]
 
     def flows(self) -> list[Flow]:

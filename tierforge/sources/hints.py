@@ -75,7 +75,8 @@ def bronze_schema(inferred: T.StructType, hints: T.StructType) -> T.StructType:
     columns = {}
     for field in inferred:
         origin = {_KEY: key_of(field)} if key_of(field) != field.name else None
-        columns.setdefault(field.name.lower(), T.StructField(canonical_name(field.name), field.dataType, metadata=origin))
+        name = canonical_name(field.name)
+        columns.setdefault(name.lower(), T.StructField(name, field.dataType, metadata=origin))
     columns.update({field.name.lower(): field for field in hints})
     typed = (
         T.StructField(field.name, SYSTEM_COLUMNS.get(field.name, field.dataType), metadata=field.metadata)

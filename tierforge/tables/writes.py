@@ -33,7 +33,7 @@ def upsert_into(
         table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch, inspect=inspect)
         return
     with scratch_tables(table.spark) as save:
-        table.rewrite(lambda rows: merge.upsert(rows, save(incoming), keys, wins, combine), batch=batch, inspect=inspect)
+        table.rewrite(lambda old: merge.upsert(old, save(incoming), keys, wins, combine), batch=batch, inspect=inspect)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
