@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, files_below, frame
 from tierforge import ConfigError, Registry
+from tierforge.registry.dictionaries import describe_exports
+from tierforge.registry.documents import with_inherited_settings
 from tierforge.registry.generator import delete_condition
 
 REQUESTS = """
@@ -80,6 +82,17 @@ def test_registering_again_replaces_the_layers_unless_the_new_ones_cannot_run(sp
     assert_rows(registry.registrations.read().select("version_number", "layer_count"), [(1, 3), (2, 3)])
 
 
+def test_a_schema_comes_from_the_dictionary_or_else_from_the_replaced_config(spark):
+    scope, names = "pipeline_id string, environment string", ("p_erp_t_bronze", "p_u_bronze")
+    layers = [{"name": name, "schema": {"fields": [{"name": "OLD", "type": "int"}]}} for name in names]
+    completed = with_inherited_settings(
+        frame(spark, f"{scope}, layer_name string, watermark_col string", [("p", "qa", name, None) for name in names]),
+        frame(spark, f"{scope}, config_json string", [("p", "qa", json.dumps({"layers": layers}))]),
+        describe_exports(frame(spark, EXPORTS, [(1, day(1), "ERP.T", DICTIONARY)])),
+    )
+    assert_rows(completed.selectExpr("layer_name", "hints[0].column_name"), zip(names, ["ID", "OLD"], strict=True))
+
+
 def test_an_unknown_environment_is_refused(spark, registry):
     with pytest.raises(ConfigError, match="dev, qa, prod"):
         registry.register(frame(spark, REQUESTS, []), frame(spark, EXPORTS, []), "staging")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.filesystem import FileSystem
 from tierforge.functions.basic import instant
-from tierforge.jobs.estate import FIRST_QUARTER_END, RUNS, SECOND_QUARTER_END, is_new_in, read_table, table_path
+from tierforge.jobs.estate import FIRST_QUARTER_END, RUNS, SECOND_QUARTER_END, is_new_in, read_table
 from tierforge.operators.columns import conform
 from tierforge.operators.lookups import look_up
 from tierforge.registry import checks, definitions, dictionaries, documents, generator, onboarding, versions
@@ -182,13 +181,11 @@ def write_config_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a new config for every registered pipeline into the estate's config folder; return the new files.
 
     Expectations and partition columns are carried over from the versions that they replace, which are demoted and
-    archived. Schemas come from the source dictionaries, if the estate has any. Some of the estate's definitions are
+    archived. These layers have no dictionaries, so their schemas hold the change-tracking columns. Some definitions are
     faulty: their errors are stored and alerted on, and ``error_count`` tells which files cannot run.
     """
     registry = Registry(Warehouse.temporary(spark))
     registry.restore(_config_files(spark, data_dir))
-    if FileSystem(spark, data_dir).exists(table_path(data_dir, "source_dictionaries")):
-        registry.land_dictionaries(_exports(spark, data_dir))
     files = registry.publish(_definitions(spark, data_dir), _rules(spark, data_dir), SECOND_QUARTER_END, gates=())
     errors = registry.errors.read().groupBy(*definitions.SCOPE).agg(F.count("*").alias("error_count"))
     return files.join(errors, list(definitions.SCOPE), "left").fillna(0, ["error_count"])

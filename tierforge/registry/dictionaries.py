@@ -75,6 +75,15 @@ def describe_exports(exports: DataFrame, namespace: str = TRACKING_NAMESPACE) ->
     return parsed.withColumns(description).drop("format", "entries", "tracking")
 
 
+def standard_hints() -> Column:
+    """The hints that hold for every change feed, with or without a dictionary."""
+    hints = (
+        named_struct(position=F.lit(0), column_name=F.lit(name), hint_type=F.lit(kind), is_nullable=F.lit(True))
+        for name, kind in ALWAYS_HINTED.items()
+    )
+    return F.array(*hints)
+
+
 def column_hints(exports: DataFrame) -> DataFrame:
     """One row per hinted column of each readable export. Hints that no entry asked for have position 0."""
     return _parsed(exports).select("table_name", F.inline(_hints(F.col("entries"))))
@@ -197,13 +206,8 @@ def _hints(entries: Column, with_decimals: bool = False) -> Column:
             is_nullable=~is_true(entry["primaryKey"]),
         )
 
-    def standard(name: str) -> Column:
-        hint_type = F.lit(ALWAYS_HINTED[name])
-        return named_struct(position=F.lit(0), column_name=F.lit(name), hint_type=hint_type, is_nullable=F.lit(True))
-
     def completed(listed: Column) -> Column:
-        standards = F.array(*map(standard, ALWAYS_HINTED))
-        lacking = F.filter(standards, lambda hint: ~F.array_contains(listed["column_name"], hint["column_name"]))
+        lacking = F.filter(standard_hints(), lambda hint: ~F.array_contains(listed["column_name"], hint["column_name"]))
         return F.concat(listed, lacking)
 
     return let(F.filter(F.transform(entries, from_entry), lambda hint: hint["hint_type"].isNotNull()), completed)

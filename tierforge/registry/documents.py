@@ -13,6 +13,7 @@ from tierforge.operators.lookups import look_up
 from tierforge.operators.ordering import OrderedGroups, previous_value
 from tierforge.plans.layers import HISTORY, MATERIALIZED_VIEW, TABLE, UPSERT
 from tierforge.registry.definitions import LAYER_KEY, SCOPE, assemble
+from tierforge.registry.dictionaries import ALWAYS_HINTED, standard_hints
 from tierforge.registry.onboarding import entity_name
 from tierforge.tables.scratch import materialize
 
@@ -73,6 +74,7 @@ def with_inherited_settings(definitions: DataFrame, replaced: DataFrame, diction
 
     They come from the layer of the same name in the ``replaced`` config file of its pipeline and environment. The
     schema and format of a bronze layer that is named after a table in the landed ``dictionaries`` come from there.
+    A change feed of which nothing is known gets the standard hints.
     """
 
     def hint(entry: Column, index: Column) -> Column:
@@ -83,11 +85,12 @@ def with_inherited_settings(definitions: DataFrame, replaced: DataFrame, diction
     listed = replaced.select(*SCOPE, F.posexplode(layers).alias("place", "_old"))
     by_name = listed.groupBy(*SCOPE, F.col("_old.name").alias("layer_name"))
     earlier = by_name.agg(F.max_by("_old", "place").alias("_old"))
+    is_change_feed = F.lower(F.trim("watermark_col")).isin(*ALWAYS_HINTED)
     plain = ("archive_after_days", "expect_rules", "sequence_col", "delete_condition", "join_sources")
     values = {name: F.col("_old")[name] for name in plain} | {
         "file_format": F.col("_old.source.format"),
         "infer_schema": F.col("_old.source.infer_schema"),
-        "hints": F.transform("_old.schema.fields", hint),
+        "hints": F.coalesce(F.transform("_old.schema.fields", hint), F.when(is_change_feed, standard_hints())),
         "tie_breakers": F.array_join("_old.tie_breakers", ","),
         "partition_cols": F.array_join("_old.partition_cols", ","),
     }

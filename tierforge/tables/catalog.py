@@ -53,9 +53,10 @@ class Catalog:
                 self.enter_view(name, f"SELECT {shown} FROM {target} WHERE NOT {HIDDEN}")
 
     def enter_view(self, name: str, query: str) -> None:
-        columns = ", ".join(map(quoted, self._spark.sql(query).columns))
+        # Spark refuses a lasting view with a column that was ever unnamed, unless a new expression hides its past.
+        columns = ", ".join(f"coalesce({own}) AS {own}" for own in map(quoted, self._spark.sql(query).columns))
         with self._lock:
-            self._create("VIEW", name, f"({columns})", f"WITH SCHEMA TYPE EVOLUTION AS {query}")
+            self._create("VIEW", name, tail=f"WITH SCHEMA EVOLUTION AS SELECT {columns} FROM (\n{query}\n)")
             self._entered[name] = (query,)
 
     def withdraw(self, name: str) -> None:
@@ -66,7 +67,7 @@ class Catalog:
                     self._spark.sql(f"DROP {kind} {self.name_of(entry)}")
                 self._entered.pop(entry, None)
 
-    def _create(self, kind: str, name: str, head: str, tail: str = "") -> None:
+    def _create(self, kind: str, name: str, head: str = "", tail: str = "") -> None:
         target, present = self.name_of(name), self._kind_of_own(name)
         if not present:
             schema = target.partition(".")[0]
