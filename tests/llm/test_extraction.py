@@ -31,6 +31,7 @@ TEMPLATES = {
     "<div class=c6>{noise}</div>",
     "table": "<form><table><tr><td>" + MENU + "<td><h1>{title}</h1>{body}<tr><td>Made by hand</table></form>",
     "title apart": "<div class=intro><h1>{title}</h1></div><div class=text>{body}</div><div class=end>{noise}</div>",
+    "marked comments": "<div><h1>{title}</h1>{body}</div><div>" + "<article><p>{chatter}</article>" * 2 + "</div>",
     "bare": MENU + "<h1>{title}</h1>{body}<div style='display: none'>{noise}</div>",
 }
 
@@ -99,6 +100,7 @@ def test_a_host_may_have_several_templates_or_only_copies_of_one_page():
         ("<P>open <STYLE>p{}</STYLE>end<p class='cut", "open end"),
         ("</div></p>stray" + "<div>" * 3_000 + "deep", "stray deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<section><h1>a</h1><p>b</section>" + "<section><h2>c</h2><p>d</section>" * 2, "a b c d c d"),
     ],
 )
 def test_broken_and_inline_markup(html, text):

@@ -94,11 +94,16 @@ def _region(term: Term, pages: int) -> Term:
 
 def _article_child(children: Sequence[Term]) -> Term | None:
     """The child that holds the whole article, by markup, by its main heading or by its weight; None if none does."""
-    if marked := [child for child in children if _holds(child, "article", "main")]:
-        return max(marked, key=lambda child: (_holds(child, "h1"), _weight(child)))
-    heaviest = max(children, key=_weight)
     boxes = (child for child in children if not _is_prose(child))
     titled = max((box for box in boxes if _holds(box, "h1")), key=_weight, default=None)
+    if marked := [child for child in children if _holds(child, "article", "main")]:
+        best = max(marked, key=lambda child: (_holds(child, "h1"), _weight(child)))
+        # Teasers and reader comments are often marked as articles too, but they come in series.
+        if _holds(best, "h1") or not (titled and _holds(titled, "p") and _is_thread(best)):
+            return best
+    if titled and any(child.repeated and child.label == "section>h2" for child in children):
+        return None
+    heaviest = max(children, key=_weight)
     rivals = titled and (_is_thread(heaviest) or _weight(titled) >= (1 - DOMINANT_SHARE) * _weight(heaviest))
     if rivals and _holds(titled, "p"):
         return titled if titled is heaviest or not _is_prose(heaviest) else None
