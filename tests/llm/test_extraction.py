@@ -92,6 +92,41 @@ def test_a_host_may_have_several_templates_or_only_copies_of_one_page():
     assert extracted(html, wrapper_of(*[html] * 9)) == text
 
 
+@pytest.mark.parametrize("name", ["semantic", "classes", "nameless"])
+def test_copies_of_an_article_do_not_make_its_rare_blocks_the_templates(name):
+    pages = dict(page(TEMPLATES[name], number) for number in (0, 5, 10))
+    html, text = page(TEMPLATES[name], 3)
+    pages |= {html.replace(prose(("noise", 3), 6), prose(copy, 6)): text for copy in range(9)}
+    merged = Term()
+    for html in pages:
+        merged.merge(Term.from_json(wrapper_of(html).to_json()))
+    for wrapper in (wrapper_of(*pages), merged):
+        assert [extracted(html, wrapper) for html in pages] == list(pages.values())
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div class=top><h1>The Site</h1></div><div class=post><h2 class=title>{title}</h2>{body}</div>",
+        "<h1>The Site</h1><div class=post><h2 class=title>{title}</h2>{body}</div><div class=end>{noise}</div>",
+        "<div class=page><h2>{title}</h2><div class=text>{body}</div></div><div class=end>{noise}</div>",
+        "<h2>Latest news</h2><article><h2 class=title><a href=/{number}>{title}</a></h2>{body}</article>",
+    ],
+    ids=["boxed site name", "bare site name", "title above the text", "linked title"],
+)
+def test_a_title_may_be_a_lesser_heading_and_the_name_of_the_site_is_none(template):
+    pages = dict(page(template, number) for number in range(6))
+    wrapper = wrapper_of(*pages)
+    assert [extracted(html, wrapper) for html in pages] == list(pages.values())
+
+
+def test_versions_of_one_article_keep_their_common_title():
+    template = "<div><h1>One title</h1>" + "<section><h2>{0}</h2><p>{0}</section>" * 2 + "</div>"
+    pages = {template.format(prose(number, 9)): "One title" + f" {prose(number, 9)}" * 4 for number in range(6)}
+    wrapper = wrapper_of(*pages)
+    assert [extracted(html, wrapper) for html in pages] == list(pages.values())
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -100,6 +135,7 @@ def test_a_host_may_have_several_templates_or_only_copies_of_one_page():
         ("<P>open <STYLE>p{}</STYLE>end<p class='cut", "open end"),
         ("</div></p>stray" + "<div>" * 3_000 + "deep", "stray deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<article><h1>a</h1><h2><a href=#b>b</a></h2><p>c<div><h3><a href=/d>d</a></h3></div></article>", "a b c"),
         ("<section><h1>a</h1><p>b</section>" + "<section><h2>c</h2><p>d</section>" * 2, "a b c d c d"),
     ],
 )

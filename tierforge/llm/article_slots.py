@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
-from tierforge.llm.markup import TEXT, Token
+from tierforge.llm.markup import HEADINGS, TEXT, Token
 from tierforge.llm.wrappers import Term
 
 # Elements, and words in class, id and role names, that mark page furniture.
@@ -16,9 +16,7 @@ _FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_PROSE_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()) | {TEXT}
-# Text that is the same on this many pages is the template's.
-MIN_TEMPLATE_PAGES = 3
+_PROSE_TAGS = frozenset("blockquote dl figure ol p pre ul".split()) | HEADINGS | {TEXT}
 MAX_LINK_SHARE = 0.5
 # The article lies within one child element if that holds this share of the text.
 DOMINANT_SHARE = 0.6
@@ -29,9 +27,12 @@ Slots = dict[str, "Slots"]
 
 def article_slots(wrapper: Term) -> Slots:
     """Set the furniture aside, descend to the element that holds most of the remaining text, and take its slots."""
-    region = _region(_without_furniture(wrapper, in_article=False), wrapper.seen)
+    page = _without_furniture(wrapper, in_article=False)
+    if any(_is_lesser_title(term.body[0], wrapper.seen) for term in page.walk() if term.body):
+        page = _without_site_name(page, is_widespread=False)
+    region = _region(page, wrapper.seen)
     has_prose = any(term.is_slot and term.linked <= MAX_LINK_SHARE * term.chars for term in region.walk())
-    return _slots(region, drop_fixed=has_prose, is_top=True)
+    return _slots(region, drop_fixed=has_prose, is_top=True, is_widespread=False)
 
 
 def slot_texts(stream: Sequence[Token], slots: Slots) -> Iterator[str]:
@@ -69,6 +70,28 @@ def _is_furniture(term: Term, in_article: bool) -> bool:
     return bool(tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS) and not wraps_page
 
 
+def _is_lesser_title(term: Term, pages: int) -> bool:
+    """Whether this is a second- or third-level heading that comes once on every page, with a text of its own."""
+    return _parts(term)[0] in ("h2", "h3") and term.seen == pages and _varies(term)
+
+
+def _without_site_name(term: Term, is_widespread: bool) -> Term:
+    """Leave out the main headings that are the same above different articles, and have no paragraph beside them."""
+    if _parts(term)[0] == "article" or any(_parts(inner)[0] == "p" and _varies(inner) for inner in term.body):
+        return term
+    spread = ((inner, _is_widespread(inner, is_widespread)) for inner in term.body)
+    kept = ((inner, wide) for inner, wide in spread if not wide or _parts(inner)[0] != "h1" or _varies(inner))
+    return replace(term, body=[_without_site_name(inner, wide) for inner, wide in kept])
+
+
+def _varies(term: Term) -> bool:
+    return any(inner.is_slot for inner in term.walk())
+
+
+def _is_widespread(term: Term, is_parent_widespread: bool) -> bool:
+    return term.is_widespread or is_parent_widespread and not term.optional
+
+
 def _weight(term: Term) -> float:
     """The characters outside links, over all pages. A text that never changes counts once."""
     texts = (inner for inner in term.walk() if inner.label == TEXT)
@@ -82,7 +105,8 @@ def _region(term: Term, pages: int) -> Term:
     if best is None:
         return term
     before = term.body[: term.body.index(best)]
-    titles = [] if _holds(best, "h1") else [inner for inner in before if _holds(inner, "h1")][-1:]
+    lesser = [inner for inner in before[-1:] if _is_lesser_title(inner, best.seen)]
+    titles = [] if _holds(best, "h1") else [inner for inner in before if _holds(inner, "h1")][-1:] or lesser
     # A site with several templates has its article in a different child on different pages.
     chosen, unserved = [best], pages - best.seen
     for other in sorted(filled, key=lambda inner: (not _holds(inner, "h1"), -_weight(inner) / inner.seen)):
@@ -126,19 +150,19 @@ def _is_thread(term: Term) -> bool:
     return any(_weight(box) >= DOMINANT_SHARE * _weight(term) for box in boxes)
 
 
-def _slots(term: Term, drop_fixed: bool, is_top: bool) -> Slots:
-    chosen = {}
+def _slots(term: Term, drop_fixed: bool, is_top: bool, is_widespread: bool) -> Slots:
+    chosen, is_only = {}, is_top and len(term.body) == 1
     for inner in term.body:
         if inner.label == TEXT:
-            is_template = drop_fixed and not inner.is_slot and term.seen >= MIN_TEMPLATE_PAGES and not term.repeated
+            is_template = drop_fixed and not inner.is_slot and is_widespread and not term.repeated
             if not is_template or _parts(term)[0] == "h1":
                 chosen[TEXT] = {}
-        elif (is_top and len(term.body) == 1) or not _is_menu(inner):
-            chosen[inner.label] = _slots(inner, drop_fixed, is_top and len(term.body) == 1)
+        elif is_only or not _is_menu(inner):
+            chosen[inner.label] = _slots(inner, drop_fixed, is_only, _is_widespread(inner, is_widespread))
     return chosen
 
 
 def _is_menu(term: Term) -> bool:
     texts = [inner for inner in term.walk() if inner.label == TEXT]
     is_linked = sum(text.linked for text in texts) > MAX_LINK_SHARE * sum(text.chars for text in texts)
-    return is_linked and term.label != "p" and not _holds(term, "h1")
+    return is_linked and term.label != "p" and _parts(term)[0] not in HEADINGS and not _holds(term, "h1")

@@ -30,7 +30,8 @@ _WRAPPERS_TYPE = "host string, wrapper string"
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` from all rows of ``url, html``. ``Term.from_json`` reads a wrapper; null means that none fits.
 
-    Pages without a host or without text teach nothing, and repeated pages count each time.
+    Pages without a host or without text teach nothing. Repeated pages count each time, but however many copies an
+    article has, they do not make its text the template's.
     """
     partial = pages.select(_host(), "html").where("host != ''").mapInArrow(_align_pages, _WRAPPERS_TYPE)
     salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))).groupBy("host", "salt")

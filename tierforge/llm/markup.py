@@ -20,7 +20,7 @@ _INLINE = _names(
 )
 _VOID = _names("area base br col embed hr input link meta param source track")
 _IMPLIED = _names("html head body tbody")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _ALLOWED_IN_PARAGRAPH = _names("audio button canvas label math object option select svg video")
 _CLOSED_BY = {
     "li": _names("li"),
@@ -30,7 +30,7 @@ _CLOSED_BY = {
     "th": _names("td th tr"),
     "tr": _names("tr"),
     "option": _names("option"),
-    **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
+    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 _CONTAINERS = _names("div section table tr td")
 

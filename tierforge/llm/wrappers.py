@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 
 from tierforge.llm.markup import TEXT, Token
 
+# A term belongs to the template, not to one much-copied article, once it has stood in this many different contexts.
+MIN_CONTEXTS = 3
 _VARIES = -1
 
 
@@ -25,7 +27,8 @@ class Term:
     """An element or text of the expression, and what has been seen there.
 
     Consecutive terms with ``joined`` set form one group with the term before them. ``content`` is a text's checksum for
-    as long as it has been the same everywhere.
+    as long as it has been the same everywhere. ``contexts`` lists the elements that it has stood in, each by the
+    checksum of its longest text, and is None once there were ``MIN_CONTEXTS`` different ones.
     """
 
     label: str = ""
@@ -36,21 +39,34 @@ class Term:
     chars: int = 0
     linked: int = 0
     content: int | None = None
+    contexts: list[int] | None = field(default_factory=list)
     body: list["Term"] = field(default_factory=list)
 
     @property
     def is_slot(self) -> bool:
         return self.content == _VARIES
 
-    def absorb(self, stream: Sequence[Token]) -> None:
-        """Generalise this element so that it also matches the children ``stream``."""
-        for token, term in zip(stream, self._align([token.label for token in stream]), strict=True):
+    @property
+    def is_widespread(self) -> bool:
+        return self.contexts is None
+
+    def absorb(self, stream: Sequence[Token]) -> tuple[int, int]:
+        """Generalise this element so that it also matches the children ``stream``.
+
+        Returns the length and checksum of their longest text, which copies of an article share whatever their adverts.
+        """
+        terms, longest = self._align([token.label for token in stream]), (0, 0)
+        for token, term in zip(stream, terms, strict=True):
             if token.label == TEXT:
-                content = _VARIES if term.is_slot else zlib.crc32(token.text.encode())
+                content = zlib.crc32(token.text.encode())
                 term._count(1, len(token.text), token.linked, content)
+                longest = max(longest, (len(token.text), content))
             else:
-                term.absorb(token.children)
+                longest = max(longest, term.absorb(token.children))
+        for term in terms:
+            term._meet([longest[1]])
         self.seen += 1
+        return longest
 
     def merge(self, other: "Term") -> None:
         """Generalise this term so that it matches all that ``other`` does, and add up what they have seen."""
@@ -60,6 +76,7 @@ class Term:
             mine[theirs.label].merge(theirs)
         self.optional, self.repeated = self.optional or other.optional, self.repeated or other.repeated
         self._count(other.seen, other.chars, other.linked, other.content)
+        self._meet(other.contexts)
 
     def matches(self, stream: Sequence[Token]) -> bool:
         """Whether the structure of the children ``stream`` is in this element's language."""
@@ -106,6 +123,11 @@ class Term:
         self.content = content if not self.seen or content == self.content else _VARIES
         self.seen, self.chars, self.linked = self.seen + seen, self.chars + chars, self.linked + linked
 
+    def _meet(self, contexts: list[int] | None) -> None:
+        if not self.is_widespread:
+            met = sorted({*self.contexts, *(contexts or ())})
+            self.contexts = None if contexts is None or len(met) >= MIN_CONTEXTS else met
+
     def _align(self, labels: Sequence[str]) -> list["Term"]:
         """Walk the body along ``labels``, resolving each mismatch, and return the term of each."""
         known, at, path, is_first_pass = [term.label for term in self.body], -1, [], not self.seen
