@@ -66,3 +66,18 @@ def test_empty_lists_block_nothing_and_no_captures_give_no_rows(spark):
     captures = frame(spark, CAPTURES, [(1, "https://a.example/", day(1))])
     assert_rows(filter_captures(captures, frame(spark, ENTRIES, [])).select("blocked"), [(False,)])
     assert_rows(filter_captures(captures.limit(0), frame(spark, ENTRIES, [("one", "a", "block", day(0), None)])), [])
+
+
+def test_another_spelling_of_a_path_does_not_escape_its_entry(spark):
+    covered = ["/%61dm%69n", "//admin", "/./admin/", "/x/y/../../admin/z", "/../admin", "/x/%2e%2E/admin?next=/../a"]
+    covered += ["/~me/caf%C3%A9", "/100%/%zz", "/x/.." * 2_000 + "/admin"]
+    others = ["/admin/../public", "/admin%2Fx", "/%2561dmin", "/Admin", "/.admin", "/x?to=/../../admin", "/%", "/.."]
+    verdicts = {f"https://site.example{path}": path in covered for path in covered + others}
+    deep = "a." * 500 + "example"
+    verdicts |= {f"https://b.{deep}/": True, f"https://{deep[2:]}/": False}
+    patterns = ["site.example/admin", "site.example/%7Eme//caf%c3%a9", "site.example/100%", deep]
+    dated = "'list' AS list_name", "'block' AS action", "timestamp'2024-01-01' AS effective_at", "NULL AS expires_at"
+    entries = documents(spark, zip(patterns), "pattern string").selectExpr("pattern", *dated)
+    captures = documents(spark, enumerate(verdicts), "page_id long, url string")
+    judged = filter_captures(captures.selectExpr("*", "timestamp'2024-02-01' AS fetched_at"), entries)
+    assert_rows(judged.select("url", "blocked"), verdicts.items())

@@ -17,6 +17,9 @@ from tierforge.tables.scratch import materialize
 ERAS = 32
 # Scheme and user, host, port, path with query, fragment.
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[^/?#]*)?([^#\s]*)"
+# Escapes of letters, digits and "-._~", which RFC 3986 makes equal to the characters themselves.
+_NEEDLESS_ESCAPE = r"(?i)^%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+_ESCAPE = r"%\p{XDigit}{2}"
 _TIMELINE = ("list_name", "pattern")
 
 
@@ -26,7 +29,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id
     ``entries`` has ``list_name, pattern, action, effective_at, expires_at``. A pattern is a domain, which covers its
     subdomains, with an optional path, which covers what lies below it. The action is ``block``, ``allow`` or
     ``remove``. Of the entries active at ``fetched_at`` the one with the longest domain, then the longest path, decides;
-    among equals, blocking wins. Scheme, user, port, fragment and the case of hosts are ignored.
+    among equals, blocking wins. Scheme, user, port, fragment and the case of hosts are ignored. So is the spelling of
+    a path: ``/%61dmin``, ``//admin`` and ``/x/../admin`` are all ``/admin``.
 
     A capture without a URL, a host or a fetch time matches nothing and is not blocked. Keys are only passed on, and
     repeated captures are all returned. For odd entries see ``validity_intervals``.
@@ -103,7 +107,31 @@ def _host(url: Column) -> Column:
 
 
 def _path(url: Column) -> Column:
-    return F.rtrim(F.regexp_extract(url, _URL, 2), F.lit("/?&"))
+    unescaped = let(F.regexp_extract(url, _URL, 2), _with_plain_escapes)
+    return F.rtrim(let(unescaped, _without_dot_segments), F.lit("/?&"))
+
+
+def _with_plain_escapes(path: Column) -> Column:
+    """Decode the needless escapes, once, and write the others in upper case. A stray percent sign stays."""
+
+    def respell(piece: Column) -> Column:
+        head = F.substring(piece, 1, 3)
+        decoded = F.when(head.rlike(_NEEDLESS_ESCAPE), F.unhex(F.substring(piece, 2, 2)).cast("string"))
+        return F.concat(decoded.when(head.rlike(_ESCAPE), F.upper(head)).otherwise(head), F.substr(piece, F.lit(4)))
+
+    respelled = F.array_join(F.transform(F.split(path, f"(?={_ESCAPE})"), respell), "")
+    return F.when(path.contains("%"), respelled).otherwise(path)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve empty, ``.`` and ``..`` segments before the query. Nothing leads above the root."""
+
+    def step(reached: Column, segment: Column) -> Column:
+        moved = F.when(segment == "..", F.regexp_replace(reached, r"/[^/]*+\z", ""))
+        return moved.when(segment.isin("", "."), reached).otherwise(F.concat(reached, F.lit("/"), segment))
+
+    resolved = F.aggregate(F.split(F.substring_index(path, "?", 1), "/"), F.lit(""), step)
+    return F.when(path.rlike("/[/.]"), F.concat(resolved, F.regexp_extract(path, r"(?s)\?.*", 0))).otherwise(path)
 
 
 def _labels(pattern: str) -> Column:
@@ -114,10 +142,11 @@ def _covering_patterns(url: Column, max_labels: int, max_depth: int) -> Column:
     """Every domain of the URL with every prefix of its path, up to the longest that any entry has."""
 
     def combine(host: Column, steps: Column) -> Column:
-        domains = F.array(*(F.substring_index(host, ".", -count) for count in range(1, max_labels + 1)))
+        counts = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(max_labels)))
+        domains = F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
         depths = F.sequence(F.lit(0), F.least(F.size(steps), F.lit(max_depth)))
         paths = F.array_distinct(F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "")))
-        nested = F.transform(F.array_distinct(domains), lambda at: F.transform(paths, lambda path: F.concat(at, path)))
+        nested = F.transform(domains, lambda at: F.transform(paths, lambda path: F.concat(at, path)))
         return F.flatten(nested)
 
     steps = F.split(_path(url), "(?=[/?&])", max_depth + 1)
