@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, frame
 from tierforge import WriteRefused
-from tierforge.operators.merge import upsert
+from tierforge.operators.merge import ACTION_METRICS, upsert
 from tierforge.tables import writes
 from tierforge.tables.scratch import materialize
+from tierforge.tables.table import Batch
 
 SCHEMA = "key string, mark int"
 
@@ -39,6 +40,18 @@ def test_a_merge_takes_each_keys_newest_row_and_never_matches_null_keys(spark, t
     assert_rows(table.read(), [("a", 4), ("b", 2), ("c", 3), (None, 2), (None, 3)])
 
 
+def test_a_merge_of_nothing_is_recorded_and_widens_the_table_but_copies_no_rows(spark, table):
+    rows = frame(spark, SCHEMA, [("a", 1), (None, 2)])
+    writes.merge_newer(table, rows, "mark", ["key"])
+    writes.merge_newer(table, rows.withColumn("note", F.lit("new")), "mark", ["key"])
+    writes.upsert_into(table, rows.limit(0), ["key"], batch=Batch("feed", 3), inspect=lambda: {"looked": 1})
+
+    assert_rows(table.read(), [("a", 1, None), (None, 2, None)])
+    assert table.superseded_folders() == [] and table.last_commit().holds(Batch("feed", 3))
+    assert [commit.operation for commit in table.commits()] == ["MERGE"] * 3
+    assert table.last_commit().metrics == {**dict.fromkeys(ACTION_METRICS.values(), 0), "looked": 1}
+
+
 def test_a_delete_spares_rows_with_an_unknown_condition(spark, table):
     table.append(frame(spark, SCHEMA, [("a", 1), ("a", None), (None, 1), ("b", 1), ("b", 1)]))
     for _ in range(2):

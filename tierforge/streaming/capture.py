@@ -12,10 +12,9 @@ from tierforge.operators.history import revise_history, version_history
 from tierforge.operators.merge import first_rows
 from tierforge.plans.layers import APPEND_ONLY, HISTORY, UPSERT, SilverLayer
 from tierforge.streaming.batches import catch_up, ensure_created
-from tierforge.tables.scratch import scratch_tables
 from tierforge.tables.table import Batch, Inspection, Table
 from tierforge.tables.warehouse import Warehouse
-from tierforge.tables.writes import upsert_into
+from tierforge.tables.writes import merge_into, upsert_into
 
 
 def capture_changes(layer: SilverLayer, warehouse: Warehouse, stream: DataFrame) -> Table:
@@ -57,8 +56,7 @@ def extend_history(
     if not table.exists():
         table.append(first_rows(version_history(changes, spec)), operation="MERGE", batch=batch, inspect=inspect)
         return
-    with scratch_tables(table.spark) as save:
-        table.rewrite(lambda stored: revise_history(stored, save(changes), spec), batch=batch, inspect=inspect)
+    merge_into(table, changes, lambda stored, new: revise_history(stored, new, spec), batch=batch, inspect=inspect)
 
 
 def _flow_name(layer: SilverLayer, table: Table) -> str:

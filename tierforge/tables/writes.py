@@ -1,6 +1,7 @@
 """Ways to change a table other than plain appends and overwrites. Each is one atomic write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,30 @@ from tierforge.tables.scratch import scratch_tables
 from tierforge.tables.table import Batch, Inspection, Table
 
 
+def merge_into(
+    table: Table,
+    incoming: DataFrame,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    *,
+    batch: Batch | None = None,
+    inspect: Inspection = dict,
+) -> None:
+    """Replace the rows of an existing table by ``resolve(stored, incoming)``.
+
+    The incoming rows are stored first: that computes them once, and tells Spark their size. If there are none, the
+    write is recorded with any new columns, and the stored rows are neither read nor copied.
+    """
+    if table.last_commit().holds(batch):
+        return
+    with scratch_tables(table.spark) as save:
+        incoming = save(incoming)
+        if incoming.isEmpty():
+            nothing = resolve(table.read(hidden=True).limit(0), incoming)
+            table.append(nothing, operation="MERGE", batch=batch, inspect=inspect)
+        else:
+            table.rewrite(lambda stored: resolve(stored, incoming), batch=batch, inspect=inspect)
+
+
 def upsert_into(
     table: Table,
     incoming: DataFrame,
@@ -26,14 +51,13 @@ def upsert_into(
 ) -> None:
     """Merge rows that are unique by non-null ``keys`` into a table, creating it if need be.
 
-    See ``merge.upsert`` for ``wins`` and ``combine``. The incoming rows are stored first: that computes them once,
-    and tells Spark their size.
+    See ``merge.upsert`` for ``wins`` and ``combine``.
     """
     if not table.exists():
         table.append(merge.first_rows(incoming, combine), operation="MERGE", batch=batch, inspect=inspect)
         return
-    with scratch_tables(table.spark) as save:
-        table.rewrite(lambda old: merge.upsert(old, save(incoming), keys, wins, combine), batch=batch, inspect=inspect)
+    resolve = partial(merge.upsert, keys=keys, wins=wins, combine=combine)
+    merge_into(table, incoming, resolve, batch=batch, inspect=inspect)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -69,12 +93,12 @@ def append_newer(table: Table, rows: DataFrame, watermark: str) -> None:
 def merge_newer(table: Table, rows: DataFrame, watermark: str, keys: Sequence[str]) -> None:
     """Merge the rows above the table's high-water mark by ``keys``. Nothing is deleted."""
     newer = above_high_water_mark(table, rows, watermark)
+    if table.exists():
+        merge_into(table, newer, partial(merge.merge_newest, keys=keys, watermark=watermark))
+        return
     with scratch_tables(table.spark) as save:
         # The merge reads its source more than once, and that may be a costly query.
-        if table.exists():
-            table.rewrite(lambda stored: merge.merge_newest(stored, save(newer), keys, watermark))
-        else:
-            table.append(merge.merge_newest(None, save(newer), keys, watermark), operation="MERGE")
+        table.append(merge.merge_newest(None, save(newer), keys, watermark), operation="MERGE")
 
 
 def delete_where(table: Table, condition: Column) -> None:
