@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame
 from tierforge.llm.block_max import BlockMaxIndex
 from tierforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tierforge.llm.words import plain_words
 
 INSULTS = ["grobnik", "snarfle", "vexwit", "drubble"]
 LABELS = "doc_id long, toxic int"
@@ -61,9 +63,11 @@ def test_unlabelled_texts_are_told_apart_by_exact_cosines(spark):
         return {word: count * idf[word] for word, count in Counter(words).items()}
 
     query = vector(text_of(396).split())
+    terms = {word for word in (*query, *INSULTS) if plain_words(pa.array([word])).values[0] in model.terms}
+    assert terms >= set(INSULTS) and len(by_id[396].evidence) == model.neighbours
     for voter in by_id[396].evidence:
-        example = vector([word for word in text_of(voter.doc_id).split() if word in INSULTS])
-        product = sum(weight * query.get(word, 0) for word, weight in example.items())
+        example = vector(text_of(voter.doc_id).split())
+        product = sum(example.get(word, 0) * query.get(word, 0) for word in terms)
         assert voter.toxic and voter.doc_id < 300
         cosine = product / math.hypot(*query.values()) / math.hypot(*example.values())
         assert voter.similarity == pytest.approx(cosine, 1e-2)
@@ -77,6 +81,17 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     assert score_toxicity(documents(spark, [(1, innocent)]), model).first().score < 0.5
 
 
+def test_clean_examples_with_a_stray_insult_do_not_outvote_toxic_ones(spark):
+    strays = [(number, f"{prose(number, 600)} grobnik") for number in range(400, 416)]
+    rows = [(number, text_of(number)) for number in range(400)] + strays
+    labels = frame(spark, LABELS, [(number, int(number % 4 == 0 and number < 400)) for number, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    abusive = [(1, prose("short", 40) + " grobnik" * 4), (2, "grobnik"), (3, prose("long", 9_000) + " grobnik" * 900)]
+    harmless = [(4, f"{prose('stray', 600)} grobnik"), (5, prose("long", 20_000))]
+    assert_rows(drop_toxic(documents(spark, abusive + harmless), model).select("doc_id", "text"), harmless)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "grobnik")]])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)

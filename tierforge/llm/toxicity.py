@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Whole texts resemble each other by topic and language far more than by a few insults. So, as is usual for
-nearest-neighbour text classifiers (Yang and Pedersen, 1997), an example is represented by the terms that the labels
-show to go with toxicity. A document keeps all its words: the more else it says, the further it is from every example.
+nearest-neighbour text classifiers (Yang and Pedersen, 1997), texts meet only in the terms that the labels show to go
+with toxicity. All other words of a text count as its own and lengthen its vector: the more else it says, the further it
+is from every other. A long clean example with one stray term thus cannot outvote the examples that are full of them.
 """
 
 from dataclasses import dataclass, replace
@@ -19,10 +20,13 @@ from tierforge.tables.scratch import scratch_tables
 
 # Document frequencies are counted over the whole corpus, in this many hashed counters.
 FREQUENCY_COUNTERS = 1 << 20
-# A term is selected if it is this many times likelier in toxic examples, with a G statistic of at least this.
+# A term is selected if it is this many times likelier in toxic examples, and its G statistic is significant at 0.001.
 MIN_LIFT = 5
-MIN_G_STATISTIC = 15
+MIN_G_STATISTIC = 10.83
+# Cosines undervalue long texts (Singhal et al., 1996), so votes are multiplied by this power of the text's norm.
+LENGTH_CORRECTION = 0.25
 _MIN_HASHES = 3
+_VECTOR_TYPE = "norm double, words array<struct<term: long, weight: double>>"
 _VERDICT_TYPE = "score double, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
 
 
@@ -38,32 +42,30 @@ class ToxicityModel:
     neighbours: int
     calibration: np.ndarray
 
-    def nearest(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """Each text's nearest examples, best first, and its cosines with them."""
-        words, counts = tally(plain_words(texts))
-        weights, owners = counts * self.idf[counter_of(words.values, len(self.idf))], words.owners
-        norms = np.sqrt(np.bincount(owners, weights * weights, len(texts)))
+    def nearest(self, words: Ragged, weights: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """Each unit vector's nearest examples, best first, and its cosines with them."""
         terms = np.searchsorted(self.terms, words.values)
         hits = np.flatnonzero(np.append(self.terms, np.uint64(0))[terms] == words.values)
         hits = Ragged(hits, np.searchsorted(hits, words.offsets))
-        sizes, examples, cosines = np.zeros(len(texts), np.int64), [np.empty(0, np.int64)], [np.empty(0)]
+        sizes, examples, cosines = np.zeros_like(hits.sizes), [np.empty(0, np.int64)], [np.empty(0)]
         for row in np.flatnonzero(hits.sizes):
             own = hits.run(row)
-            found, products = self.index.nearest(terms[own], weights[own] / norms[row], self.neighbours)
+            found, products = self.index.nearest(terms[own], weights[own], self.neighbours)
             sizes[row] = len(found)
             examples.append(found)
             cosines.append(products)
         return Ragged(np.concatenate(examples), offsets_of(sizes)), np.concatenate(cosines)
 
     def judge(self, texts: pa.Array) -> pa.Array:
-        examples, cosines = self.nearest(texts)
+        words, weights, norms = _unit_vectors(texts, self.idf)
+        examples, cosines = self.nearest(words, weights)
         is_toxic = self.is_toxic[examples.values]
         margins = np.bincount(examples.owners, np.where(is_toxic, cosines, -cosines), len(texts)) / self.neighbours
         voters = pa.StructArray.from_arrays(
             [self.example_ids[examples.values], is_toxic, cosines], ["doc_id", "toxic", "similarity"]
         )
         evidence = pa.ListArray.from_arrays(examples.offsets.astype(np.int32), voters)
-        scores = _logistic(_features(margins) @ self.calibration)
+        scores = _logistic(_features(margins, norms) @ self.calibration)
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
     def verdict(self, text: Column | str = "text") -> Column:
@@ -90,8 +92,8 @@ def fit_toxicity(
         sample = save(_sample(docs, labels, max_examples).withColumn("min_hashes", min_hashes))
         chosen = save(_without_copies(sample.drop("text")))
         examples = sample.join(F.broadcast(chosen), chosen.columns).dropDuplicates(["doc_id"])
-        examples = save(examples.withColumn("words", per_text(_word_counts, "array<struct<term: long, count: long>>")))
-        words = examples.select("doc_id", "toxic", F.inline("words"))
+        examples = save(examples.withColumn("vector", per_text(lambda texts: _vectors(texts, idf), _VECTOR_TYPE)))
+        words = examples.select("doc_id", "toxic", F.inline("vector.words"))
         n_toxic, n_clean = chosen.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         postings = words.join(F.broadcast(_telling_terms(words, n_toxic, n_clean, max_terms)), "term")
         model = _index_examples(postings.toArrow(), idf, neighbours)
@@ -136,10 +138,19 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample
 
 
-def _word_counts(texts: pa.Array) -> pa.Array:
+def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each text's distinct words, their TF-IDF weights divided by its norm, and that norm."""
     words, counts = tally(plain_words(texts))
-    entries = pa.StructArray.from_arrays([words.values.view(np.int64), counts], ["term", "count"])
-    return pa.ListArray.from_arrays(words.offsets.astype(np.int32), entries)
+    weights, owners = counts * idf[counter_of(words.values, len(idf))], words.owners
+    norms = np.sqrt(np.bincount(owners, weights * weights, len(texts)))
+    return words, weights / norms[owners], norms
+
+
+def _vectors(texts: pa.Array, idf: np.ndarray) -> pa.Array:
+    words, weights, norms = _unit_vectors(texts, idf)
+    entries = pa.StructArray.from_arrays([words.values.view(np.int64), weights], ["term", "weight"])
+    lists = pa.ListArray.from_arrays(words.offsets.astype(np.int32), entries)
+    return pa.StructArray.from_arrays([norms, lists], ["norm", "words"])
 
 
 def _telling_terms(words: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> DataFrame:
@@ -157,13 +168,11 @@ def _telling_terms(words: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
 
 
 def _index_examples(postings: pa.Table, idf: np.ndarray, neighbours: int) -> ToxicityModel:
-    """Index unit vectors, numbered by their heaviest term and its weight so that a block holds like examples."""
+    """Index the examples, numbered by their heaviest term and its weight so that a block holds like examples."""
     postings = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    words = postings["term"].to_numpy().view(np.uint64)
-    terms, columns = np.unique(words, return_inverse=True)
+    terms, columns = np.unique(postings["term"].to_numpy().view(np.uint64), return_inverse=True)
     ids, firsts, rows = np.unique(postings["doc_id"].to_numpy(), return_index=True, return_inverse=True)
-    weights = postings["count"].to_numpy() * idf[counter_of(words, len(idf))]
-    weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+    weights = postings["weight"].to_numpy()
     heaviest = np.lexsort((-weights, rows))[firsts]
     order = np.lexsort((-weights[heaviest], columns[heaviest]))
     index = BlockMaxIndex(np.argsort(order)[rows], columns, weights, len(ids), len(terms))
@@ -176,13 +185,13 @@ def _margins_without_self(examples: DataFrame, model: ToxicityModel) -> DataFram
     others = F.slice(F.filter("verdict.evidence", lambda voter: voter.doc_id != F.col("doc_id")), 1, model.neighbours)
     votes = F.transform(others, lambda voter: F.when(voter.toxic, voter.similarity).otherwise(-voter.similarity))
     margin = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / model.neighbours
-    return verdicts.select("doc_id", "toxic", margin.alias("margin"))
+    return verdicts.select("doc_id", "toxic", margin.alias("margin"), "vector.norm")
 
 
 def _calibrate(votes: pa.Table) -> np.ndarray:
     """Fit the logistic curve by Newton's method, to targets drawn in from 0 and 1 so that it stays finite."""
     votes = votes.sort_by("doc_id")
-    is_toxic, features = votes["toxic"].to_numpy(), _features(votes["margin"].to_numpy())
+    is_toxic, features = votes["toxic"].to_numpy(), _features(votes["margin"].to_numpy(), votes["norm"].to_numpy())
     n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
     if not n_toxic:
         return np.array([-np.log(n_clean + 2), 0])
@@ -203,9 +212,10 @@ def _calibrate(votes: pa.Table) -> np.ndarray:
     return fitted
 
 
-def _features(margins: np.ndarray) -> np.ndarray:
+def _features(margins: np.ndarray, norms: np.ndarray) -> np.ndarray:
     """A constant and the signed root of the margin, which spreads the small cosines of long texts."""
-    return np.column_stack([np.ones(len(margins)), np.sign(margins) * np.sqrt(np.abs(margins))])
+    corrected = margins * norms**LENGTH_CORRECTION
+    return np.column_stack([np.ones(len(margins)), np.sign(corrected) * np.sqrt(np.abs(corrected))])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
