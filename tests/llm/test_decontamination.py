@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -67,3 +70,51 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
     assert_rows(find_leaks(documents(spark, []), frame(spark, SCHEMA, ITEMS.items())), [])
     assert drop_contaminated(documents(spark, [(1, ITEMS[9])]), frame(spark, SCHEMA, [])).count() == 1
+
+
+def leaks_by_brute_force(texts: list[str], items: list[str], min_similarity: float) -> dict:
+    """The similarity and first word of each leak, from trying every item at every place."""
+
+    def runs(words: list[str]) -> Counter:
+        return Counter(zip(*(words[skip:] for skip in range(5))))
+
+    def unit_vector(words: list[str]) -> dict:
+        weights = {run: count * math.log1p(len(items) / holders.get(run, 1)) for run, count in runs(words).items()}
+        norm = math.hypot(*weights.values())
+        return {run: weight / norm for run, weight in weights.items()}
+
+    holders, best = Counter(run for item in items for run in runs(item.split())), {}
+    for item_id, item in enumerate(map(str.split, items)):
+        vector = unit_vector(item)
+        for doc_id, words in enumerate(map(str.split, texts)):
+            for start in range(5 - len(item), len(words) - 4) if vector.keys() & runs(words) else ():
+                passage = unit_vector(words[max(start, 0) : start + len(item)])
+                cosine = round(sum(weight * vector.get(run, 0) for run, weight in passage.items()), 9)
+                if cosine >= min_similarity and cosine > best.get((doc_id, item_id), (0,))[0]:
+                    best[doc_id, item_id] = cosine, max(start, 0)
+    return best
+
+
+@pytest.mark.parametrize("min_similarity", [0.75, 0.4])
+def test_edited_and_cut_items_are_found_just_as_by_brute_force(spark, min_similarity):
+    # The items and their corrupted copies are made up for the test.
+    items, texts = [], []
+    for number in range(40):
+        short, long, cut = (prose((kind, number), length) for kind, length in enumerate((41, 51, 41)))
+        head, at = " ".join(cut.split()[:32]), 5 + number % 25
+        copies = edited(short, range(at, at + 5)), edited(long, range(at, at + 7)), head
+        items += [short, long, cut]
+        texts += [f"{prose(('before', number), 60)} {copy} {prose(('after', number), 60)}" for copy in copies]
+        texts += [head, " ".join(cut.split()[14:]) + f" {prose(number, 30)}"]
+    template, refrain = prose("template", 40), f"{prose('refrain', 6)} "
+    items += [f"{template} {prose(('own', number), 3 + number)}" for number in range(8)] + [refrain * 5]
+    texts += [template, edited(items[-2], [20]), refrain * 3, f"{prose(1, 50)} {refrain * 20}{prose(2, 50)}"]
+
+    expected = leaks_by_brute_force(texts, items, min_similarity)
+    assert {doc_id for doc_id, _ in expected} >= set(range(200))
+    docs, benchmark = documents(spark, list(enumerate(texts))), frame(spark, SCHEMA, list(enumerate(items)))
+    leaks = find_leaks(docs, benchmark, min_similarity=min_similarity).collect()
+    assert len(leaks) == len(expected)
+    assert {(row.doc_id, row.item_id): (round(row.similarity, 9), row.first_word) for row in leaks} == expected
+    kept = drop_contaminated(docs, benchmark, min_similarity=min_similarity)
+    assert kept.count() == len(texts) - len({doc_id for doc_id, _ in expected})

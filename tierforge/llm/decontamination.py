@@ -3,8 +3,10 @@
 Item lengths are rounded down to a ladder of window sizes, each at most a quarter above the last, and every window of
 that size in an item is indexed. Every window of those sizes in a document is then looked up, so a copy is always found
 at distance 0, and no fingerprint within the radius is missed. A hit places the item in the document, and the exact
-cosine of their weighted shingles there decides. An edited copy is found if one of its windows stays within the radius,
-which is likely but not certain.
+cosine of their weighted shingles there decides.
+
+An edited or shortened copy may lie outside any radius, but it cannot pass without unchanged runs of five words. Those
+are indexed too, and all places around them are scored, so every leak is found at its best place whatever the radius.
 
 Documents are not shuffled. The benchmark goes to them in shards of bounded size.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tierforge.errors import ConfigError
 from tierforge.llm.frames import running_totals
+from tierforge.llm.shingle_index import SLACK, ShingleIndex, sliding_cosines
 from tierforge.llm.simhash import HammingIndex, window_fingerprints
 from tierforge.llm.words import SHINGLE_WORDS, Ragged, per_text, plain_words, ranges, shingles, tally, window_hashes
 from tierforge.tables.scratch import materialize, materialize_observing
@@ -106,6 +109,8 @@ class _Shard:
         shared = common["shingle"].to_numpy().view(np.uint64).tolist()
         self._holders = dict(zip(shared, common["count"].to_pylist(), strict=True))
         self._n_items, self._min_similarity = n_items, min_similarity
+        vectors = [self._weighted_shingles(self._words.run(item)) for item in range(len(self._ids))]
+        self._runs = ShingleIndex(vectors, self._words.sizes, self._holders, min_similarity)
         self._indexes = {}
         sizes = np.array([window_size(length) for length in self._words.sizes], np.int64)
         for size in np.unique(sizes).tolist():
@@ -127,8 +132,8 @@ class _Shard:
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
 
     def _placements(self, words: Ragged) -> np.ndarray:
-        """The distinct (row, item, word at which the item would begin) that near fingerprints suggest, in order."""
-        found = [np.empty((0, 3), np.int64)]
+        """The distinct (row, item, word at which the item would begin) that are worth verifying, in order."""
+        found = [np.array(list(self._best_around_runs(words)), np.int64).reshape(-1, 3)]
         fingerprints = _fingerprints(words, list(self._indexes)) if self._indexes else {}
         for size, (index, items, leads) in self._indexes.items():
             for windows, entries in index.search(fingerprints[size]):
@@ -137,6 +142,19 @@ class _Shard:
                 found.append(placed[windows + size <= words.offsets[rows + 1]])
         return np.unique(np.concatenate(found), axis=0)
 
+    def _best_around_runs(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
+        """The best placements in each stretch of text that shares enough unchanged runs with an item."""
+        for row, item, first, end in self._runs.stretches(words):
+            item_words, text = self._words.run(item), words.run(row)
+            stretch, width = window_hashes(text[first:end], SHINGLE_WORDS), len(item_words) - SHINGLE_WORDS + 1
+            weights = np.array([self._weight(shingle) for shingle in stretch.tolist()])
+            cosines = sliding_cosines(stretch, weights, self._weighted_shingles(item_words), width)
+            starts = np.arange(len(cosines)) + first + 1 - width
+            # Only the ends of the text may cut a passage short, not those of the stretch.
+            cosines *= (np.maximum(starts, 0) >= first) & (np.minimum(starts + len(item_words), len(text)) <= end)
+            for start in starts[cosines >= max(cosines.max(), self._min_similarity) - SLACK].tolist():
+                yield row, item, start
+
     def _cosine(self, item: np.ndarray, passage: np.ndarray) -> float:
         left, right = self._weighted_shingles(item), self._weighted_shingles(passage)
         product = sum(weight * right.get(shingle, 0) for shingle, weight in left.items())
@@ -145,5 +163,8 @@ class _Shard:
     def _weighted_shingles(self, words: np.ndarray) -> dict[int, float]:
         weights = {}
         for shingle in window_hashes(words, SHINGLE_WORDS).tolist():
-            weights[shingle] = weights.get(shingle, 0) + math.log1p(self._n_items / self._holders.get(shingle, 1))
+            weights[shingle] = weights.get(shingle, 0) + self._weight(shingle)
         return weights
+
+    def _weight(self, shingle: int) -> float:
+        return math.log1p(self._n_items / self._holders.get(shingle, 1))
