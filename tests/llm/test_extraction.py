@@ -143,7 +143,7 @@ def test_broken_and_inline_markup(html, text):
     assert extracted(html) == text
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_TERMS": 5, "MAX_OPEN_HOSTS": 1}], ids=["wrapped", "no template"])
+@pytest.mark.parametrize("limits", [{}, {"MAX_TERMS": 5, "MAX_OPEN_HOSTS": 1}], ids=["wrapped", "grown"])
 def test_every_row_gets_its_text(spark, many_partitions, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(extraction, name, value)
@@ -154,7 +154,25 @@ def test_every_row_gets_its_text(spark, many_partitions, monkeypatch, limits):
     rows += [(3, "//long.example", "<p>word" * 20_000, " ".join(["word"] * 20_000))]
     articles = extraction.extract_main_text(documents(spark, [row[:3] for row in rows], SCHEMA))
     assert_rows(articles.drop("matched"), [(page_id, url, text) for page_id, url, _, text in rows])
-    assert articles.where("matched").count() == (1 if limits else 20)
+    assert articles.where("matched").count() == 20
+
+
+@pytest.mark.parametrize("count", [12, 300], ids=["few anchors", "many anchors"])
+def test_a_host_keeps_its_template_however_many_names_its_pages_have(spark, many_partitions, count):
+    rows = []
+    for number in range(count):
+        slug = "".join(chr(ord("k") + int(digit)) for digit in str(number))
+        title, note = prose(("title", number), 5), prose(("note", number), 9)
+        texts = {f"{slug}-notes-{place}": prose((number, place), 20) for place in "abcde"}
+        body = "".join(f"<h2 id={anchor}>{anchor}</h2><p>{text}</p>" for anchor, text in texts.items())
+        body += f"<div class=box-{slug}>{note}</div><div class=promo-{slug}>Buy {slug}</div><p id=motto>Read on</p>"
+        html = TEMPLATES["nameless"].format(title=title, body=body, noise=prose(("noise", number), 6))
+        text = " ".join([title, *map(" ".join, texts.items()), note])
+        rows.append((number, f"https://docs.example/{number}", html, text))
+    pages = documents(spark, [row[:3] for row in rows], SCHEMA)
+    wrappers = extraction.infer_wrappers(pages)
+    assert_rows(extraction.extract_main_text(pages, wrappers), [(n, url, text, True) for n, url, _, text in rows])
+    assert len(list(Term.from_json(wrappers.first().wrapper).walk())) < 250
 
 
 def test_no_pages_give_no_rows(spark):

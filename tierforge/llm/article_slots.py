@@ -42,6 +42,12 @@ def slot_texts(stream: Sequence[Token], slots: Slots) -> Iterator[str]:
             yield from [token.text] if token.label == TEXT else slot_texts(token.children, slots[token.label])
 
 
+def telling_words(name: str) -> set[str]:
+    """The words of a class, id or role name that mark its element as furniture or as part of the article."""
+    words = set() if re.match("(has|no|with|tag|category)-", name) else set(name.split("-"))
+    return {word for word in words if word in _FURNITURE_WORDS or word in _ARTICLE_WORDS or word == "header"}
+
+
 def _parts(term: Term) -> tuple[str, list[str]]:
     """The element's tag and names."""
     tag, *names = term.label.partition(">")[0].split(".")
@@ -60,7 +66,7 @@ def _without_furniture(term: Term, in_article: bool) -> Term:
 
 def _is_furniture(term: Term, in_article: bool) -> bool:
     tag, names = _parts(term)
-    words = {word for name in names if not re.match("(has|no|with|tag|category)-", name) for word in name.split("-")}
+    words = {word for name in names for word in telling_words(name)}
     if tag == "header" or "header" in words:
         return not ((in_article or words & _ARTICLE_WORDS) and _holds(term, "h1", "h2"))
     if tag in ("article", "main"):

@@ -2,41 +2,53 @@
 
 Each task aligns the pages that it reads into partial wrappers, so no page is shuffled to learn them and a large host
 is learned by many tasks. The partial wrappers are aligned with each other in two salted steps.
+
+Names that belong to single pages, such as heading anchors, make a wrapper grow with its host's pages. Such a host is
+learned again, from all its pages and without a limit, with those names folded into one.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.llm.article_slots import Slots, article_slots, slot_texts
+from tierforge.llm.article_slots import Slots, article_slots, slot_texts, telling_words
 from tierforge.llm.frames import broadcast_if_small
-from tierforge.llm.markup import tokenize
+from tierforge.llm.markup import Token, tokenize
 from tierforge.llm.words import slices
-from tierforge.llm.wrappers import Term
+from tierforge.llm.wrappers import MIN_CONTEXTS, Term
 from tierforge.tables.scratch import materialize
 
-# A host whose wrapper would need more terms has no common template. Each of its pages is then its own wrapper.
+# A host whose wrapper passes this many terms has its rare names folded. After that, a wrapper may be of any size.
 MAX_TERMS = 2_000
 # A task passes on its partial wrappers when it holds this many.
 MAX_OPEN_HOSTS = 500
 MERGE_SALTS = 64
+# Stands for rare names. A bare tag would mix their elements up with the nameless ones of the template.
+_RARE = "*"
+_NAMES = pa.schema({"host": pa.string(), "page": pa.int64(), "names": pa.list_(pa.string())})
 _WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string()})
 _WRAPPERS_TYPE = "host string, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` from all rows of ``url, html``. ``Term.from_json`` reads a wrapper; null means that none fits.
+    """``host, wrapper`` from all rows of ``url, html``. ``Term.from_json`` reads a wrapper.
 
     Pages without a host or without text teach nothing. Repeated pages count each time, but however many copies an
     article has, they do not make its text the template's.
     """
-    partial = pages.select(_host(), "html").where("host != ''").mapInArrow(_align_pages, _WRAPPERS_TYPE)
-    salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))).groupBy("host", "salt")
-    merged = salted.applyInArrow(_align_wrappers, _WRAPPERS_TYPE)
-    return materialize(merged.groupBy("host").applyInArrow(_align_wrappers, _WRAPPERS_TYPE))
+    pages = pages.select(_host(), "html").where("host != ''")
+    wrappers = materialize(_learn(pages.withColumn("names", F.lit(None).cast("string")), MAX_TERMS))
+    grown = wrappers.where("wrapper IS NULL").select("host")
+    if grown.isEmpty():
+        return wrappers
+    common = _common_names(pages.join(broadcast_if_small(grown), "host", "left_semi"))
+    common = materialize(grown.join(common, "host", "left").fillna({"names": ""}))
+    folded = _learn(pages.join(broadcast_if_small(common), "host"), math.inf)
+    return materialize(wrappers.where("wrapper IS NOT NULL").unionByName(folded))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -59,22 +71,78 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1)).alias("host")
 
 
-def _rows(batch: pa.RecordBatch, other: str) -> Iterator[tuple[str | None, str]]:
-    """Each row's ``other`` column and html, turned into Python strings a slice at a time."""
+def _rows(batch: pa.RecordBatch, *others: str) -> Iterator[tuple]:
+    """Each row's ``others`` columns and html, turned into Python strings a slice at a time."""
     for rows in slices(batch["html"]):
-        yield from zip(batch[other][rows].to_pylist(), batch["html"][rows].fill_null("").to_pylist(), strict=True)
+        columns = [*(batch[other][rows] for other in others), batch["html"][rows].fill_null("")]
+        yield from zip(*(column.to_pylist() for column in columns), strict=True)
+
+
+def _common_names(pages: DataFrame) -> DataFrame:
+    """``host, names``: the names, joined by dots, that stand on enough different pages to be a template's."""
+
+    def list_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [list(_names_in(_labels(tokenize(page)))) for (page,) in _rows(batch)]
+            yield pa.record_batch([batch["host"], batch["page"], names], _NAMES)
+
+    hashed = pages.withColumn("page", F.xxhash64("html"))
+    listed = hashed.mapInArrow(list_names, "host string, page long, names array<string>")
+    counted = listed.select("host", "page", F.explode("names").alias("name")).distinct().groupBy("host", "name").count()
+    common = counted.where(F.col("count") >= MIN_CONTEXTS)
+    return common.groupBy("host").agg(F.array_join(F.collect_list("name"), ".").alias("names"))
+
+
+def _labels(stream: Sequence[Token]) -> Iterator[str]:
+    for token in stream:
+        yield token.label
+        yield from _labels(token.children)
+
+
+def _names_in(labels: Iterable[str]) -> set[str]:
+    return {name for label in labels for name in label.partition(">")[0].split(".")[1:]}
+
 
+def _folded(stream: Sequence[Token], common: set[str]) -> list[Token]:
+    """The stream with ``_RARE`` for all names but the ``common`` ones. Words that mark furniture or articles stay."""
 
-def _align_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(label: str) -> str:
+        tag, *names = label.split(".")
+        names = {name if name in common else "-".join([_RARE, *sorted(telling_words(name))]) for name in names}
+        return ".".join([tag, *sorted(names)])
+
+    return [
+        token._replace(label=">".join(map(fold, token.label.split(">"))), children=_folded(token.children, common))
+        for token in stream
+    ]
+
+
+def _learn(pages: DataFrame, limit: float) -> DataFrame:
+    """Each host's wrapper, or null if it passes ``limit`` terms. Where ``names`` is set, all others are folded."""
+
+    def align(group: pa.Table) -> pa.Table:
+        return _align_wrappers(group, limit)
+
+    partial = pages.mapInArrow(lambda batches: _align_pages(batches, limit), _WRAPPERS_TYPE)
+    salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))).groupBy("host", "salt")
+    return salted.applyInArrow(align, _WRAPPERS_TYPE).groupBy("host").applyInArrow(align, _WRAPPERS_TYPE)
+
+
+def _align_pages(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
     def passed_on() -> pa.RecordBatch:
-        return pa.record_batch([list(wrappers), [_serialise(wrapper) for wrapper in wrappers.values()]], _WRAPPERS)
+        stored = [_serialise(wrapper, limit) for wrapper in wrappers.values()]
+        return pa.record_batch([list(wrappers), stored], _WRAPPERS)
+
+    @lru_cache(MAX_OPEN_HOSTS)
+    def load(names: str) -> set[str]:
+        return set(names.split("."))
 
     wrappers = {}
     for batch in batches:
-        for host, page in _rows(batch, "host"):
+        for host, names, page in _rows(batch, "host", "names"):
             if (stream := tokenize(page)) and (wrapper := wrappers.setdefault(host, Term())):
-                wrapper.absorb(stream)
-                if wrapper.seen % 16 == 1 and _is_too_large(wrapper):
+                wrapper.absorb(stream if names is None else _folded(stream, load(names)))
+                if wrapper.seen % 16 == 1 and _is_too_large(wrapper, limit):
                     wrappers[host] = None
             if len(wrappers) >= MAX_OPEN_HOSTS:
                 yield passed_on()
@@ -82,32 +150,36 @@ def _align_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield passed_on()
 
 
-def _align_wrappers(group: pa.Table) -> pa.Table:
+def _align_wrappers(group: pa.Table, limit: float) -> pa.Table:
     merged = Term()
     for part in group.sort_by("wrapper")["wrapper"]:
-        if not part.is_valid or _is_too_large(merged):
+        if not part.is_valid or _is_too_large(merged, limit):
             merged = None
             break
         merged.merge(Term.from_json(part.as_py()))
-    return pa.table([group["host"][:1], [_serialise(merged)]], _WRAPPERS)
+    return pa.table([group["host"][:1], [_serialise(merged, limit)]], _WRAPPERS)
 
 
-def _is_too_large(wrapper: Term) -> bool:
-    return sum(1 for _ in wrapper.walk()) > MAX_TERMS
+def _is_too_large(wrapper: Term, limit: float) -> bool:
+    return limit < math.inf and sum(1 for _ in wrapper.walk()) > limit
 
 
-def _serialise(wrapper: Term | None) -> str | None:
-    return None if wrapper is None or _is_too_large(wrapper) else wrapper.to_json()
+def _serialise(wrapper: Term | None, limit: float) -> str | None:
+    return None if wrapper is None or _is_too_large(wrapper, limit) else wrapper.to_json()
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(MAX_OPEN_HOSTS)
-    def load(stored: str) -> tuple[Term, Slots]:
+    def load(stored: str) -> tuple[Term, Slots, set[str] | None]:
+        """The wrapper, its article slots and, if it was learned from folded pages, its names."""
         wrapper = Term.from_json(stored)
-        return wrapper, article_slots(wrapper)
+        names = _names_in(term.label for term in wrapper.walk())
+        return wrapper, article_slots(wrapper), names if any(name.startswith(_RARE) for name in names) else None
 
     def extract(stored: str | None, page: str) -> tuple[str, bool]:
         stream = tokenize(page)
+        if stored and (names := load(stored)[2]):
+            stream = _folded(stream, names)
         if matched := stored is not None and load(stored)[0].matches(stream):
             slots = load(stored)[1]
         else:
