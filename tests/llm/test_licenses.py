@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, final_plan
 from tierforge import ConfigError
-from tierforge.llm.license_rules import Rule
+from tierforge.llm.license_rules import SENTENCES, Rule, Sentence
 from tierforge.llm.licenses import scan_licenses
 
 BSD = [
@@ -71,3 +71,30 @@ def test_a_scan_keeps_repeated_rows_and_needs_neither_python_nor_a_shuffle(spark
 def test_a_rule_with_an_unknown_sentence_is_refused(spark):
     with pytest.raises(ConfigError, match="absent"):
         scan_licenses(documents(spark, []), rules=[Rule("X", "permissive", "copyright absent")])
+
+
+def test_known_sentences_need_no_keyword(spark):
+    grants = [f"{verb} under" for verb in ("Released", "Distributed", "Available", "Provided", "Published", "Offered")]
+    names = {"MIT": "MIT", "Apache 2.0": "Apache-2.0", "BSD-3-Clause": "BSD-3-Clause", "CC_BY 4.0": "CC-BY-4.0"}
+    cases = [
+        (f"Some prose. {grant} {name}.", [found], "permissive")
+        for grant in (*grants, "Governed by", "Subject\n * to")
+        for name, found in names.items()
+    ]
+    cases += [
+        ("ALL_RIGHTS_RESERVED", ["LicenseRef-all-rights-reserved"], "proprietary"),
+        ("It is in the public_domain.", ["LicenseRef-public-domain"], "public_domain"),
+        ("All advertising materials mentioning features or use of this software must display it.", [], "unknown"),
+        ("Prices are subject to change. Needs Python 3.8 or later. You may obtain a copy of the menu.", [], "none"),
+        ("Released under GPLv2. Available under Python 3.8 or later.", ["GPL-2.0-only"], "copyleft"),
+    ]
+    docs = documents(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    scanned = sorted(scan_licenses(docs).collect())
+    assert [(cases[row.doc_id][0], row.licenses, row.category) for row in scanned] == cases
+    assert sorted(scan_licenses(docs, [*SENTENCES, Sentence("own", "matches nothing")]).collect()) == scanned
+
+
+def test_a_callers_own_sentences_need_no_keyword(spark):
+    docs = documents(spark, [(1, "Some prose. Do as you please!"), (2, "Some prose."), (3, None)])
+    scanned = scan_licenses(docs, [Sentence("free", "do as you please")], [Rule("Free", "permissive", "free")])
+    assert_rows(scanned.select("doc_id", "category"), [(1, "permissive"), (2, "none"), (3, "none")])

@@ -23,14 +23,20 @@ class Rule(NamedTuple):
 
 # From the least restrictive to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
-# A sentence without any of these, in lower case, is not about licensing.
+# A sentence with any of these, in lower case, is about licensing even if no pattern fits it.
 KEYWORDS = (
     r"licen[cs]|copyright|©|rights\W+reserved|public\W+domain|permission|redistribut|warrant|liab|endorse"
     r"|acknowledg|creative\W*commons|cc0|cc\Wby|gpl|misrepresent|this\W+notice"
 )
+# Everyday phrases, as in "Python 3.8 or later". They count only in a sentence that is about licensing anyway.
+QUALIFIERS = ("or_later", "see_license")
 
-_GRANT = r"(?<!not )(?:(?:licensed|released|distributed|available|provided|published|offered) under|license identifier"
-_GRANT += r"|^license|governed by|subject to) .{0,60}?\b"
+_GRANTING = r"(?:licensed|released|distributed|available|provided|published|offered) under|governed by|subject to"
+_PHRASES = rf"{_GRANTING}|all advertising|rights reserved|public domain|creative commons|cc by"
+# Whatever one of SENTENCES matches, qualifiers aside, holds a keyword or one of these before it is normalised.
+CUES = _PHRASES.replace(" ", "[^a-z0-9]++")
+
+_GRANT = rf"(?<!not )(?:{_GRANTING}|license identifier|^license) .{{0,60}}?\b"
 _GNU = {
     "GPL": r"(?<!lesser |library |affero )\b(?:general public license|gpl)",
     "LGPL": r"(?:(?:lesser|library) general public license|\blgpl)",

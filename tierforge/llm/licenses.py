@@ -1,7 +1,7 @@
 """Licence scans by sentence rules (German, Manabe and Inoue, 2010), in built-in Spark functions and without a shuffle.
 
-A text is cut into sentences. Those with a legal keyword are normalised and mapped to the identifiers of known licence
-sentences. Ordered rules then look for runs of identifiers, each using up what it matches. A licence is thus recognised
+A text is cut into sentences. Those that could be legal ones are normalised and mapped to the identifiers of known
+ones. Ordered rules then look for runs of identifiers, each using up what it matches. A licence is thus recognised
 by its clauses in their order, and not when a clause is missing or a foreign one stands between them.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierforge.errors import ConfigError
 from tierforge.functions.basic import let
-from tierforge.llm.license_rules import CATEGORIES, KEYWORDS, PREAMBLE, RULES, SENTENCES, Rule, Sentence
+from tierforge.llm.license_rules import CATEGORIES, CUES, KEYWORDS, PREAMBLE, QUALIFIERS, RULES, SENTENCES, Rule, Sentence
 
 UNKNOWN = "unknown"
 _PROSE = "-"
@@ -67,19 +67,29 @@ def scan_licenses(
 def sentence_identifiers(text: Column, sentences: Sequence[Sentence] = SENTENCES) -> Column:
     """The text as a list of identifiers: ``-`` for prose, ``unknown`` for a legal sentence that no pattern fits.
 
-    A sentence that holds several known ones gives them all, in the table's order. A text without keywords gives none.
+    A sentence that holds several known ones gives them all, in the table's order. A text that cannot hold a legal
+    sentence gives none. Nothing is known of what a caller's own patterns need, so with those every sentence is tried.
     """
+    is_built_in = set(sentences) <= set(SENTENCES)
+
+    def may_be_legal(part: Column) -> Column:
+        return part.rlike(f"(?i){KEYWORDS}|{CUES}") if is_built_in else part.isNotNull()
 
     def recognise(normal: Column) -> Column:
-        found = F.array_compact(F.array(*(F.when(normal.rlike(pattern), name) for name, pattern in sentences)))
-        return let(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))
+        return F.array_compact(F.array(*(F.when(normal.rlike(pattern), name) for name, pattern in sentences)))
 
     def identify(sentence: Column) -> Column:
-        legal = F.when(_is_legal(sentence), let(normalise(sentence), recognise))
         # Clause numbers and stray marks must not part two clauses.
-        return legal.when(sentence.rlike(r"\p{L}{4}"), F.lit([_PROSE])).otherwise(F.array())
+        prose = F.when(sentence.rlike(r"\p{L}{4}"), F.lit([_PROSE])).otherwise(F.array())
+
+        def judge(names: Column) -> Column:
+            is_legal = F.exists(names, lambda name: ~name.isin(*QUALIFIERS)) | _is_legal(sentence)
+            return F.when(~is_legal, prose).when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN]))
+
+        return F.when(may_be_legal(sentence), let(let(normalise(sentence), recognise), judge)).otherwise(prose)
 
-    return F.when(_is_legal(text), F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))).otherwise(F.array())
+    identifiers = F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))
+    return F.when(may_be_legal(text), identifiers).otherwise(F.array())
 
 
 def normalise(sentence: Column) -> Column:
