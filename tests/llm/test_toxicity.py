@@ -96,3 +96,15 @@ def test_clean_examples_with_a_stray_insult_do_not_outvote_toxic_ones(spark):
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
     assert drop_toxic(docs, fit_toxicity(docs, frame(spark, LABELS, []), max_examples=10)).count() == len(rows)
+
+
+def test_rarer_insults_count_however_large_the_toxic_vocabulary_is(spark):
+    common = [f"grobnik{number}" for number in range(1_200)]
+    rows = [(number, " ".join(random.Random(number).sample(common, 800))) for number in range(40)]
+    rows += [(number, prose(number, 30) + " vexwit" * 6 * (number < 50)) for number in range(40, 300)]
+    labels = frame(spark, LABELS, [(number, int(number < 50)) for number, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    unseen = documents(spark, [(1, prose("abusive", 30) + " vexwit" * 6), (2, prose("harmless", 30))])
+    assert_rows(drop_toxic(unseen, model).select("doc_id"), [(2,)])
+    assert np.isin(plain_words(pa.array([*common, "vexwit"])).values, model.terms).all()

@@ -73,14 +73,12 @@ class ToxicityModel:
         return per_text(self.judge, _VERDICT_TYPE, text)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, neighbours: int = 15
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15) -> ToxicityModel:
     """Index labelled documents. ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    The examples are a hash-random sample of at most ``max_examples`` labelled documents, over at most ``max_terms``
-    terms, which bounds the model. Of copies and near copies one is used, or a much-copied text would make all its words
-    look telling. Votes are calibrated on the examples, each judged without itself (Platt, 1999).
+    The examples are a hash-random sample of at most ``max_examples`` labelled documents, which bounds the model. All
+    their telling terms are indexed. Of copies and near copies one is used, or a much-copied text would make all its
+    words look telling. Votes are calibrated on the examples, each judged without itself (Platt, 1999).
 
     Labels with a null or an unknown id are ignored, and conflicting ones count as toxic. Without any toxic example,
     no text scores 0.5 or more.
@@ -95,7 +93,7 @@ def fit_toxicity(
         examples = save(examples.withColumn("vector", per_text(lambda texts: _vectors(texts, idf), _VECTOR_TYPE)))
         words = examples.select("doc_id", "toxic", F.inline("vector.words"))
         n_toxic, n_clean = chosen.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        postings = words.join(F.broadcast(_telling_terms(words, n_toxic, n_clean, max_terms)), "term")
+        postings = words.join(F.broadcast(_telling_terms(words, n_toxic, n_clean)), "term")
         model = _index_examples(postings.toArrow(), idf, neighbours)
         return replace(model, calibration=_calibrate(_margins_without_self(examples, model).toArrow()))
 
@@ -153,8 +151,8 @@ def _vectors(texts: pa.Array, idf: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([norms, lists], ["norm", "words"])
 
 
-def _telling_terms(words: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> DataFrame:
-    """The terms that go most surely with toxicity, by the likelihood-ratio test of their two-by-two table."""
+def _telling_terms(words: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """All terms that go with toxicity, by the likelihood-ratio test of their two-by-two table."""
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0) for part in (toxic, clean))
@@ -164,7 +162,7 @@ def _telling_terms(words: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     telling = held.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (statistic >= MIN_G_STATISTIC))
-    return telling.orderBy(statistic.desc(), "term").limit(max_terms).select("term")
+    return telling.select("term")
 
 
 def _index_examples(postings: pa.Table, idf: np.ndarray, neighbours: int) -> ToxicityModel:
