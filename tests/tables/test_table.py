@@ -123,3 +123,30 @@ def test_the_current_rows_are_one_plain_parquet_folder(spark, table):
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     (path,) = materialize(numbers(spark, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_tasks_read_the_history_from_one_log_row_per_write(spark, warehouse):
+    assert warehouse.commit_history().count() == 0
+    tables = {name: warehouse.table(name) for name in ("lake.first", "second")}
+    tables["lake.first"].append(spark.range(2))
+    tables["lake.first"].append(spark.range(3))
+    tables["lake.first"].overwrite(spark.range(4))
+    tables["second"].append(spark.range(5))
+
+    history = warehouse.commit_history()
+    assert len(history.inputFiles()) == 4
+    assert {(*row[:2], row[2].isoformat(), row[3], row[4]["numOutputRows"]) for row in history.collect()} == {
+        (name, commit.number, commit.committed_at, commit.operation, str(commit.metrics["numOutputRows"]))
+        for name, table in tables.items()
+        for commit in table.commits()
+    }
+
+
+def test_writes_from_before_the_log_are_in_the_history(spark, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        write = table.files.write_text
+        patch.setattr(table.files, "write_text", lambda path, text: "/_log/" in path or write(path, text))
+        table.append(spark.range(2))
+    table.append(spark.range(3))
+    assert_rows(table.history().select("commit_version", "operation_metrics.numOutputRows"), [(1, "2"), (2, "3")])
+    assert table.read().count() == 5
